@@ -147,5 +147,5 @@ def _times(amount: Column, factor: Column | int) -> Column:
 
 def percent_of(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, of either sign; null where ``whole`` is 0."""
-    part, whole = as_column(part) * 10_000, as_column(whole) * 100
+    part, whole = as_column(part) * Decimal(10_000), as_column(whole) * Decimal(100)
     return F.try_divide(part.cast("double"), whole.cast("double")) + 0.0

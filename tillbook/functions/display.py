@@ -16,7 +16,7 @@ def _whole_roubles(amount: Column) -> Column:
 
 def _millionths(figure: Column | str) -> Column:
     """A figure as a whole number, so that the quotient of two is exact where it is a tie."""
-    return F.rint(as_column(figure) * 1_000_000)
+    return F.rint(as_column(figure).cast("double") * 1e6)
 
 
 def money_text(amount: Column | str) -> Column:

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.calendar import latest_date
 from tillbook.scratch import scratch_path
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
 from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
 
-WATCHED_PLAN_DAYS = 28
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).stream("pos_transactions")
@@ -65,6 +60,5 @@ def stream_cash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_plan_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots of the last four weeks in which tapioca demand outran the plan."""
     history = Warehouse(spark, data_dir).lines()
-    first_day = latest_date(history) - timedelta(days=WATCHED_PLAN_DAYS - 1)
-    overruns = PlanOverruns(spark, scratch_path(spark, "stream"), history, first_day)
+    overruns = PlanOverruns(spark, scratch_path(spark, "stream"), history)
     return overruns.catch_up(_lines(spark, data_dir))

@@ -34,31 +34,35 @@ _ORDER = record(
 )
 _ORDER_OUTLINE = record(Number=LONG)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def _parse_body(order: StructType) -> Column:
-    """Parse the body inside an envelope whose last field is only reached if all is well formed.
+    """Parse the body inside an envelope whose last field is only reached if the body ends well.
 
-    Left to itself, Spark's parser returns the readable part of a cut-off text and overlooks
-    anything that follows the first value.
+    Left to itself, Spark's parser overlooks anything that follows the first value.
     """
     page = record(orders=ArrayType(order), outcome=record(hasMore=FLAG))
     envelope = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    return F.from_json(envelope, record(page=page, whole=FLAG), _STRICT_JSON)
+    return F.from_json(envelope, record(page=page, whole=FLAG, unreadable=TEXT), _STRICT_JSON)
 
 
 def _parse(pages: DataFrame, order: StructType) -> DataFrame:
-    page = F.col("parsed.page")
-    is_good = page.isNotNull() & F.col("parsed.whole").eqNullSafe(True)
+    parsed, page = F.col("parsed"), F.col("parsed.page")
+    is_good = page.isNotNull() & parsed["unreadable"].isNull() & parsed["whole"].eqNullSafe(True)
     orders = F.when(is_good, page["orders"])
+    has_more = (F.array_size(orders) > 0) & page["outcome"]["hasMore"]
     return pages.withColumn("parsed", _parse_body(order)).select(
         *PAGE_KEY,
         is_good.alias("is_good"),
         F.when(~is_good, F.col("body")).alias("bad_body"),
         orders.alias("orders"),
         F.zeroifnull(F.array_size(orders)).alias("order_count"),
-        ((F.array_size(orders) > 0) & page["outcome"]["hasMore"]).eqNullSafe(True).alias("has_more"),
+        has_more.eqNullSafe(True).alias("has_more"),
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -60,19 +61,12 @@ def _distinct_titles(titles: Iterable[str | None]) -> Iterator[str]:
         seen[title] += 1
 
 
-def read_rota_sheet(
-    spark: SparkSession,
-    path: str,
-    sheet_id: int,
-    fetched_on: date,
-    date_title: str = ROTA_DATE_TITLE,
-) -> DataFrame:
-    """One export of the wide rota, in the shape of the ``shift_sheets`` table."""
+def _read_rota_sheet(spark: SparkSession, path: str, sheet_id: int, fetched_on: date) -> DataFrame:
     grid = _reader(spark).csv(path)
     columns = dict(zip(_distinct_titles(grid.first() or ()), grid.columns))
-    if date_title not in columns:
-        raise SchemaError(f"The rota at {path} has no column titled {date_title}")
-    day_column = columns.pop(date_title)
+    if ROTA_DATE_TITLE not in columns:
+        raise SchemaError(f"The rota at {path} has no column titled {ROTA_DATE_TITLE}")
+    day_column = columns.pop(ROTA_DATE_TITLE)
     below_header = with_row_numbers(grid, "line_no").filter(F.col("line_no") > 1)
     return below_header.select(
         F.lit(sheet_id).cast("long").alias("sheet_id"),
@@ -82,3 +76,9 @@ def read_rota_sheet(
         F.lit(list(columns)).cast("array<string>").alias("headers"),
         F.array(*columns.values()).cast("array<string>").alias("cells"),
     )
+
+
+def read_rota(spark: SparkSession, paths: Sequence[str], fetched_on: date) -> DataFrame:
+    """The wide rota, one file per area, in the shape of the ``shift_sheets`` table."""
+    areas = [_read_rota_sheet(spark, path, n, fetched_on) for n, path in enumerate(paths, 1)]
+    return reduce(lambda rota, area: rota.unionByName(area), areas)

@@ -88,12 +88,17 @@ class Warehouse:
 
     def import_tables(self, source: Warehouse, *names: str) -> dict[str, int]:
         """Copy those of the tables that ``source`` has, partitioned for writing; count the rows."""
-        copies = {
-            name: partial(self.table(name).replace, source.read(name))
-            for name in names
-            if source.has(name)
-        }
-        return run_together(self.spark, copies)
+        present = [name for name in names if source.has(name)]
+        if taken := [name for name in present if self.has(name)]:
+            raise FileExistsError(f"{self.folder} already has {', '.join(taken)}")
+
+        def copy(name: str) -> int:
+            if name in LAYOUTS:
+                return self.table(name).append(source.read(name))
+            source.read_as_found(name).write.parquet(self.path(name))
+            return self.read(name).count()
+
+        return run_together(self.spark, {name: partial(copy, name) for name in present})
 
     def working_copy(self, *names: str) -> Warehouse:
         """A scratch warehouse with copies of some tables, on which a job can be tried out."""

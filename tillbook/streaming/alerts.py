@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +59,24 @@ class CashAlerts(LiveTable):
 
 
 class PlanOverruns(LiveTable):
-    """Cooking slots from ``first_day`` on whose demand outruns a plan made from earlier days."""
+    """The cooking slots whose tapioca demand outruns the plan.
+
+    At the first start, the last ``watched_days`` of ``lines`` and all later days are put under
+    watch, and the plan is made from the days before them.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, lines: DataFrame, first_day: date, percent: int = 75
+        self,
+        spark: SparkSession,
+        folder: str,
+        lines: DataFrame,
+        watched_days: int = 28,
+        percent: int = 75,
     ) -> None:
         super().__init__(spark, folder)
-        self._first_day = first_day
-        earlier = cooking.ingredient_lines(lines.filter(F.col("date") < first_day))
+        first_day = F.date_sub(F.coalesce(F.max("date"), F.current_date()), watched_days - 1)
+        (self._first_day,) = self._fixed("first_day", lines.agg(first_day.alias("date"))).first()
+        earlier = cooking.ingredient_lines(lines.filter(F.col("date") < self._first_day))
         plan = cooking.percentile_plan(cooking.slot_demand(earlier), percent)
         self._plan = self._fixed("plan", plan)
         self._overruns = self._table(
