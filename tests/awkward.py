@@ -11,10 +11,10 @@ from random import Random
 
 from tests.builders import at, day, line, rule_rows
 
-STORES = ["МАЯК", "МАЯК ", "Парус", "ДВОР - СЕВЕР", "САГОЗЕЛИ", "UNKNOWN_0007", "UNKNOWN_scal", ""]
+STORES = ["МАЯК", "МАЯК\u00a0", "Парус", "ДВОР - СЕВЕР", "САГОЗЕЛИ", "UNKNOWN_0007", "UNKNOWN_scal", ""]
 PRODUCTS = [
     *["Чай Луна", "Чай Луна", "Латте", "Латте", "Моти", "Порция тапиоки", "Порция тапиоки"],
-    *["Чай  Луна", "чай луна", "Чай Лун", "Чай Лупа", "Чай Луна (БЕЗ ШАРИКОВ)", " Латте "],
+    *["Чай  Луна", "чай луна", "Чай Лун", "Чай Лупа", "Чай\u00a0Луна (БЕЗ ШАРИКОВ)", " Латте "],
     *["Латте (no balls) XL", "Двойная ПОРЦИЯ ТАПИОКИ", "Агар (не тапиока)", "Блинчик", "Торт"],
     *["Списание тапиоки", "Вечернее списание", "БЕЗ  ЛЬДА", "без льда", "Макарон", "Сироп"],
     *['Значок, "малый"', "Стакан (\n)", "🧋", "🍵", "(no balls)", "", " ", None, "Ж" * 300],
@@ -29,7 +29,7 @@ BROKEN_BODIES = [
     *['{"orders": []} x', '{"orders": []}}', "{'orders': []}", '{"orders": [{"Number": 1}]'],
 ]
 ROTA_NAMES = ["МАЯК", " маяк ", "ТЦ ПАРУС", "ПАР", "ДВОР", "СЕВЕР", "ДВОР - СЕВЕР", "", "ЧУЖОЙ"]
-EMPLOYEES = ["Ася", " Ася ", "Борис", "ёжик", "Яна", "NaN", "nan", " "]
+EMPLOYEES = ["Ася", " Ася\u00a0", "Борис", "ёжик", "Яна", "NaN", "nan", " "]
 SHIFTS = ["утро", " вечер ", "-", "NAN", "", None]
 TERMINALS = ["0001", "0002", "990007", "880007", "7", "Non-Fiscal"]
 
@@ -58,7 +58,8 @@ def _transactions(pick: Random) -> list[dict]:
             quantity = pick.choice([1, 1, 1, 2, 0, 0.1, 0.7, -1]) * sign
             row = line(time, revenue, product=product, qty=float(quantity), **shared)
             rows += [row | {"is_topping": pick.random() < 0.4}] * pick.choice([1] * 9 + [2])
-    return rows
+    fading = {"2025-12-10": 2000, "2026-01-05": 1400, "2026-02-23": 1500, "2026-03-02": 1050.01}
+    return rows + [line(f"{when} 10:00", taken, product="Квас") for when, taken in fading.items()]
 
 
 def _maybe_list(pick: Random, entry) -> list | None:
@@ -127,7 +128,7 @@ def _pages(pick: Random) -> list[dict]:
     for fetch in range(120):
         key = {
             "point_id": fetch % 20,
-            "sales_day": day("2026-03-20") + timedelta(days=fetch // 60),
+            "sales_day": day("2026-03-07") + timedelta(days=fetch // 60),
             "fetched_at": at("2026-03-22 01:00") + timedelta(minutes=fetch * 37 % 120),
         }
         count = pick.choice([1, 1, 2, 3])
@@ -141,7 +142,7 @@ def _pages(pick: Random) -> list[dict]:
 def _shift_sheets(pick: Random) -> list[dict]:
     titles = ["МАЯК - утро", "МАЯК - утро.1", "ДВОР - СЕВЕР - вечер", " ПАРУС ", "А - -", "Б - - В"]
     titles += ["Unnamed: 7", "проверка", None]
-    days = ["2.3.2026", " 09.03.2026 ", "17.03.2026", "01.04.2026", "31.04.2026", "1.4.26"]
+    days = ["2.3.2026", " 09.03.2026\u00a0", "17.03.2026", "01.04.2026", "31.04.2026", "1.4.26"]
     return [
         {
             "sheet_id": sheet_id,

@@ -40,8 +40,8 @@ def sql_rows(folder, statement):
 
 
 def test_product_reach_is_close_to_the_true_counts(spark, folder):
-    found, true = tuples(estimates.approx_product_reach(spark, folder)), sql_rows(folder, TRUE_REACH)
-    true.sort()
+    found = tuples(estimates.approx_product_reach(spark, folder))
+    true = sorted(sql_rows(folder, TRUE_REACH))
     assert [row[:3] for row in found] == [row[:3] for row in true]
     assert np.allclose([row[3:] for row in found], [row[3:] for row in true], rtol=0.04)
 
@@ -65,7 +65,7 @@ def test_a_large_reach_does_not_depend_on_repeats_or_on_partitioning(spark):
     ],
     ids=["tickets", "demand"],
 )
-def test_percentiles_are_real_values_of_nearly_their_rank(spark, folder, query, statement, fractions):
+def test_percentiles_are_real_values_near_their_rank(spark, folder, query, statement, fractions):
     groups = defaultdict(list)
     for *key, value in sql_rows(folder, statement):
         groups[tuple(key)].append(value)

@@ -120,14 +120,14 @@ def test_the_pattern_of_a_week_is_named(check):
 
 
 def test_white_space_and_case_follow_unicode(check):
-    check(text.trim, {"  Чай\t ": "Чай", " a  b ": "a  b"})
-    check(text.collapse, {" Чай  \n Луна ": "Чай Луна"})
+    check(text.trim, {"\u00a0 Чай\t\u2003": "Чай", " a  b ": "a  b"})
+    check(text.collapse, {"\u00a0Чай \u00a0\n Луна ": "Чай Луна"})
     check(lambda name: text.contains_any(name, ["тапиок", "a.c"]), {"ТАПИОКА": True, "abc": False})
     check(lambda name: text.equals_any(name, ["без льда"]), {"Без Льда": True, "без льда\n": False})
     check(lambda name: text.contains_any(name, []), {"": False, "Чай": False})
     check(
         lambda name: text.without_phrases(name, ["(без шариков)"]),
-        {"Чай (БЕЗ ШАРИКОВ) XL ": "Чай XL", "(без шариков)": ""},
+        {"Чай\u00a0(БЕЗ ШАРИКОВ) XL ": "Чай XL", "(без шариков)": ""},
     )
 
 
@@ -145,7 +145,7 @@ def test_only_real_times_in_the_one_format_are_read(check):
     )
     check(
         calendar.parse_day_first_date,
-        {" 1.2.2026 ": day("2026-02-01"), "31.04.2026": None, "2026-02-01": None},
+        {" 1.2.2026\u00a0": day("2026-02-01"), "31.04.2026": None, "2026-02-01": None},
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, frame, order, tuples
 from tests.comparing import assert_same_rows, run_sql
 from tests.stops import stopped_while_writing
-from tillbook.operators.deliveries import current_order_overview
+from tillbook.operators.deliveries import order_overview
 from tillbook.plans import deliveries, pages
 from tillbook.queries.loading_sql import CURRENT_ORDERS
 
@@ -54,15 +54,15 @@ def test_only_a_newer_complete_fetch_replaces_a_day(spark, warehouse):
     assert pages.fetch_log(warehouse).read().filter("is_complete").count() == 5
 
 
-def test_batches_of_deliveries_merge_in_any_order_and_only_once(spark, warehouse, awkward_dir):
+def test_batches_of_deliveries_may_overlap_and_come_in_any_order(spark, warehouse, awkward_dir):
     orders = spark.read.parquet(f"{awkward_dir}/pos_orders.parquet")
     batches = [orders.filter(F.pmod(F.hash("delivery_id"), 3) == n) for n in range(3)]
     deliveries.merge_deliveries(warehouse, batches[2])
-    with stopped_while_writing("current_orders.parquet"):
+    with stopped_while_writing("merged_orders.parquet"):
         deliveries.merge_deliveries(warehouse, batches[0])
-    for index in (1, 0, 2):
-        deliveries.merge_deliveries(warehouse, batches[index])
-    merged = current_order_overview(deliveries.current_orders(warehouse).read())
+    for batch in (batches[1].union(batches[0]), batches[2]):
+        deliveries.merge_deliveries(warehouse, batch)
+    merged = order_overview(deliveries.current_orders(warehouse))
     assert_same_rows(merged, run_sql(awkward_dir, CURRENT_ORDERS))
 
 
@@ -72,7 +72,7 @@ def test_only_a_newer_version_revives_a_deleted_order(spark, warehouse, hour, ex
     other = order(2, None, number=7, received_at=at(f"2026-03-02 {hour}:00"))
     for delivery in (voided, other):
         deliveries.merge_deliveries(warehouse, frame(spark, "pos_orders", [delivery]))
-    current = current_order_overview(deliveries.current_orders(warehouse).read())
+    current = order_overview(deliveries.current_orders(warehouse))
     assert tuples(current, "delivery_id", "deliveries") == expected
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, day, line, lines_frame, tuples
 from tests.comparing import assert_same_rows
-from tillbook.models import baselines, categories, forecasts, outliers, segments, toppings
+from tillbook.models import baselines, categories, forecasts, outliers, toppings
 from tillbook.models.lost_sales import lost_sales
 from tillbook.operators import cooking, gaps
 from tillbook.queries import estimates
@@ -111,7 +111,8 @@ def test_categories_are_learned_from_the_train_names_alone(spark, sample_dir):
     assert names.groupby(names.name.str.lower()).predicted.nunique().max() == 1
 
     mislabelled = F.when(F.col("split") == "test", "Wrong").otherwise(F.col("label"))
-    blind = categories.propose_categories(result.select("name", mislabelled.alias("label"), "split"))
+    names = result.select("name", mislabelled.alias("label"), "split")
+    blind = categories.propose_categories(names)
     assert tuples(blind, "name", "predicted") == tuples(result, "name", "predicted")
 
 
@@ -151,8 +152,12 @@ def test_segments_are_compact_and_every_store_is_in_its_nearest(spark, sample_di
 def steady_trade(days, sale):
     """A sale every ten minutes from 10:00 to 18:00; ``sale`` gives the lines of a day and time."""
     opening = at("2026-03-02 10:00")
-    times = [(n, opening + timedelta(days=n, minutes=10 * m)) for n in range(days) for m in range(48)]
-    return [row for number, time in times for row in sale(number, time)]
+    return [
+        row
+        for number in range(days)
+        for minute in range(0, 8 * 60, 10)
+        for row in sale(number, opening + timedelta(days=number, minutes=minute))
+    ]
 
 
 def test_anomaly_scores_find_the_days_that_no_threshold_flags(spark):
@@ -166,7 +171,8 @@ def test_anomaly_scores_find_the_days_that_no_threshold_flags(spark):
         }
         return [line(time, pick.randint(180, 220), **details)]
 
-    days = outliers.anomaly_scores(outliers.day_profiles(lines_frame(spark, steady_trade(56, sale))))
+    trade = lines_frame(spark, steady_trade(56, sale))
+    days = outliers.anomaly_scores(outliers.day_profiles(trade))
     assert tuples(days.filter("missed_rank <= 2"), "date", "main_signal") == [
         (day("2026-04-01"), "discount_share"),
         (day("2026-04-06"), "return_share"),

@@ -35,6 +35,7 @@ STATEMENTS = {
     loading.refresh_daily_sales: loading_sql.REFRESHED_DAILY_SALES,
     loading.refresh_product_sales: loading_sql.PRODUCT_SALES,
     loading.refresh_all_tables: loading_sql.REFRESH_SUMMARY,
+    loading.refresh_from_pages: loading_sql.PAGE_REFRESH_SUMMARY,
     loading.snapshot_shift_schedule: loading_sql.REFRESHED_SHIFT_SNAPSHOTS,
     loading.merge_order_versions: loading_sql.CURRENT_ORDERS,
     loading.remap_unknown_terminals: loading_sql.REBOOKED_STORE_DAYS,

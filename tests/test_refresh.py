@@ -41,8 +41,9 @@ def test_items_and_modifiers_become_signed_lines(spark, terminal_map):
 
 
 def test_the_first_payment_decides_store_and_type(spark, terminal_map):
+    in_stand_by_field = {"kkt_number": "0001", "bank_sum": 0.0, "pay_bank": 1.0}
     cases = [
-        ([{"kkt_number": "0001", "bank_sum": 0.0, "pay_bank": 1.0}, {"cash_sum": 1.0}], "A", "Card"),
+        ([in_stand_by_field, {"cash_sum": 1.0}], "A", "Card"),
         ([{"kkt_number": "990001", "bank_sum": 1.0, "pay_cash": 1.0}], "UNKNOWN_0001", "Mixed"),
         ([{"kkt_number": "7", "cash_sum": 1.0, "nonfiscal": True}], "UNKNOWN_7", "Cash"),
         ([{"kkt_number": "", "nonfiscal": True}], "UNKNOWN_scal", "Non-Fiscal"),

@@ -7,6 +7,7 @@ from pytest import approx
 
 from tests.builders import at, day, duty, line, rule_rows, sheet_rows, tuples, write_tables
 from tillbook.config import MonthlyThresholds
+from tillbook.plans import monthly_report, weekly_report
 from tillbook.plans.inputs import load_menu
 from tillbook.plans.monthly_report import MonthlyReport
 from tillbook.plans.weekly_report import WeeklyReport, last_complete_week
@@ -74,9 +75,9 @@ def weekly(spark, source, tmp_path_factory):
     """Reads columns of a section of the written weekly report."""
     folder = tmp_path_factory.mktemp("weekly")
     counts = WeeklyReport(source).write(str(folder))
-    assert len(counts) == 19 and all(counts.values())
-    week = f"week_start={MONDAY}"
-    return lambda name, *columns: tuples(spark.read.parquet(f"{folder}/{name}/{week}"), *columns)
+    assert counts.keys() == weekly_report.SECTION_ORDER.keys() and all(counts.values())
+    sections = {name: weekly_report.read_section(spark, folder, name, MONDAY) for name in counts}
+    return lambda name, *columns: tuples(sections[name], *columns)
 
 
 def test_the_default_week_is_the_last_that_has_ended(source):
@@ -90,7 +91,8 @@ def test_sales_sections(weekly):
         ("A", 15350, 2375, "↑ 61.6%", "+₽5,850"),
         ("B", 1400, 750, "↓ 53.3%", "-₽1,600"),
     ]
-    assert weekly("chain_trend", "this_week", "prior_week", "status") == [(16750, 12500, "Breakout")]
+    chain = weekly("chain_trend", "this_week", "prior_week", "status")
+    assert chain == [(16750, 12500, "Breakout")]
     assert weekly("snapshot", "order_key", "order_count", "ticket") == [
         ("number", 50, 335),
         ("store_number", 100, 167.5),
@@ -101,7 +103,8 @@ def test_sales_sections(weekly):
 
 
 def test_basket_sections(weekly):
-    assert weekly("basket_size", "store", "avg_basket", "basket_rank") == [("A", 307, 1), ("B", 28, 2)]
+    sizes = weekly("basket_size", "store", "avg_basket", "basket_rank")
+    assert sizes == [("A", 307, 1), ("B", 28, 2)]
     assert weekly("attach_rates", "food_attach_pct", "topping_attach_pct") == [(4, 0), (40, 4)]
     assert weekly("upsell_gap", "store", "benchmark_pct", "food_price", "opportunity") == [
         ("A", 31, 200, "Top Tier"),
@@ -163,5 +166,11 @@ def test_a_monthly_rerun_replaces_its_months_and_keeps_the_others(spark, tmp_pat
     assert listed("demote", "reason") == [(february, "Star", "low revenue + MoM")]
     assert listed("cut", "trend") == [(february, "Bore", "↓ 30.0%")]
 
+    shown = {
+        name: monthly_report.read_section(spark, out, name, february)
+        for name in monthly_report.SECTION_ORDER
+    }
+    assert [row.name for row in shown["products"].collect()] == ["Star", "Gem", "Bore"]
+
     MonthlyReport(shops, limits=MonthlyThresholds(promote_min_revenue=50_000)).write(out)
     assert listed("promote") == [(january, "Gem")]

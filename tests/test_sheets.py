@@ -108,8 +108,8 @@ def test_the_gap_study_exports_what_it_found(spark, tmp_path):
     def jelly(time):
         return line(time, product="Mango JELLY", is_topping=True)
 
-    lines = [jelly("2026-03-02 10:00"), line("2026-03-02 11:00", 70.5), jelly("2026-03-02 11:30:30")]
-    lines += [jelly("2026-03-03 10:00"), jelly("2026-03-03 18:00")]
+    lines = [jelly("2026-03-02 10:00"), line("2026-03-02 11:00", 70.5)]
+    lines += [jelly("2026-03-02 11:30:30"), jelly("2026-03-03 10:00"), jelly("2026-03-03 18:00")]
     source = Warehouse(spark, write_tables(tmp_path, pos_transactions=lines))
     dates = DateRange(last=day("2026-03-02"))
     study = studies.study_gaps(source, str(tmp_path), Ingredient("jelly"), dates)
@@ -121,7 +121,8 @@ def test_the_gap_study_exports_what_it_found(spark, tmp_path):
 
 
 def test_the_cooking_plan_takes_csv_lines_and_its_settings(spark, saved, tmp_path):
-    demands = {"2026-02-02": 50, "2026-03-02": 1, "2026-03-03": 2, "2026-03-04": 3, "2026-03-05": 10}
+    demands = {"2026-03-02": 1, "2026-03-03": 2, "2026-03-04": 3, "2026-03-05": 10}
+    demands["2026-02-02"] = 50
     path = saved(
         "datetime,date,store_name,qty,is_return,transaction_type\n"
         + "".join(f"{date} 10:00:00,{date},А,{qty},False,Card\n" for date, qty in demands.items())
@@ -142,7 +143,8 @@ def test_the_cooking_plan_takes_csv_lines_and_its_settings(spark, saved, tmp_pat
     assert tuples(at_p90, *cooking.BACKTEST_FIGURES) == [(8, 5, 2, 40.0, 22, 42)]
 
     studies.export_documents(cooking.plan_documents(kitchen.plan), str(tmp_path))
-    (document,) = [json.loads(p.read_text("utf-8")) for p in (tmp_path / "plan_json").glob("*.json")]
+    written = "".join(part.read_text("utf-8") for part in (tmp_path / "plan_json").glob("*.json"))
+    (document,) = map(json.loads, written.splitlines())
     assert document["store"] == "А"
     assert document["plan"]["9:30 AM"]["Weekday"]["p90"] == 8
     assert document["plan"]["6:00 PM"]["Weekend"] == dict.fromkeys(cooking.LEVELS, 0)

@@ -103,7 +103,8 @@ def test_reading_a_range_lists_only_its_partitions(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    assert all(checkpoint_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
+    kept = materialize(spark.range(3)).inputFiles()
+    assert kept and all(checkpoint_folder(spark) in path for path in kept)
     with staged(spark, spark.range(3)) as rows:
         paths = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
         assert all(path.exists() for path in paths)

@@ -115,6 +115,14 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> object:
     return run(warehouse, orders, warehouse.read("terminal_map"), dates)
 
 
+@_job("refresh-from-pages", *_RANGE)
+def _refresh_from_pages(warehouse: Warehouse, args: Namespace) -> object:
+    """Refresh the three tables from the complete fetches among the landed pages."""
+    days = DateRange(args.first, args.last).covers("sales_day")
+    landed = warehouse.read("order_pages").filter(days)
+    return refresh.refresh_from_pages(warehouse, landed, warehouse.read("terminal_map"))
+
+
 @_job("ingest-pages")
 def _ingest_pages(warehouse: Warehouse, args: Namespace) -> object:
     """Store the orders of the landed pages, and list the pages that were set aside."""

@@ -135,9 +135,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def time_bucket(time: Column | str, width_minutes: int) -> Column:
-    """The number of the fixed-width stretch of time in which a local time falls."""
-    since_origin = as_column(time) - F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
-    return F.call_function("div", since_origin, minutes(width_minutes))
+    """The start of the fixed-width stretch of time in which a local time falls."""
+    return F.window(time, f"{width_minutes} minutes")["start"]
 
 
 def parse_local_time(text: Column | str) -> Column:

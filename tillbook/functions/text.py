@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ def _any_of(phrases: Iterable[str]) -> str:
     return f"(?iu:{'|'.join(choices)})" if choices else _MATCHES_NOTHING
 
 
+def spellings(word: str) -> list[str]:
+    """A short word in every mix of upper and lower case."""
+    cases = (sorted({letter, letter.lower(), letter.upper()}) for letter in word)
+    return ["".join(letters) for letters in product(*cases)]
+
+
 def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 

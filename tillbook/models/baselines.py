@@ -1,4 +1,4 @@
-"""What revenue to expect of a store day, going by the store's own past and by the rest of the chain.
+"""What revenue to expect of a store day, going by the store's past and by the whole chain.
 
 A store has one row per date, so the calendar bounds every list that is collected here.
 """
@@ -63,7 +63,7 @@ def smoothed_baseline(days: DataFrame, weight: float = 0.2, max_jump: float = 2.
 def _conjugate_gradient(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:
-    """Solve ``multiply(x) == target`` for a positive semi-definite map with diagonal near ``scale``."""
+    """Solve ``multiply(x) == target`` for a semi-definite map with diagonal near ``scale``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     size = residual @ direction

@@ -1,11 +1,12 @@
-"""Proposing a category for product names that the sheet lacks."""
+"""Proposing a category for product names that the sheet lacks.
+
+The model is a decision list (Yarowsky, ACL 1994). Every short run of characters in the mapped names
+becomes a rule for the category it mostly goes with, and a name follows its most reliable rule. That
+suits names in which one word tells the kind of product and the others are fancy.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +18,29 @@ HOLD_OUT_EVERY = 5
 
 _GRAM_LENGTH = 4
 
+# Every rule starts with this many imagined names, spread evenly over the categories.
+_SMOOTHING = 0.5
+
 
 def _grams(name: str) -> Column:
-    """The short runs of characters in a name's words. Most of them survive a typo or an ending."""
+    """The short runs of characters in a name's words. Most of them survive a typo or an ending.
+
+    The empty run is added for all names, so that the commonest category is the rule of last resort.
+    """
 
     def of_word(word: Column) -> Column:
         padded = F.concat(F.lit(" "), word, F.lit(" "))
         starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - _GRAM_LENGTH + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.substring(padded, start, _GRAM_LENGTH))
 
-    return F.flatten(F.transform(F.split(F.lower(F.upper(name)), " "), of_word))
+    words = F.split(F.lower(F.upper(name)), " ")
+    return F.array_union(F.flatten(F.transform(words, of_word)), F.lit([""]))
 
 
 def labelled_names(lines: DataFrame, menu: Menu) -> DataFrame:
     """Every clean name, sold or listed, with the sheet's ``label`` and its ``split``."""
-    sold = lines.select("product").distinct().select(menu.rules.lookup_name("product").alias("name"))
+    as_typed = lines.select("product").distinct()
+    sold = as_typed.select(menu.rules.lookup_name("product").alias("name"))
     label = F.nullif(F.col("category"), F.lit(UNCATEGORISED))
     split = (
         F.when(label.isNull(), "unlabelled")
@@ -44,29 +53,23 @@ def labelled_names(lines: DataFrame, menu: Menu) -> DataFrame:
 
 def propose_categories(names: DataFrame) -> DataFrame:
     """Add a ``predicted`` label and its ``confidence``, learned from the train names alone."""
-    names = materialize(names).filter(F.col("name") != "").withColumn("grams", _grams("name"))
-    train = names.filter(F.col("split") == "train")
-    labels = sorted(label for (label,) in train.select("label").distinct().collect())
-    if len(labels) < 2:
-        scored = names.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-        confidence = F.when(F.col("predicted").isNotNull(), 1.0)
-    else:
-        # The lasso penalty leaves a few telling grams and silences the fancy parts of a name.
-        pipeline = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="grams", outputCol="features", binary=True),
-                LogisticRegression(
-                    labelCol="target",
-                    regParam=0.005,
-                    elasticNetParam=0.5,
-                    standardization=False,
-                    maxIter=30,
-                ),
-            ]
-        )
-        target = F.array_position(F.lit(labels), F.col("label")) - 1
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        model = pipeline.fit(train.withColumn("target", target))
-        scored = model.transform(names).withColumn("predicted", predicted)
-        confidence = F.array_max(vector_to_array("probability"))
-    return scored.select("name", "label", "split", "predicted", confidence.alias("confidence"))
+    names = materialize(names).filter(F.col("name") != "")
+    is_train = F.col("split") == "train"
+    grams = names.withColumn("gram", F.explode(_grams("name")))
+    tallies = (
+        grams.filter(is_train)
+        .groupBy("gram", "label")
+        .count()
+        .groupBy("gram")
+        .agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("seen"))
+    )
+    label_count = names.filter(is_train).agg(F.count_distinct("label")).scalar()
+    agreeing = F.col("top.count") + F.try_divide(F.lit(_SMOOTHING), label_count)
+    confidence = agreeing / (F.col("seen") + _SMOOTHING)
+    rule = F.struct(confidence.alias("confidence"), F.col("top.label").alias("predicted"))
+    return (
+        grams.join(tallies.select("gram", rule.alias("rule")), "gram", "left")
+        .groupBy(*names.columns)
+        .agg(F.max("rule").alias("rule"))
+        .select(*names.columns, "rule.predicted", "rule.confidence")
+    )

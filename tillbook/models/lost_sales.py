@@ -22,10 +22,11 @@ _HABITS = ("portions", "portion_revenue", "portion_lines")
 
 def hourly_habits(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
     """Per store, day type and hour: the tapioca that normally goes with its ``other_revenue``."""
+    sells_tapioca = (F.col("qty") > 0) & mentions(limits.ingredient)
     is_portion = F.col("is_portion")
     hours = (
         sales.filter(is_fiscal())
-        .withColumn("is_portion", ((F.col("qty") > 0) & mentions(limits.ingredient)).eqNullSafe(True))
+        .withColumn("is_portion", sells_tapioca.eqNullSafe(True))
         .groupBy("store", is_weekend().alias("weekend"), F.hour("datetime").alias("hour"))
         .agg(
             sum_where(is_portion, "qty").alias("portions"),
@@ -52,8 +53,8 @@ def lost_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()
     ``stockout_probability``: Bayes' rule, with sales arriving as a Poisson process otherwise.
     """
     suspected = gaps.stockout_gaps(sales, limits)
-    hour = F.col("hour")
-    overlap = F.least(hour + 1, _clock_hours("gap_end")) - F.greatest(hour, _clock_hours("gap_start"))
+    start, end = _clock_hours("gap_start"), _clock_hours("gap_end")
+    overlap = F.least(F.col("hour") + 1, end) - F.greatest("hour", start)
 
     def normal(measure: str) -> Column:
         return F.sum(F.col(measure) * F.greatest(overlap, F.lit(0.0)))

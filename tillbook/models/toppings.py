@@ -16,24 +16,55 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import latest_date
 from tillbook.functions.lines import is_basket_line
-from tillbook.scratch import materialize, materialize_all
+from tillbook.scratch import materialize
 
 # A rate starts from the chain's, which counts as this many orders.
 PRIOR_ORDERS = 10
 
 _ORDER = ["store", "date", "order_number"]
-_FEATURES = ("mean_product_lift", "best_product_lift", "store_lift", "hour_lift", "size")
+_FEATURES = ("mean_item_lift", "best_item_lift", "store_lift", "hour_lift", "size")
 
 
-def _log_odds(rate: Column | float) -> Column:
-    return F.ln(F.lit(rate) / (1 - F.lit(rate)))
+def _log_odds(rate: Column) -> Column:
+    return F.ln(rate / (1 - rate))
 
 
-def _lifts(examples: DataFrame, key: str, chain_rate: float, weight: Column) -> DataFrame:
-    """Per value of ``key``, by how much its log-odds of a topping exceed the chain's."""
-    toppings = F.sum(F.col("has_topping").cast("int") * weight)
-    rate = (toppings + PRIOR_ORDERS * chain_rate) / (F.sum(weight) + PRIOR_ORDERS)
-    return examples.groupBy(key).agg((_log_odds(rate) - _log_odds(chain_rate)).alias(f"{key}_lift"))
+def _orders(sold: DataFrame, *measures: Column) -> DataFrame:
+    """The orders that hold an item. Topping lines decide ``has_topping`` and nothing else."""
+    return (
+        sold.groupBy(*_ORDER)
+        .agg(
+            F.bool_or("is_topping").alias("has_topping"),
+            F.count("item").alias("item_count"),
+            F.hour(F.min(F.when(~F.col("is_topping"), F.col("datetime")))).alias("hour"),
+            *measures,
+        )
+        .filter(F.col("item_count") > 0)
+    )
+
+
+def _lifts(earlier_lines: DataFrame) -> dict[str, DataFrame]:
+    """Per item, store and hour: by how much its log-odds of a topping exceed the chain's.
+
+    An item is judged by the orders in which it stood alone, where it is clear what was topped.
+    """
+    keys = ("item", "store", "hour")
+    sole_item = F.when(F.min("item") == F.max("item"), F.min("item")).alias("item")
+    tallies = materialize(
+        _orders(earlier_lines, sole_item)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.count_if("has_topping").alias("topped"), F.count("*").alias("orders"))
+    )
+
+    def lifts(key: str) -> DataFrame:
+        rows = tallies.filter(F.col(key).isNotNull())
+        chain_rate = rows.agg((F.sum("topped") + 1) / (F.sum("orders") + 2)).scalar()
+        prior = F.col("chain_rate")
+        rate = (F.col("topped") + PRIOR_ORDERS * prior) / (F.col("orders") + PRIOR_ORDERS)
+        lift = (_log_odds(rate) - _log_odds(prior)).alias(f"{key}_lift")
+        return rows.withColumn("chain_rate", chain_rate).select(key, lift)
+
+    return {key: lifts(key) for key in keys}
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -55,38 +86,23 @@ def _fit(examples: DataFrame) -> Column:
 def topping_propensity(lines: DataFrame, scored_days: int = 28) -> DataFrame:
     """Score the in-store orders of the last days by a model of the orders before them."""
     cutoff = latest_date(lines) - timedelta(days=scored_days - 1)
-    is_earlier, is_item = F.col("date") < cutoff, ~F.col("is_topping")
-    sold = lines.filter(is_basket_line()).withColumnRenamed("store_name", "store")
-    items = sold.filter(is_item).select(*_ORDER, "product")
-    orders = materialize(
-        sold.groupBy(*_ORDER)
-        .agg(
-            F.bool_or("is_topping").alias("has_topping"),
-            F.count_if(is_item).alias("item_count"),
-            F.hour(F.min(F.when(is_item, F.col("datetime")))).alias("hour"),
-        )
-        .filter(F.col("item_count") > 0)
-    )
-
-    earlier = orders.filter(is_earlier)
-    (chain_rate,) = earlier.agg((F.count_if("has_topping") + 1) / (F.count("*") + 2)).first()
-    products, stores, hours = materialize_all(
-        _lifts(items.join(earlier, _ORDER), "product", chain_rate, 1 / F.col("item_count")),
-        _lifts(earlier, "store", chain_rate, F.lit(1)),
-        _lifts(earlier, "hour", chain_rate, F.lit(1)),
-    )
-    lift = F.zeroifnull("product_lift")
-    contents = (
-        items.join(products, "product", "left")
-        .groupBy(*_ORDER)
-        .agg(F.avg(lift).alias("mean_product_lift"), F.max(lift).alias("best_product_lift"))
+    is_earlier = F.col("date") < cutoff
+    sold = lines.filter(is_basket_line()).withColumns(
+        {"store": F.col("store_name"), "item": F.when(~F.col("is_topping"), F.xxhash64("product"))}
     )
-    described = (
-        orders.join(contents, _ORDER)
-        .join(stores, "store", "left")
-        .join(hours, "hour", "left")
+    lifts = _lifts(sold.filter(is_earlier))
+
+    # Joined by product, since the null ``item`` of all topping lines would be one hot key.
+    item_lifts = lifts["item"].withColumnRenamed("item", "product_hash")
+    rated = sold.join(item_lifts, F.xxhash64("product") == F.col("product_hash"), "left")
+    lift = F.when(~F.col("is_topping"), F.zeroifnull("item_lift"))
+    described = materialize(
+        _orders(rated, F.avg(lift).alias("mean_item_lift"), F.max(lift).alias("best_item_lift"))
+        .join(lifts["store"], "store", "left")
+        .join(lifts["hour"], "hour", "left")
         .fillna(0.0, ["store_lift", "hour_lift"])
         .withColumn("size", 1 - 1 / F.col("item_count"))
+        .select(*_ORDER, "has_topping", *_FEATURES)
     )
     probability = 1 / (1 + F.exp(-_fit(described.filter(is_earlier))))
     scored = described.filter(~is_earlier)

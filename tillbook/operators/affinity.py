@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ PAIR = ("product_a", "product_b")
 # An order with more lines than this is never held in one row.
 MAX_BASKET_LINES = 256
 
+# The work on one such order is split this many ways.
+_BLOCKS = 64
+
 _ORDER = list(ORDER_KEY)
 
 
@@ -29,6 +32,12 @@ def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("orders").alias("orders"))
 
 
+def _weighted_baskets(items: DataFrame) -> DataFrame:
+    """Each distinct sorted list of ``products``, and the number of ``orders`` it stands for."""
+    baskets = items.groupBy(*_ORDER).agg(F.sort_array(F.collect_set("product")).alias("products"))
+    return materialize(baskets.groupBy("products").agg(F.count("*").alias("orders")))
+
+
 def _basket_pairs(baskets: DataFrame) -> DataFrame:
     """The pairs in baskets of bounded size, with the ``orders`` that each basket stands for."""
     later = F.slice("products", F.col("index") + 2, F.size("products"))
@@ -58,26 +67,37 @@ def _large_order_pairs(items: DataFrame, known_pairs: DataFrame, min_orders: int
     )
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        names = {name: f"{name}_{suffix}" for name in ("product", "kind")}
-        return rows.drop("orders").withColumnsRenamed(names)
+        names = ("product", "kind", "orders")
+        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
     recurring = kind_orders.filter(F.col("orders") >= min_orders)
+    in_one_block = side(recurring, "a").withColumn("block", F.pmod(F.hash("kind_a"), _BLOCKS))
+    in_all_blocks = side(recurring, "b").withColumn("block", F.explode(F.lit([*range(_BLOCKS)])))
     self_sufficient = (
-        side(recurring, "a")
-        .join(side(recurring, "b"), _ORDER)
+        in_one_block.repartition(_BLOCKS, *_ORDER, "block")
+        .join(in_all_blocks, [*_ORDER, "block"])
+        .filter(F.col("kind_a") <= F.col("kind_b"))
         .groupBy("kind_a", "kind_b")
         .agg(F.count("*").alias("orders"))
         .filter(F.col("orders") >= min_orders)
         .join(side(products, "a"), "kind_a")
         .join(side(products, "b"), "kind_b")
-        .filter(F.col("product_a") < F.col("product_b"))
+        .filter((F.col("kind_a") < F.col("kind_b")) | (F.col("product_a") < F.col("product_b")))
+        .withColumns({"product_a": F.least(*PAIR), "product_b": F.greatest(*PAIR)})
     )
+
+    a_is_rarer = F.col("orders_a") <= F.col("orders_b")
+    roles = {
+        "kind_rare": F.when(a_is_rarer, F.col("kind_a")).otherwise(F.col("kind_b")),
+        "kind_common": F.when(a_is_rarer, F.col("kind_b")).otherwise(F.col("kind_a")),
+    }
     looked_up = (
         known_pairs.select(*PAIR)
         .join(side(products, "a"), "product_a")
         .join(side(products, "b"), "product_b")
-        .join(side(kind_orders, "a"), "kind_a")
-        .join(side(kind_orders, "b"), ["kind_b", *_ORDER])
+        .withColumns(roles)
+        .join(side(kind_orders, "rare"), "kind_rare")
+        .join(side(kind_orders, "common"), ["kind_common", *_ORDER])
         .groupBy(*PAIR)
         .agg(F.count("*").alias("orders"))
         .filter(F.col("orders") < min_orders)
@@ -95,13 +115,7 @@ def pair_lift(
     """
     items = _order_items(lines.filter(~F.col("is_topping")))
     large = materialize(items.groupBy(*_ORDER).count().filter(F.col("count") > max_basket_lines))
-    baskets = materialize(
-        items.join(large, _ORDER, "left_anti")
-        .groupBy(*_ORDER)
-        .agg(F.sort_array(F.collect_set("product")).alias("products"))
-        .groupBy("products")
-        .agg(F.count("*").alias("orders"))
-    )
+    baskets = _weighted_baskets(items.join(large, _ORDER, "left_anti"))
     pairs = _add_up(_basket_pairs(baskets), *PAIR)
     singles = baskets.select(F.explode("products").alias("product"), "orders")
 
@@ -126,11 +140,35 @@ def pair_lift(
     )
 
 
+def _grow_sets(baskets: DataFrame, threshold: int) -> list[DataFrame]:
+    """The frequent sets in weighted, sorted baskets: one table for each size from two up.
+
+    This is pattern growth. Each row holds a frequent set and the ``rest`` of the baskets that have
+    it; only sets that prove frequent are extended, and equal rests are merged at every step.
+    """
+    rest_after = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    next_product = F.posexplode("rest").alias("index", "product")
+    stems = baskets.withColumnRenamed("products", "rest").select("*", next_product)
+    stems = stems.select(F.array("product").alias("products"), rest_after, "orders")
+    levels = []
+    while True:
+        grown = stems.select("*", next_product).withColumn(
+            "products", F.array_append("products", F.col("product"))
+        )
+        levels.append(materialize(_add_up(grown, "products").filter(F.col("orders") >= threshold)))
+        # A frequent set has as many frequent subsets of the size below as it has products.
+        if levels[-1].count() < len(levels) + 2:
+            return levels
+        extensible = grown.filter(F.col("index") + 1 < F.size("rest"))
+        kept = extensible.join(levels[-1], "products", "left_semi")
+        stems = materialize(_add_up(kept.withColumn("rest", rest_after), "products", "rest"))
+
+
 def frequent_baskets(lines: DataFrame, min_share: float = 0.001, min_orders: int = 5) -> DataFrame:
     """All sets of two or more products, toppings included, that enough orders contain.
 
     Rare products are dropped before the baskets are formed, which bounds a basket by the number of
-    frequent products however large its order is. The sets are mined with parallel FP-growth.
+    frequent products however large its order is.
     """
     items = _order_items(lines)
     order_count = items.select(*_ORDER).distinct().count()
@@ -138,19 +176,10 @@ def frequent_baskets(lines: DataFrame, min_share: float = 0.001, min_orders: int
 
     # A product cannot be in more orders than it has lines.
     frequent = materialize(items.groupBy("product").count().filter(F.col("count") >= threshold))
-    baskets = materialize(
-        items.join(frequent, "product", "left_semi")
-        .groupBy(*_ORDER)
-        .agg(F.collect_set("product").alias("items"))
-        .filter(F.size("items") > 1)
-        .select("items")
-    )
-    # FP-growth takes a share and rounds up; half an order less makes it land on the threshold.
-    share = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return itemsets.filter((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
-        F.sort_array("items").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / max(order_count, 1)).alias("support"),
+    baskets = _weighted_baskets(items.join(frequent, "product", "left_semi"))
+    return reduce(lambda sets, more: sets.union(more), _grow_sets(baskets, threshold)).select(
+        "products",
+        F.size("products").alias("set_size"),
+        F.col("orders").alias("order_count"),
+        (F.col("orders") / max(order_count, 1)).alias("support"),
     )

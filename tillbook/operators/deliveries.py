@@ -21,8 +21,13 @@ def _total(entries: Column | str, value: Callable[[Column], Column]) -> Column:
     return F.zeroifnull(F.aggregate(entries, start, lambda total, entry: total + value(entry)))
 
 
-def _lacks_a_field(item: Column) -> Column:
-    return item["name"].isNull() | item["quantity"].isNull() | item["catalog_price"].isNull()
+def _has_incomplete_item() -> Column:
+    # Nulls sort first. Unlike a lambda, this keeps the whole check in generated code.
+    name, quantity, price = (
+        F.get(F.sort_array(f"sale_nomenclatures.{field}"), 0).isNull()
+        for field in ("name", "quantity", "catalog_price")
+    )
+    return (length("sale_nomenclatures") > 0) & (name | quantity | price)
 
 
 def with_problems(orders: DataFrame, terminal_map: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def with_problems(orders: DataFrame, terminal_map: DataFrame) -> DataFrame:
         "bad_time": flatten.order_time().isNull(),
         "no_number": F.col("number").isNull(),
         "no_items": length("sale_nomenclatures") == 0,
-        "incomplete_item": F.exists("sale_nomenclatures", _lacks_a_field),
+        "incomplete_item": _has_incomplete_item(),
         "no_terminal": flatten.terminal_id().isNull(),
         "unknown_terminal": flatten.terminal_id().isNotNull() & F.col("rnm").isNull(),
         "repeated": F.col("first_delivery") < F.col("delivery_id"),
@@ -47,8 +52,8 @@ def with_problems(orders: DataFrame, terminal_map: DataFrame) -> DataFrame:
         orders.filter(~is_deleted())
         .join(terminal_map.select("rnm"), flatten.terminal_id() == F.col("rnm"), "left")
         .join(repeated_orders, ["point_id", "number"], "left")
+        .filter(F.greatest(*checks.values()))
         .select(*orders.columns, problems.alias("problems"))
-        .filter(length("problems") > 0)
     )
 
 
@@ -87,27 +92,41 @@ def as_versions(orders: DataFrame) -> DataFrame:
             "is_numbered": F.col("number").isNotNull(),
             "order_id": F.coalesce("number", "delivery_id"),
             "deliveries": F.lit(1).cast("long"),
+            "is_receipt": F.lit(False),
         }
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Keep each order's newest version, deleted or not, and add up its ``deliveries``.
-
-    The result can be fed in again together with further versions, in any order.
-    """
+def _latest(versions: DataFrame) -> DataFrame:
     payload = [name for name in ORDERS.names if name not in VERSION_KEY]
     newest = F.max_by(F.struct(*payload), F.struct("received_at", "delivery_id"))
     return (
         versions.groupBy(*VERSION_KEY)
         .agg(newest.alias("newest"), F.sum("deliveries").alias("deliveries"))
-        .select(*VERSION_KEY, "newest.*", "deliveries")
+        .select(*VERSION_KEY, "newest.*", "deliveries", F.lit(False).alias("is_receipt"))
+    )
+
+
+def merge_versions(merged: DataFrame, versions: DataFrame) -> DataFrame:
+    """Fold ``as_versions`` of further deliveries into an earlier result of this function.
+
+    The result has each order's newest version with the number of its ``deliveries``. A deletion
+    stays too, so that no older version can revive the order. Every delivery also leaves a bare row
+    marked ``is_receipt``, by which it is recognised and skipped if it comes again.
+    """
+    receipts = merged.filter("is_receipt")
+    fresh = versions.join(receipts, "delivery_id", "left_anti")
+    fresh_receipts = fresh.select("delivery_id", "received_at", F.lit(True).alias("is_receipt"))
+    return (
+        _latest(merged.filter(~F.col("is_receipt")).unionByName(fresh))
+        .unionByName(receipts)
+        .unionByName(fresh_receipts, allowMissingColumns=True)
     )
 
 
-def current_order_overview(versions: DataFrame) -> DataFrame:
-    """One flat row for each of the ``latest_versions`` that is not a deletion."""
-    return versions.filter(~is_deleted()).select(
+def order_overview(current_orders: DataFrame) -> DataFrame:
+    """One flat row for each merged order."""
+    return current_orders.select(
         "delivery_id",
         "point_id",
         "number",

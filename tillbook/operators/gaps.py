@@ -33,7 +33,8 @@ def sales_by_store(lines: DataFrame, trim_names: bool = False) -> DataFrame:
 def activity_buckets(sales: DataFrame, pause_minutes: int, *measures: Column) -> DataFrame:
     """Per store day and time bucket: the times ``first_at`` and ``last_at``, and ``measures``."""
     return (
-        sales.groupBy(*STORE_DAY, time_bucket("datetime", pause_minutes).alias("bucket"))
+        sales.withColumn("bucket", time_bucket("datetime", pause_minutes))
+        .groupBy(*STORE_DAY, "bucket")
         .agg(F.min("datetime").alias("first_at"), F.max("datetime").alias("last_at"), *measures)
         .drop("bucket")
     )
@@ -142,12 +143,15 @@ def _bucket_summaries(bucketed: DataFrame) -> DataFrame:
     """One row per bucket that places it among the marked moments of its store day.
 
     ``previous_mark`` is the last one before the bucket, and ``carried`` what was taken from then to
-    the bucket's start. ``head`` is what the bucket took before its own first mark.
+    the bucket's start. ``head`` is what the bucket took before its own first mark, and ``gains``
+    the most that its running total can have reached by ``last_at``.
     """
     buckets = bucketed.groupBy(*STORE_DAY, "bucket", "first_mark", "last_mark").agg(
         F.sum("kopecks").alias("kopecks"),
         sum_where(_precedes_marks(), "kopecks").alias("head"),
         sum_where(F.col("datetime") > F.col("last_mark"), "kopecks").alias("tail"),
+        sum_where(F.col("kopecks") > 0, "kopecks").alias("gains"),
+        F.max("datetime").alias("last_at"),
     )
     day = Window.partitionBy(*STORE_DAY).orderBy("bucket")
     earlier = day.rowsBetween(Window.unboundedPreceding, -1)
@@ -228,28 +232,36 @@ def stockout_alerts(
     """For each stretch without the ingredient, ended or not, the moment it became suspect.
 
     That is the first sale at which both enough time has passed and enough revenue has been taken.
+    Only the buckets in which that can happen are gone through sale by sale.
     """
+
+    def is_suspect(time: str, in_bucket: str) -> Column:
+        is_overdue = F.col(time) - F.col("previous_mark") >= minutes(limits.stockout_minutes)
+        return is_overdue & (_taken(in_bucket) >= limits.stockout_min_revenue)
+
     bucketed = _bucketed(sale_moments, limits.stockout_minutes)
     from_here_on = Window.partitionBy(*STORE_DAY).orderBy(F.desc("bucket"))
-    stretches = _bucket_summaries(bucketed).select(
-        *STORE_DAY,
-        "bucket",
-        "carried",
-        F.col("previous_mark").alias("last_tapioca"),
-        F.min("first_mark").over(from_here_on).alias("resolved_at"),
+    suspect_buckets = (
+        _bucket_summaries(bucketed)
+        .withColumn("resolved_at", F.min("first_mark").over(from_here_on))
+        .filter(is_suspect("last_at", "gains"))
+        .drop("kopecks")
     )
-    in_bucket = F.sum("kopecks").over(_within_bucket().orderBy("datetime"))
-    is_overdue = F.col("datetime") - F.col("last_tapioca") >= minutes(limits.stockout_minutes)
     return (
-        bucketed.filter(_precedes_marks())
-        .withColumn("in_bucket", in_bucket)
-        .join(stretches, [*STORE_DAY, "bucket"])
-        .withColumn("taken", (F.col("carried") + F.col("in_bucket")) / 100)
-        .filter(is_overdue & (F.col("taken") >= limits.stockout_min_revenue))
-        .groupBy(*STORE_DAY, "last_tapioca")
+        bucketed.select(*STORE_DAY, "bucket", "datetime", "kopecks")
+        .join(suspect_buckets, [*STORE_DAY, "bucket"])
+        .filter(_precedes_marks())
+        .withColumn("running", F.sum("kopecks").over(_within_bucket().orderBy("datetime")))
+        .filter(is_suspect("datetime", "running"))
+        .groupBy(*STORE_DAY, F.col("previous_mark").alias("last_tapioca"))
         .agg(
             F.min("datetime").alias("alert_at"),
-            F.min_by("taken", "datetime").alias("revenue_at_alert"),
+            F.min_by(_taken("running"), "datetime").alias("revenue_at_alert"),
             F.min("resolved_at").alias("resolved_at"),
         )
     )
+
+
+def _taken(in_bucket: str) -> Column:
+    """The roubles taken since the previous mark."""
+    return (F.col("carried") + F.col(in_bucket)) / 100

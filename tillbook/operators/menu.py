@@ -108,7 +108,8 @@ def _typed_sheet(sheet: DataFrame) -> DataFrame:
     columns |= {name: F.col(name) for name in PRODUCT_SHEET.names if name in sheet.columns}
     # Spreadsheets export a whole number in a column with empty cells as "1.0".
     columns["featured"] = columns["featured"].try_cast("double")
-    return sheet.select(*(columns[f.name].try_cast(f.dataType).alias(f.name) for f in PRODUCT_SHEET))
+    typed = [columns[field.name].try_cast(field.dataType) for field in PRODUCT_SHEET]
+    return sheet.select(*typed).toDF(*PRODUCT_SHEET.names)
 
 
 class Menu:

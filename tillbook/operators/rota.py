@@ -19,14 +19,17 @@ LAST_DAY_OF_FIRST_HALF = 15
 # Titles of columns that are empty or hold the sheet's own checks.
 HELPER_TITLES = ("Unnamed", "проверка")
 
+# Some exports write an empty cell as NaN.
+EMPTY_CELLS = ("", *text.spellings("nan"))
+
 _STORE_AND_SHIFT = r"(?s)\A(.*) - (.*)\z"
 _REPEAT_MARK = r"\.\d+\z"
 
 
 def employee_name() -> Column:
-    """The trimmed employee; null where the cell was empty, which some exports write as NaN."""
+    """The trimmed employee; null where the cell was empty."""
     name = text.trim("employee")
-    return F.when(~text.equals_any(name, ["", "nan"]), name)
+    return F.when(~name.isin(*EMPTY_CELLS), name)
 
 
 def _dated(sheets: DataFrame) -> DataFrame:

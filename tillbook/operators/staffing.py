@@ -12,13 +12,13 @@ from tillbook.functions.calendar import DAY
 from tillbook.functions.lines import is_cash, is_placeholder, is_sale
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.periods import attach_per_period
-from tillbook.operators.rota import employee_name
+from tillbook.operators.rota import EMPTY_CELLS, employee_name
 from tillbook.scratch import materialize, materialize_all
 
 UNSCHEDULED = "Unscheduled"
 
 # What stands in the place of a shift that has no name.
-_NO_SHIFT = ("", "-", "nan")
+_NO_SHIFT = (*EMPTY_CELLS, "-")
 
 
 def staff_by_store(duties: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def staff_by_store(duties: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     return (
         rota.dropna(subset=["date", "employee"])
+        .distinct()
         .join(aliases.distinct(), "alias", "left")
         .select(F.explode(F.array("alias", "store")).alias("store"), "date", "employee")
         .filter(F.col("store").isNotNull())
@@ -119,7 +120,7 @@ def join_on_substring(wholes: DataFrame, whole: str, parts: DataFrame, part: str
 def _labelled_duties(duties: DataFrame) -> DataFrame:
     """Per ``rota_name`` and date, each ``employee (shift)`` label and its leftmost column."""
     shift = text.trim("shift")
-    remark = F.when(~text.equals_any(shift, _NO_SHIFT), F.concat(F.lit(" ("), shift, F.lit(")")))
+    remark = F.when(~shift.isin(*_NO_SHIFT), F.concat(F.lit(" ("), shift, F.lit(")")))
     label = F.concat(employee_name(), F.coalesce(remark, F.lit("")))
     return (
         duties.filter(F.col("date").isNotNull() & (text.trim("store") != ""))

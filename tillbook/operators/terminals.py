@@ -20,21 +20,6 @@ def rename_stores(rows: DataFrame, renames: DataFrame) -> DataFrame:
     return named.withColumn("store", F.coalesce("new_name", "store")).drop("new_name")
 
 
-def _name_placeholders(lines: DataFrame, renames: DataFrame, old_name: str) -> DataFrame:
-    """Give lines of placeholder stores the store listed for ``old_name``; ``moved`` marks them.
-
-    All other lines, which are nearly all, bypass the join.
-    """
-    is_unknown = is_placeholder("store_name")
-    store = F.coalesce("new_name", "store_name")
-    named = (
-        _with_new_name(lines.filter(is_unknown), renames, F.col(old_name))
-        .withColumns({"moved": store != F.col("store_name"), "store_name": store})
-        .drop("new_name")
-    )
-    return lines.filter(~is_unknown).withColumn("moved", F.lit(False)).unionByName(named)
-
-
 def terminal_inventory(lines: DataFrame, renames: DataFrame) -> DataFrame:
     """Orders and lines per terminal and store, naming unknown terminals by their last digits."""
     terminals = lines.groupBy("rnm", "store_name").agg(
@@ -55,10 +40,10 @@ def daily_store_orders(lines: DataFrame, renames: DataFrame) -> DataFrame:
 
     An unknown terminal that has been identified counts with its store.
     """
-    sold = lines.filter(is_sale() & ~F.col("is_topping"))
+    sold = lines.filter(is_sale() & ~F.col("is_topping")).withColumnRenamed("store_name", "store")
     return to_doubles(
-        _name_placeholders(sold, renames, "store_name")
-        .groupBy("date", F.col("store_name").alias("store"))
+        rename_stores(sold, renames.filter(is_placeholder("old_name")))
+        .groupBy("date", "store")
         .agg(
             exact_sum("revenue").alias("revenue"),
             F.count_distinct("order_number").alias("order_count"),
@@ -67,8 +52,19 @@ def daily_store_orders(lines: DataFrame, renames: DataFrame) -> DataFrame:
 
 
 def rebook_lines(lines: DataFrame, terminal_map: DataFrame) -> DataFrame:
-    """Move lines from a placeholder store to their terminal's store; ``moved`` marks those."""
-    return _name_placeholders(lines, terminal_map.withColumnRenamed("rnm", "old_name"), "rnm")
+    """Move lines from a placeholder store to their terminal's store; ``moved`` marks those.
+
+    The lines of known stores, which are nearly all, bypass the join.
+    """
+    is_unknown = is_placeholder("store_name")
+    store = F.coalesce("store", "store_name")
+    rebooked = (
+        lines.filter(is_unknown)
+        .join(terminal_map, "rnm", "left")
+        .withColumns({"moved": store != F.col("store_name"), "store_name": store})
+        .drop("store")
+    )
+    return lines.filter(~is_unknown).withColumn("moved", F.lit(False)).unionByName(rebooked)
 
 
 def _store_day_totals(lines: DataFrame, count_as: str, revenue_as: str) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillbook.functions.calendar import DAY, MONTH
+from tillbook.functions.calendar import DAY, MONTH, DateRange
 from tillbook.operators import deliveries
 from tillbook.operators.deliveries import VERSION_KEY
+from tillbook.operators.flatten import is_deleted
 from tillbook.schemas import FLAG, LONG, ORDERS, TEXT, record, require_schema
 from tillbook.scratch import materialize
 from tillbook.sinks.tables import Layout, StoredTable
@@ -34,13 +36,16 @@ def faulty_orders(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("faulty_orders", schema, Layout.by(MONTH, "received_at"))
 
 
-def current_orders(warehouse: Warehouse) -> StoredTable:
-    """Each order's newest version, kept under the day on which that version arrived.
+def _merged_orders(warehouse: Warehouse) -> StoredTable:
+    bookkeeping = record(is_numbered=FLAG, order_id=LONG, deliveries=LONG, is_receipt=FLAG)
+    schema = StructType([*ORDERS, *bookkeeping])
+    return warehouse.side_table("merged_orders", schema, Layout.by(DAY, "received_at"))
 
-    A deleted order stays as a row with ``deleted`` set, so that no older version can revive it.
-    """
-    schema = StructType([*ORDERS, *record(is_numbered=FLAG, order_id=LONG, deliveries=LONG)])
-    return warehouse.side_table("current_orders", schema, Layout.by(DAY, "received_at"))
+
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """The newest version of every merged order that is not deleted, and its ``deliveries``."""
+    standing = _merged_orders(warehouse).read().filter(~F.col("is_receipt") & ~is_deleted())
+    return standing.select(*ORDERS.names, "deliveries")
 
 
 def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame) -> Audit:
@@ -56,29 +61,27 @@ def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame)
 
 
 def merge_deliveries(target: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch into ``current_orders``. Batches may come in any order, and come again.
+    """Merge a batch into the ``current_orders``. Batches may overlap and come in any order.
 
-    No delivery may be in two different batches. Only the days are rewritten on which a delivery of
-    the batch, or a version that it may replace, arrived.
+    Only the days are rewritten on which a delivery of the batch, or a version that it may replace,
+    arrived.
     """
-    table = current_orders(target)
+    table = _merged_orders(target)
     table.prepare()
     versions = deliveries.as_versions(require_schema(batch, ORDERS, "orders"))
-    rivals = table.read_or_empty().join(versions, list(VERSION_KEY), "left_semi")
+    orders = versions.select(*VERSION_KEY).distinct()
+    rivals = table.read_or_empty().join(orders, list(VERSION_KEY), "left_semi")
     touched = table.partitions_of(rivals.unionByName(versions))
-    size, digest = batch.agg(F.count("*"), F.bit_xor(F.xxhash64("delivery_id"))).first()
-    table.revise(
-        touched,
-        lambda stored: deliveries.latest_versions(stored.unionByName(versions)),
-        step=f"deliveries_{size}_{digest}",
-    )
+    table.revise(touched, lambda stored: deliveries.merge_versions(stored, versions))
 
 
 def merge_backlog(target: Warehouse, orders: DataFrame, batches: int = 3) -> None:
-    """Merge a backlog in batches of equal arrival time, so that a stop loses one at most."""
-    arrival = F.unix_date(F.col("received_at").cast("date"))
-    first, last = orders.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    days = (last - first) // batches + 1
-    for start in range(first, last + 1, days):
-        span = (F.date_from_unix_date(F.lit(day)) for day in (start, start + days - 1))
-        merge_deliveries(target, orders.filter(F.col("received_at").cast("date").between(*span)))
+    """Merge a backlog in batches of equally many arrival days, so that a stop loses one at most."""
+    arrival = F.col("received_at").cast("date")
+    span = DateRange.spanning(orders.select(arrival.alias("date")))
+    days = max((span.last - span.first).days, 0)
+    length = days // batches + 1
+    for offset in range(0, days + 1, length):
+        first = span.first + timedelta(days=offset)
+        arrivals = DateRange(first, first + timedelta(days=length - 1))
+        merge_deliveries(target, orders.filter(arrivals.covers(arrival)))

@@ -19,9 +19,10 @@ def load_menu(warehouse: Warehouse, sheet: DataFrame | None = None) -> Menu:
 
     If there is no sheet, or it lacks a required column, no product is mapped.
     """
-    if sheet is None:
-        read = warehouse.read_as_found if warehouse.has("product_sheet") else warehouse.read_or_empty
-        sheet = read("product_sheet")
+    if sheet is None and warehouse.has("product_sheet"):
+        sheet = warehouse.read_as_found("product_sheet")
+    elif sheet is None:
+        sheet = warehouse.read_or_empty("product_sheet")
     return Menu(sheet, load_rules(warehouse))
 
 

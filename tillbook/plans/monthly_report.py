@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import MonthlyThresholds
@@ -15,9 +15,26 @@ from tillbook.operators import monthly_products
 from tillbook.operators.menu import Menu
 from tillbook.plans.inputs import load_menu
 from tillbook.scratch import materialize_all
-from tillbook.sinks.exports import write_sections
+from tillbook.sinks.exports import read_ordered_section, write_sections
 from tillbook.sources.warehouse import Warehouse
 
+# The sections as the report presents them, each with the order of its rows.
+SECTION_ORDER = {
+    "summary": ("revenue",),
+    "categories": ("-revenue", "category"),
+    "subcategories": ("category", "subcategory", "-featured"),
+    "products": ("category", "subcategory", "-featured", "-revenue", "display_name"),
+    "promote": ("-revenue", "display_name"),
+    "demote": ("revenue", "display_name"),
+    "cut": ("revenue", "display_name"),
+}
+
+
+def read_section(spark: SparkSession, folder: str, section: str, month: date) -> DataFrame:
+    """A section of a report that was written to ``folder``, in the order in which it is shown."""
+    order = SECTION_ORDER[section]
+    return read_ordered_section(spark, f"{folder}/{section}", MONTH, MONTH.first_day(month), order)
+
 
 def completed_months(lines: DataFrame) -> list[date]:
     """The first days of the months that have lines, except the latest, which is still running."""
@@ -81,7 +98,8 @@ class MonthlyReport:
         }
         trend = display.trend_text("revenue", "prior_revenue")
         return {
-            name: self._of_months(rows).withColumn("trend", trend) for name, rows in sections.items()
+            name: self._of_months(rows).withColumn("trend", trend)
+            for name, rows in sections.items()
         }
 
     def write(self, folder: str) -> dict[str, int]:

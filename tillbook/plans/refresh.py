@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import ALL_DATES, MONTH, DateRange
 from tillbook.operators import flatten, rollups
+from tillbook.plans.pages import fetched_lines, replay_fetches
 from tillbook.schemas import ORDERS, require_schema
 from tillbook.scratch import materialize
 from tillbook.session import run_together
@@ -91,13 +93,29 @@ def refresh_rollups(target: Warehouse, dates: DateRange = ALL_DATES) -> Refreshe
     return Refreshed(daily.dates, daily.rows_written | products.rows_written)
 
 
+def _with_rollups(target: Warehouse, lines: Refreshed) -> Refreshed:
+    rolled_up = refresh_rollups(target, lines.dates)
+    return Refreshed(lines.dates, lines.rows_written | rolled_up.rows_written)
+
+
 def refresh_all(
     target: Warehouse, orders: DataFrame, terminal_map: DataFrame, dates: DateRange = ALL_DATES
 ) -> Refreshed:
     """Refresh all three tables. A scheduled run passes ``DateRange.day(today)``."""
-    lines = refresh_transactions(target, orders, terminal_map, dates)
-    rolled_up = refresh_rollups(target, lines.dates)
-    return Refreshed(lines.dates, lines.rows_written | rolled_up.rows_written)
+    return _with_rollups(target, refresh_transactions(target, orders, terminal_map, dates))
+
+
+def refresh_from_pages(target: Warehouse, pages: DataFrame, terminal_map: DataFrame) -> Refreshed:
+    """Refresh all three tables for the days that landed pages cover.
+
+    Each sales point contributes its latest complete fetch of a day, even one of an earlier run.
+    """
+    replay_fetches(target, pages)
+    dates = DateRange.spanning(pages.select(F.col("sales_day").alias("date")))
+    fetched = fetched_lines(target)
+    lines = fetched.read_partitions(fetched.partitions(dates))
+    booked = flatten.with_store_name(lines, terminal_map)
+    return _with_rollups(target, _replace(target, "pos_transactions", booked, dates))
 
 
 def run_summary(target: Warehouse, dates: DateRange) -> DataFrame:

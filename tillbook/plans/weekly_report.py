@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds, SignalThresholds, UpsellSettings
@@ -28,11 +30,34 @@ from tillbook.operators.menu import Menu
 from tillbook.plans.inputs import load_menu, load_schedule
 from tillbook.scratch import materialize, materialize_all
 from tillbook.session import run_together
-from tillbook.sinks.exports import write_sections
+from tillbook.sinks.exports import read_ordered_section, write_sections
 from tillbook.sources.warehouse import Warehouse
 
 Sections = dict[str, DataFrame]
 
+# The sections as the report presents them, each with the order of its rows.
+SECTION_ORDER = {
+    "snapshot": ("order_key",),
+    "chain_trend": ("this_week",),
+    "store_matrix": ("-this_week", "store"),
+    "callouts": ("-callout", "rank"),
+    "traffic_ticket": ("-order_count", "store"),
+    "day_types": ("-this_week", "store"),
+    "channels": ("-this_week", "payment_type"),
+    "store_channels": ("store", "-this_week", "channel"),
+    "basket_size": ("basket_rank",),
+    "attach_rates": ("-drink_orders", "store"),
+    "upsell_gap": ("-drink_orders", "store"),
+    "categories": ("-revenue", "category"),
+    "subcategories": ("category", "subcategory", "-featured"),
+    "products": ("category", "subcategory", "-featured", "-revenue", "display_name"),
+    "menu_signals": ("action", "-revenue", "name"),
+    "low_sales": ("store", "date"),
+    "cash_drops": ("store", "date"),
+    "sales_gaps": ("store", "gap_start"),
+    "stockout_gaps": ("store", "gap_start"),
+}
+
 
 @dataclass(frozen=True)
 class WeeklySettings:
@@ -46,6 +71,18 @@ def last_complete_week(today: date) -> date:
     return WEEK.first_day(today) - timedelta(weeks=1)
 
 
+def read_section(spark: SparkSession, folder: str, section: str, week_start: date) -> DataFrame:
+    """A section of a report that was written to ``folder``, in the order in which it is shown."""
+    order = SECTION_ORDER[section]
+    return read_ordered_section(spark, f"{folder}/{section}", WEEK, week_start, order)
+
+
+def _with_arrows(rows: DataFrame, **compared: tuple[str, str]) -> DataFrame:
+    """Add ``<name>_trend`` for each pair of this week's and the prior week's column."""
+    arrows = {f"{name}_trend": display.trend_text(*pair) for name, pair in compared.items()}
+    return rows.withColumns(arrows)
+
+
 def _with_trend(rows: DataFrame, now: str = "this_week", before: str = "prior_week") -> DataFrame:
     """Add the texts that show a money figure's change on the week."""
     return rows.withColumns(
@@ -97,13 +134,22 @@ class WeeklyReport:
         matrix = materialize(sales.store_matrix(daily))
         baseline = F.when(F.col("avg_4w") > 0, F.col("avg_4w"))
         on_baseline = {"baseline_trend": display.trend_text("this_week", baseline)}
+        whole_week = F.col("weekday_revenue") + F.col("weekend_revenue")
         return self._of_week(
             snapshot=traffic.executive_snapshot(daily, self._lines(1)),
             chain_trend=_with_trend(sales.chain_trend(daily)).withColumns(on_baseline),
             store_matrix=_with_trend(matrix).withColumns(on_baseline),
             callouts=sales.store_callouts(matrix),
-            traffic_ticket=traffic.traffic_and_ticket(self._orders),
-            day_types=sales.day_type_split(daily),
+            traffic_ticket=_with_arrows(
+                traffic.traffic_and_ticket(self._orders),
+                order=("order_count", "prior_order_count"),
+                ticket=("ticket", "prior_ticket"),
+            ),
+            day_types=_with_arrows(
+                sales.day_type_split(daily).withColumn("this_week", whole_week),
+                weekday=("weekday_revenue", "weekday_prior"),
+                weekend=("weekend_revenue", "weekend_prior"),
+            ),
             channels=_with_trend(sales.channel_mix(daily)),
             store_channels=_with_trend(sales.store_channel_grid(daily)),
         )
@@ -120,7 +166,11 @@ class WeeklyReport:
         sizes = traffic.basket_size(self._orders)
         return self._of_week(
             basket_size=_with_trend(sizes, "avg_basket", "prior_basket"),
-            attach_rates=baskets.attach_rates(counts),
+            attach_rates=_with_arrows(
+                baskets.attach_rates(counts),
+                food=("food_attach_pct", "prior_food_attach_pct"),
+                topping=("topping_attach_pct", "prior_topping_attach_pct"),
+            ),
             upsell_gap=baskets.upsell_gaps(counts, settings).withColumns(opportunities),
         )
 
@@ -162,16 +212,17 @@ class WeeklyReport:
 
     def write(self, folder: str) -> dict[str, int]:
         """Write every section to ``<folder>/<section>/week_start=<Monday>``; count their rows."""
+
+        def write_group(build: Callable[[], Sections]) -> dict[str, int]:
+            return write_sections(build(), folder, WEEK, [self.week_start])
+
         groups = (
-            self.anomaly_sections,
             self.sales_sections,
             self.basket_sections,
             self.product_sections,
+            self.anomaly_sections,
         )
-        steps = {
-            build: lambda build=build: write_sections(build(), folder, WEEK, [self.week_start])
-            for build in groups
-        }
+        steps = {build: partial(write_group, build) for build in groups}
         written = run_together(self._warehouse.spark, steps).values()
         return {name: count for counts in written for name, count in counts.items()}
 

@@ -98,7 +98,8 @@ def _basket_items(used: str) -> str:
 items AS (
     SELECT DISTINCT dense_rank() OVER (ORDER BY store_name, date, order_number) AS basket, product
     FROM lines
-    WHERE in_store AND NOT is_return AND order_number IS NOT NULL AND product IS NOT NULL AND {used}),
+    WHERE in_store AND NOT is_return AND order_number IS NOT NULL
+        AND product IS NOT NULL AND {used}),
 baskets AS (SELECT count(DISTINCT basket) AS n FROM items)"""
 
 

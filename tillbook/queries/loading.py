@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import backfill, fetches, terminals
-from tillbook.operators.deliveries import current_order_overview
+from tillbook.operators.deliveries import order_overview
 from tillbook.plans import deliveries, maintenance, pages, refresh
 from tillbook.sources.warehouse import Warehouse
 
@@ -60,6 +60,14 @@ def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.run_summary(copy, run.dates)
 
 
+def refresh_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three tables from the landed pages; show what they hold per date and store."""
+    source = Warehouse(spark, data_dir)
+    copy = source.working_copy()
+    run = refresh.refresh_from_pages(copy, source.read("order_pages"), source.read("terminal_map"))
+    return refresh.run_summary(copy, run.dates)
+
+
 def snapshot_shift_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rota after the fetched sheets have replaced their half-month snapshots."""
     source = Warehouse(spark, data_dir)
@@ -73,7 +81,7 @@ def merge_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     copy = source.working_copy()
     deliveries.merge_backlog(copy, source.read("pos_orders"))
-    return current_order_overview(deliveries.current_orders(copy).read())
+    return order_overview(deliveries.current_orders(copy))
 
 
 def remap_unknown_terminals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,7 @@ SELECT point_id, sales_day, fetched_at, page_no, 0 AS position, 'bad_page' AS st
 FROM pages WHERE NOT good
 """
 
-STANDING_FETCHES = f"""
-WITH {_PAGE_ORDERS},
+_STANDING = f"""{_PAGE_ORDERS},
 ends AS (
     SELECT point_id, sales_day, fetched_at, min(page_no) AS last_page
     FROM pages WHERE NOT more GROUP BY ALL),
@@ -53,7 +52,10 @@ standing AS (
 sold AS (
     SELECT *, list_concat(items, modifiers) AS entries,
         list_sum([(e ->> 'Quantity')::DECIMAL(18, 2) FOR e IN entries]) AS quantity
-    FROM page_orders WHERE NOT deleted AND len(items) > 0)
+    FROM page_orders WHERE NOT deleted AND len(items) > 0)"""
+
+STANDING_FETCHES = f"""
+WITH {_STANDING}
 SELECT s.point_id, s.sales_day, s.fetched_at, replaced_fetches, count(o.position) AS order_count,
     coalesce(sum(len(entries)), 0)::BIGINT AS line_count,
     coalesce(sum(quantity * if(is_return, -1, 1)), 0)::DOUBLE AS qty
@@ -92,8 +94,7 @@ SELECT date, store_name AS store, product, sum(qty)::DOUBLE AS qty,
 FROM lines WHERE product IS NOT NULL GROUP BY ALL
 """
 
-REFRESH_SUMMARY = f"""
-WITH {NEW_LINES},
+_SUMMARY_OF_NEW_LINES = """
 products AS (
     SELECT date, store_name AS store, product, count(*) AS line_count, sum(qty) AS qty,
         sum(revenue) AS revenue
@@ -107,6 +108,28 @@ LEFT JOIN products USING (date, store)
 GROUP BY date, store
 """
 
+REFRESH_SUMMARY = f"WITH {NEW_LINES}, {_SUMMARY_OF_NEW_LINES}"
+
+PAGE_REFRESH_SUMMARY = f"""
+WITH {_STANDING},
+entries AS (
+    SELECT {order_time("(doc ->> 'DateWTZ')")}::DATE AS date, if(is_return, -1, 1) AS sign,
+        coalesce(nullif(doc ->> '$.Payments[0].KKTNumber', ''), 'Non-Fiscal') AS rnm,
+        contains(lower(doc ->> 'CustomerName'), 'онлайн') AS online, unnest(entries) AS e
+    FROM standing JOIN sold USING (point_id, sales_day, fetched_at) WHERE page_no <= last_page),
+new_lines AS (
+    SELECT date, coalesce(store, 'UNKNOWN_' || right(rnm, 4)) AS store_name,
+        e ->> 'Name' AS product,
+        sign * coalesce((e ->> 'Quantity')::DECIMAL(19, 2), 0) AS qty,
+        coalesce((e ->> 'CatalogPrice')::DECIMAL(19, 2), 0) AS price,
+        sign * coalesce(nullif((e ->> 'CheckDiscount')::DECIMAL(19, 2), 0),
+                        (e ->> 'TotalDiscount')::DECIMAL(19, 2), 0) AS discount,
+        if(online, discount, price * qty - discount) AS revenue
+    FROM entries LEFT JOIN terminal_map USING (rnm)
+    WHERE date BETWEEN (SELECT min(sales_day) FROM pages) AND (SELECT max(sales_day) FROM pages)),
+{_SUMMARY_OF_NEW_LINES}
+"""
+
 REFRESHED_SHIFT_SNAPSHOTS = f"""
 WITH {SHEET_CELLS},
 latest AS (

@@ -162,7 +162,8 @@ orders AS (
     FROM lines, keys WHERE in_store AND order_number IS NOT NULL GROUP BY ALL),
 weeks AS (
     SELECT week_start, order_key, total, coalesce(n, 0) AS n, if(n > 0, revenue, 0) AS r
-    FROM (SELECT week_start, order_key, sum(revenue)::HUGEINT AS total FROM cells, keys GROUP BY ALL)
+    FROM (SELECT week_start, order_key, sum(revenue)::HUGEINT AS total
+          FROM cells, keys GROUP BY ALL)
     LEFT JOIN orders USING (week_start, order_key))
 SELECT w.week_start, w.order_key, w.total::DOUBLE AS revenue,
     coalesce(p.total, 0)::DOUBLE AS prior_revenue,

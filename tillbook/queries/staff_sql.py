@@ -73,7 +73,8 @@ matches AS (
     SELECT date, store, column_no, if(name = candidate, 'exact', 'partial') AS kind,
         employee || if(lower(shift) IN ('', '-', 'nan'), '', ' (' || shift || ')') AS label
     FROM candidates JOIN rota USING (date)
-    WHERE name <> '' AND candidate <> '' AND (contains(name, candidate) OR contains(candidate, name))
+    WHERE name <> '' AND candidate <> ''
+        AND (contains(name, candidate) OR contains(candidate, name))
     QUALIFY kind = min(kind) OVER (PARTITION BY date, store)),
 labels AS (SELECT date, store, kind, label, min(column_no) AS place FROM matches GROUP BY ALL)
 SELECT date, store, coalesce(min(kind), 'none') AS match_kind,

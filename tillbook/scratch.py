@@ -27,12 +27,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = OwnFolder(spark, checkpoint_folder(spark), "tillbook")
+def _folder_within(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "tillbook")
     folder.discard_at_exit()
     return folder.path
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return _folder_within(spark, checkpoint_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application ends."""
     return f"{_run_folder(spark)}/{label}-{uuid4().hex}"

@@ -5,11 +5,11 @@ Every export goes to a named folder within the output folder; a rerun replaces t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import Period
@@ -64,3 +64,11 @@ def write_sections(
         return StoredTable(spark, f"{folder}/{name}", rows.schema, layout).replace(rows, partitions)
 
     return run_together(spark, {name: partial(write, name) for name in sections})
+
+
+def read_ordered_section(
+    spark: SparkSession, path: str, period: Period, start: date, order: Sequence[str]
+) -> DataFrame:
+    """One period of a written section, sorted by columns; a leading minus means descending."""
+    keys = [F.desc(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
+    return spark.read.parquet(f"{path}/{period.column}={start}").orderBy(*keys)

@@ -13,7 +13,8 @@ from tillbook.schemas import DATE, FLAG, INT, LONG, ORDERS, TRANSACTIONS, record
 from tillbook.sinks.tables import read_parquet
 from tillbook.streaming.live_table import DailyDigest, resumable
 
-DELIVERED_LINES = StructType([*record(delivery_id=LONG, item_no=INT, position_no=INT), *TRANSACTIONS])
+_LINE_KEY = record(delivery_id=LONG, item_no=INT, position_no=INT)
+DELIVERED_LINES = StructType([*_LINE_KEY, *TRANSACTIONS])
 
 
 class OrderLineFeed:
