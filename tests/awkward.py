@@ -11,7 +11,8 @@ from random import Random
 
 from tests.builders import at, day, line, rule_rows
 
-STORES = ["МАЯК", "МАЯК\u00a0", "Парус", "ДВОР - СЕВЕР", "САГОЗЕЛИ", "UNKNOWN_0007", "UNKNOWN_scal", ""]
+STORES = ["МАЯК", "МАЯК\u00a0", "Парус", "ДВОР - СЕВЕР", "САГОЗЕЛИ"]
+STORES += ["UNKNOWN_0007", "UNKNOWN_scal", ""]
 PRODUCTS = [
     *["Чай Луна", "Чай Луна", "Латте", "Латте", "Моти", "Порция тапиоки", "Порция тапиоки"],
     *["Чай  Луна", "чай луна", "Чай Лун", "Чай Лупа", "Чай\u00a0Луна (БЕЗ ШАРИКОВ)", " Латте "],

@@ -19,7 +19,7 @@ from tillbook.functions.calendar import WEEK
 from tillbook.functions.labels import BASELINE_WEEKS
 from tillbook.functions.lines import is_cash, is_sale
 from tillbook.operators.gaps import STORE_DAY, activity_buckets, with_pauses
-from tillbook.operators.periods import attach_per_period, preceding_sum
+from tillbook.operators.periods import attach_per_period, carry_forward, preceding_sum
 
 _BASELINE_MEASURES = ("revenue", "cash", "open_days")
 
@@ -55,19 +55,16 @@ def _with_baseline(days: DataFrame) -> DataFrame:
     weeks = days.groupBy("store", "week_start").agg(
         *(F.sum(measure).alias(measure) for measure in _BASELINE_MEASURES)
     )
-    later = F.explode(F.lit(list(range(1, BASELINE_WEEKS + 1))))
     weeks_with_history = (
-        days.select("week_start")
-        .distinct()
-        .withColumn("later", later)
-        .select(WEEK.shifted(F.col("later")).alias("week_start"), F.lit(True).alias("has_history"))
-        .distinct()
+        carry_forward(days.select("week_start"), WEEK, BASELINE_WEEKS)
+        .groupBy("week_start")
+        .agg((F.max("age") > 0).alias("has_history"))
     )
     usual = [
         F.when(F.col("has_history"), _weeks_before(m)).otherwise(F.col(m)).alias(f"usual_{m}")
         for m in _BASELINE_MEASURES
     ]
-    baselines = attach_per_period(weeks, weeks_with_history, WEEK, "left")
+    baselines = attach_per_period(weeks, weeks_with_history, WEEK)
     return days.join(baselines.select("store", "week_start", *usual), ["store", "week_start"])
 
 

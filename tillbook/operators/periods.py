@@ -38,6 +38,15 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column)
     return rows.select("*", group).join(per_group, "_group", "left").drop("_group")
 
 
+def carry_forward(totals: DataFrame, period: Period, lookback: int = 1) -> DataFrame:
+    """Repeat each row in the later periods that look back on it; ``age`` is 0 in its own.
+
+    Aggregating the result takes the place of one outer join per earlier period.
+    """
+    aged = totals.withColumn("age", F.explode(F.lit(list(range(lookback + 1)))))
+    return aged.withColumn(period.column, period.shifted(F.col("age")))
+
+
 def compare_periods(
     totals: DataFrame,
     period: Period,
@@ -54,13 +63,8 @@ def compare_periods(
     * ``prior_m``: the key in the period before,
     * ``trailing_m``: the key in the ``lookback`` periods before,
     * ``total_m``: all keys in this period.
-
-    Each total is carried forward to the periods that look back on it, which takes the place of one
-    outer join per earlier period.
     """
-    age = F.col("_age")
-    ages = F.explode(F.lit(list(range(lookback + 1))))
-    carried = totals.select(period.column, *keys, *measures, ages.alias("_age"))
+    age = F.col("age")
     spans = {"": age == 0, "prior_": age == 1, "trailing_": age > 0}
     sums = [
         sum_where(span, measure).alias(prefix + measure)
@@ -68,11 +72,12 @@ def compare_periods(
         for prefix, span in spans.items()
     ]
     compared = (
-        carried.groupBy(period.shifted(age).alias(period.column), *keys)
-        .agg(*sums, F.min(age).alias("_age"))
+        carry_forward(totals, period, lookback)
+        .groupBy(period.column, *keys)
+        .agg(*sums, F.min(age).alias("age"))
         .filter(age <= 1)
         .withColumn("is_current", age == 0)
-        .drop("_age")
+        .drop("age")
     )
     chain = totals.groupBy(period.column).agg(*(F.sum(m).alias(f"total_{m}") for m in measures))
     return attach_per_period(compared, chain, period)

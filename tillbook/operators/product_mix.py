@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import exact_sum, percent_of
+from tillbook.functions.amounts import exact_sum, percent_of, sum_where
 from tillbook.functions.calendar import Period
-from tillbook.operators.periods import attach_per_period, compare_periods, with_group_figures
+from tillbook.operators.periods import attach_per_period, carry_forward
 
 GROUP_KEY = ("level", "category", "subcategory", "featured")
 _PRODUCT_FACTS = ("name", "product_en", "category", "subcategory", "featured")
@@ -33,6 +33,14 @@ def name_totals(
     )
 
 
+def _is_current() -> Column:
+    return F.col("age") == 0
+
+
+def _has_earned() -> Column:
+    return (F.col("revenue") > 0) | (F.col("prior_revenue") > 0)
+
+
 def compare_groups(totals: DataFrame, period: Period) -> DataFrame:
     """Categories, and subcategories with featured products apart, that earned in either period.
 
@@ -42,18 +50,26 @@ def compare_groups(totals: DataFrame, period: Period) -> DataFrame:
     subcategory = [*category, "subcategory", "featured"]
     level = F.when(F.grouping("featured") == 1, "category").otherwise("subcategory")
     groups = (
-        totals.filter("is_product")
+        carry_forward(totals.filter("is_product"), period)
         .groupingSets([category, subcategory], *subcategory)
-        .agg(level.alias("level"), F.sum("revenue").alias("revenue"), F.sum("qty").alias("qty"))
+        .agg(
+            level.alias("level"),
+            sum_where(_is_current(), "revenue").alias("revenue"),
+            sum_where(_is_current(), "qty").alias("qty"),
+            sum_where(~_is_current(), "revenue").alias("prior_revenue"),
+            F.bool_or(_is_current()).alias("was_sold"),
+        )
     )
-    listed = compare_periods(groups, period, GROUP_KEY, ["revenue", "qty"]).filter(_has_earned())
-    return with_group_figures(listed, [period.column, "level"], of_level=F.sum("revenue")).select(
-        period.column,
-        *GROUP_KEY,
-        "revenue",
-        "qty",
-        "prior_revenue",
-        percent_of("revenue", "of_level").alias("share_pct"),
+    # Groups come from the sheet and the rules; more sales or names do not make more of them.
+    all_groups = Window.partitionBy(period.column, "level")
+    of_level = {
+        "share_pct": percent_of("revenue", sum_where(_has_earned(), "revenue").over(all_groups)),
+        "period_has_sales": F.bool_or("was_sold").over(all_groups),
+    }
+    return (
+        groups.withColumns(of_level)
+        .filter(F.col("period_has_sales") & _has_earned())
+        .select(period.column, *GROUP_KEY, "revenue", "qty", "prior_revenue", "share_pct")
     )
 
 
@@ -63,22 +79,23 @@ def compare_products(totals: DataFrame, period: Period, unsold_as: tuple[str, st
     An English name sold only in the prior period gets a row without ``name``, in the category and
     subcategory ``unsold_as``. Products that earned in neither period are left out.
     """
-    sold = totals.filter("is_product").drop("is_product")
-    prior = sold.groupBy(period.shifted(F.lit(1)).alias(period.column), "product_en").agg(
-        F.sum("revenue").alias("prior_revenue")
+    sold = totals.filter("is_product")
+    carried = attach_per_period(
+        carry_forward(sold, period), sold.select(period.column).distinct(), period
+    )
+    # Names share an English name only through the sheet, which bounds these lists.
+    figures = F.struct("name", "category", "subcategory", "featured", "revenue", "qty")
+    english_names = carried.groupBy(period.column, "product_en").agg(
+        F.collect_list(F.when(_is_current(), figures)).alias("names"),
+        sum_where(~_is_current(), "revenue").alias("prior_revenue"),
     )
-    prior = attach_per_period(prior, sold.select(period.column).distinct(), period)
     places = {
         column: F.when(F.col("name").isNull(), default).otherwise(F.col(column))
         for column, default in zip(("category", "subcategory"), unsold_as)
     }
-    zeros = {name: F.zeroifnull(name) for name in ("featured", "revenue", "qty", "prior_revenue")}
+    zeros = {name: F.zeroifnull(name) for name in ("featured", "revenue", "qty")}
     return (
-        sold.join(prior, [period.column, "product_en"], "full")
+        english_names.select(period.column, "product_en", F.inline_outer("names"), "prior_revenue")
         .withColumns(places | zeros)
         .filter(_has_earned())
     )
-
-
-def _has_earned() -> Column:
-    return (F.col("revenue") > 0) | (F.col("prior_revenue") > 0)

@@ -35,39 +35,34 @@ def category_mix(weeks: DataFrame) -> DataFrame:
     )
 
 
-def _products(weeks: DataFrame) -> DataFrame:
-    products = compare_products(weeks, WEEK, OTHER)
-    return with_group_figures(products, ["week_start", "category"], total=F.sum("revenue")).select(
-        "week_start",
-        "product_en",
-        "name",
-        "category",
-        "subcategory",
-        "featured",
-        "revenue",
-        "qty",
-        "prior_revenue",
-        percent_of("revenue", "total").alias("category_share_pct"),
-    )
+def product_changes(weeks: DataFrame) -> DataFrame:
+    """Each product's week beside its prior week."""
+    return compare_products(weeks, WEEK, OTHER)
 
 
 def product_mix(weeks: DataFrame) -> DataFrame:
-    """Each product's week, its prior week and its share of its category."""
-    return to_doubles(_products(weeks))
-
-
-def _rationale() -> Column:
-    action, change = F.col("action"), display.signed_percent_text("change")
-    finding = (
-        F.when(action == "Promote", "Sells well without being featured")
-        .when(action == "Review", "Featured, yet weak or falling")
-        .otherwise(F.concat(display.percent_text("category_share_pct"), F.lit(" of its category")))
+    """The ``product_changes`` with each product's share of its category."""
+    products = with_group_figures(
+        product_changes(weeks), ["week_start", "category"], total=F.sum("revenue")
+    )
+    return to_doubles(
+        products.select(
+            "week_start",
+            "product_en",
+            "name",
+            "category",
+            "subcategory",
+            "featured",
+            "revenue",
+            "qty",
+            "prior_revenue",
+            percent_of("revenue", "total").alias("category_share_pct"),
+        )
     )
-    return F.format_string("%s; %s on the week", finding, change)
 
 
-def menu_signals(weeks: DataFrame, limits: SignalThresholds = SignalThresholds()) -> DataFrame:
-    """The rows of the ``product_mix`` that call for an ``action``, with a ``rationale``."""
+def menu_signals(products: DataFrame, limits: SignalThresholds = SignalThresholds()) -> DataFrame:
+    """Those of the ``product_changes``, or of the ``product_mix``, that call for an ``action``."""
     revenue, category = F.col("revenue"), F.col("category")
     is_featured, is_plain = F.col("featured") == 1, F.col("featured") == 0
     change = Ratio.change(revenue, "prior_revenue", otherwise=1)
@@ -79,9 +74,16 @@ def menu_signals(weeks: DataFrame, limits: SignalThresholds = SignalThresholds()
         .when(is_featured & (is_falling | (revenue < limits.review_below_revenue)), "Review")
         .when(is_plain & is_falling & is_marginal, "Cut")
     )
-    return to_doubles(
-        _products(weeks)
-        .withColumns({"action": action, "change": change.value})
-        .filter(F.col("name").isNotNull() & F.col("action").isNotNull())
-        .withColumn("rationale", _rationale())
+    rated = products.withColumns({"action": action, "change": change.value})
+    return to_doubles(rated.filter(F.col("name").isNotNull() & F.col("action").isNotNull()))
+
+
+def rationale() -> Column:
+    """A sentence on each of the ``menu_signals`` of the ``product_mix``."""
+    action, change = F.col("action"), display.signed_percent_text("change")
+    finding = (
+        F.when(action == "Promote", "Sells well without being featured")
+        .when(action == "Review", "Featured, yet weak or falling")
+        .otherwise(F.concat(display.percent_text("category_share_pct"), F.lit(" of its category")))
     )
+    return F.format_string("%s; %s on the week", finding, change)

@@ -176,15 +176,19 @@ class WeeklyReport:
 
     def product_sections(self) -> Sections:
         weeks = materialize(weekly_products.product_weeks(self._lines(1), self._menu))
-        revenues = ("revenue", "prior_revenue")
-        groups = _with_trend(materialize(weekly_products.category_mix(weeks)), *revenues)
-        names = {"group_label": display.group_label(), "display_name": display.display_name()}
-        signals = weekly_products.menu_signals(weeks, self._settings.signals)
+        mixes = (weekly_products.category_mix(weeks), weekly_products.product_mix(weeks))
+        groups, products = (
+            _with_trend(mix, "revenue", "prior_revenue") for mix in materialize_all(*mixes)
+        )
+        products = products.withColumns(
+            {"group_label": display.group_label(), "display_name": display.display_name()}
+        )
+        signals = weekly_products.menu_signals(products, self._settings.signals)
         return self._of_week(
             categories=groups.filter(F.col("level") == "category"),
             subcategories=groups.filter(F.col("level") == "subcategory"),
-            products=_with_trend(weekly_products.product_mix(weeks), *revenues).withColumns(names),
-            menu_signals=_with_trend(signals, *revenues).withColumns(names),
+            products=products,
+            menu_signals=signals.withColumn("rationale", weekly_products.rationale()),
         )
 
     def anomaly_sections(self) -> Sections:

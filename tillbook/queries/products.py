@@ -62,7 +62,7 @@ def weekly_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_menu_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's products to promote, review or cut."""
-    signals = weekly_products.menu_signals(_weeks(spark, data_dir))
+    signals = weekly_products.menu_signals(weekly_products.product_changes(_weeks(spark, data_dir)))
     return signals.select("week_start", "name", "category", "action", "revenue", "change")
 
 
