@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, day, line, lines_frame, tuples
 from tests.comparing import assert_same_rows
+from tillbook.functions.calendar import latest_date
 from tillbook.models import baselines, categories, forecasts, outliers, toppings
 from tillbook.models.lost_sales import lost_sales
 from tillbook.operators import cooking, gaps
@@ -67,11 +68,12 @@ def test_day_effects_are_the_least_squares_fit_even_if_stores_barely_overlap(spa
 
 def test_the_revenue_forecast_beats_last_week_without_seeing_the_test_days(lines):
     days = materialize(baselines.store_revenue(lines))
-    result = forecasts.revenue_forecast(days)
+    last_day = latest_date(lines)
+    result = forecasts.revenue_forecast(days, last_day)
     tested = result.toPandas()
     errors = tested[["forecast", "naive"]].sub(tested.revenue, axis=0).abs().mean()
     assert len(tested) >= 100 and errors.forecast <= 0.9 * errors.naive
-    blind = forecasts.revenue_forecast(spoiled_from(days, tested.date.min(), "revenue"))
+    blind = forecasts.revenue_forecast(spoiled_from(days, tested.date.min(), "revenue"), last_day)
     assert_same_rows(blind.drop("revenue"), result.drop("revenue"))
 
 
@@ -80,7 +82,7 @@ def test_the_naive_forecast_is_the_same_weekday_or_else_the_mean(spark):
     rows = [("A", day(date), revenue) for date, revenue in revenues.items()]
     rows.append(("New", day("2026-03-10"), 5.0))
     days = spark.createDataFrame(rows, "store string, date date, revenue double")
-    found = tuples(forecasts.revenue_forecast(days), "store", "date", "naive")
+    found = tuples(forecasts.revenue_forecast(days, day("2026-03-10")), "store", "date", "naive")
     assert found == [("A", day("2026-03-09"), 30), ("A", day("2026-03-10"), 20)]
 
 

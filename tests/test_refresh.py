@@ -9,7 +9,7 @@ from tillbook.operators import flatten
 from tillbook.plans import maintenance, refresh
 from tillbook.plans.inputs import load_schedule
 from tillbook.schemas import SchemaError
-from tillbook.sinks.tables import MissingTableError
+from tillbook.sources.parquet import MissingTableError
 
 TABLES = ("pos_transactions", "daily_sales", "product_sales")
 NOON = "2026-03-02 12:00:00"
@@ -134,7 +134,7 @@ def test_the_backfill_fills_only_days_without_revenue(spark, warehouse):
         (day("2025-01-03"), "card", 10),
         (day("2025-01-03"), "online", 0),
     ]
-    rejected = spark.read.csv(f"{warehouse.folder}/rejected_legacy_sales", header=True)
+    rejected = spark.read.csv(first.rejected_csv, header=True)
     assert tuples(rejected, "date", "reason") == [("2025-01-32", "bad_date")]
 
 

@@ -12,7 +12,9 @@ from tillbook.functions.calendar import DAY, MONTH, DateRange
 from tillbook.schemas import DAILY_SALES
 from tillbook.scratch import checkpoint_folder, materialize, staged
 from tillbook.session import preferred_setting
-from tillbook.sinks.tables import Layout, LayoutError, MissingTableError, StoredTable
+from tillbook.sinks.exports import write_csv, write_json_lines, write_parquet
+from tillbook.sinks.tables import ForeignTableError, Layout, StoredTable
+from tillbook.sources.parquet import MissingTableError
 from tillbook.sources.warehouse import Warehouse
 
 STORED = [
@@ -74,6 +76,15 @@ def test_a_merge_updates_withdraws_and_rewrites_only_its_partitions(spark, table
     assert april and set(april) <= set(table.read().inputFiles())
 
 
+def test_a_large_partition_is_written_by_many_tasks(spark, table):
+    one_day = spark.range(40_000, numPartitions=4).select(
+        F.lit(day("2027-01-01")), F.md5(F.col("id").cast("string")), F.lit("card"), F.lit(1.0)
+    )
+    with preferred_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        table.replace(one_day.toDF(*DAILY_SALES.names))
+    assert len(table.read_partitions(["2027-01-01"]).inputFiles()) == 4
+
+
 def test_a_finished_change_leaves_nothing_in_the_journal(table):
     table.revise(table.partitions(), doubled)
     assert not list(Path(f"{table.path}.journal").iterdir())
@@ -84,13 +95,24 @@ def test_a_missing_table_is_named(warehouse):
         warehouse.lines()
 
 
-def test_a_table_with_another_layout_is_never_written_to(spark, tmp_path):
+def test_a_table_that_others_wrote_is_never_written_to(spark, tmp_path):
     source = Warehouse(spark, write_tables(tmp_path, daily_sales=STORED))
-    with pytest.raises(LayoutError):
-        source.table("daily_sales").replace(frame(spark, "daily_sales", []))
-    with pytest.raises(FileExistsError):
-        source.import_tables(source, "daily_sales")
-    assert source.read("daily_sales").count() == len(STORED)
+    lines = frame(spark, "pos_transactions", [line("2026-03-01 10:00")])
+    lines.write.partitionBy("date").parquet(source.path("pos_transactions"))
+    for name, count in (("daily_sales", len(STORED)), ("pos_transactions", 1)):
+        with pytest.raises(ForeignTableError):
+            source.table(name).replace_range(frame(spark, name, []), TURN_OF_MONTH)
+        with pytest.raises(FileExistsError):
+            source.import_tables(source, name)
+        assert source.read(name).count() == count
+
+
+@pytest.mark.parametrize("export", [write_csv, write_json_lines, write_parquet])
+def test_an_export_never_replaces_what_is_there(spark, tmp_path, export):
+    (tmp_path / "plan").write_text("someone's notes")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        export(spark.range(1), str(tmp_path), "plan")
+    assert (tmp_path / "plan").read_text() == "someone's notes"
 
 
 def test_reading_a_range_lists_only_its_partitions(spark, tmp_path):

@@ -67,12 +67,12 @@ def with_fit(series: DataFrame, keys: Sequence[str], value: str, cutoff: date) -
     return series.join(fits, [*keys, "weekday"])
 
 
-def revenue_forecast(store_days: DataFrame, test_days: int = 7) -> DataFrame:
-    """Forecast each store's last days from those before, beside the ``naive`` forecast.
+def revenue_forecast(store_days: DataFrame, last_day: date, test_days: int = 7) -> DataFrame:
+    """Forecast the days up to ``last_day`` from those before, beside the ``naive`` forecast.
 
     That is the store's latest earlier day of the same weekday or, without one, its mean day.
     """
-    cutoff = latest_date(store_days) - timedelta(days=test_days - 1)
+    cutoff = last_day - timedelta(days=test_days - 1)
     known_revenue = F.when(F.col("date") < cutoff, F.col("revenue"))
     same_weekday = Window.partitionBy("store", "weekday").orderBy("date")
     naive = F.coalesce(
@@ -83,7 +83,7 @@ def revenue_forecast(store_days: DataFrame, test_days: int = 7) -> DataFrame:
     return (
         with_fit(store_days, ["store"], "revenue", cutoff)
         .withColumn("naive", naive)
-        .filter((F.col("date") >= cutoff) & F.col("naive").isNotNull())
+        .filter(F.col("date").between(cutoff, last_day) & F.col("naive").isNotNull())
         .select("store", "date", "revenue", "naive", forecast.alias("forecast"))
     )
 

@@ -1,7 +1,12 @@
-"""Scoring store days against what is normal for the store, to find what fixed thresholds miss."""
+"""Scoring store days against what is normal for the store, to find what fixed thresholds miss.
+
+A store has one row per date, so the calendar bounds the windows here.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,33 +22,63 @@ from tillbook.scratch import materialize
 # Shorter pauses than this are not measured.
 _PAUSE_RESOLUTION_MINUTES = 15
 
-# For each signal: the direction in which it is suspect (0 for both), and the least spread assumed,
-# which keeps a store that hardly ever varies from turning a trifle into an outlier.
-SIGNALS = {
-    "revenue": (0, 0.05),
-    "cash_share": (-1, 0.02),
-    "return_share": (1, 0.03),
-    "discount_share": (1, 0.02),
-    "longest_pause": (1, 0.2),
-}
-
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_DEVIATION = 1.4826
 
+# The chain's day is measured as if this many further stores had had a normal one.
+_NEUTRAL_STORES = 5
+
+
+@dataclass(frozen=True)
+class _Signal:
+    """A figure on a scale on which its noise is about even.
+
+    ``direction`` is the sign of a suspect deviation, 0 for either. ``noise`` is the least spread
+    that chance alone causes, so that one odd order does not make an outlier of a quiet day.
+    """
+
+    value: Column
+    direction: int
+    noise: Column
+    by_weekday: bool = False
+
+
+def _clamped(value: Column | str, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _signals() -> dict[str, _Signal]:
+    sampling_noise = 1 / F.sqrt(F.greatest("items", F.lit(1)))
+
+    def share(name: str, direction: int) -> _Signal:
+        return _Signal(2 * F.asin(F.sqrt(_clamped(name, 0.0, 1.0))), direction, sampling_noise)
+
+    pause = F.ln(F.greatest("longest_pause", F.lit(_PAUSE_RESOLUTION_MINUTES)))
+    return {
+        "revenue": _Signal(F.ln("revenue"), 0, sampling_noise, by_weekday=True),
+        "cash_share": share("cash_share", -1),
+        "return_share": share("return_share", 1),
+        "discount_share": share("discount_share", 1),
+        "longest_pause": _Signal(pause, 1, F.lit(0.3)),
+    }
+
 
 def day_profiles(lines: DataFrame) -> DataFrame:
-    """Per store day: revenue, cash, the shares of returns and discounts, and the longest pause."""
-    revenue = hundredths("revenue")
+    """Per store day: revenue, its cash share, the longest pause, and returns and discounts.
+
+    Each of those two is given as a share of itself and the revenue together.
+    """
     # The discount field of an online line holds its revenue.
     amounts = {
-        "revenue": sum_where(is_sale(), revenue),
-        "cash": sum_where(is_sale() & is_cash(), revenue),
-        "returned": sum_where(~is_sale(), F.abs(revenue)),
+        "revenue": sum_where(is_sale(), hundredths("revenue")),
+        "cash": sum_where(is_sale() & is_cash(), hundredths("revenue")),
+        "returned": sum_where(~is_sale(), F.abs(hundredths("revenue"))),
         "discounts": sum_where(is_sale() & ~F.col("online"), hundredths("discount_amount")),
     }
     buckets = gaps.activity_buckets(
         lines.withColumnRenamed("store_name", "store"),
         _PAUSE_RESOLUTION_MINUTES,
+        F.count_if(~F.col("is_topping")).alias("items"),
         *(amount.alias(name) for name, amount in amounts.items()),
     )
     pause = seconds_between("paused_since", "first_at").cast("long")
@@ -51,43 +86,44 @@ def day_profiles(lines: DataFrame) -> DataFrame:
         gaps.with_pauses(buckets, _PAUSE_RESOLUTION_MINUTES)
         .groupBy(*STORE_DAY)
         .agg(
+            F.sum("items").alias("items"),
             *(from_hundredths(F.sum(name)).alias(name) for name in amounts),
             F.zeroifnull(F.floor(F.max(pause) / 60)).alias("longest_pause"),
         )
     )
-    parts = {"cash_share": "cash", "return_share": "returned", "discount_share": "discounts"}
-    return days.withColumns({name: Ratio.of(part, "revenue").value for name, part in parts.items()})
+    revenue = F.col("revenue")
+    return days.withColumns(
+        {
+            "cash_share": Ratio.of("cash", revenue).value,
+            "return_share": Ratio.of("returned", revenue + F.col("returned")).value,
+            "discount_share": Ratio.of("discounts", revenue + F.col("discounts")).value,
+        }
+    )
 
 
-def _with_deviations(days: DataFrame) -> DataFrame:
+def _with_deviations(days: DataFrame, signals: dict[str, _Signal]) -> DataFrame:
     """Add ``off_<signal>``: how far each signal is from the store's median.
 
-    Revenue is compared with the same weekday, less what the whole chain gained or lost that day.
+    What the whole chain gained or lost that day is taken out of the deviation of revenue.
     """
-    store = Window.partitionBy("store")
-    log_revenue = F.ln(F.col("revenue").cast("double"))
-    values = {name: F.col(name) for name in SIGNALS if name != "revenue"}
-    values["longest_pause"] = F.ln(F.greatest("longest_pause", F.lit(_PAUSE_RESOLUTION_MINUTES)))
-    offsets = {f"off_{name}": value - F.median(value).over(store) for name, value in values.items()}
-    same_weekday = Window.partitionBy("store", F.weekday("date"))
-    own = materialize(
-        days.withColumns(offsets).withColumn(
-            "off_revenue", log_revenue - F.median(log_revenue).over(same_weekday)
-        )
-    )
-    # Limited and shrunk, so that in a small chain a store's own bad day does not excuse itself.
-    limited = F.greatest(F.least("off_revenue", F.lit(1.0)), F.lit(-1.0))
-    in_chain = with_period_figures(own, DAY, chain_off=F.sum(limited) / (F.count("*") + 5))
+    peers = {
+        False: Window.partitionBy("store"),
+        True: Window.partitionBy("store", F.weekday("date")),
+    }
+    offsets = {
+        f"off_{name}": signal.value - F.median(signal.value).over(peers[signal.by_weekday])
+        for name, signal in signals.items()
+    }
+    chain_off = F.sum(_clamped("off_revenue", -1.0, 1.0)) / (F.count("*") + _NEUTRAL_STORES)
+    in_chain = with_period_figures(materialize(days.withColumns(offsets)), DAY, chain_off=chain_off)
     return in_chain.withColumn("off_revenue", F.col("off_revenue") - F.col("chain_off"))
 
 
-def _surprise(signal: str) -> Column:
+def _surprise(offset: Column, signal: _Signal) -> Column:
     """How many of the store's usual deviations a signal is off in its suspect direction."""
-    direction, least_spread = SIGNALS[signal]
-    offset = F.col(f"off_{signal}")
     spread = F.median(F.abs(offset)).over(Window.partitionBy("store")) * _MAD_TO_DEVIATION
-    suspect_part = F.greatest(offset * direction, F.lit(0.0)) if direction else F.abs(offset)
-    return suspect_part / F.greatest(spread, F.lit(least_spread))
+    suspect_part = offset * signal.direction if signal.direction else F.abs(offset)
+    return F.greatest(suspect_part, F.lit(0.0)) / F.greatest(spread, signal.noise)
 
 
 def anomaly_scores(profiles: DataFrame, limits: AnomalyThresholds = SEVERE_CASH_DROPS) -> DataFrame:
@@ -97,19 +133,20 @@ def anomaly_scores(profiles: DataFrame, limits: AnomalyThresholds = SEVERE_CASH_
     flags the day for low sales or a cash drop, and ``missed_rank`` orders each store's other days
     from the most unusual.
     """
+    signals = _signals()
     flagged = anomalies.with_flags(profiles, limits)
-    days = _with_deviations(flagged.filter(F.col("revenue") > limits.min_trading_revenue))
-    surprises = {signal: F.col(f"z_{signal}") for signal in SIGNALS}
-    named = [F.struct(z.alias("z"), F.lit(signal).alias("name")) for signal, z in surprises.items()]
+    days = _with_deviations(flagged.filter(F.col("revenue") > limits.min_trading_revenue), signals)
+    z_scores = {f"z_{name}": _surprise(F.col(f"off_{name}"), signals[name]) for name in signals}
+    named = [F.struct(F.col(f"z_{name}").alias("z"), F.lit(name).alias("name")) for name in signals]
     verdict = {
-        "score": F.sqrt(sum(z * z for z in surprises.values())),
+        "score": F.sqrt(sum(F.pow(z, 2) for z in z_scores)),
         "main_signal": F.greatest(*named)["name"],
         "caught": F.col("low_sales") | F.col("cash_drop"),
     }
     by_score = Window.partitionBy("store").orderBy("caught", F.desc("score"), "date")
     return to_doubles(
-        days.withColumns({f"z_{signal}": _surprise(signal) for signal in SIGNALS})
+        days.withColumns(z_scores)
         .withColumns(verdict)
         .withColumn("missed_rank", F.when(~F.col("caught"), F.row_number().over(by_score)))
-        .select(*STORE_DAY, *SIGNALS, *verdict, "missed_rank")
+        .select(*STORE_DAY, *signals, *verdict, "missed_rank")
     )

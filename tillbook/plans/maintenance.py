@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ class Backfilled:
     inserted: int
     skipped: int
     rejected: int
+    rejected_csv: str
 
 
 @dataclass(frozen=True)
@@ -40,22 +41,23 @@ class Rebooked:
 def backfill_daily_sales(target: Warehouse, sheet: DataFrame, renames: DataFrame) -> Backfilled:
     """Append the old sales sheet's rows for the store days that have no real revenue yet.
 
-    Stored rows never change. Rows without a store or a valid date go to ``rejected_legacy_sales``.
+    Stored rows never change. Rows without a store or a valid date are set aside as CSV.
     """
     table = target.table("daily_sales")
     table.prepare()
     candidates = materialize(backfill.candidate_rows(sheet, renames, table.read_or_empty()))
     appended, rejected = backfill.additions(candidates), backfill.rejected_rows(sheet)
+    quarantine = (f"{target.folder}/rejected_legacy_sales", f"{datetime.now():%Y%m%d-%H%M%S-%f}")
     steps = {
         "append": partial(table.append, appended),
-        "quarantine": partial(write_csv, rejected, target.folder, "rejected_legacy_sales"),
+        "quarantine": partial(write_csv, rejected, *quarantine),
         "placed": candidates.agg(F.count_if(~F.col("is_taken")), F.count_if("is_taken")).first,
         "rejected": rejected.count,
     }
     done = run_together(target.spark, steps)
     counts = (*done["placed"], done["rejected"])
     log.info("Backfill: %d rows inserted, %d skipped, %d rejected", *counts)
-    return Backfilled(appended, *counts)
+    return Backfilled(appended, *counts, done["quarantine"])
 
 
 def snapshot_rota(target: Warehouse, sheets: DataFrame) -> int:

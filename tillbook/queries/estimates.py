@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.calendar import latest_date
 from tillbook.models import (
     baselines,
     categories,
@@ -59,7 +60,9 @@ def store_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's last seven days, forecast from the days before."""
-    return forecasts.revenue_forecast(materialize(baselines.store_revenue(_lines(spark, data_dir))))
+    lines = _lines(spark, data_dir)
+    store_days = materialize(baselines.store_revenue(lines))
+    return forecasts.revenue_forecast(store_days, latest_date(lines))
 
 
 def slot_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

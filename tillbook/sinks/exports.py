@@ -1,6 +1,7 @@
 """Files for people and other programs: CSV sheets, JSON documents and report sections.
 
-Every export goes to a named folder within the output folder; a rerun replaces that one only.
+An export goes to a new folder within the output folder, and fails if that name is taken. Report
+sections are stored tables, in which a rerun replaces its own periods.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write UTF-8 CSV with a header, keeping outer spaces and row order. Returns the path."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").option("timestampNTZFormat", _CSV_TIME_FORMAT).csv(
+    rows.write.option("timestampNTZFormat", _CSV_TIME_FORMAT).csv(
         path,
         header=True,
         encoding="UTF-8",
@@ -36,14 +37,14 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
 def write_json_lines(rows: DataFrame, folder: str, name: str) -> str:
     """Write one UTF-8 JSON document per row and line. Returns the path."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").json(path, encoding="UTF-8")
+    rows.write.json(path, encoding="UTF-8")
     return path
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a result as a Parquet table and return it as written."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,8 @@
-"""Partitioned Parquet tables whose parts can be replaced. Each table has one writer at a time."""
+"""Partitioned Parquet tables whose parts can be replaced.
+
+A table is marked when it is created, and nothing is ever written to an existing path without that
+mark. Each table has one writer at a time.
+"""
 
 from __future__ import annotations
 
@@ -15,20 +19,16 @@ from tillbook import files
 from tillbook.functions.calendar import ALL_DATES, DateRange, Period
 from tillbook.session import preferred_setting, run_together
 from tillbook.sinks.journal import Journal
+from tillbook.sources.parquet import no_rows, read_parquet
 
 # The folder in which Spark puts rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
-class MissingTableError(FileNotFoundError):
-    """A job needs a table that has not been written yet."""
 
-
-class LayoutError(ValueError):
-    """A table is not partitioned the way a writer needs it."""
+class ForeignTableError(FileExistsError):
+    """A path holds something other than a table that this library created with that layout."""
 
 
 @dataclass(frozen=True)
@@ -45,28 +45,6 @@ class Layout:
         return cls(period.column, lambda: period.start(F.col(day).cast("date")), period)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType, folders: Collection[str] = ()
-) -> DataFrame:
-    """Read a Parquet file or folder, or only the given partition folders within it."""
-    if not files.exists(spark, path):
-        raise MissingTableError(f"There is no table at {path}. Run the job that writes it first.")
-    reader = spark.read.schema(schema)
-    # By default Spark starts one task for every folder that it lists.
-    with preferred_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        if folders:
-            rows = reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
-        else:
-            rows = reader.parquet(path)
-    return rows.select(*schema.names)
-
-
 def _partition_names(values: Iterable[Row]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for (value,) in values}
 
@@ -98,7 +76,8 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = schema.toNullable()
         self.layout = layout
-        self.journal = Journal(spark, self.path, self._overwrite)
+        self._mark = f"{self.path}/_partitioned_by_{layout.column}"
+        self._journal = Journal(spark, self.path, self._overwrite)
 
     def partitions(self, dates: DateRange = ALL_DATES) -> set[str]:
         """The stored partitions that can hold rows of ``dates``."""
@@ -168,8 +147,8 @@ class StoredTable:
         A change that must not happen twice is given a ``step`` name, and is skipped from then on.
         """
         self.prepare()
-        if step is None or not self.journal.has_applied(step):
-            self.journal.commit(change(self.read_partitions(partitions)), partitions, step)
+        if step is None or not self._journal.has_applied(step):
+            self._journal.commit(change(self.read_partitions(partitions)), partitions, step)
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys``, and insert ``rows``.
@@ -191,15 +170,12 @@ class StoredTable:
 
     def prepare(self) -> None:
         """Check that the table can be written, and finish a change that was interrupted."""
-        spark, path = self.spark, self.path
-        visible = files.names_in(spark, path, "[!_.]*")
-        foreign = any(not name.startswith(self._folder("")) for name in visible)
-        if foreign or files.is_file(spark, path):
-            raise LayoutError(
-                f"{path} is not partitioned by {self.layout.column}. "
+        if files.exists(self.spark, self.path) and not files.exists(self.spark, self._mark):
+            raise ForeignTableError(
+                f"{self.path} was not created as a table partitioned by {self.layout.column}. "
                 "Import it into a warehouse before writing to it."
             )
-        self.journal.recover()
+        self._journal.recover()
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
         count, reached = self._write(rows, "overwrite")
@@ -209,6 +185,8 @@ class StoredTable:
         return count
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
+        if not files.exists(self.spark, self._mark):
+            files.write_text(self.spark, self._mark)
         column = self.layout.column
         placed = rows.select(*self.schema.names).withColumn(column, self.layout.value())
         return write_partitioned(placed, self.path, [column], mode)

@@ -13,7 +13,8 @@ from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange
 from tillbook.schemas import TABLES
 from tillbook.scratch import scratch_path
 from tillbook.session import run_together
-from tillbook.sinks.tables import Layout, StoredTable, no_rows, read_parquet
+from tillbook.sinks.tables import Layout, StoredTable
+from tillbook.sources.parquet import no_rows, read_parquet
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
@@ -34,8 +35,8 @@ LAYOUTS = {
 class Warehouse:
     """Tables kept as ``<folder>/<name>.parquet``, each a Parquet file or a folder of such files.
 
-    Any layout can be read. Jobs that change a table need it partitioned as in ``LAYOUTS``, which
-    ``import_tables`` brings about.
+    Any layout can be read. Jobs only change tables that a job or ``import_tables`` created, which
+    are partitioned as in ``LAYOUTS``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -12,7 +12,8 @@ from tillbook.functions.lines import is_cash
 from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
-from tillbook.sinks.tables import read_parquet, write_partitioned
+from tillbook.sinks.tables import write_partitioned
+from tillbook.sources.parquet import read_parquet
 from tillbook.streaming.live_table import LiveTable
 
 
@@ -107,7 +108,7 @@ class StockoutAlerts(LiveTable):
     """Stretches in which a store keeps selling without tapioca, reported while they last.
 
     An alert depends on every sale of its day, which is too much for streaming state. Each batch
-    adds its sales to a log, and the store days that it touches are judged afresh from that log.
+    adds its sales to a log, and the store days that it touches are assessed afresh from that log.
     """
 
     def __init__(

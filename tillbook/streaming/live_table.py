@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -67,12 +68,13 @@ class LiveTable(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, Layout.by(WEEK, day))
 
     def _fixed(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows as they were before the first start, so that a restart judges by the same."""
-        marker = f"{self.folder}/{name}.fixed"
-        if files.exists(self.spark, marker):
-            return self.spark.read.parquet(f"{self.folder}/{name}")
-        stored = write_parquet(rows, self.folder, name)
-        files.write_text(self.spark, marker)
+        """The rows as they were before the first start, so that a restart goes by the same."""
+        for attempt in files.names_in(self.spark, self.folder, f"{name}-*"):
+            if files.exists(self.spark, f"{self.folder}/{attempt}/_complete"):
+                return self.spark.read.parquet(f"{self.folder}/{attempt}")
+        attempt = f"{name}-{uuid4().hex}"
+        stored = write_parquet(rows, self.folder, attempt)
+        files.write_text(self.spark, f"{self.folder}/{attempt}/_complete")
         return stored
 
 

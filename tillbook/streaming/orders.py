@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.calendar import seconds_between
 from tillbook.operators import flatten
 from tillbook.schemas import DATE, FLAG, INT, LONG, ORDERS, TRANSACTIONS, record
-from tillbook.sinks.tables import read_parquet
+from tillbook.sources.parquet import read_parquet
 from tillbook.streaming.live_table import DailyDigest, resumable
 
 _LINE_KEY = record(delivery_id=LONG, item_no=INT, position_no=INT)
