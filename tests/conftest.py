@@ -29,7 +29,6 @@ def spark() -> Iterator[SparkSession]:
             "org.apache.spark.sql.execution.streaming.checkpointing"
             ".FileSystemBasedCheckpointFileManager"
         ),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),

@@ -9,6 +9,7 @@ from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds
 from tillbook.functions import text
 from tillbook.functions.amounts import (
     Ratio,
+    exact_sum,
     from_hundredths,
     hundredths,
     percent_of,
@@ -27,18 +28,14 @@ _BASELINE_MEASURES = ("revenue", "cash", "open_days")
 def store_days(lines: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
     """The base of the alerts: revenue and cash of the sales per trimmed store name and date.
 
-    ``open_days`` is 1, or 0 for a day with nothing but returns.
+    ``open_days`` is 1, or 0 for a day with nothing but returns. Given ``condensed_lines``, the text
+    functions meet each name a few times per day, not once per line.
     """
-    # Added up as written first, so that the text functions meet each name once per day.
-    as_written = lines.groupBy("store_name", "date", "transaction_type").agg(
-        sum_where(is_sale(), hundredths("revenue")).alias("kopecks"),
-        F.bool_or(is_sale()).alias("has_sold"),
-    )
-    paid_cash = text.contains_any("transaction_type", limits.cash_markers)
-    return as_written.groupBy(text.trim("store_name").alias("store"), "date").agg(
-        from_hundredths(F.sum("kopecks")).alias("revenue"),
-        from_hundredths(sum_where(paid_cash, "kopecks")).alias("cash"),
-        F.bool_or("has_sold").cast("int").alias("open_days"),
+    paid_cash = is_sale() & text.contains_any("transaction_type", limits.cash_markers)
+    return lines.groupBy(text.trim("store_name").alias("store"), "date").agg(
+        exact_sum("revenue", where=is_sale()).alias("revenue"),
+        exact_sum("revenue", where=paid_cash).alias("cash"),
+        F.bool_or(is_sale()).cast("int").alias("open_days"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import exact_sum, truncated_whole
 from tillbook.functions.calendar import parse_iso_date
+from tillbook.operators.joins import join_summary
 from tillbook.operators.terminals import rename_stores
 from tillbook.schemas import DAILY_SALES
 
@@ -37,11 +38,8 @@ def candidate_rows(legacy: DataFrame, renames: DataFrame, daily: DataFrame) -> D
         (exact_sum("revenue") > 0).alias("is_taken"),
         F.bool_or(F.col("payment_type") == "online").alias("has_online"),
     )
-    return (
-        rename_stores(rows, renames)
-        .join(stored_days, ["date", "store"], "left")
-        .fillna({"is_taken": False, "has_online": False})
-    )
+    placed = join_summary(rename_stores(rows, renames), stored_days, ["date", "store"])
+    return placed.fillna({"is_taken": False, "has_online": False})
 
 
 def additions(candidates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import flatten
 from tillbook.operators.flatten import VALUE_UNITS, in_value_units, is_deleted, is_set, length
+from tillbook.operators.joins import join_summary
 from tillbook.schemas import ORDERS
 
 VERSION_KEY = ("point_id", "is_numbered", "order_id")
@@ -49,9 +50,8 @@ def with_problems(orders: DataFrame, terminal_map: DataFrame) -> DataFrame:
     }
     problems = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     return (
-        orders.filter(~is_deleted())
+        join_summary(orders.filter(~is_deleted()), repeated_orders, ["point_id", "number"])
         .join(terminal_map.select("rnm"), flatten.terminal_id() == F.col("rnm"), "left")
-        .join(repeated_orders, ["point_id", "number"], "left")
         .filter(F.greatest(*checks.values()))
         .select(*orders.columns, problems.alias("problems"))
     )

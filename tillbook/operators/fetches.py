@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import exact_sum
 from tillbook.operators.flatten import is_deleted, is_set, length, modifiers, order_time
+from tillbook.operators.joins import with_group_figures
 from tillbook.sources.pages import FETCH_KEY, PAGE_KEY
 
 POINT_DAY = ("point_id", "sales_day")
@@ -45,12 +46,10 @@ def fetch_extents(parsed_pages: DataFrame) -> DataFrame:
     """
     pages = parsed_pages.select(*PAGE_KEY, "is_good", "has_more")
     usable = F.col("is_good") & (F.col("page_no") >= 0)
-    ends = pages.groupBy(*FETCH_KEY).agg(
-        F.min(F.when(usable & ~F.col("has_more"), F.col("page_no"))).alias("last_page")
-    )
+    last_page = F.min(F.when(usable & ~F.col("has_more"), F.col("page_no")))
     arrived = F.count_if(usable & (F.col("page_no") <= F.col("last_page")))
     return (
-        pages.join(ends, list(FETCH_KEY))
+        with_group_figures(pages, FETCH_KEY, last_page=last_page)
         .groupBy(*FETCH_KEY, "last_page")
         .agg((arrived - 1).eqNullSafe(F.col("last_page")).alias("is_complete"))
     )

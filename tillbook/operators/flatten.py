@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import hundredths
-from tillbook.functions.calendar import parse_local_time
+from tillbook.functions.calendar import DateRange, parse_local_time
 from tillbook.functions.lines import NON_FISCAL, placeholder_store
 from tillbook.functions.text import contains_any
 from tillbook.schemas import ORDER_FIELDS, PRICED_FIELDS, TRANSACTIONS
@@ -36,6 +36,12 @@ def order_time() -> Column:
     return parse_local_time("date_wtz")
 
 
+def may_be_within(dates: DateRange) -> Column:
+    """True for all orders of a closed range. As a test of the raw text, it can skip whole files."""
+    text = F.col("date_wtz")
+    return (text >= f"{dates.first} 00:00") & (text < f"{dates.last} 24:00")
+
+
 def length(entries: Column | str) -> Column:
     return F.zeroifnull(F.array_size(entries))
 

@@ -10,23 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import join_summary, with_group_figures
 from tillbook.scratch import materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's smallest parent, if it has one."""
     grandparents = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return links.join(grandparents, "parent", "left").select(
+    return join_summary(links, grandparents, ["parent"]).select(
         "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its smallest parent only, and link its other parents to that one."""
-    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(smallest, "node")
+        with_group_figures(links, ["node"], smallest=F.min("parent"))
         .select(child.alias("node"), F.col("smallest").alias("parent"))
         .distinct()
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions import text
 from tillbook.functions.amounts import exact_sum, to_doubles
 from tillbook.operators.graph import with_component
+from tillbook.operators.joins import with_group_figures
 from tillbook.operators.menu import NameRules
-from tillbook.operators.periods import with_group_figures
 from tillbook.scratch import materialize
 
 

@@ -9,8 +9,9 @@ from tillbook.config import MonthlyThresholds
 from tillbook.functions.amounts import Ratio, percent_of, sum_where, to_doubles, truncated_whole
 from tillbook.functions.calendar import MONTH
 from tillbook.functions.lines import is_sale
+from tillbook.operators.joins import with_group_figures
 from tillbook.operators.menu import UNCATEGORISED, Menu
-from tillbook.operators.periods import attach_per_period, with_group_figures
+from tillbook.operators.periods import attach_per_period
 from tillbook.operators.product_mix import compare_groups, compare_products, name_totals
 
 _PRODUCT_COLUMNS = (

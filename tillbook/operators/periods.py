@@ -27,17 +27,6 @@ def with_period_figures(rows: DataFrame, period: Period, **figures: Column) -> D
     return attach_per_period(rows, rows.groupBy(period.column).agg(*aggregates), period)
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """Add aggregates over all rows with the same keys, null being a key like any other.
-
-    Unlike a window, an aggregate and a join let many tasks share a large group.
-    """
-    group = F.struct(*keys).alias("_group")
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    per_group = rows.groupBy(*keys).agg(*aggregates).select(group, *figures)
-    return rows.select("*", group).join(per_group, "_group", "left").drop("_group")
-
-
 def carry_forward(totals: DataFrame, period: Period, lookback: int = 1) -> DataFrame:
     """Repeat each row in the later periods that look back on it; ``age`` is 0 in its own.
 

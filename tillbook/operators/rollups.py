@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import exact_sum, rounded_whole, to_doubles, truncated_whole
+from tillbook.functions.amounts import (
+    exact_sum,
+    hundredths,
+    rounded_whole,
+    to_doubles,
+    truncated_whole,
+)
 from tillbook.functions.calendar import DateRange
 from tillbook.functions.lines import CHANNELS, payment_channel
 
 CELL_KEY = ("date", "store", "payment_type")
 
 
+def condensed_lines(lines: DataFrame) -> DataFrame:
+    """One line per store, date and way of paying. It stands in for the lines in daily figures."""
+    kinds = lines.groupBy("date", "store_name", "transaction_type", "online", "is_return")
+    return kinds.agg((F.sum(hundredths("revenue")) / 100).alias("revenue"))
+
+
 def daily_cells(lines: DataFrame) -> DataFrame:
     """Line count and revenue in whole roubles per date, store and channel. Works on streams too."""
     return lines.groupBy(

@@ -10,8 +10,8 @@ from tillbook.functions import display
 from tillbook.functions.amounts import Ratio, percent_of, to_doubles
 from tillbook.functions.calendar import WEEK
 from tillbook.functions.lines import is_sale
+from tillbook.operators.joins import with_group_figures
 from tillbook.operators.menu import DRINK, FOODS, OTHER, TOPPING, Menu
-from tillbook.operators.periods import with_group_figures
 from tillbook.operators.product_mix import GROUP_KEY, compare_groups, compare_products, name_totals
 
 

@@ -54,13 +54,11 @@ def refresh_transactions(
     orders = require_schema(orders, ORDERS, "orders")
     untimed = orders.filter(flatten.order_time().isNull())
     dates = dates.closed_by(flatten.sale_dates(orders))
+    lines = flatten.transactions(orders.filter(flatten.may_be_within(dates)), terminal_map)
+    untimed_keys = untimed.select("delivery_id", "received_at")
     steps = {
-        "quarantine": partial(
-            untimed_orders(target).merge, untimed, untimed.select("delivery_id", "received_at")
-        ),
-        "lines": partial(
-            _replace, target, "pos_transactions", flatten.transactions(orders, terminal_map), dates
-        ),
+        "quarantine": partial(untimed_orders(target).merge, untimed, untimed_keys),
+        "lines": partial(_replace, target, "pos_transactions", lines, dates),
     }
     return run_together(target.spark, steps)["lines"]
 

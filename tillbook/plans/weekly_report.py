@@ -114,9 +114,11 @@ class WeeklyReport:
         self._warehouse = warehouse
         self._settings = settings
         self._menu = menu or load_menu(warehouse)
-        self._daily, self._orders = materialize_all(
-            rollups.daily_cells(self._lines(BASELINE_WEEKS)), traffic.order_weeks(self._lines(1))
+        self._condensed, self._orders = materialize_all(
+            rollups.condensed_lines(self._lines(BASELINE_WEEKS)),
+            traffic.order_weeks(self._lines(1)),
         )
+        self._daily = materialize(rollups.daily_cells(self._condensed))
 
     def _dates(self, earlier_weeks: int) -> DateRange:
         monday = self.week_start
@@ -194,7 +196,7 @@ class WeeklyReport:
     def anomaly_sections(self) -> Sections:
         """The findings of the week, each with the staff who were on duty that day."""
         limits, warehouse, week = self._settings.anomalies, self._warehouse, self._dates(0)
-        days = materialize(anomalies.store_days(self._lines(BASELINE_WEEKS), limits))
+        days = materialize(anomalies.store_days(self._condensed, limits))
         staff = materialize(
             staffing.on_duty_staff(
                 days.filter(week.covers()),

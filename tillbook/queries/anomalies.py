@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import TAPIOCA_PORTION, AnomalyThresholds
-from tillbook.operators import anomalies, gaps
+from tillbook.operators import anomalies, gaps, rollups
 from tillbook.plans.studies import study_gaps
 from tillbook.scratch import materialize, scratch_path
 from tillbook.sources.warehouse import Warehouse
 
 
 def _store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(anomalies.store_days(Warehouse(spark, data_dir).lines()))
+    lines = rollups.condensed_lines(Warehouse(spark, data_dir).lines())
+    return materialize(anomalies.store_days(lines))
 
 
 def _sales(spark: SparkSession, data_dir: str, trim_names: bool = False) -> DataFrame:

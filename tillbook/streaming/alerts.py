@@ -11,6 +11,7 @@ from tillbook.functions.calendar import WEEK, DateRange
 from tillbook.functions.lines import is_cash
 from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
+from tillbook.operators.joins import join_summary
 from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
 from tillbook.sinks.tables import write_partitioned
 from tillbook.sources.parquet import read_parquet
@@ -142,12 +143,10 @@ class StockoutAlerts(LiveTable):
             return
         self._log(batch, batch_id)
         touched = batch.select(*STORE_DAY).distinct()
-        logged = (
-            read_parquet(self.spark, self._log_path, batch.schema, weeks)
-            .filter(DateRange.spanning(batch).covers())
-            .join(touched, list(STORE_DAY), "left_semi")
-        )
-        self._alerts.merge(gaps.stockout_alerts(gaps.merge_moments(logged), self._limits), touched)
+        logged = read_parquet(self.spark, self._log_path, batch.schema, weeks)
+        in_range = logged.filter(DateRange.spanning(batch).covers())
+        moments = gaps.merge_moments(join_summary(in_range, touched, STORE_DAY, "left_semi"))
+        self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
