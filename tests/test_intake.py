@@ -5,12 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import as_service_json, awkward_tables
 from tests.builders import at, day, frame, order, tuples
 from tests.comparing import assert_same_rows, run_sql
 from tests.stops import stopped_while_writing
 from tillbook.operators.deliveries import order_overview
-from tillbook.plans import deliveries, pages
+from tillbook.operators.flatten import transactions
+from tillbook.plans import deliveries, pages, refresh
 from tillbook.queries.loading_sql import CURRENT_ORDERS
+from tillbook.sources.pages import read_page_files
+from tillbook.sources.warehouse import Warehouse
 
 
 def page(hour, *products, page_no=0, has_more=False, point_id=1):
@@ -24,6 +28,23 @@ def page(hour, *products, page_no=0, has_more=False, point_id=1):
     }
 
 
+def test_pages_saved_as_files_give_the_lines_of_their_orders(spark, tmp_path, awkward_dir):
+    source = Warehouse(spark, awkward_dir)
+    documents = as_service_json(awkward_tables()["pos_orders"])
+    for sales_day, orders in (("2026-03-07", documents[:100]), ("2026-03-10", documents[100:])):
+        fetch = f"point_id=1/sales_day={sales_day}/fetched_at=2026-03-11 01%3A00%3A00"
+        file = tmp_path / "landed" / fetch / "page_no=0" / "answer.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"orders": orders}, indent=2, default=str))
+    from_files = Warehouse(spark, str(tmp_path / "warehouse"))
+    landed, terminal_map = read_page_files(spark, f"{tmp_path}/landed"), source.read("terminal_map")
+
+    refresh.refresh_from_pages(from_files, landed, terminal_map)
+
+    assert tuples(landed, "fetched_at") == [(at("2026-03-11 01:00"),)] * 2
+    assert_same_rows(from_files.lines(), transactions(source.read("pos_orders"), terminal_map))
+
+
 def test_pages_are_ingested_once_and_bad_ones_keep_their_body(spark, warehouse):
     # The second body is cut off on purpose.
     morning = [page(10, "Tea"), page(10, "Tea"), page(11) | {"body": '{"orders": ['}]

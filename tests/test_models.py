@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, line, lines_frame, tuples
 from tests.comparing import assert_same_rows
 from tillbook.functions.calendar import latest_date
-from tillbook.models import baselines, categories, forecasts, outliers, toppings
+from tillbook.models import baselines, categories, forecasts, outliers, segments, toppings
 from tillbook.models.lost_sales import lost_sales
 from tillbook.operators import cooking, gaps
 from tillbook.queries import estimates
@@ -151,6 +151,15 @@ def test_segments_are_compact_and_every_store_is_in_its_nearest(spark, sample_di
     assert distances.min(axis=1).sum() <= 0.5 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_few_kinds_of_store_get_a_segment_each(spark, kinds):
+    shares = [0.1, 0.11, 0.5, 0.9][:kinds] * 3
+    rows = [(f"S{n}", share, 0.2) for n, share in enumerate(shares)]
+    profiles = spark.createDataFrame(rows, "store string, cash_share double, night_share double")
+    assigned = set(tuples(segments.with_segments(profiles), "cash_share", "segment"))
+    assert sorted(segment for _, segment in assigned) == list(range(1, kinds + 1))
+
+
 def steady_trade(days, sale):
     """A sale every ten minutes from 10:00 to 18:00; ``sale`` gives the lines of a day and time."""
     opening = at("2026-03-02 10:00")

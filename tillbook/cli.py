@@ -26,6 +26,7 @@ from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sinks.exports import write_parquet
 from tillbook.sources import sheets
+from tillbook.sources.pages import read_page_files
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
@@ -115,12 +116,17 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> object:
     return run(warehouse, orders, warehouse.read("terminal_map"), dates)
 
 
-@_job("refresh-from-pages", *_RANGE)
+@_job(
+    "refresh-from-pages",
+    *_RANGE,
+    _option("--files", "a folder of pages saved as JSON files; default: order_pages"),
+)
 def _refresh_from_pages(warehouse: Warehouse, args: Namespace) -> object:
     """Refresh the three tables from the complete fetches among the landed pages."""
     days = DateRange(args.first, args.last).covers("sales_day")
-    landed = warehouse.read("order_pages").filter(days)
-    return refresh.refresh_from_pages(warehouse, landed, warehouse.read("terminal_map"))
+    spark, terminal_map = warehouse.spark, warehouse.read("terminal_map")
+    landed = read_page_files(spark, args.files) if args.files else warehouse.read("order_pages")
+    return refresh.refresh_from_pages(warehouse, landed.filter(days), terminal_map)
 
 
 @_job("ingest-pages")

@@ -58,10 +58,9 @@ def with_segments(profiles: DataFrame, segment_count: int = 4) -> DataFrame:
         return profiles.withColumn("segment", F.lit(1))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = {
-        seed: partial(KMeans(k=segment_count, seed=seed, maxIter=50, tol=1e-3).fit, points)
-        for seed in range(STARTS)
-    }
+    # Unlike the block solver, the row solver copes with fewer distinct stores than segments.
+    k_means = partial(KMeans, k=segment_count, solver="row", maxIter=50, tol=1e-3)
+    starts = {seed: partial(k_means(seed=seed).fit, points) for seed in range(STARTS)}
     models = run_together(profiles.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     segment = (F.col("prediction") + 1).alias("segment")

@@ -46,7 +46,7 @@ def _orders(sold: DataFrame, *measures: Column) -> DataFrame:
 def _lifts(earlier_lines: DataFrame) -> dict[str, DataFrame]:
     """Per item, store and hour: by how much its log-odds of a topping exceed the chain's.
 
-    An item is judged by the orders in which it stood alone, where it is clear what was topped.
+    An item is rated by the orders in which it stood alone, where it is clear what was topped.
     """
     keys = ("item", "store", "hour")
     sole_item = F.when(F.min("item") == F.max("item"), F.min("item")).alias("item")

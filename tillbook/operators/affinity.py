@@ -15,7 +15,7 @@ from tillbook.scratch import materialize
 PAIR = ("product_a", "product_b")
 
 # An order with more lines than this is never held in one row.
-MAX_BASKET_LINES = 256
+MAX_BASKET_LINES = 128
 
 # The work on one such order is split this many ways.
 _BLOCKS = 64
@@ -73,8 +73,10 @@ def _large_order_pairs(items: DataFrame, known_pairs: DataFrame, min_orders: int
     recurring = kind_orders.filter(F.col("orders") >= min_orders)
     in_one_block = side(recurring, "a").withColumn("block", F.pmod(F.hash("kind_a"), _BLOCKS))
     in_all_blocks = side(recurring, "b").withColumn("block", F.explode(F.lit([*range(_BLOCKS)])))
+    # A fixed number of tasks, because the join's input is far smaller than its work.
+    tasks = max(_BLOCKS, items.sparkSession.sparkContext.defaultParallelism)
     self_sufficient = (
-        in_one_block.repartition(_BLOCKS, *_ORDER, "block")
+        in_one_block.repartition(tasks, *_ORDER, "block")
         .join(in_all_blocks, [*_ORDER, "block"])
         .filter(F.col("kind_a") <= F.col("kind_b"))
         .groupBy("kind_a", "kind_b")

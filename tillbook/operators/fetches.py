@@ -1,4 +1,4 @@
-"""Judging the fetches from the till service, each of which is one sales point's pages for a day."""
+"""Checking the fetches from the till service, each being one sales point's pages for a day."""
 
 from __future__ import annotations
 

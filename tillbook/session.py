@@ -19,6 +19,7 @@ MAX_CONCURRENT_STEPS = 8
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Splits a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.

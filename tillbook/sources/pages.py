@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillbook.schemas import DOUBLE, FLAG, LONG, ORDER_FIELDS, TEXT, record
+from tillbook.schemas import DOUBLE, FLAG, LONG, ORDER_FIELDS, ORDER_PAGES, TEXT, record
 
 FETCH_KEY = ("point_id", "sales_day", "fetched_at")
 PAGE_KEY = (*FETCH_KEY, "page_no")
@@ -41,6 +41,16 @@ _STRICT_JSON = {
 }
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers saved as they came, one per file, in the shape of the ``order_pages`` table.
+
+    Each lies in ``point_id=<id>/sales_day=<date>/fetched_at=<time>/page_no=<number>/``, with the
+    colons of the time written as ``%3A``.
+    """
+    pages = spark.read.schema(ORDER_PAGES).text(folder, wholetext=True)
+    return pages.select(*ORDER_PAGES.names)
+
+
 def _parse_body(order: StructType) -> Column:
     """Parse the body inside an envelope whose last field is only reached if the body ends well.
 

@@ -31,19 +31,22 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(encoding="UTF-8", escape='"', multiLine=True, nullValue="\0")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files whose header must name the schema's columns. Unreadable cells are null."""
-    return _reader(spark).csv(path, schema=schema, header=True, enforceSchema=False)
+def _read_typed(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
+    """Read files whose header must name the schema's columns. Unreadable cells are null."""
+    return reader.csv(path, schema=schema, header=True, enforceSchema=False)
 
 
-def read_legacy_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The sales sheet that was kept before the tills were connected."""
-    return read_csv(spark, path, LEGACY_SALES)
+def read_legacy_sales(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """The sales sheet that was kept before the tills were connected.
+
+    A file whose cells may hold ``line_breaks`` cannot be split, so it is read by a single task.
+    """
+    return _read_typed(_reader(spark).option("multiLine", line_breaks), path, LEGACY_SALES)
 
 
 def read_ingredient_lines(spark: SparkSession, path: str) -> DataFrame:
-    """An export of the lines of one ingredient, for the cooking plan."""
-    return read_csv(spark, path, INGREDIENT_LINES)
+    """An export of the lines of one ingredient, for the cooking plan. Large files are split."""
+    return _read_typed(_reader(spark).option("multiLine", False), path, INGREDIENT_LINES)
 
 
 def read_product_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import files
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds
 from tillbook.functions.amounts import exact_sum
 from tillbook.functions.calendar import WEEK, DateRange
@@ -139,13 +140,14 @@ class StockoutAlerts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weeks = [f"{WEEK.column}={week}" for week in self._alerts.partitions_of(batch)]
-        if not weeks:
-            return
+        has_history = any(files.exists(self.spark, f"{self._log_path}/{week}") for week in weeks)
         self._log(batch, batch_id)
         touched = batch.select(*STORE_DAY).distinct()
-        logged = read_parquet(self.spark, self._log_path, batch.schema, weeks)
-        in_range = logged.filter(DateRange.spanning(batch).covers())
-        moments = gaps.merge_moments(join_summary(in_range, touched, STORE_DAY, "left_semi"))
+        moments = batch
+        if has_history:
+            logged = read_parquet(self.spark, self._log_path, batch.schema, weeks)
+            in_range = logged.filter(DateRange.spanning(batch).covers())
+            moments = gaps.merge_moments(join_summary(in_range, touched, STORE_DAY, "left_semi"))
         self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
 
     def read(self) -> DataFrame:
