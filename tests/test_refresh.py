@@ -138,13 +138,17 @@ def test_the_backfill_fills_only_days_without_revenue(spark, warehouse):
     assert tuples(rejected, "date", "reason") == [("2025-01-32", "bad_date")]
 
 
-def test_rebooking_moves_lines_once_and_names_the_stale_dates(spark, warehouse, terminal_map):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_rebooking_moves_lines_once_and_names_stale_dates(spark, warehouse, terminal_map, stopped):
     stored = [
         *[line("2026-03-01 10:00", store_name="UNKNOWN_0001")] * 2,
         line("2026-03-01 10:00", store_name="UNKNOWN_0001", rnm="990001"),
         line("2026-03-02 10:00", store_name="B"),
     ]
     warehouse.table("pos_transactions").append(lines_frame(spark, stored))
+    if stopped:
+        with stopped_while_writing("pos_transactions.parquet"):
+            maintenance.rebook_unknown_terminals(warehouse, terminal_map)
     runs = [maintenance.rebook_unknown_terminals(warehouse, terminal_map) for _ in range(2)]
     assert [run.stale_dates for run in runs] == [[day("2026-03-01")], []]
     assert tuples(warehouse.lines(), "store_name") == [("A",), ("A",), ("B",), ("UNKNOWN_0001",)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -272,7 +272,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> object:
 
 @_job(
     "query",
-    _option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    _option("name", "see below", choices=sorted(named_queries()), metavar="name"),
     _option("--out", "write the result to <out>/<name> in place of showing its first rows"),
 )
 def _query(warehouse: Warehouse, args: Namespace) -> object:
@@ -290,6 +290,11 @@ def _parser() -> ArgumentParser:
         job.add_argument("warehouse", help="the folder that holds the tables")
         for flag, details in options:
             job.add_argument(flag, **details)
+    query_help = jobs.choices["query"]
+    query_help.formatter_class = RawDescriptionHelpFormatter
+    query_help.epilog = "\n".join(
+        f"{name}\n    {query.__doc__}" for name, query in named_queries().items()
+    )
     return parser
 
 

@@ -12,6 +12,7 @@ from tillbook.functions.labels import BASELINE_WEEKS, day_pattern, trend_status
 from tillbook.functions.lines import is_placeholder
 from tillbook.operators.periods import compare_periods
 from tillbook.operators.ranking import top_per_period, with_rank
+from tillbook.scratch import materialize
 
 TOP_GROWTH_STORES = 3
 STATUSES_NEEDING_ACTION = ("Underperforming", "Action Needed")
@@ -143,13 +144,14 @@ def channel_mix(daily: DataFrame) -> DataFrame:
 
 def store_channel_grid(daily: DataFrame) -> DataFrame:
     """Every active, known store by every channel that the chain used that week, zeros included."""
+    cells = materialize(_compare(daily, "store", "payment_type"))
     stores = (
-        _compare(daily, "store")
+        cells.groupBy("week_start", "store")
+        .agg(*(F.sum(name).alias(name) for name in _WEEK_NAMES.values()))
         .filter(~is_placeholder() & ~_is_idle())
         .select("week_start", "store", F.col("this_week").alias("store_total"))
     )
-    channels = _weekly(daily, "payment_type").select("week_start", "payment_type").dropna()
-    cells = _compare(daily, "store", "payment_type")
+    channels = cells.filter("is_current").select("week_start", "payment_type").dropna().distinct()
     grid = (
         stores.join(channels, "week_start")
         .join(cells, ["week_start", "store", "payment_type"], "left")

@@ -72,11 +72,11 @@ def snapshot_rota(target: Warehouse, sheets: DataFrame) -> int:
 def rebook_unknown_terminals(target: Warehouse, terminal_map: DataFrame) -> Rebooked:
     """Move the stored lines of terminals that have since been listed to their stores."""
     table = target.table("pos_transactions")
-    table.prepare()
+    interrupted = table.prepare()
     moves = materialize(terminals.pending_moves(table.read(), terminal_map))
-    days = sorted(table.partitions_of(moves))
-    # Logged first, because a run that has to finish this one will find nothing left to move.
-    log.info("Roll-ups must be refreshed for: %s", ", ".join(days) or "no date")
+    days = table.partitions_of(moves)
     if days:
         table.revise(days, lambda stored: terminals.rebook_lines(stored, terminal_map))
-    return Rebooked(moves, [date.fromisoformat(day) for day in days])
+    stale = sorted(days | interrupted)
+    log.info("Roll-ups must be refreshed for: %s", ", ".join(stale) or "no date")
+    return Rebooked(moves, [date.fromisoformat(day) for day in stale])

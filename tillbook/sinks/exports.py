@@ -58,10 +58,10 @@ def write_sections(
     """
     spark = next(iter(sections.values())).sparkSession
     partitions = [start.isoformat() for start in starts]
+    layout = Layout(period.column, lambda: F.col(period.column), many_per_write=False)
 
     def write(name: str) -> int:
         rows = sections[name].filter(F.col(period.column).isin(list(starts)))
-        layout = Layout.by(period, period.column)
         return StoredTable(spark, f"{folder}/{name}", rows.schema, layout).replace(rows, partitions)
 
     return run_together(spark, {name: partial(write, name) for name in sections})

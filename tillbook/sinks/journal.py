@@ -41,14 +41,17 @@ class Journal:
         entry.discard()
         copy.discard()
 
-    def recover(self) -> None:
-        """Finish the change that an earlier run left half published, if any."""
+    def recover(self) -> set[str]:
+        """Finish what an earlier run left half published, and return the partitions concerned."""
+        partitions: set[str] = set()
         for name in files.names_in(self._spark, self._folder, "entry-*"):
             entry = f"{self._folder}/{name}"
             if set(files.names_in(self._spark, entry)) == {"change.json", "ready"}:
                 change = json.loads(files.read_text(self._spark, f"{entry}/change.json"))
                 self._finish(self._spark.read.parquet(change["rows"]), change)
                 files.write_text(self._spark, f"{entry}/recovered")
+                partitions.update(change["partitions"])
+        return partitions
 
     def _finish(self, rows: DataFrame, change: dict) -> None:
         self._publish(rows, change["partitions"])

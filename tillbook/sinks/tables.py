@@ -7,6 +7,7 @@ mark. Each table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -38,6 +39,7 @@ class Layout:
     column: str
     value: Callable[[], Column]
     period: Period | None = None
+    many_per_write: bool = True
 
     @classmethod
     def by(cls, period: Period, day: str = "date") -> Layout:
@@ -50,7 +52,7 @@ def _partition_names(values: Iterable[Row]) -> set[str]:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str], mode: str
+    rows: DataFrame, path: str, columns: Sequence[str], mode: str, many: bool = True
 ) -> tuple[int, set[str]]:
     """Append to, or overwrite, the partitions that ``rows`` fall into.
 
@@ -62,8 +64,9 @@ def write_partitioned(
         written, F.count("*").alias("rows"), F.collect_set(F.struct(columns[0])).alias("values")
     )
     writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    # Opening a file takes as long for few rows as for many, so small tasks are kept apart.
-    with preferred_setting(rows.sparkSession, _MIN_TASK_SIZE, "4k"):
+    # Opening a file takes as long for few rows as for many. Spark would leave ``many`` small
+    # partitions to one task, which opens their files one after the other.
+    with preferred_setting(rows.sparkSession, _MIN_TASK_SIZE, "4k") if many else nullcontext():
         writer.partitionBy(*columns).parquet(path)
     return written.get["rows"], _partition_names(written.get["values"])
 
@@ -168,14 +171,18 @@ class StoredTable:
             lambda old: old.join(renamed, same_key, "left_anti").unionByName(inserted),
         )
 
-    def prepare(self) -> None:
-        """Check that the table can be written, and finish a change that was interrupted."""
+    def prepare(self) -> set[str]:
+        """Check that the table can be written, and finish a change that was interrupted.
+
+        Every writing method does this itself. A job calls it first if it reads the table to decide
+        what to write. Returns the partitions of the interrupted change.
+        """
         if files.exists(self.spark, self.path) and not files.exists(self.spark, self._mark):
             raise ForeignTableError(
                 f"{self.path} was not created as a table partitioned by {self.layout.column}. "
                 "Import it into a warehouse before writing to it."
             )
-        self._journal.recover()
+        return self._journal.recover()
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
         count, reached = self._write(rows, "overwrite")
@@ -189,7 +196,7 @@ class StoredTable:
             files.write_text(self.spark, self._mark)
         column = self.layout.column
         placed = rows.select(*self.schema.names).withColumn(column, self.layout.value())
-        return write_partitioned(placed, self.path, [column], mode)
+        return write_partitioned(placed, self.path, [column], mode, self.layout.many_per_write)
 
     def _write_empty(self, value: str) -> None:
         empty = no_rows(self.spark, self.schema).drop(self.layout.column)
