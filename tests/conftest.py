@@ -22,16 +22,16 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs: skip checksum files and the costly tiers of compilation.
+        # Thousands of tiny jobs: skip checksum files, and keep a few rows in few tasks.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
             ".FileSystemBasedCheckpointFileManager"
         ),
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with clock changes, to show that local times never pass through the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
