@@ -11,17 +11,20 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.plans import explainable_actions
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.maxMetadataStringLength": "500",
         # Thousands of tiny jobs: skip checksum files, and keep a few rows in few tasks.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
@@ -37,13 +40,16 @@ def spark() -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with explainable_actions():
+        yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Twenty stores over seven months."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data in sf0.01.", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
