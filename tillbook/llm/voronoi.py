@@ -83,10 +83,15 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _lift(vectors: pa.Array, width: int, longest: float | None) -> np.ndarray:
-    """Points on the unit sphere: data is scaled by its ``longest`` vector, a query by its own."""
+    """Points on the unit sphere: data is scaled by its ``longest`` vector, a query by its own.
+
+    A zero query stays zero. It ties with all data, and seems so far from its pivot that all data is
+    within its reach.
+    """
     matrix = _matrix(vectors, width).astype(float)
     points = matrix / (longest or np.linalg.norm(matrix, axis=1, keepdims=True).clip(1))
-    return np.column_stack((points, np.sqrt((1 - (points**2).sum(axis=1)).clip(0))))
+    rest = np.sqrt((1 - (points**2).sum(axis=1)).clip(0)) if longest else np.zeros(len(points))
+    return np.column_stack((points, rest))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
