@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from tillbook.operators.menu import Menu, NameRules
 from tillbook.plans import studies
 from tillbook.queries.cooking import cooking_backtest_json, cooking_plan_backtest
 from tillbook.schemas import SchemaError
+from tillbook.session import preferred_setting
 from tillbook.sources import sheets
 from tillbook.sources.warehouse import Warehouse
 
@@ -87,6 +89,17 @@ def test_the_sales_sheet_is_read_as_written(spark, saved):
     assert rows == [("2025-01-01", " Маяк ", "cash", None), (None, None, None, 1.5)]
 
 
+def test_a_large_sales_sheet_is_split_and_line_breaks_in_cells_survive(spark, tmp_path):
+    header, plain = "date,store,cash,total\n", '2025-01-01,"А, ""Б""",cash,1\n'
+    (tmp_path / "plain.csv").write_text(header + plain * 2000, "utf-8")
+    (tmp_path / "with breaks.csv").write_text(f'{header}2025-01-02,"В\nГ",cash,2\n', "utf-8")
+    with preferred_setting(spark, "spark.sql.files.maxPartitionBytes", "10k"):
+        rows = sheets.read_legacy_sales(spark, str(tmp_path))
+        found = rows.selectExpr("store", "spark_partition_id() AS task").collect()
+    assert Counter(row.store for row in found) == {'А, "Б"': 2000, "В\nГ": 1}
+    assert len({row.task for row in found}) > 4
+
+
 def test_a_sales_sheet_with_other_columns_is_refused(spark, saved):
     with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
         sheets.read_legacy_sales(spark, saved("store,date,cash,total\nА,2025-01-01,,1\n")).collect()

@@ -16,6 +16,9 @@ from tillbook.schemas import DATE, DOUBLE, FLAG, LEGACY_SALES, LOCAL_TIME, TEXT,
 
 ROTA_DATE_TITLE = "Дата"
 
+_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A\uFEFF?{_CELL}(?:,{_CELL})*+\z"
+
 INGREDIENT_LINES = record(
     datetime=LOCAL_TIME,
     date=DATE,
@@ -36,17 +39,29 @@ def _read_typed(reader: DataFrameReader, path: str, schema: StructType) -> DataF
     return reader.csv(path, schema=schema, header=True, enforceSchema=False)
 
 
-def read_legacy_sales(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """The sales sheet that was kept before the tills were connected.
+def _read_large(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Split files among many tasks, except those with a line break inside a cell.
 
-    A file whose cells may hold ``line_breaks`` cannot be split, so it is read by a single task.
+    Such a cell leaves a line with an unclosed quote, which a first, split pass looks for.
     """
-    return _read_typed(_reader(spark).option("multiLine", line_breaks), path, LEGACY_SALES)
+    file = F.col("_metadata.file_path")
+    has_open_quote = F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)
+    unsplit = spark.read.text(path).filter(has_open_quote).agg(F.collect_set(file)).first()[0]
+    split = _read_typed(_reader(spark).option("multiLine", False), path, schema)
+    if not unsplit:
+        return split
+    whole = _read_typed(_reader(spark), path, schema).filter(file.isin(unsplit))
+    return split.filter(~file.isin(unsplit)).unionByName(whole)
+
+
+def read_legacy_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales sheet that was kept before the tills were connected."""
+    return _read_large(spark, path, LEGACY_SALES)
 
 
 def read_ingredient_lines(spark: SparkSession, path: str) -> DataFrame:
-    """An export of the lines of one ingredient, for the cooking plan. Large files are split."""
-    return _read_typed(_reader(spark).option("multiLine", False), path, INGREDIENT_LINES)
+    """An export of the lines of one ingredient, for the cooking plan."""
+    return _read_large(spark, path, INGREDIENT_LINES)
 
 
 def read_product_sheet(spark: SparkSession, path: str) -> DataFrame:
