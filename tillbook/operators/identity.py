@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions import text
 from tillbook.functions.amounts import exact_sum, to_doubles
 from tillbook.operators.graph import with_component
-from tillbook.operators.joins import with_group_figures
+from tillbook.operators.joins import spread, with_group_figures
 from tillbook.operators.menu import NameRules
 from tillbook.scratch import materialize
 
+_HOLES_AT_ONCE = 256
+
 
 def _store_name(column: str) -> Column:
     return F.nullif(text.normal_name(column), F.lit(""))
@@ -53,8 +55,14 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     two. Names are one edit apart exactly if they share such a pattern. All names of a pattern are
     linked to its first name, which connects them as well as all their pairs would.
     """
-    hole = F.explode(F.sequence(F.lit(0), F.length("name")))
-    holes = names.withColumn("hole", hole).withColumn("width", F.explode(F.lit([0, 1])))
+    # The work grows with the square of a name's length, so a long name is shared among tasks.
+    first = F.explode(F.sequence(F.lit(0), F.length("name"), F.lit(_HOLES_AT_ONCE))).alias("first")
+    last = F.least(F.col("first") + _HOLES_AT_ONCE - 1, F.length("name"))
+    holes = (
+        spread(names.select("id", "name", first))
+        .withColumn("hole", F.explode(F.sequence("first", last)))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+    )
     rest = F.overlay("name", F.lit(""), F.col("hole") + 1, F.col("width"))
     # A digest stands for the rest of the name, so that a long name costs little to shuffle.
     patterns = holes.filter(F.col("hole") + F.col("width") <= F.length("name")).select(

@@ -1,4 +1,4 @@
-"""Joining an aggregate back to rows of which a single key may hold a large part."""
+"""Keeping work spread over many tasks where a single key or row may hold a large part of it."""
 
 from __future__ import annotations
 
@@ -26,3 +26,8 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column)
     """Add aggregates over the rows with the same keys, without leaving a group to one task."""
     aggregates = [figure.alias(name) for name, figure in figures.items()]
     return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, for work that is far greater than the rows' size suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

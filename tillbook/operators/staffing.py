@@ -11,6 +11,7 @@ from tillbook.functions.amounts import Ratio, exact_sum, to_doubles
 from tillbook.functions.calendar import DAY
 from tillbook.functions.lines import is_cash, is_placeholder, is_sale
 from tillbook.operators.gaps import STORE_DAY
+from tillbook.operators.joins import spread
 from tillbook.operators.periods import attach_per_period
 from tillbook.operators.rota import EMPTY_CELLS, employee_name
 from tillbook.scratch import materialize, materialize_all
@@ -107,10 +108,13 @@ def join_on_substring(wholes: DataFrame, whole: str, parts: DataFrame, part: str
     """
     lengths = parts.agg(F.collect_set(F.length(part))).scalar()
     last_start = F.length(whole) - F.col("_length") + 1
-    pieces = (
+    cuts = (
         wholes.withColumn("_lengths", lengths)
         .withColumn("_length", F.explode("_lengths"))
         .filter(F.col("_length").between(1, F.length(whole)))
+    )
+    pieces = (
+        spread(cuts.drop("_lengths"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .select(*wholes.columns, F.substring(whole, F.col("_start"), F.col("_length")).alias(part))
     )
