@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from tillbook.schemas import DOUBLE, FLAG, LONG, ORDER_FIELDS, ORDER_PAGES, TEXT, record
 
@@ -32,13 +32,12 @@ _ORDER = record(
     Payments=ArrayType(_PAYMENT),
     SaleNomenclatures=ArrayType(_ITEM),
 )
-_ORDER_OUTLINE = record(Number=LONG)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+# What is read of every page, whatever the types within its orders, and of the seal behind it.
+_SEAL = "seal of the body"
+_OUTLINE = record(orders=ArrayType(TEXT), outcome=record(hasMore=FLAG), **{_SEAL: LONG})
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,40 +50,53 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(*ORDER_PAGES.names)
 
 
-def _parse_body(order: StructType) -> Column:
-    """Parse the body inside an envelope whose last field is only reached if the body ends well.
+def _outlined(pages: DataFrame) -> DataFrame:
+    """Judge each body by its syntax alone: it is good if it is one JSON object and nothing more.
 
-    Left to itself, Spark's parser overlooks anything that follows the first value.
+    Spark's parser overlooks anything that follows the first value. So the body is put in a list
+    with a seal behind it, a hash that the body cannot know, which must be the second and last
+    entry.
     """
-    page = record(orders=ArrayType(order), outcome=record(hasMore=FLAG))
-    envelope = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    return F.from_json(envelope, record(page=page, whole=FLAG, unreadable=TEXT), _STRICT_JSON)
-
-
-def _parse(pages: DataFrame, order: StructType) -> DataFrame:
-    parsed, page = F.col("parsed"), F.col("parsed.page")
-    is_good = page.isNotNull() & parsed["unreadable"].isNull() & parsed["whole"].eqNullSafe(True)
-    orders = F.when(is_good, page["orders"])
-    has_more = (F.array_size(orders) > 0) & page["outcome"]["hasMore"]
-    return pages.withColumn("parsed", _parse_body(order)).select(
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    page, behind = F.get("entries", 0), F.get("entries", 1)
+    is_sealed = (F.array_size("entries") == 2) & (behind[_SEAL] == seal)
+    is_good = (F.col("body").rlike(r"\A\s*\{") & is_sealed).eqNullSafe(True)
+    order_count = F.zeroifnull(F.when(is_good, F.array_size(page["orders"])))
+    has_more = (order_count > 0) & page["outcome"]["hasMore"]
+    entries = F.from_json(sealed, ArrayType(_OUTLINE), _STRICT_JSON)
+    return pages.withColumn("entries", entries).select(
         *PAGE_KEY,
+        "body",
         is_good.alias("is_good"),
-        F.when(~is_good, F.col("body")).alias("bad_body"),
-        orders.alias("orders"),
-        F.zeroifnull(F.array_size(orders)).alias("order_count"),
+        order_count.alias("order_count"),
         has_more.eqNullSafe(True).alias("has_more"),
     )
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
     """For every page row: whether it is a JSON object, its number of orders, and if more follow."""
-    return _parse(pages, _ORDER_OUTLINE).drop("bad_body", "orders")
+    return _outlined(pages).drop("body")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page once: its outline, and its typed ``orders`` or else its ``bad_body``."""
-    typed = F.col("orders").cast(ArrayType(record(**ORDER_FIELDS)))
-    return _parse(pages.dropDuplicates(list(PAGE_KEY)), _ORDER).withColumn("orders", typed)
+    """Each page once: its outline, and its typed ``orders`` or else its ``bad_body``.
+
+    A value of the wrong type never makes a page bad. It is converted if it can be, such as a
+    number in quotes, and is null otherwise.
+    """
+    schema = record(orders=ArrayType(_ORDER), mistyped=TEXT)
+    parsed = F.from_json("body", schema, {"columnNameOfCorruptRecord": "mistyped"})
+    converted = F.try_variant_get(
+        F.try_parse_json("body"), "$.orders", ArrayType(_ORDER).simpleString()
+    )
+    orders = F.coalesce(F.when(F.col("parsed.mistyped").isNotNull(), converted), "parsed.orders")
+    content = {
+        "bad_body": F.when(~F.col("is_good"), F.col("body")),
+        "orders": F.when(F.col("is_good"), orders).cast(ArrayType(record(**ORDER_FIELDS))),
+    }
+    outlined = _outlined(pages.dropDuplicates(list(PAGE_KEY)))
+    return outlined.withColumn("parsed", parsed).withColumns(content).drop("body", "parsed")
 
 
 def page_orders(parsed_pages: DataFrame) -> DataFrame:
