@@ -22,7 +22,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    temporary = OwnFolder(spark, tempfile.gettempdir(), "tillbook")
+    temporary.discard_at_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 
