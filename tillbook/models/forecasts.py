@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sum_where
-from tillbook.functions.calendar import latest_date
+from tillbook.functions.calendar import DateRange, latest_date
+from tillbook.operators.ranking import percentile
 
 HALF_LIFE_DAYS = 21
 
 # The chain's weekday factor counts as this many days of the series' own.
 CHAIN_WEIGHT_DAYS = 6
 
-# A rehearsal with fewer outcomes than this says too little about the model's error.
-MIN_REHEARSAL_ROWS = 100
+# The model's error is measured on this many rehearsals, which start a week apart.
+REHEARSALS = 3
 
 _SLOT = ("store", "slot")
 
@@ -88,25 +90,20 @@ def revenue_forecast(store_days: DataFrame, last_day: date, test_days: int = 7)
     )
 
 
-def _quantile(root: Column, share: float) -> Column:
-    """The exact quantile of cube roots. Rounded, they take few values, so the tally stays small."""
-    return F.percentile(F.rint(root * 100) / 100, share)
-
-
 def _safety_margin(history: DataFrame, cutoff: date, horizon_days: int, coverage: float) -> float:
-    """What must be added to the fit to cover a share of demands, found by a rehearsal.
+    """What must be added to the fit to cover a share of demands, found by rehearsals.
 
-    The end of the history is forecast from what came before, and the quantile of the errors is
-    taken. If that leaves too few, the errors of the final fit on its own history stand in.
+    From the start of each of the last weeks, the following days are forecast from the earlier ones
+    only, and the quantile of all these errors is taken. Without any error there is no margin.
     """
-    error = _root("demand") - F.col("fit")
-    figures = (F.count(error), _quantile(error, coverage))
-    earlier = cutoff - timedelta(days=horizon_days)
-    rehearsed = with_fit(history, _SLOT, "demand", earlier).filter(F.col("date") >= earlier)
-    count, margin = rehearsed.agg(*figures).first()
-    if count < MIN_REHEARSAL_ROWS:
-        _, margin = with_fit(history, _SLOT, "demand", cutoff).agg(*figures).first()
-    return margin or 0.0
+
+    def rehearsal(weeks_back: int) -> DataFrame:
+        start = cutoff - timedelta(weeks=weeks_back)
+        ahead = DateRange(start, start + timedelta(days=horizon_days - 1))
+        return with_fit(history, _SLOT, "demand", start).filter(ahead.covers())
+
+    outcomes = reduce(DataFrame.unionByName, map(rehearsal, range(1, REHEARSALS + 1)))
+    return percentile(outcomes, _root("demand") - F.col("fit"), coverage) or 0.0
 
 
 def demand_forecast(demand: DataFrame, test_days: int = 14, coverage: float = 0.9) -> DataFrame:
@@ -117,7 +114,7 @@ def demand_forecast(demand: DataFrame, test_days: int = 14, coverage: float = 0.
     cutoff = latest_date(demand) - timedelta(days=test_days - 1)
     history = demand.filter(F.col("date") < cutoff)
     margin = _safety_margin(history, cutoff, test_days, coverage)
-    pooled = history.agg(_quantile(_root("demand"), coverage)).scalar()
+    pooled = F.lit(percentile(history, _root("demand"), coverage))
     root = F.greatest(F.coalesce(F.col("fit") + margin, pooled), F.lit(0.0))
     return (
         with_fit(demand, _SLOT, "demand", cutoff)

@@ -54,8 +54,11 @@ def _signals() -> dict[str, _Signal]:
         return _Signal(2 * F.asin(F.sqrt(_clamped(name, 0.0, 1.0))), direction, sampling_noise)
 
     pause = F.ln(F.greatest("longest_pause", F.lit(_PAUSE_RESOLUTION_MINUTES)))
+    # Like a logarithm for any real day, but also defined for one that took nothing or less.
+    revenue = F.asinh(F.col("revenue").cast("double"))
+    usual_items = F.median("items").over(Window.partitionBy("store"))
     return {
-        "revenue": _Signal(F.ln("revenue"), 0, sampling_noise, by_weekday=True),
+        "revenue": _Signal(revenue, 0, 1 / F.sqrt(usual_items + 1), by_weekday=True),
         "cash_share": share("cash_share", -1),
         "return_share": share("return_share", 1),
         "discount_share": share("discount_share", 1),
@@ -127,15 +130,14 @@ def _surprise(offset: Column, signal: _Signal) -> Column:
 
 
 def anomaly_scores(profiles: DataFrame, limits: AnomalyThresholds = SEVERE_CASH_DROPS) -> DataFrame:
-    """Score every trading day of the ``day_profiles`` and name its ``main_signal``.
+    """Score all ``day_profiles``, however little a day took, and name each one's ``main_signal``.
 
     ``score`` is the length of the vector of robust z-scores. ``caught`` tells whether a fixed rule
     flags the day for low sales or a cash drop, and ``missed_rank`` orders each store's other days
     from the most unusual.
     """
     signals = _signals()
-    flagged = anomalies.with_flags(profiles, limits)
-    days = _with_deviations(flagged.filter(F.col("revenue") > limits.min_trading_revenue), signals)
+    days = _with_deviations(anomalies.with_flags(profiles, limits), signals)
     z_scores = {f"z_{name}": _surprise(F.col(f"off_{name}"), signals[name]) for name in signals}
     named = [F.struct(F.col(f"z_{name}").alias("z"), F.lit(name).alias("name")) for name in signals]
     verdict = {

@@ -68,9 +68,9 @@ def _lifts(earlier_lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The log-odds as an expression. Similar orders are pooled, so the fit iterates on few rows."""
-    coarse = [(F.rint(F.col(name) * 5) / 5).alias(name) for name in _FEATURES]
-    pooled = examples.groupBy(*coarse, F.col("has_topping").cast("double").alias("label")).count()
+    """The log-odds as an expression. Orders with equal features are pooled for the fit."""
+    label = F.col("has_topping").cast("double").alias("label")
+    pooled = examples.groupBy(*_FEATURES, label).count()
     # One neutral order of each outcome keeps the fit defined on a one-sided or empty history.
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0.0) for _ in _FEATURES), F.col("id").cast("double"), F.lit(1)

@@ -37,17 +37,19 @@ def _number_slices(rows: DataFrame, slice_id: Column, groups: list[str], name: s
     return numbered.select(*rows.columns, number.alias(name), "_group_size")
 
 
-def _rank(rows: DataFrame, period: Period, order: Sequence[Column | str], name: str) -> DataFrame:
-    keys = [period.column, *order]
+def _rank(
+    rows: DataFrame, groups: list[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    keys = [*groups, *order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return _number_slices(ordered, F.spark_partition_id(), [period.column], name)
+    return _number_slices(ordered, F.spark_partition_id(), groups, name)
 
 
 def with_rank(
     rows: DataFrame, period: Period, order: Sequence[Column | str], name: str = "rank"
 ) -> DataFrame:
     """Rank each period's rows from 1. ``order`` should leave no ties."""
-    ranked = _rank(rows, period, order, name)
+    ranked = _rank(rows, [period.column], order, name)
     return ranked.drop("_group_size").withColumn(name, F.col(name).cast("int"))
 
 
@@ -68,11 +70,21 @@ def percentile_per_period(
     rows: DataFrame, period: Period, column: str, fraction: float
 ) -> DataFrame:
     """Each period's exact, linearly interpolated ``percentile``, and its ``value_count``."""
-    ranked = _rank(rows.select(period.column, column), period, [column], "rank")
+    return _percentiles(rows, [period.column], column, fraction)
+
+
+def percentile(rows: DataFrame, value: Column, fraction: float) -> float | None:
+    """The exact, linearly interpolated percentile of the non-null values, if there are any."""
+    values = materialize(rows.select(value.alias("value")).dropna())
+    return _percentiles(values, [], "value", fraction).first().percentile
+
+
+def _percentiles(rows: DataFrame, groups: list[str], column: str, fraction: float) -> DataFrame:
+    ranked = _rank(rows.select(*groups, column), groups, [column], "rank")
     target = (F.col("_group_size") - 1) * fraction + 1
     neighbours = ranked.filter(F.col("rank").between(F.floor(target), F.ceil(target)))
     below, above = F.min(column), F.max(column)
-    return neighbours.groupBy(period.column).agg(
+    return neighbours.groupBy(*groups).agg(
         (below + (above - below) * F.max(target - F.floor(target))).alias("percentile"),
         F.max("_group_size").alias("value_count"),
     )

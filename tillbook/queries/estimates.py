@@ -88,7 +88,7 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_day_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each trading day was for its store, and whether a fixed rule caught it."""
+    """How unusual each day with lines was for its store, and whether a fixed rule caught it."""
     return outliers.anomaly_scores(outliers.day_profiles(_lines(spark, data_dir)))
 
 
