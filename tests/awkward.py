@@ -63,6 +63,14 @@ def _transactions(pick: Random) -> list[dict]:
     return rows + [line(f"{when} 10:00", taken, product="Квас") for when, taken in fading.items()]
 
 
+def _loaded(pick: Random, lines: list[dict]) -> list[dict]:
+    copies = [(load, row) for load in (7, -3, 5) for row in lines if pick.random() < 0.6]
+    return [
+        row | {"line_id": number, "load_id": load, "loaded_at": at("2026-04-01 00:00")}
+        for number, (load, row) in enumerate(copies)
+    ]
+
+
 def _maybe_list(pick: Random, entry) -> list | None:
     size = pick.choice([None, 0, 1, 1, 1, 2, 3])
     return None if size is None else [pick.choice([entry()] * 9 + [None]) for _ in range(size)]
@@ -227,8 +235,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     aliases += [("ДВОР", "ДВОР - СЕВЕР"), ("САГОЗЕЛИ", "МАЯК"), ("САГОЗЕЛИ", "")]
     renames = {"Маяк": "МАЯК", "МАЯК": "Иной", "Старый": None, "UNKNOWN_0007": "Парус"}
     terminals = {"0001": "МАЯК", "990007": "Парус", "880007": "UNKNOWN_0007"}
+    lines = _transactions(pick)
     return {
-        "pos_transactions": _transactions(pick),
+        "pos_transactions": lines,
+        "loaded_lines": _loaded(Random(seed), lines[:400]),
         "pos_orders": [
             {"delivery_id": n, "point_id": n % 3, "received_at": pick.choice(arrivals)}
             | _document(pick)

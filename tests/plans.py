@@ -29,7 +29,9 @@ def explainable_actions() -> Iterator[None]:
     """Within the block, ``executed_plans`` sees every write and every action."""
     with ExitStack() as stack:
         for name in ("collect", "count", "isEmpty", "toArrow"):
-            stack.enter_context(patch.object(DataFrame, name, _explaining(getattr(DataFrame, name))))
+            stack.enter_context(
+                patch.object(DataFrame, name, _explaining(getattr(DataFrame, name)))
+            )
         write = property(_explaining(DataFrame.write.fget))
         stack.enter_context(patch.object(DataFrame, "write", write))
         yield

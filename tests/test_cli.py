@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import line, order, tuples, write_tables
 from tillbook.cli import main, named_queries
+from tillbook.sources.warehouse import RewritableTableError
 
 
 def test_a_warehouse_is_imported_refreshed_and_queried(spark, tmp_path, capsys):
@@ -12,6 +13,7 @@ def test_a_warehouse_is_imported_refreshed_and_queried(spark, tmp_path, capsys):
         pos_transactions=[line("2026-03-02 10:00", 1), line("2026-03-03 10:00", 2)],
         pos_orders=[order(1, "2026-03-03 12:00:00")],
         terminal_map=[{"rnm": "0001", "store": "A"}],
+        store_renames=[],
     )
     warehouse, out = str(tmp_path / "warehouse"), str(tmp_path / "out")
 
@@ -21,8 +23,40 @@ def test_a_warehouse_is_imported_refreshed_and_queried(spark, tmp_path, capsys):
     main(["query", warehouse, "weekly_store_matrix", "--out", out])
     assert tuples(spark.read.parquet(f"{out}/weekly_store_matrix"), "this_week") == [(101,)]
 
-    main(["stream", warehouse, "daily-sales", f"{out}/live"])
-    assert "|2026-03-03|    A|        card|         1|  100.0|" in capsys.readouterr().out
+    main(["query", warehouse, "terminal_explorer", "--first", "2026-03-03", "--out", out])
+    assert tuples(spark.read.parquet(f"{out}/terminal_explorer"), "line_count") == [(1,)]
+    with pytest.raises(SystemExit, match="takes no dates"):
+        main(["query", warehouse, "weekly_store_matrix", "--first", "2026-03-03"])
+
+    with pytest.raises(RewritableTableError):
+        main(["stream", warehouse, "daily-sales", f"{out}/live"])
+    for _ in range(2):
+        main(["refresh", warehouse, "--day", "2026-03-03", "--only", "transactions"])
+        main(["stream", warehouse, "order-lines", f"{out}/feed"])
+        main(["stream", warehouse, "daily-sales", f"{out}/live", "--feed", f"{out}/feed"])
+        assert "|2026-03-03|    A|        card|         1|  100.0|" in capsys.readouterr().out
+
+
+def test_thresholds_a_rota_and_excluded_stores_can_be_given(spark, tmp_path):
+    landed = write_tables(
+        tmp_path / "landed",
+        pos_transactions=[
+            line("2026-03-02 10:00"),
+            line("2026-03-02 10:20"),
+            line("2026-03-02 10:00", store_name="B"),
+        ],
+        product_rules=[],
+    )
+    rota, out = tmp_path / "rota.csv", str(tmp_path / "out")
+    rota.write_text("Дата,A - early\n02.03.2026,Ada\n", "utf-8")
+
+    settings = ["--week", "2026-03-02", "--sales-gap-minutes", "20", "--rota", str(rota)]
+    main(["weekly-report", landed, out, *settings])
+    found = tuples(spark.read.parquet(f"{out}/sales_gaps"), "gap_minutes", "staff")
+    assert found == [(20, "Ada (early)")]
+
+    main(["query", landed, "coffee_no_topping", "--out", out, "--excluded-stores", "A"])
+    assert tuples(spark.read.parquet(f"{out}/coffee_no_topping"), "store_name") == [("B",)]
 
 
 def test_every_query_is_documented_and_an_unknown_one_is_refused(capsys):

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import as_service_json, awkward_tables
-from tests.builders import at, day, frame, order, tuples
+from tests.builders import at, day, frame, item, line, lines_frame, order, tuples
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import executed_plans, scans_of
 from tests.stops import stopped_while_writing
 from tillbook.operators.deliveries import order_overview
+from tillbook.operators.fetches import audit_fetches
 from tillbook.operators.flatten import transactions
 from tillbook.plans import deliveries, pages, refresh
 from tillbook.queries.loading_sql import CURRENT_ORDERS
-from tillbook.sources.pages import read_page_files
+from tillbook.sources.pages import outline_pages, read_page_files
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -45,6 +47,78 @@ def test_pages_saved_as_files_give_the_lines_of_their_orders(spark, tmp_path, aw
     assert_same_rows(from_files.lines(), transactions(source.read("pos_orders"), terminal_map))
 
 
+def sale_page(point_id, sales_day, *sales, hour=23):
+    """A complete fetch of ``(terminal, time, price)`` sales."""
+    orders = [
+        order(1, time, payments=[{"kkt_number": rnm}], sale_nomenclatures=[item(price=price)])
+        for rnm, time, price in sales
+    ]
+    body = json.dumps({"orders": as_service_json(orders)}, default=str)
+    return page(hour, point_id=point_id) | {"sales_day": day(sales_day), "body": body}
+
+
+def test_pages_replace_only_what_a_complete_fetch_covers(spark, warehouse):
+    terminal_map = frame(spark, "terminal_map", [{"rnm": "0001", "store": "A"}])
+    stored = [
+        line("2026-03-02 09:00", 600),
+        line("2026-03-02 09:00", 700, store_name="B", rnm="0002"),
+        line("2026-03-02 09:00", 50, store_name="C", rnm="Non-Fiscal"),
+        line("2026-03-03 09:00", 800),
+        line("2026-03-05 09:00", 900),
+    ]
+    warehouse.table("pos_transactions").append(lines_frame(spark, stored))
+    refresh.refresh_rollups(warehouse)
+
+    def revenues_after(*landed):
+        run = refresh.refresh_from_pages(
+            warehouse, frame(spark, "order_pages", landed), terminal_map
+        )
+        lines, days, products = (
+            [value for (value,) in tuples(warehouse.read(name), "revenue") if value]
+            for name in ("pos_transactions", "daily_sales", "product_sales")
+        )
+        assert lines == days == products
+        return lines, run
+
+    # The error pages are made up.
+    failed = {"body": "<html>busy</html>"}
+    revenues, run = revenues_after(
+        sale_page(
+            1, "2026-03-02", ("0001", "2026-03-02 10:00:00", 1), ("", "2026-03-02 11:00:00", 2)
+        ),
+        sale_page(1, "2026-03-04", ("0001", "2026-03-04 10:00:00", 3), ("0001", "soon", 4)),
+        sale_page(2, "2026-03-02") | failed,
+        sale_page(1, "2026-03-05") | failed,
+    )
+    assert revenues == [1, 2, 3, 50, 700, 800, 900]
+    assert tuples(run.failed_days) == [(1, day("2026-03-05")), (2, day("2026-03-02"))]
+    assert tuples(run.untimed_lines, "revenue") == [(4,)]
+
+    emptied = sale_page(1, "2026-03-02") | {"fetched_at": at("2026-03-09 01:00")}
+    assert revenues_after(emptied)[0] == [3, 50, 700, 800, 900]
+
+
+def test_ingest_audit_and_replay_judge_a_body_by_its_syntax_alone(spark, warehouse):
+    # The first two bodies are malformed on purpose, and the others mistyped.
+    bodies = [
+        '{"orders":[]},"outcome":{"hasMore":true}',
+        '{"orders":[]},{"seal of the body":0}]',
+        '{"orders":[{"Number":"A-17","SaleNomenclatures":[{"Quantity":3}]}]}',
+        '{"orders":[{"Number":5,"SaleNomenclatures":[{"Quantity":"2"}]}]}',
+        '{"orders":[7,{"Number":6,"SaleNomenclatures":[{"Quantity":4}]}],"outcome":[1]}',
+    ]
+    rows = [page(10, point_id=n) | {"body": body} for n, body in enumerate(bodies)]
+    landed = frame(spark, "order_pages", rows)
+
+    audited = tuples(audit_fetches(outline_pages(landed)), "point_id", "status", "refetch")
+    assert [row[1:] for row in audited] == [("corrupt", True)] * 2 + [("complete", False)] * 3
+    pages.ingest_pages(warehouse, landed)
+    assert tuples(pages.bad_pages(warehouse).read(), "point_id") == [(0,), (1,)]
+    assert tuples(pages.replay_fetches(warehouse, landed), "point_id") == [(0,), (1,)]
+    replayed = tuples(pages.fetched_lines(warehouse).read(), "point_id", "order_number", "qty")
+    assert replayed == [(2, None, 3), (3, 5, 2), (4, 6, 4)]
+
+
 def test_pages_are_ingested_once_and_bad_ones_keep_their_body(spark, warehouse):
     # The second body is cut off on purpose.
     morning = [page(10, "Tea"), page(10, "Tea"), page(11) | {"body": '{"orders": ['}]
@@ -97,6 +171,20 @@ def test_only_a_newer_version_revives_a_deleted_order(spark, warehouse, hour, ex
     assert tuples(current, "delivery_id", "deliveries") == expected
 
 
+def test_a_merge_reads_only_the_days_on_which_its_orders_arrived(spark, warehouse):
+    def delivery(delivery_id, number, day_of_month):
+        return order(delivery_id, None, number=number, received_at=at(f"2026-03-0{day_of_month}"))
+
+    earlier = [delivery(n, n, n) for n in (1, 2, 3)]
+    deliveries.merge_deliveries(warehouse, frame(spark, "pos_orders", earlier))
+    with executed_plans(spark) as plans:
+        deliveries.merge_deliveries(warehouse, frame(spark, "pos_orders", [delivery(9, 2, 4)] * 2))
+    scans = scans_of("merged_orders.parquet/", *plans)
+    assert scans and all("(1 paths)" in scan and "date=2026-03-02" in scan for scan in scans)
+    current = tuples(deliveries.current_orders(warehouse), "delivery_id", "deliveries")
+    assert current == [(1, 1), (3, 1), (9, 2)]
+
+
 def test_a_delivery_leaves_the_quarantine_once_its_terminal_is_listed(spark, warehouse):
     orders = frame(spark, "pos_orders", [order(1, "2026-03-02 12:00:00"), order(2, "", number=1)])
 

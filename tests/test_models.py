@@ -206,3 +206,44 @@ def test_lost_sales_recover_a_real_stockout_and_discount_a_chance_gap(spark):
     assert real.stockout_probability > 0.99
     assert (real.lost_portions, real.lost_revenue) == pytest.approx((18, 900), rel=0.1)
     assert max(loss.lost_portions for loss in losses if loss.store == "Quiet") < 0.1
+
+
+def test_lost_sales_count_stockouts_from_opening_until_closing_and_all_day(spark):
+    hours_without = {7: range(10, 13), 16: range(12, 18), 23: range(10, 18)}
+
+    def sale(number, time):
+        in_stock = time.hour not in hours_without.get(number, ())
+        return [line(time, 200), *[line(time, 50, product="Тапиока")] * in_stock]
+
+    losses = lost_sales(gaps.sales_by_store(lines_frame(spark, steady_trade(28, sale))))
+    assert tuples(losses, "date", "from_opening", "until_closing", "lost_portions") == [
+        (day("2026-03-09"), True, False, pytest.approx(18)),
+        (day("2026-03-18"), False, True, pytest.approx(36)),
+        (day("2026-03-25"), True, True, pytest.approx(48)),
+    ]
+
+
+def test_days_that_are_nearly_or_wholly_returns_rank_first(spark):
+    def sale(number, time):
+        is_return = number == 33 or number == 30 and (time.hour, time.minute) > (10, 10)
+        return [line(time, -200 if is_return else 200, is_return=is_return)]
+
+    days = outliers.anomaly_scores(
+        outliers.day_profiles(lines_frame(spark, steady_trade(56, sale)))
+    )
+    found = tuples(days.filter("missed_rank <= 2"), "date", "revenue")
+    assert found == [(day("2026-04-01"), 400), (day("2026-04-04"), 0)]
+
+
+@pytest.mark.parametrize("stores", [1, 9])
+def test_the_safety_margin_comes_from_unseen_days_at_any_size(spark, stores):
+    # Demand jumps from 8 to 27 in the last known week, which no rehearsal can foresee.
+    rows = [
+        (f"S{store}", day("2026-01-05") + timedelta(days=n), "noon", 8.0 if n < 28 else 27.0)
+        for store in range(stores)
+        for n in range(49)
+    ]
+    demand = spark.createDataFrame(rows, "store string, date date, slot string, demand double")
+    fit = forecasts.with_fit(demand, ["store", "slot"], "demand", day("2026-02-09")).first().fit
+    found = [row.forecast for row in forecasts.demand_forecast(demand).collect()]
+    assert found == pytest.approx([(fit + 3 - 2) ** 3] * 14 * stores)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day
+from tests.plans import scans_of
 from tillbook.functions.calendar import DAY, DateRange
 from tillbook.operators import flatten
 from tillbook.operators.joins import with_group_figures
@@ -26,10 +27,6 @@ def final_plan(rows, **settings):
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def scans_of(table, plan):
-    return [step for step in plan.splitlines() if "FileScan" in step and table in step]
-
-
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import executed_plans
 from tillbook.queries import (
     anomalies,
     anomalies_sql,
@@ -36,6 +37,7 @@ STATEMENTS = {
     loading.refresh_product_sales: loading_sql.PRODUCT_SALES,
     loading.refresh_all_tables: loading_sql.REFRESH_SUMMARY,
     loading.refresh_from_pages: loading_sql.PAGE_REFRESH_SUMMARY,
+    loading.refresh_from_current_orders: loading_sql.STORE_DAYS_FROM_CURRENT_ORDERS,
     loading.snapshot_shift_schedule: loading_sql.REFRESHED_SHIFT_SNAPSHOTS,
     loading.merge_order_versions: loading_sql.CURRENT_ORDERS,
     loading.remap_unknown_terminals: loading_sql.REBOOKED_STORE_DAYS,
@@ -44,6 +46,8 @@ STATEMENTS = {
     audits.fetch_completeness_audit: audits_sql.FETCH_COMPLETENESS,
     audits.payment_reconciliation: audits_sql.PAYMENT_MISMATCHES,
     audits.daily_sales_reconciliation: audits_sql.DAILY_SALES_FINDINGS,
+    audits.double_loaded_lines: audits_sql.DOUBLES_PER_STORE_DAY,
+    audits.trace_returns_to_sales: audits_sql.TRACED_RETURNS,
     audits.terminal_explorer: audits_sql.TERMINAL_INVENTORY,
     audits.daily_store_orders: audits_sql.DAILY_STORE_ORDERS,
     audits.store_identity_groups: audits_sql.STORE_IDENTITY_GROUPS,
@@ -58,6 +62,7 @@ STATEMENTS = {
     sales.weekly_display_figures: sales_sql.DISPLAY_FIGURES,
     sales.weekly_traffic_ticket: sales_sql.TRAFFIC_AND_TICKET,
     sales.weekly_basket_size: sales_sql.BASKET_SIZE,
+    sales.weekly_chain_basket: sales_sql.CHAIN_BASKET,
     baskets.order_profiles: baskets_sql.ORDER_PROFILES,
     baskets.weekly_attach_rates: baskets_sql.ATTACH_RATES,
     baskets.weekly_addon_rate: baskets_sql.ADDON_RATES,
@@ -121,11 +126,11 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
-    """The rows and the plan of each selected query. Small queries are run side by side."""
+    """The rows and all plans of each selected query. Small queries are run side by side."""
 
     def run(query):
-        result = query(spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with executed_plans(spark) as plans:
+            return query(spark, folder).toArrow(), "\n".join(plans)
 
     own_tests = [test for test in request.session.items if test.module is request.module]
     selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)

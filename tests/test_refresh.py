@@ -95,6 +95,13 @@ def test_a_run_day_creates_the_tables_and_ignores_other_days(spark, warehouse, t
     assert [warehouse.read(name).count() for name in TABLES] == [0, 0, 0]
 
 
+def test_lines_are_added_with_all_their_decimals(spark, warehouse, terminal_map):
+    halves = order(1, NOON, sale_nomenclatures=[item(price=99.99, quantity=0.5)] * 2)
+    run = refresh.refresh_all(warehouse, frame(spark, "pos_orders", [halves]), terminal_map)
+    summary = refresh.run_summary(warehouse, run.dates)
+    assert tuples(summary, "revenue", "product_revenue") == [(99.99, 99)]
+
+
 def test_orders_with_another_schema_are_refused(spark, warehouse, terminal_map):
     orders = frame(spark, "pos_orders", [order(1, NOON)])
     broken = orders.drop("payments").withColumn("number", orders.number.cast("string"))

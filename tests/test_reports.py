@@ -1,11 +1,23 @@
 """The weekly and the monthly report, on figures that can be worked out by hand."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pytest import approx
 
-from tests.builders import at, day, duty, line, rule_rows, sheet_rows, tuples, write_tables
+from tests.builders import (
+    at,
+    day,
+    duty,
+    line,
+    lines_frame,
+    rule_rows,
+    sheet_rows,
+    tuples,
+    write_tables,
+)
+from tests.plans import executed_plans, scans_of
 from tillbook.config import MonthlyThresholds
 from tillbook.plans import monthly_report, weekly_report
 from tillbook.plans.inputs import load_menu
@@ -86,6 +98,31 @@ def test_the_default_week_is_the_last_that_has_ended(source):
         WeeklyReport(source, day("2026-03-31"))
 
 
+def test_the_whole_report_scans_the_lines_three_times_and_only_its_weeks(spark, source, tmp_path):
+    copy = source.working_copy("pos_transactions", "product_sheet", "product_rules")
+    copy.table("pos_transactions").append(lines_frame(spark, [line("2026-03-01 10:00")]))
+    with executed_plans(spark) as plans:
+        report = WeeklyReport(copy)
+        report.write(str(tmp_path))
+        headline = tuples(report.headline().drop("week_start"))
+    newest_day, *others = scans_of("pos_transactions", *plans)
+    assert "(1 paths)" in newest_day and "date=2026-04-06" in newest_day
+    days_read = [re.findall("date=(2026-..-..)", scan) for scan in others]
+    assert days_read == [["2026-03-23", "2026-03-30"]] * 2
+    assert headline == [
+        ("channel", "card", 16750, 6500),
+        ("channel", "cash", 0, 6000),
+        ("orders", "A", 50, 70),
+        ("orders", "B", 50, 15),
+        ("sales_gaps", "A", 0, 0),
+        ("sales_gaps", "B", 1, 0),
+        ("sales_gaps", "UNKNOWN_0009", 0, 0),
+        ("store", "A", 15350, 9500),
+        ("store", "B", 1400, 3000),
+        ("store", "UNKNOWN_0009", 0, 0),
+    ]
+
+
 def test_sales_sections(weekly):
     assert weekly("store_matrix", "store", "this_week", "avg_4w", "trend", "net_impact") == [
         ("A", 15350, 2375, "↑ 61.6%", "+₽5,850"),
@@ -105,6 +142,10 @@ def test_sales_sections(weekly):
 def test_basket_sections(weekly):
     sizes = weekly("basket_size", "store", "avg_basket", "basket_rank")
     assert sizes == [("A", 307, 1), ("B", 28, 2)]
+    assert weekly("chain_basket", "order_key", "avg_basket", "prior_basket") == [
+        ("number", 335, approx(12500 / 70)),
+        ("store_number", 167.5, approx(12500 / 85)),
+    ]
     assert weekly("attach_rates", "food_attach_pct", "topping_attach_pct") == [(4, 0), (40, 4)]
     assert weekly("upsell_gap", "store", "benchmark_pct", "food_price", "opportunity") == [
         ("A", 31, 200, "Top Tier"),

@@ -101,6 +101,22 @@ def test_a_late_line_joins_two_spells_even_across_a_stop_in_mid_write(spark, tmp
     ]
 
 
+@pytest.mark.parametrize("kind", [LateOrderWatch, ProductLeaders, TradingSpells, StockoutAlerts])
+def test_a_late_row_leaves_the_files_of_other_days_alone(spark, tmp_path, kind):
+    def row(day_of_month, hour):
+        time = f"2026-03-0{day_of_month} {hour}:00:00"
+        sold = line(time, 2000, product="Тапиока" if hour == 10 else "Tea")
+        return order(hour, time) if kind is LateOrderWatch else sold
+
+    inbox, job = Inbox(spark, tmp_path, JOBS[kind][0]), kind(spark, str(tmp_path / "job"))
+    job.catch_up(inbox.after(*(row(n, hour) for n in (2, 3, 4, 9) for hour in (10, 12))))
+    before = set((tmp_path / "job").glob("*/date=*/*.parquet"))
+    job.catch_up(inbox.after(row(3, 11)))
+    changed = before ^ set((tmp_path / "job").glob("*/date=*/*.parquet"))
+    assert {path.parent.name for path in changed} == {"date=2026-03-03"}
+    assert (tmp_path / "job/checkpoint/state").exists() == (kind is ProductLeaders)
+
+
 def test_a_stockout_alert_is_raised_then_resolved_then_withdrawn(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path), StockoutAlerts(spark, str(tmp_path / "job"))
 

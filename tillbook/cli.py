@@ -6,10 +6,11 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import Field, fields, replace
 from datetime import date
 from importlib import import_module
 from pkgutil import iter_modules
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from tillbook.operators.menu import Menu
 from tillbook.plans import deliveries, maintenance, pages, refresh, studies
 from tillbook.plans.inputs import load_menu
 from tillbook.plans.monthly_report import MonthlyReport
-from tillbook.plans.weekly_report import WeeklyReport
+from tillbook.plans.weekly_report import WeeklyReport, WeeklySettings
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sinks.exports import write_parquet
@@ -29,11 +30,12 @@ from tillbook.sources import sheets
 from tillbook.sources.pages import read_page_files
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
-from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
+from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed, follow_feed
 from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
 
 Job = Callable[[Warehouse, Namespace], object]
 Option = tuple[str, dict]
+Settings = TypeVar("Settings")
 
 _JOBS: dict[str, tuple[Job, tuple[Option, ...]]] = {}
 
@@ -54,21 +56,28 @@ def _date_option(flag: str, text: str, **details: object) -> Option:
     return _option(flag, text, type=date.fromisoformat, metavar="YYYY-MM-DD", **details)
 
 
-def _settings_options(settings: type) -> list[Option]:
-    """One option for each number in a settings class."""
+def _numbers(settings: object) -> list[Field]:
+    return [field for field in fields(settings) if field.type in ("int", "float")]
+
+
+def _settings_options(*defaults: object) -> list[Option]:
+    """One option for each number in some settings."""
     return [
         _option(
             "--" + field.name.replace("_", "-"),
             "default: %(default)s",
             type=int if field.type == "int" else float,
-            default=field.default,
+            default=getattr(settings, field.name),
         )
-        for field in fields(settings)
+        for settings in defaults
+        for field in _numbers(settings)
     ]
 
 
-def _settings(settings: type, args: Namespace) -> object:
-    return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})
+def _settings(defaults: Settings, args: Namespace) -> Settings:
+    return replace(
+        defaults, **{field.name: getattr(args, field.name) for field in _numbers(defaults)}
+    )
 
 
 def _menu(warehouse: Warehouse, args: Namespace) -> Menu:
@@ -122,11 +131,26 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> object:
     _option("--files", "a folder of pages saved as JSON files; default: order_pages"),
 )
 def _refresh_from_pages(warehouse: Warehouse, args: Namespace) -> object:
-    """Refresh the three tables from the complete fetches among the landed pages."""
+    """Refresh the three tables from the complete fetches, and list the days that have none."""
     days = DateRange(args.first, args.last).covers("sales_day")
     spark, terminal_map = warehouse.spark, warehouse.read("terminal_map")
     landed = read_page_files(spark, args.files) if args.files else warehouse.read("order_pages")
-    return refresh.refresh_from_pages(warehouse, landed.filter(days), terminal_map)
+    return refresh.refresh_from_pages(warehouse, landed.filter(days), terminal_map).failed_days
+
+
+@_job("refresh-current", _date_option("--received-from", "skip deliveries that arrived earlier"))
+def _refresh_current(warehouse: Warehouse, args: Namespace) -> object:
+    """Merge the deliveries, and refresh the three tables from each order's current version."""
+    is_new = DateRange(args.received_from).covers("received_at")
+    orders = warehouse.read_as_found("pos_orders").filter(is_new)
+    return refresh.refresh_from_current_orders(warehouse, orders, warehouse.read("terminal_map"))
+
+
+@_job("list-doubles", *_RANGE)
+def _list_doubles(warehouse: Warehouse, args: Namespace) -> object:
+    """List the lines that were loaded twice, and show the revenue at stake."""
+    dates = DateRange(args.first, args.last)
+    return maintenance.list_doubles(warehouse, warehouse.read("loaded_lines"), dates)
 
 
 @_job("ingest-pages")
@@ -182,10 +206,19 @@ def _rebook_terminals(warehouse: Warehouse, args: Namespace) -> object:
     return maintenance.rebook_unknown_terminals(warehouse, warehouse.read("terminal_map")).moves
 
 
-@_job("weekly-report", _OUT, _date_option("--week", "the week's Monday"), _PRODUCT_SHEET)
+@_job(
+    "weekly-report",
+    _OUT,
+    _date_option("--week", "the week's Monday"),
+    _PRODUCT_SHEET,
+    _option("--rota", "the live rota as CSV, for a week that has no stored one", nargs="+"),
+    *_settings_options(*vars(WeeklySettings()).values()),
+)
 def _weekly_report(warehouse: Warehouse, args: Namespace) -> object:
     """Write the sections of a week's report, by default for the last complete week."""
-    report = WeeklyReport(warehouse, args.week, menu=_menu(warehouse, args))
+    settings = WeeklySettings(*(_settings(part, args) for part in vars(WeeklySettings()).values()))
+    rota = sheets.read_rota(warehouse.spark, args.rota, date.today()) if args.rota else None
+    report = WeeklyReport(warehouse, args.week, settings, _menu(warehouse, args), rota)
     report.write(args.out)
     return report.headline()
 
@@ -195,11 +228,11 @@ def _weekly_report(warehouse: Warehouse, args: Namespace) -> object:
     _OUT,
     _date_option("--months", "any day of each month", nargs="+"),
     _PRODUCT_SHEET,
-    *_settings_options(MonthlyThresholds),
+    *_settings_options(MonthlyThresholds()),
 )
 def _monthly_report(warehouse: Warehouse, args: Namespace) -> object:
     """Write the product health report, by default for the last complete month."""
-    limits = _settings(MonthlyThresholds, args)
+    limits = _settings(MonthlyThresholds(), args)
     report = MonthlyReport(warehouse, args.months, limits, _menu(warehouse, args))
     report.write(args.out)
     return report.summary()
@@ -227,7 +260,7 @@ def _catalogue(warehouse: Warehouse, args: Namespace) -> object:
     "cooking-plan",
     _OUT,
     _option("--lines", "the ingredient's lines as CSV; default: the transaction table's"),
-    *_settings_options(CookingSettings),
+    *_settings_options(CookingSettings()),
 )
 def _cooking_plan(warehouse: Warehouse, args: Namespace) -> object:
     """Write the tapioca cooking plan and its backtest, as tables and as JSON documents."""
@@ -235,7 +268,7 @@ def _cooking_plan(warehouse: Warehouse, args: Namespace) -> object:
         lines = sheets.read_ingredient_lines(warehouse.spark, args.lines)
     else:
         lines = cooking.ingredient_lines(warehouse.lines())
-    kitchen = studies.plan_cooking(lines, args.out, _settings(CookingSettings, args))
+    kitchen = studies.plan_cooking(lines, args.out, _settings(CookingSettings(), args))
     studies.export_documents(cooking.plan_documents(kitchen.plan), args.out)
     studies.export_documents(cooking.backtest_documents(kitchen.backtest), args.out)
     return kitchen.plan
@@ -259,14 +292,19 @@ _STREAMS = {
     _option("name", "the result to keep current", choices=list(_STREAMS)),
     _OUT,
     _option("--every", "keep running at this interval, such as '1 minute'; default: catch up"),
+    _option("--feed", "the folder of an order-lines stream, to follow in place of the lines"),
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> object:
     """Start or resume a streaming job on the files that arrive in a table."""
     kind, followed, lookup = _STREAMS[args.name]
+    if args.feed and followed == "pos_transactions":
+        arriving = follow_feed(warehouse.spark, args.feed)
+    else:
+        arriving = warehouse.stream(followed)
     job = kind(warehouse.spark, args.out, *([warehouse.read(lookup)] if lookup else []))
     if not args.every:
-        return job.catch_up(warehouse.stream(followed))
-    job.start(warehouse.stream(followed), args.every)
+        return job.catch_up(arriving)
+    job.start(arriving, args.every)
     return warehouse.spark.streams.awaitAnyTermination()
 
 
@@ -274,10 +312,20 @@ def _stream(warehouse: Warehouse, args: Namespace) -> object:
     "query",
     _option("name", "see below", choices=sorted(named_queries()), metavar="name"),
     _option("--out", "write the result to <out>/<name> in place of showing its first rows"),
+    *_RANGE,
+    _date_option("--run-day", "for the coffee study: the day on which it ends"),
+    _option("--excluded-stores", "for the coffee study: the stores to leave out", nargs="*"),
+    _option("--table", "for the chain basket: a catalog table of transaction lines"),
 )
 def _query(warehouse: Warehouse, args: Namespace) -> object:
     """Run a ready-made query. It leaves the warehouse as it is."""
-    rows = named_queries()[args.name](warehouse.spark, warehouse.folder)
+    query = named_queries()[args.name]
+    options = {name: getattr(args, name) for name in ("run_day", "excluded_stores", "table")}
+    options["dates"] = DateRange(args.first, args.last) if args.first or args.last else None
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
+    rows = query(warehouse.spark, warehouse.folder, **given)
     return {args.name: write_parquet(rows, args.out, args.name).count()} if args.out else rows
 
 
@@ -287,7 +335,7 @@ def _parser() -> ArgumentParser:
     for name, (run, options) in _JOBS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        job.add_argument("warehouse", help="the folder that holds the tables")
+        job.add_argument("warehouse", help="the folder of the tables, or catalog:<database>")
         for flag, details in options:
             job.add_argument(flag, **details)
     query_help = jobs.choices["query"]

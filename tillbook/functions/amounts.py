@@ -39,6 +39,12 @@ def exact_sum(amount: Column | str, where: Column | None = None) -> Column:
     return from_hundredths(F.sum(F.zeroifnull(value if where is None else F.when(where, value))))
 
 
+def value_sum(value: Column | str) -> Column:
+    """Like ``exact_sum``, for the four decimals that a price times a quantity can have."""
+    units = F.zeroifnull(F.rint(as_column(value) * 10_000).cast("long"))
+    return F.sum(units).cast("decimal(19,0)") * Decimal("0.0001")
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """The sum of an integer or decimal column over the rows that meet ``condition``, else 0."""
     return F.sum(F.when(condition, as_column(value)).otherwise(0))

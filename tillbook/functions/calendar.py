@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,22 @@ _DAY_FIRST_DATE = rf"\A(\d\d?)\.(\d\d?)\.({_YEAR})\z"
 
 @dataclass(frozen=True)
 class DateRange:
-    """The dates from ``first`` through ``last``. A missing bound leaves that side open."""
+    """The dates from ``first`` through ``last``, or ``only`` some. A missing bound is open."""
 
     first: date | None = None
     last: date | None = None
+    only: frozenset[date] | None = None
+
+    @classmethod
+    def of(cls, days: Iterable[date]) -> DateRange:
+        """Just these days, not those between them."""
+        days = frozenset(days)
+        return cls(min(days), max(days), days) if days else NO_DATES
+
+    @classmethod
+    def found_in(cls, rows: DataFrame) -> DateRange:
+        """Just the values of ``date`` that ``rows`` have. The calendar bounds their number."""
+        return cls.of(rows.agg(F.collect_set("date")).first()[0])
 
     @classmethod
     def day(cls, day: date) -> DateRange:
@@ -54,8 +67,15 @@ class DateRange:
             inside &= as_column(column) >= self.first
         if self.last:
             inside &= as_column(column) <= self.last
+        if self.only:
+            inside &= as_column(column).isin(sorted(self.only))
         return inside
 
+    def __contains__(self, day: date) -> bool:
+        if self.only:
+            return day in self.only
+        return (self.first or date.min) <= day <= (self.last or date.max)
+
 
 ALL_DATES = DateRange()
 NO_DATES = DateRange(date(2000, 2, 1), date(2000, 1, 1))
@@ -86,6 +106,11 @@ class Period:
         """The first day of the period that holds ``day``, under the period's column name."""
         return self.start(day).alias(self.column)
 
+    def days(self, first: date) -> Iterator[date]:
+        """All days of the period that begins on ``first``."""
+        onward = map(date.fromordinal, range(first.toordinal(), date.max.toordinal() + 1))
+        return takewhile(lambda day: self.first_day(day) == first, onward)
+
 
 DAY = Period(
     column="date",

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import AnomalyThresholds
-from tillbook.functions.amounts import sum_where
+from tillbook.functions.amounts import rounded_whole, sum_where
 from tillbook.functions.calendar import is_weekend
 from tillbook.functions.lines import is_fiscal, mentions
 from tillbook.operators import gaps
+from tillbook.operators.gaps import STORE_DAY
+from tillbook.scratch import materialize, materialize_all
 
 # How often tapioca is assumed to run out after a sale, before the length of the gap is known.
 STOCKOUT_PRIOR = 0.02
@@ -20,14 +22,14 @@ _PRIOR_REVENUE = 5_000
 _HABITS = ("portions", "portion_revenue", "portion_lines")
 
 
-def hourly_habits(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
-    """Per store, day type and hour: the tapioca that normally goes with its ``other_revenue``."""
+def hourly_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
+    """Per store, date and hour: the tapioca sold, and the ``other_revenue``."""
     sells_tapioca = (F.col("qty") > 0) & mentions(limits.ingredient)
     is_portion = F.col("is_portion")
-    hours = (
+    return (
         sales.filter(is_fiscal())
         .withColumn("is_portion", sells_tapioca.eqNullSafe(True))
-        .groupBy("store", is_weekend().alias("weekend"), F.hour("datetime").alias("hour"))
+        .groupBy(*STORE_DAY, F.hour("datetime").alias("hour"))
         .agg(
             sum_where(is_portion, "qty").alias("portions"),
             sum_where(is_portion, F.greatest("revenue", F.lit(0.0))).alias("portion_revenue"),
@@ -35,24 +37,30 @@ def hourly_habits(sales: DataFrame, limits: AnomalyThresholds = AnomalyThreshold
             sum_where(~is_portion, F.greatest("revenue", F.lit(0.0))).alias("other_revenue"),
         )
     )
+
+
+def hourly_habits(hours: DataFrame) -> DataFrame:
+    """Per store, day type and hour: the tapioca that normally goes with its ``other_revenue``."""
+    totals = hours.groupBy("store", is_weekend().alias("weekend"), "hour").agg(
+        *(F.sum(name).alias(name) for name in (*_HABITS, "other_revenue"))
+    )
     store = Window.partitionBy("store")
     prior_share = _PRIOR_REVENUE / F.greatest(F.sum("other_revenue").over(store), F.lit(1.0))
     smoothed = {name: F.col(name) + F.sum(name).over(store) * prior_share for name in _HABITS}
-    return hours.withColumns(smoothed | {"other_revenue": F.col("other_revenue") + _PRIOR_REVENUE})
+    return totals.withColumns(smoothed | {"other_revenue": F.col("other_revenue") + _PRIOR_REVENUE})
 
 
 def _clock_hours(time: str) -> Column:
     return F.hour(time) + F.minute(time) / 60 + F.second(time) / 3600
 
 
-def lost_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
-    """For each suspected stock-out, the tapioca portions and revenue that were truly lost.
+def _by_hour(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn(
+        "hour", F.explode(F.sequence(F.hour("gap_start"), F.hour("gap_end")))
+    )
 
-    ``expected_portions`` is what the store normally sells in those hours to as many customers as it
-    then had. In a quiet store an hour without tapioca is often chance, so the loss is weighted with
-    ``stockout_probability``: Bayes' rule, with sales arriving as a Poisson process otherwise.
-    """
-    suspected = gaps.stockout_gaps(sales, limits)
+
+def _assess(suspected: DataFrame, habits: DataFrame) -> DataFrame:
     start, end = _clock_hours("gap_start"), _clock_hours("gap_end")
     overlap = F.least(F.col("hour") + 1, end) - F.greatest("hour", start)
 
@@ -61,9 +69,8 @@ def lost_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()
 
     traffic = F.try_divide("revenue_in_gap", normal("other_revenue"))
     expected = (
-        suspected.withColumn("weekend", is_weekend())
-        .withColumn("hour", F.explode(F.sequence(F.hour("gap_start"), F.hour("gap_end"))))
-        .join(hourly_habits(sales, limits), ["store", "weekend", "hour"], "left")
+        _by_hour(suspected.withColumn("weekend", is_weekend()))
+        .join(habits, ["store", "weekend", "hour"], "left")
         .groupBy(*suspected.columns)
         .agg(*(F.zeroifnull(normal(name) * traffic).alias(name) for name in _HABITS))
     )
@@ -76,3 +83,27 @@ def lost_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()
         (probability * F.col("portions")).alias("lost_portions"),
         (probability * F.col("portion_revenue")).alias("lost_revenue"),
     )
+
+
+def lost_sales(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
+    """For each suspected stock-out, the tapioca portions and revenue that were truly lost.
+
+    Any long stretch of selling without tapioca is suspect, also one from opening, until closing or
+    for a whole day. ``expected_portions`` is what the store normally sells in those hours to as
+    many customers as it then had. In a quiet store an hour without tapioca is often chance, so the
+    loss is weighted with ``stockout_probability``: Bayes' rule, with sales arriving as a Poisson
+    process otherwise. Hours that a first assessment finds more likely out of stock than not are
+    left out of what is normal.
+    """
+    moments, hours = materialize_all(
+        gaps.moments(sales, gaps.shows_stock(limits.ingredient)), hourly_sales(sales, limits)
+    )
+    suspected = materialize(
+        gaps.unmarked_stretches(moments, limits.stockout_minutes)
+        .filter(F.col("revenue") >= limits.stockout_min_revenue)
+        .withColumn("revenue_in_gap", rounded_whole(F.col("revenue")))
+        .drop("revenue")
+    )
+    likely = _assess(suspected, hourly_habits(hours)).filter(F.col("stockout_probability") > 0.5)
+    in_stock = hours.join(_by_hour(likely), [*STORE_DAY, "hour"], "left_anti")
+    return _assess(suspected, hourly_habits(in_stock))

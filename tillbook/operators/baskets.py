@@ -10,35 +10,64 @@ from pyspark.sql import functions as F
 from tillbook.config import UpsellSettings
 from tillbook.functions.amounts import Ratio, exact_sum, hundredths, percent_of, sum_where
 from tillbook.functions.calendar import WEEK
-from tillbook.functions.lines import is_basket_line
+from tillbook.functions.lines import is_basket_line, is_in_store
 from tillbook.operators.menu import DRINK, FOODS, TOPPING, Menu, describe_lines
 from tillbook.operators.periods import attach_per_period, preceding_sum, with_period_figures
 from tillbook.operators.ranking import percentile_per_period
 
 
 def _is_one_of(*categories: str) -> Column:
-    return F.col("category").isin(*categories).eqNullSafe(True)
+    return (F.col("is_product") & F.col("category").isin(*categories)).eqNullSafe(True)
 
 
-def order_profiles(lines: DataFrame, menu: Menu) -> DataFrame:
-    """Each in-store order, a number within a store and week, by the kinds of product it holds."""
+def _categorised(lines: DataFrame, menu: Menu, products: DataFrame | None = None) -> DataFrame:
     describe = partial(menu.describe, for_baskets=True)
-    sold = describe_lines(lines.filter(is_basket_line()), describe, "is_product", "category")
+    return describe_lines(lines, describe, "is_product", "category", products=products)
+
+
+def _profile() -> list[Column]:
     is_drink, is_food = _is_one_of(DRINK), _is_one_of(*FOODS)
+    return [
+        F.bool_or(is_drink).alias("has_drink"),
+        F.bool_or(is_food).alias("has_food"),
+        F.bool_or(_is_one_of(TOPPING)).alias("has_topping"),
+        (sum_where(is_drink, hundredths("qty")) / 100).alias("drink_qty"),
+        (sum_where(is_food, hundredths("qty")) / 100).alias("food_qty"),
+        (sum_where(is_food, hundredths("revenue")) / 100).alias("food_revenue"),
+    ]
+
+
+def order_profiles(lines: DataFrame, menu: Menu) -> DataFrame:
+    """Each in-store order, a number within a store and week, by the kinds of product it holds."""
+    sold = _categorised(lines.filter(is_basket_line()), menu).filter("is_product")
+    orders = sold.groupBy(WEEK.of(), F.col("store_name").alias("store"), "order_number")
+    return orders.agg(*_profile())
+
+
+def weekly_orders(lines: DataFrame, menu: Menu, products: DataFrame) -> DataFrame:
+    """One line per in-store order or return of a week, with its profile.
+
+    It stands in for the lines in ``traffic``, and ``profiles_of`` picks the ``order_profiles``.
+    """
     return (
-        sold.filter("is_product")
-        .groupBy(WEEK.of(), F.col("store_name").alias("store"), "order_number")
+        _categorised(lines.filter(is_in_store()), menu, products)
+        .groupBy(
+            WEEK.start("date").alias("date"), "store_name", "order_number", "is_return", "online"
+        )
         .agg(
-            F.bool_or(is_drink).alias("has_drink"),
-            F.bool_or(is_food).alias("has_food"),
-            F.bool_or(_is_one_of(TOPPING)).alias("has_topping"),
-            (sum_where(is_drink, hundredths("qty")) / 100).alias("drink_qty"),
-            (sum_where(is_food, hundredths("qty")) / 100).alias("food_qty"),
-            (sum_where(is_food, hundredths("revenue")) / 100).alias("food_revenue"),
+            (F.sum(hundredths("revenue")) / 100).alias("revenue"),
+            F.bool_or("is_product").alias("has_product"),
+            *_profile(),
         )
+        .withColumn("transaction_type", F.lit("Mixed"))
     )
 
 
+def profiles_of(orders: DataFrame) -> DataFrame:
+    sold = orders.filter(is_basket_line() & F.col("has_product"))
+    return sold.withColumnsRenamed({"date": WEEK.column, "store_name": "store"})
+
+
 def attach_counts(profiles: DataFrame) -> DataFrame:
     """The base of the rates below: orders of each kind per week and store."""
     has_drink = F.col("has_drink")

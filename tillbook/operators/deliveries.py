@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators import flatten
 from tillbook.operators.flatten import VALUE_UNITS, in_value_units, is_deleted, is_set, length
-from tillbook.operators.joins import join_summary
-from tillbook.schemas import ORDERS
-
-VERSION_KEY = ("point_id", "is_numbered", "order_id")
+from tillbook.operators.joins import join_summary, with_group_figures
 
 _KOPECK = VALUE_UNITS // 100
 
@@ -85,42 +82,44 @@ def payment_mismatches(orders: DataFrame) -> DataFrame:
     )
 
 
-def as_versions(orders: DataFrame) -> DataFrame:
-    """Key deliveries by the order they are a version of. One without a number is its own order."""
-    return orders.withColumns(
-        {
-            "is_numbered": F.col("number").isNotNull(),
-            "order_id": F.coalesce("number", "delivery_id"),
-            "deliveries": F.lit(1).cast("long"),
-            "is_receipt": F.lit(False),
-        }
-    )
+def order_key() -> Column:
+    """The order that a delivery is a version of. One without a number is an order of its own."""
+    alone = F.when(F.col("number").isNull(), F.col("delivery_id"))
+    return F.struct("point_id", "number", alone.alias("alone"))
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    payload = [name for name in ORDERS.names if name not in VERSION_KEY]
-    newest = F.max_by(F.struct(*payload), F.struct("received_at", "delivery_id"))
-    return (
-        versions.groupBy(*VERSION_KEY)
-        .agg(newest.alias("newest"), F.sum("deliveries").alias("deliveries"))
-        .select(*VERSION_KEY, "newest.*", "deliveries", F.lit(False).alias("is_receipt"))
+def receipts(orders: DataFrame) -> DataFrame:
+    """What must be remembered of each delivery: its order, its arrival and its ``date`` of sale."""
+    date = flatten.order_time().cast("date").alias("date")
+    return orders.select("delivery_id", "point_id", "number", "received_at", date)
+
+
+def with_currency(all_receipts: DataFrame) -> DataFrame:
+    """Add whether a delivery ``is_current``, and how many ``deliveries`` its order has had."""
+    newest = F.max(F.struct("received_at", "delivery_id"))["delivery_id"]
+    keyed = all_receipts.withColumn("order", order_key())
+    return with_group_figures(keyed, ["order"], newest=newest, deliveries=F.count("*")).select(
+        *all_receipts.columns,
+        "deliveries",
+        (F.col("delivery_id") == F.col("newest")).alias("is_current"),
     )
 
 
-def merge_versions(merged: DataFrame, versions: DataFrame) -> DataFrame:
-    """Fold ``as_versions`` of further deliveries into an earlier result of this function.
+def merge_versions(stored: DataFrame, batch: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``stored`` current orders after a batch, given all ``versions`` of the batch's orders.
 
-    The result has each order's newest version with the number of its ``deliveries``. A deletion
-    stays too, so that no older version can revive the order. Every delivery also leaves a bare row
-    marked ``is_receipt``, by which it is recognised and skipped if it comes again.
+    Orders that the batch does not touch only pass through a join with narrow rows.
     """
-    receipts = merged.filter("is_receipt")
-    fresh = versions.join(receipts, "delivery_id", "left_anti")
-    fresh_receipts = fresh.select("delivery_id", "received_at", F.lit(True).alias("is_receipt"))
-    return (
-        _latest(merged.filter(~F.col("is_receipt")).unionByName(fresh))
-        .unionByName(receipts)
-        .unionByName(fresh_receipts, allowMissingColumns=True)
+    untouched = stored.join(versions, "delivery_id", "left_anti")
+    candidates = batch.unionByName(stored.drop("deliveries"))
+    current = versions.filter("is_current").select("delivery_id", "deliveries")
+    only_copy = F.row_number().over(Window.partitionBy("delivery_id").orderBy("delivery_id")) == 1
+    return untouched.unionByName(
+        candidates.filter(~is_deleted())
+        .join(current, "delivery_id")
+        .withColumn("only_copy", only_copy)
+        .filter("only_copy")
+        .drop("only_copy")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import exact_sum
+from tillbook.functions.lines import NON_FISCAL
 from tillbook.operators.flatten import is_deleted, is_set, length, modifiers, order_time
 from tillbook.operators.joins import with_group_figures
 from tillbook.sources.pages import FETCH_KEY, PAGE_KEY
@@ -62,6 +63,21 @@ def latest_fetches(complete_fetches: DataFrame) -> DataFrame:
     )
 
 
+def covered_terminal_days(complete_days: DataFrame, booked_orders: DataFrame) -> DataFrame:
+    """Each ``rnm`` and ``date`` for which all points that use the terminal have a complete fetch.
+
+    Sales without a terminal can come from any point, so no fetch speaks for all of them.
+    """
+    used = booked_orders.filter(F.col("rnm") != NON_FISCAL).select("point_id", "rnm").distinct()
+    return (
+        complete_days.join(with_group_figures(used, ["rnm"], points=F.count("*")), "point_id")
+        .groupBy("rnm", F.col("sales_day").alias("date"), "points")
+        .count()
+        .filter(F.col("count") == F.col("points"))
+        .select("rnm", "date")
+    )
+
+
 def replay_overview(complete_fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``latest_fetches`` with the orders, lines and quantity that each has put in the table."""
     opens_order = (F.col("item_no") == 1) & (F.col("position_no") == 0)

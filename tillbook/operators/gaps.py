@@ -9,6 +9,8 @@ Sales are rows of the transaction table with a ``store`` column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,22 +75,24 @@ def sales_gaps(sales: DataFrame, pause_minutes: int) -> DataFrame:
 def spell_pieces(sales: DataFrame, pause_minutes: int) -> DataFrame:
     """The sales as short spells of selling, one per store and bucket, for ``join_spells``."""
     measures = (F.count("*").alias("line_count"), F.sum(hundredths("revenue")).alias("kopecks"))
-    return activity_buckets(sales, pause_minutes, *measures).drop("date")
+    return activity_buckets(sales, pause_minutes, *measures)
 
 
-def join_spells(spells: DataFrame, pause_minutes: int) -> DataFrame:
-    """Join each store's spells that overlap or lie less than a pause apart.
+def join_spells(
+    spells: DataFrame, pause_minutes: int, keys: Sequence[str] = ("store",)
+) -> DataFrame:
+    """Join the spells with equal ``keys`` that overlap or lie less than a pause apart.
 
     The result can be fed in again with further ``spell_pieces``. There is at most one of either
     per store and bucket, so the calendar bounds what a task has to sort.
     """
-    in_order = Window.partitionBy("store").orderBy("first_at")
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = (F.col("first_at") - reach < minutes(pause_minutes)).eqNullSafe(True)
     return (
         spells.withColumn("opens_at", F.when(~continues, F.col("first_at")))
         .withColumn("first_at", F.max("opens_at").over(in_order))
-        .groupBy("store", "first_at")
+        .groupBy(*keys, "first_at")
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("line_count").alias("line_count"),
@@ -179,9 +183,44 @@ def marker_gaps(sale_moments: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def stockout_gaps(sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()) -> DataFrame:
-    """Likely stock-outs: long gaps without the ingredient while the store kept selling."""
-    gaps = marker_gaps(moments(sales, shows_stock(limits.ingredient)), limits.stockout_minutes)
+def unmarked_stretches(sale_moments: DataFrame, gap_minutes: int) -> DataFrame:
+    """The ``marker_gaps``, and also the stretches ``from_opening``, ``until_closing`` or both.
+
+    A marked moment is imagined just before each store day's first sale and just after its last.
+    """
+    instant = F.expr("INTERVAL 1 MICROSECOND")
+    hours = sale_moments.groupBy(*STORE_DAY).agg(
+        F.min("datetime").alias("opening"), F.max("datetime").alias("closing")
+    )
+    imagined = hours.select(
+        *STORE_DAY,
+        F.explode(
+            F.array(F.col("opening") - instant, F.col("closing") + instant)
+        ).alias("datetime"),
+        F.lit(0).alias("kopecks"),
+        F.lit(True).alias("is_marked"),
+    )
+    stretches = marker_gaps(sale_moments.unionByName(imagined), gap_minutes)
+    return stretches.join(hours, list(STORE_DAY)).select(
+        *STORE_DAY,
+        F.greatest("gap_start", "opening").alias("gap_start"),
+        F.least("gap_end", "closing").alias("gap_end"),
+        _length_in_minutes().cast("long").alias("gap_minutes"),
+        (F.col("gap_start") < F.col("opening")).alias("from_opening"),
+        (F.col("gap_end") > F.col("closing")).alias("until_closing"),
+        "revenue",
+    )
+
+
+def stockout_gaps(
+    sales: DataFrame, limits: AnomalyThresholds = AnomalyThresholds(), in_stock: str | None = None
+) -> DataFrame:
+    """Likely stock-outs: long gaps without the ingredient while the store kept selling.
+
+    Condensed sales name no products; their column ``in_stock`` holds ``shows_stock`` instead.
+    """
+    marker = F.col(in_stock) if in_stock else shows_stock(limits.ingredient)
+    gaps = marker_gaps(moments(sales, marker), limits.stockout_minutes)
     return gaps.filter(F.col("revenue") >= limits.stockout_min_revenue).select(
         *STORE_DAY,
         "gap_start",

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from itertools import groupby
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillbook.functions import text
 from tillbook.functions.display import display_name
-from tillbook.schemas import PRODUCT_SHEET
+from tillbook.schemas import PRODUCT_SHEET, TEXT, record
 from tillbook.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,7 @@ PLAIN_VARIANT = "no balls"
 REQUIRED_SHEET_COLUMNS = ("product_ru", "category", "subcategory", "product")
 SHEET_FACTS = ("category", "subcategory", "product_en", "variant", "featured")
 
-# Rules become part of the query plan, which suits a hand-kept list but not a large table.
-MAX_RULES = 5_000
+_KEYWORD = record(phrase=TEXT, category=TEXT, subcategory=TEXT)
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
@@ -53,9 +53,8 @@ class NameRules:
 
     @classmethod
     def from_table(cls, product_rules: DataFrame) -> NameRules:
-        rules = product_rules.orderBy("rule_no").take(MAX_RULES + 1)
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"More than {MAX_RULES} product rules; map the names in the sheet")
+        """All rules of the hand-kept list, which does not grow with the sales."""
+        rules = sorted(product_rules.collect(), key=lambda rule: rule.rule_no)
 
         def phrases(kind: str) -> tuple[str, ...]:
             return tuple(rule.phrase for rule in rules if rule.kind == kind)
@@ -85,17 +84,12 @@ class NameRules:
 
     def guess(self, name: Column | str) -> Column:
         """The category and subcategory of the first keyword in the name, as a struct."""
-
-        def placed(category: str | None, subcategory: str | None) -> Column:
-            place = F.struct(F.lit(category), F.lit(subcategory))
-            return place.cast("struct<category: string, subcategory: string>")
-
-        runs = groupby(self.keywords, lambda keyword: (keyword.category, keyword.subcategory))
-        hits = [
-            F.when(text.contains_any(name, [keyword.phrase for keyword in run]), placed(*place))
-            for place, run in runs
-        ]
-        return F.coalesce(*hits, placed(*OTHER))
+        listed = [asdict(keyword) | {"phrase": keyword.phrase.lower()} for keyword in self.keywords]
+        # Every name contains the empty phrase.
+        listed.append(asdict(Keyword("", *OTHER)))
+        keywords = F.from_json(F.lit(json.dumps(listed)), ArrayType(_KEYWORD))
+        hits = F.filter(keywords, lambda keyword: F.lower(name).contains(keyword["phrase"]))
+        return F.coalesce(F.get(hits, 0), F.element_at(keywords, -1)).dropFields("phrase")
 
 
 def _typed_sheet(sheet: DataFrame) -> DataFrame:
@@ -192,15 +186,18 @@ def describe_lines(
     lines: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
     *facts: str,
+    products: DataFrame | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``facts`` that ``describe`` derives from ``product`` to every line, without a shuffle.
 
     Pattern matching costs far more than a lookup, so each distinct name is described once and the
-    result is broadcast. If that measures too large, every line is described on its own.
+    result is broadcast. If that measures too large, every line is described on its own. A table
+    that already has all ``products`` of the lines saves looking through them for the names.
     """
     measured = Observation()
-    names = describe(lines.select("product").distinct()).select("product", *facts)
+    sold = (lines if products is None else products).select("product").distinct()
+    names = describe(sold).select("product", *facts)
     row_bytes = F.octet_length(F.concat_ws("", *names.columns)) + _ROW_OVERHEAD_BYTES
     names = materialize(names.observe(measured, F.sum(row_bytes).alias("bytes")))
     if (measured.get["bytes"] or 0) > max_broadcast_bytes:

@@ -1,4 +1,7 @@
-"""The daily and product roll-ups of the transaction table, and checks of the stored ones."""
+"""The daily and product roll-ups of the transaction table, and checks of the stored ones.
+
+Lines are added with all four decimals that they can have, and only the sum is rounded or cut.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from tillbook.functions.amounts import (
     rounded_whole,
     to_doubles,
     truncated_whole,
+    value_sum,
 )
 from tillbook.functions.calendar import DateRange
 from tillbook.functions.lines import CHANNELS, payment_channel
@@ -30,7 +34,7 @@ def daily_cells(lines: DataFrame) -> DataFrame:
         "date", F.col("store_name").alias("store"), payment_channel().alias("payment_type")
     ).agg(
         F.count("*").alias("line_count"),
-        rounded_whole(exact_sum("revenue")).cast("double").alias("revenue"),
+        rounded_whole(value_sum("revenue")).cast("double").alias("revenue"),
     )
 
 
@@ -66,7 +70,19 @@ def product_sales(lines: DataFrame) -> DataFrame:
         .groupBy("date", F.col("store_name").alias("store"), "product")
         .agg(
             exact_sum("qty").cast("double").alias("qty"),
-            truncated_whole(exact_sum("revenue")).cast("double").alias("revenue"),
+            truncated_whole(value_sum("revenue")).cast("double").alias("revenue"),
+        )
+    )
+
+
+def store_day_totals(lines: DataFrame) -> DataFrame:
+    """Lines, quantity, unrounded revenue and the number of product names per date and store."""
+    return to_doubles(
+        lines.groupBy("date", F.col("store_name").alias("store")).agg(
+            F.count("*").alias("line_count"),
+            exact_sum("qty").alias("qty"),
+            value_sum("revenue").alias("revenue"),
+            F.count_distinct("product").alias("product_rows"),
         )
     )
 
@@ -82,7 +98,7 @@ def refresh_summary(lines: DataFrame, daily: DataFrame, products: DataFrame) ->
         tables.groupBy("date", "store").agg(
             F.count("revenue").alias("line_count"),
             exact_sum("qty").alias("qty"),
-            exact_sum("revenue").alias("revenue"),
+            value_sum("revenue").alias("revenue"),
             F.count("daily_row").alias("daily_rows"),
             F.count("of_product").alias("product_rows"),
             exact_sum("of_product").alias("product_revenue"),

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import Ratio, exact_sum, from_hundredths, hundredths, to_doubles
+from tillbook.functions.amounts import (
+    Ratio,
+    exact_sum,
+    from_hundredths,
+    hundredths,
+    sum_where,
+    to_doubles,
+)
 from tillbook.functions.calendar import WEEK
 from tillbook.functions.labels import BASELINE_WEEKS, change_cause
 from tillbook.functions.lines import has_order_number, is_in_store, is_placeholder, is_sale
@@ -18,6 +25,10 @@ from tillbook.operators.ranking import with_rank
 # The chain's ticket must exceed this multiple of the prior one to count as an upselling success.
 UPSELL_WIN = 1.03
 
+# Order numbers collide across stores, so the chain's figures come twice: ``number`` counts distinct
+# numbers, as older reports did, and ``store_number`` counts the true orders.
+ORDER_KEYS = ["number", "store_number"]
+
 
 def order_weeks(lines: DataFrame) -> DataFrame:
     """The base of the store figures: orders and revenue per week and store."""
@@ -86,37 +97,56 @@ def basket_size(weeks: DataFrame) -> DataFrame:
     return with_rank(baskets, WEEK, [F.desc("avg_basket"), "store"], "basket_rank")
 
 
-def _chain_order_weeks(lines: DataFrame) -> DataFrame:
-    """The chain's orders per week, counted by number alone and by store and number."""
+def chain_order_weeks(lines: DataFrame) -> DataFrame:
+    """The base of the chain's figures: its orders per week by both ``ORDER_KEYS``, and revenue."""
     orders = (
-        lines.filter(is_in_store() & has_order_number())
+        lines.filter(is_in_store())
         .groupBy(WEEK.of(), "order_number", "store_name")
         .agg(F.bool_or(is_sale()).alias("was_sold"), F.sum(hundredths("revenue")).alias("kopecks"))
     )
     numbers = orders.groupBy("week_start", "order_number").agg(
-        F.count_if("was_sold").alias("stores"), F.sum("kopecks").alias("kopecks")
+        F.count_if(F.col("was_sold") & has_order_number()).alias("stores"),
+        F.sum("kopecks").alias("kopecks"),
     )
     return numbers.groupBy("week_start").agg(
         F.count_if(F.col("stores") > 0).alias("number"),
         F.sum("stores").alias("store_number"),
-        from_hundredths(F.sum("kopecks")).alias("order_revenue"),
+        from_hundredths(sum_where(has_order_number(), "kopecks")).alias("order_revenue"),
+        from_hundredths(F.sum("kopecks")).alias("in_store_revenue"),
     )
 
 
-def executive_snapshot(daily: DataFrame, lines: DataFrame) -> DataFrame:
-    """The chain's revenue, orders and ticket per week, against the prior week and four weeks.
+def chain_basket(chain_weeks: DataFrame) -> DataFrame:
+    """The chain's average basket against the prior week. Lines without a number add revenue too."""
+    weeks = chain_weeks.withColumnRenamed("in_store_revenue", "revenue").unpivot(
+        ["week_start", "revenue"], ORDER_KEYS, "order_key", "order_count"
+    )
+    earlier = {
+        f"prior_{measure}": preceding_sum(measure, WEEK, ["order_key"])
+        for measure in ("revenue", "order_count")
+    }
+    basket, prior_basket = (ticket.value for ticket in _tickets("revenue"))
+    return weeks.withColumns(earlier).select(
+        "week_start",
+        "order_key",
+        "order_count",
+        F.col("revenue").cast("double"),
+        basket.alias("avg_basket"),
+        prior_basket.alias("prior_basket"),
+        (basket - prior_basket).alias("net_change"),
+        (F.try_divide(basket - prior_basket, prior_basket) * 100).alias("change_pct"),
+    )
+
 
-    Order numbers collide across stores, so each week has two rows: ``order_key`` ``number`` counts
-    distinct numbers, as older reports did, and ``store_number`` counts the true orders.
-    """
-    order_keys = ["number", "store_number"]
+def executive_snapshot(daily: DataFrame, chain_weeks: DataFrame) -> DataFrame:
+    """The chain's revenue, orders and ticket per week, against the prior week and four weeks."""
     weeks = (
         daily.dropna(subset=["date", "store"])
         .groupBy(WEEK.of())
         .agg(exact_sum("revenue").alias("revenue"))
-        .join(_chain_order_weeks(lines), "week_start", "left")
-        .fillna(0, order_keys)
-        .unpivot(["week_start", "revenue", "order_revenue"], order_keys, "order_key", "order_count")
+        .join(chain_weeks, "week_start", "left")
+        .fillna(0, ORDER_KEYS)
+        .unpivot(["week_start", "revenue", "order_revenue"], ORDER_KEYS, "order_key", "order_count")
     )
     earlier = {
         f"prior_{measure}": preceding_sum(measure, WEEK, ["order_key"])

@@ -15,9 +15,13 @@ from tillbook.operators.menu import DRINK, FOODS, OTHER, TOPPING, Menu
 from tillbook.operators.product_mix import GROUP_KEY, compare_groups, compare_products, name_totals
 
 
+def has_earned() -> Column:
+    return is_sale() & (F.col("revenue") > 0)
+
+
 def product_weeks(lines: DataFrame, menu: Menu) -> DataFrame:
     """The base of this module: weekly totals per name, over the sales that earned something."""
-    return name_totals(lines.filter(is_sale() & (F.col("revenue") > 0)), WEEK, menu.describe)
+    return name_totals(lines.filter(has_earned()), WEEK, menu.describe)
 
 
 def category_mix(weeks: DataFrame) -> DataFrame:

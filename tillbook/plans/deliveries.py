@@ -12,15 +12,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.calendar import DAY, MONTH, DateRange
 from tillbook.operators import deliveries
-from tillbook.operators.deliveries import VERSION_KEY
-from tillbook.operators.flatten import is_deleted
-from tillbook.schemas import FLAG, LONG, ORDERS, TEXT, record, require_schema
+from tillbook.schemas import DATE, LOCAL_TIME, LONG, ORDERS, TEXT, record, require_schema
 from tillbook.scratch import materialize
 from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RECEIPT_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -36,16 +36,21 @@ def faulty_orders(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("faulty_orders", schema, Layout.by(MONTH, "received_at"))
 
 
-def _merged_orders(warehouse: Warehouse) -> StoredTable:
-    bookkeeping = record(is_numbered=FLAG, order_id=LONG, deliveries=LONG, is_receipt=FLAG)
-    schema = StructType([*ORDERS, *bookkeeping])
+def merged_orders(warehouse: Warehouse) -> StoredTable:
+    """The newest version of every merged order that is not deleted, and its ``deliveries``."""
+    schema = StructType([*ORDERS, *record(deliveries=LONG)])
     return warehouse.side_table("merged_orders", schema, Layout.by(DAY, "received_at"))
 
 
+def _receipts(warehouse: Warehouse) -> StoredTable:
+    """A narrow row for every delivery ever merged, partitioned by a hash of its order."""
+    schema = record(delivery_id=LONG, point_id=LONG, number=LONG, received_at=LOCAL_TIME, date=DATE)
+    layout = Layout("bucket", lambda: F.pmod(F.xxhash64(deliveries.order_key()), RECEIPT_BUCKETS))
+    return warehouse.side_table("order_receipts", schema, layout)
+
+
 def current_orders(warehouse: Warehouse) -> DataFrame:
-    """The newest version of every merged order that is not deleted, and its ``deliveries``."""
-    standing = _merged_orders(warehouse).read().filter(~F.col("is_receipt") & ~is_deleted())
-    return standing.select(*ORDERS.names, "deliveries")
+    return merged_orders(warehouse).read_or_empty()
 
 
 def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame) -> Audit:
@@ -60,19 +65,35 @@ def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame)
     return Audit(findings, counts)
 
 
-def merge_deliveries(target: Warehouse, batch: DataFrame) -> None:
+def merge_deliveries(target: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge a batch into the ``current_orders``. Batches may overlap and come in any order.
 
-    Only the days are rewritten on which a delivery of the batch, or a version that it may replace,
-    arrived.
+    Earlier versions are looked up in the receipts, which also keep a deleted order from being
+    revived. Of the orders, only the days are read and rewritten on which a version of one of the
+    batch's orders arrived. Returns the receipts of all those versions.
     """
-    table = _merged_orders(target)
-    table.prepare()
-    versions = deliveries.as_versions(require_schema(batch, ORDERS, "orders"))
-    orders = versions.select(*VERSION_KEY).distinct()
-    rivals = table.read_or_empty().join(orders, list(VERSION_KEY), "left_semi")
-    touched = table.partitions_of(rivals.unionByName(versions))
-    table.revise(touched, lambda stored: deliveries.merge_versions(stored, versions))
+    batch = require_schema(batch, ORDERS, "orders")
+    table, index = merged_orders(target), _receipts(target)
+    arrived = materialize(deliveries.receipts(batch).withColumn("order", deliveries.order_key()))
+    earlier = (
+        index.read_partitions(index.partitions_of(arrived))
+        .withColumn("order", deliveries.order_key())
+        .join(arrived, "order", "left_semi")
+    )
+    known = (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*index.schema.names)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    versions = materialize(deliveries.with_currency(known))
+    # The receipts go first: after a stop in between, no older version can pass for the newest.
+    index.append(versions.filter("is_new"))
+    table.revise(
+        table.partitions_of(versions),
+        lambda stored: deliveries.merge_versions(stored, batch, versions),
+    )
+    return versions
 
 
 def merge_backlog(target: Warehouse, orders: DataFrame, batches: int = 3) -> None:

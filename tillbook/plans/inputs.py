@@ -26,7 +26,13 @@ def load_menu(warehouse: Warehouse, sheet: DataFrame | None = None) -> Menu:
     return Menu(sheet, load_rules(warehouse))
 
 
-def load_schedule(warehouse: Warehouse, dates: DateRange = ALL_DATES) -> DataFrame:
-    """The duties within ``dates``. The live sheets stand in for weeks that were never stored."""
+def load_schedule(
+    warehouse: Warehouse, dates: DateRange = ALL_DATES, live: DataFrame | None = None
+) -> DataFrame:
+    """The duties within ``dates``.
+
+    For weeks that were never stored the ``live`` rota stands in, by default the fetched sheets.
+    """
     stored = warehouse.read_or_empty("shift_snapshots").filter(dates.covers())
-    return rota.schedule(stored, warehouse.read_or_empty("shift_sheets")).filter(dates.covers())
+    sheets = warehouse.read_or_empty("shift_sheets") if live is None else live
+    return rota.schedule(stored, sheets).filter(dates.covers())

@@ -10,10 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import backfill, rota, terminals
+from tillbook.functions.calendar import ALL_DATES, DAY, DateRange
+from tillbook.operators import backfill, doubles, rota, terminals
+from tillbook.schemas import LOADED_LINES
 from tillbook.scratch import materialize
 from tillbook.session import run_together
 from tillbook.sinks.exports import write_csv
+from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +50,8 @@ def backfill_daily_sales(target: Warehouse, sheet: DataFrame, renames: DataFrame
     table.prepare()
     candidates = materialize(backfill.candidate_rows(sheet, renames, table.read_or_empty()))
     appended, rejected = backfill.additions(candidates), backfill.rejected_rows(sheet)
-    quarantine = (f"{target.folder}/rejected_legacy_sales", f"{datetime.now():%Y%m%d-%H%M%S-%f}")
+    run_name = f"{datetime.now():%Y%m%d-%H%M%S-%f}"
+    quarantine = (f"{target.location}/rejected_legacy_sales", run_name)
     steps = {
         "append": partial(table.append, appended),
         "quarantine": partial(write_csv, rejected, *quarantine),
@@ -80,3 +84,17 @@ def rebook_unknown_terminals(target: Warehouse, terminal_map: DataFrame) -> Rebo
     stale = sorted(days | interrupted)
     log.info("Roll-ups must be refreshed for: %s", ", ".join(stale) or "no date")
     return Rebooked(moves, [date.fromisoformat(day) for day in stale])
+
+
+def double_lines(warehouse: Warehouse) -> StoredTable:
+    """The loaded lines that ``list_doubles`` last found to be doubles."""
+    return warehouse.side_table("double_lines", LOADED_LINES, Layout.by(DAY))
+
+
+def list_doubles(target: Warehouse, loaded: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
+    """Replace the listed doubles of some dates, and return the revenue at stake per store day."""
+    loaded = loaded.filter(dates.covers())
+    verdicts = materialize(doubles.load_verdicts(loaded))
+    count = double_lines(target).replace_range(doubles.double_rows(loaded, verdicts), dates)
+    log.info("%d lines were loaded twice", count)
+    return doubles.doubles_per_store_day(verdicts)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillbook.config import MonthlyThresholds
 from tillbook.functions import display
-from tillbook.functions.calendar import MONTH, NO_DATES, DateRange, add_months, latest_date
+from tillbook.functions.calendar import MONTH, NO_DATES, DateRange, add_months
 from tillbook.operators import monthly_products
 from tillbook.operators.menu import Menu
 from tillbook.plans.inputs import load_menu
-from tillbook.scratch import materialize_all
+from tillbook.scratch import materialize, materialize_all
 from tillbook.sinks.exports import read_ordered_section, write_sections
 from tillbook.sources.warehouse import Warehouse
 
@@ -36,11 +36,6 @@ def read_section(spark: SparkSession, folder: str, section: str, month: date) ->
     return read_ordered_section(spark, f"{folder}/{section}", MONTH, MONTH.first_day(month), order)
 
 
-def completed_months(lines: DataFrame) -> list[date]:
-    """The first days of the months that have lines, except the latest, which is still running."""
-    return sorted(month for (month,) in lines.select(MONTH.of()).distinct().collect())[:-1]
-
-
 def _dates_needed(months: list[date]) -> DateRange:
     if not months:
         return NO_DATES
@@ -56,17 +51,24 @@ class MonthlyReport:
         months: Collection[date] | None = None,
         limits: MonthlyThresholds = MonthlyThresholds(),
         menu: Menu | None = None,
+        weeks: DataFrame | None = None,
     ) -> None:
         if months is None:
-            months = [add_months(latest_date(warehouse.lines()), -1)]
+            months = [add_months(warehouse.latest_date(), -1)]
         self.months = sorted({MONTH.first_day(month) for month in months})
         self._limits = limits
         lines = warehouse.lines(_dates_needed(self.months))
-        self._totals, self._weeks = materialize_all(
-            monthly_products.product_months(lines, menu or load_menu(warehouse)),
-            monthly_products.trading_weeks(lines),
+        self._weeks = materialize(monthly_products.trading_weeks(lines)) if weeks is None else weeks
+        self._totals = materialize(
+            monthly_products.product_months(lines, menu or load_menu(warehouse))
         )
 
+    @classmethod
+    def of_completed_months(cls, warehouse: Warehouse) -> MonthlyReport:
+        """The report for all months that have lines, except the latest, which is still running."""
+        weeks = materialize(monthly_products.trading_weeks(warehouse.lines()))
+        return cls(warehouse, sorted(row.month_start for row in weeks.collect())[:-1], weeks=weeks)
+
     def _of_months(self, rows: DataFrame) -> DataFrame:
         return rows.filter(F.col("month_start").isin(self.months))
 

@@ -19,6 +19,7 @@ from tillbook.schemas import (
     LONG,
     ORDER_FIELDS,
     ORDER_PAGES,
+    TEXT,
     TRANSACTIONS,
     record,
 )
@@ -56,6 +57,14 @@ def fetched_lines(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("fetched_lines", schema, _BY_SALES_DAY)
 
 
+def booked_orders(warehouse: Warehouse) -> StoredTable:
+    """Every order that a fetch has ever put in the transaction table, whose lines name no point."""
+    schema = record(
+        point_id=LONG, sales_day=DATE, date=DATE, rnm=TEXT, datetime=LOCAL_TIME, order_number=LONG
+    )
+    return warehouse.side_table("booked_orders", schema, _BY_SALES_DAY)
+
+
 def ingest_pages(target: Warehouse, pages: DataFrame) -> None:
     """Store the orders of the readable pages and set the others aside. A page counts once."""
     parsed = materialize(parse_pages(pages))

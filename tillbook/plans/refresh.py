@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import ALL_DATES, MONTH, DateRange
-from tillbook.operators import flatten, rollups
-from tillbook.plans.pages import fetched_lines, replay_fetches
+from tillbook.operators import fetches, flatten, rollups
+from tillbook.operators.joins import join_summary
+from tillbook.plans.deliveries import merge_deliveries, merged_orders
+from tillbook.plans.pages import booked_orders, fetch_log, fetched_lines, replay_fetches
 from tillbook.schemas import ORDERS, require_schema
 from tillbook.scratch import materialize
 from tillbook.session import run_together
@@ -24,6 +26,9 @@ from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_DELIVERY = ("delivery_id", "received_at")
+_BOOKED_ORDER = ("rnm", "datetime", "order_number")
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -33,6 +38,14 @@ class Refreshed:
     rows_written: dict[str, int]
 
 
+@dataclass(frozen=True)
+class RefreshedFromPages(Refreshed):
+    """Also what could not be loaded: point days without a complete fetch, lines without a time."""
+
+    failed_days: DataFrame
+    untimed_lines: DataFrame
+
+
 def untimed_orders(warehouse: Warehouse) -> StoredTable:
     """The quarantine for deliveries that cannot be dated."""
     return warehouse.side_table("untimed_orders", ORDERS, Layout.by(MONTH, "received_at"))
@@ -52,12 +65,15 @@ def refresh_transactions(
     An open side of the range ends where those lines end. Orders without a valid time are set aside.
     """
     orders = require_schema(orders, ORDERS, "orders")
-    untimed = orders.filter(flatten.order_time().isNull())
     dates = dates.closed_by(flatten.sale_dates(orders))
     lines = flatten.transactions(orders.filter(flatten.may_be_within(dates)), terminal_map)
-    untimed_keys = untimed.select("delivery_id", "received_at")
+
+    def set_aside() -> None:
+        untimed = materialize(orders.filter(flatten.order_time().isNull()))
+        untimed_orders(target).merge(untimed, untimed.select(*_DELIVERY))
+
     steps = {
-        "quarantine": partial(untimed_orders(target).merge, untimed, untimed_keys),
+        "quarantine": set_aside,
         "lines": partial(_replace, target, "pos_transactions", lines, dates),
     }
     return run_together(target.spark, steps)["lines"]
@@ -103,17 +119,72 @@ def refresh_all(
     return _with_rollups(target, refresh_transactions(target, orders, terminal_map, dates))
 
 
-def refresh_from_pages(target: Warehouse, pages: DataFrame, terminal_map: DataFrame) -> Refreshed:
-    """Refresh all three tables for the days that landed pages cover.
+def refresh_from_current_orders(
+    target: Warehouse, deliveries: DataFrame, terminal_map: DataFrame
+) -> Refreshed:
+    """Merge deliveries into the current orders, and refresh all three tables from those.
+
+    So a repeated order counts once and a voided one not at all. Every date is replaced that any
+    version of a delivered order has named, in this run or an earlier one. Current orders without a
+    valid time are set aside until a later version mends them.
+    """
+    versions = merge_deliveries(target, deliveries)
+    dates, orders = DateRange.found_in(versions), merged_orders(target)
+    untimed = (
+        orders.read_partitions(orders.partitions_of(versions.filter(F.col("date").isNull())))
+        .filter(flatten.order_time().isNull())
+        .join(versions, "delivery_id", "left_semi")
+    )
+    selling = orders.read_or_empty().filter(flatten.may_be_within(dates))
+    lines = flatten.transactions(selling, terminal_map)
+    steps = {
+        "quarantine": partial(untimed_orders(target).merge, untimed, versions.select(*_DELIVERY)),
+        "lines": partial(_replace, target, "pos_transactions", lines, dates),
+    }
+    return _with_rollups(target, run_together(target.spark, steps)["lines"])
+
+
+def refresh_from_pages(
+    target: Warehouse, pages: DataFrame, terminal_map: DataFrame
+) -> RefreshedFromPages:
+    """Refresh the three tables with each point's latest complete fetch of the pages' days.
 
-    Each sales point contributes its latest complete fetch of a day, even one of an earlier run.
+    A fetch replaces that day's stored lines of the terminals that its point uses, and the orders
+    that it or an earlier fetch of the day has brought. All other lines stay: those of a point whose
+    fetches failed, of a point or a day without pages, and other sales without a terminal.
     """
     replay_fetches(target, pages)
-    dates = DateRange.spanning(pages.select(F.col("sales_day").alias("date")))
-    fetched = fetched_lines(target)
-    lines = fetched.read_partitions(fetched.partitions(dates))
-    booked = flatten.with_store_name(lines, terminal_map)
-    return _with_rollups(target, _replace(target, "pos_transactions", booked, dates))
+    fetched, booked = fetched_lines(target), booked_orders(target)
+    days = fetched.partitions_of(pages)
+    outcomes = fetch_log(target).read_partitions(days).groupBy(*fetches.POINT_DAY)
+    outcomes = materialize(outcomes.agg(F.bool_or("is_complete").alias("is_complete")))
+    standing = fetched.read_partitions(days)
+    orders = materialize(standing.dropna(subset=["date"]).select(*booked.schema.names).distinct())
+    booked.merge(orders, orders)
+
+    ever_booked = booked.read_partitions(days)
+    covered = materialize(
+        fetches.covered_terminal_days(outcomes.filter("is_complete"), ever_booked)
+    )
+    dates = DateRange.found_in(covered.select("date").union(ever_booked.select("date")))
+    # A fetch can hold sales of another date, so the fetches of other days have a say too.
+    new = flatten.with_store_name(fetched.read_or_empty().filter(dates.covers()), terminal_map)
+    replaced = ever_booked.select(*_BOOKED_ORDER).union(new.select(*_BOOKED_ORDER)).distinct()
+
+    def rebook(stored: DataFrame) -> DataFrame:
+        uncovered = stored.join(covered, ["rnm", "date"], "left_anti")
+        kept = join_summary(uncovered, replaced, _BOOKED_ORDER, "left_anti")
+        return kept.unionByName(new.select(*stored.columns))
+
+    table = target.table("pos_transactions")
+    table.prepare()
+    table.revise(table.partitions(dates), rebook)
+    written = Refreshed(dates, {"pos_transactions": target.lines(dates).count()})
+    failed = outcomes.filter(~F.col("is_complete")).drop("is_complete")
+    untimed = materialize(standing.filter(F.col("date").isNull()))
+    if any(losses := (failed.count(), untimed.count())):
+        log.warning("%d point days have no complete fetch, and %d lines no valid time", *losses)
+    return RefreshedFromPages(dates, _with_rollups(target, written).rows_written, failed, untimed)
 
 
 def run_summary(target: Warehouse, dates: DateRange) -> DataFrame:

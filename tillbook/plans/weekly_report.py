@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds, SignalThresholds, UpsellSettings
 from tillbook.functions import display
-from tillbook.functions.amounts import sum_where
-from tillbook.functions.calendar import WEEK, DateRange, latest_date
+from tillbook.functions.amounts import hundredths, sum_where, value_sum
+from tillbook.functions.calendar import WEEK, DateRange
 from tillbook.functions.labels import BASELINE_WEEKS
 from tillbook.operators import (
     anomalies,
@@ -45,6 +45,7 @@ SECTION_ORDER = {
     "day_types": ("-this_week", "store"),
     "channels": ("-this_week", "payment_type"),
     "store_channels": ("store", "-this_week", "channel"),
+    "chain_basket": ("order_key",),
     "basket_size": ("basket_rank",),
     "attach_rates": ("-drink_orders", "store"),
     "upsell_gap": ("-drink_orders", "store"),
@@ -97,8 +98,8 @@ def _per_week(amount: str) -> Column:
 class WeeklyReport:
     """The sections of one week's report, by default the last complete week in the data.
 
-    Only the week and the four before it are read. Each group of sections reduces those lines to a
-    compact base once, and derives its sections from that.
+    Only the week and the four before it are read, in two scans. The first reduces the lines to
+    times of sale and to products. The second, knowing what each product is, reduces them to orders.
     """
 
     def __init__(
@@ -107,18 +108,49 @@ class WeeklyReport:
         week_start: date | None = None,
         settings: WeeklySettings = WeeklySettings(),
         menu: Menu | None = None,
+        live_rota: DataFrame | None = None,
     ) -> None:
-        self.week_start = week_start or last_complete_week(latest_date(warehouse.lines()))
+        self.week_start = week_start or last_complete_week(warehouse.latest_date())
         if self.week_start.weekday() != 0:
             raise ValueError(f"A week starts on a Monday, which {self.week_start} is not")
         self._warehouse = warehouse
         self._settings = settings
+        self._live_rota = live_rota
         self._menu = menu or load_menu(warehouse)
-        self._condensed, self._orders = materialize_all(
-            rollups.condensed_lines(self._lines(BASELINE_WEEKS)),
-            traffic.order_weeks(self._lines(1)),
+        self._times, self._products = self._times_and_products()
+        self._daily, self._orders = materialize_all(
+            rollups.daily_cells(self._times),
+            baskets.weekly_orders(self._lines(1), self._menu, self._products),
         )
-        self._daily = materialize(rollups.daily_cells(self._condensed))
+        self._store_weeks, self._chain_weeks = materialize_all(
+            traffic.order_weeks(self._orders), traffic.chain_order_weeks(self._orders)
+        )
+
+    def _times_and_products(self) -> tuple[DataFrame, DataFrame]:
+        """Two stand-ins for the lines: per store, way of paying and time; and per date and product.
+
+        The three earliest weeks only serve as a baseline, so they keep neither times nor products.
+        """
+        is_recent = self._dates(1).covers()
+        details = {
+            "in_stock": is_recent & gaps.shows_stock(self._settings.anomalies.ingredient),
+            "has_earned": weekly_products.has_earned(),
+            **{name: F.when(is_recent, F.col(name)) for name in ("datetime", "product")},
+        }
+        by_time = ["date", "store_name", "transaction_type", "online", "is_return", "datetime"]
+        by_product = ["date", "is_return", "product", "has_earned"]
+        both = materialize(
+            self._lines(BASELINE_WEEKS)
+            .withColumns(details)
+            .groupingSets([by_time, by_product], *dict.fromkeys(by_time + by_product))
+            .agg(
+                value_sum("revenue").cast("double").alias("revenue"),
+                (F.sum(hundredths("qty")) / 100).alias("qty"),
+                F.bool_or("in_stock").alias("in_stock"),
+                (F.grouping("product") == 0).alias("is_by_product"),
+            )
+        )
+        return both.filter(~F.col("is_by_product")), both.filter(F.col("is_by_product") & is_recent)
 
     def _dates(self, earlier_weeks: int) -> DateRange:
         monday = self.week_start
@@ -138,12 +170,12 @@ class WeeklyReport:
         on_baseline = {"baseline_trend": display.trend_text("this_week", baseline)}
         whole_week = F.col("weekday_revenue") + F.col("weekend_revenue")
         return self._of_week(
-            snapshot=traffic.executive_snapshot(daily, self._lines(1)),
+            snapshot=traffic.executive_snapshot(daily, self._chain_weeks),
             chain_trend=_with_trend(sales.chain_trend(daily)).withColumns(on_baseline),
             store_matrix=_with_trend(matrix).withColumns(on_baseline),
             callouts=sales.store_callouts(matrix),
             traffic_ticket=_with_arrows(
-                traffic.traffic_and_ticket(self._orders),
+                traffic.traffic_and_ticket(self._store_weeks),
                 order=("order_count", "prior_order_count"),
                 ticket=("ticket", "prior_ticket"),
             ),
@@ -158,15 +190,17 @@ class WeeklyReport:
 
     def basket_sections(self) -> Sections:
         settings = self._settings.upsell
-        profiles = baskets.order_profiles(self._lines(1), self._menu)
-        counts = materialize(baskets.attach_counts(profiles))
+        counts = materialize(baskets.attach_counts(baskets.profiles_of(self._orders)))
         is_notable = F.col("network_gap") > settings.notable_network_gap
         opportunities = {
             "opportunity": F.when(F.col("top_tier"), "Top Tier").otherwise(_per_week("upsell_gap")),
             "network_opportunity": F.when(is_notable, _per_week("network_gap")),
         }
-        sizes = traffic.basket_size(self._orders)
+        sizes = traffic.basket_size(self._store_weeks)
         return self._of_week(
+            chain_basket=_with_trend(
+                traffic.chain_basket(self._chain_weeks), "avg_basket", "prior_basket"
+            ),
             basket_size=_with_trend(sizes, "avg_basket", "prior_basket"),
             attach_rates=_with_arrows(
                 baskets.attach_rates(counts),
@@ -177,7 +211,7 @@ class WeeklyReport:
         )
 
     def product_sections(self) -> Sections:
-        weeks = materialize(weekly_products.product_weeks(self._lines(1), self._menu))
+        weeks = materialize(weekly_products.product_weeks(self._products, self._menu))
         mixes = (weekly_products.category_mix(weeks), weekly_products.product_mix(weeks))
         groups, products = (
             _with_trend(mix, "revenue", "prior_revenue") for mix in materialize_all(*mixes)
@@ -196,11 +230,11 @@ class WeeklyReport:
     def anomaly_sections(self) -> Sections:
         """The findings of the week, each with the staff who were on duty that day."""
         limits, warehouse, week = self._settings.anomalies, self._warehouse, self._dates(0)
-        days = materialize(anomalies.store_days(self._condensed, limits))
+        days = materialize(anomalies.store_days(rollups.condensed_lines(self._times), limits))
         staff = materialize(
             staffing.on_duty_staff(
                 days.filter(week.covers()),
-                load_schedule(warehouse, week),
+                load_schedule(warehouse, week, self._live_rota),
                 warehouse.read_or_empty("store_aliases"),
             )
         )
@@ -208,12 +242,12 @@ class WeeklyReport:
         def staffed(findings: DataFrame) -> DataFrame:
             return findings.join(staff, list(STORE_DAY), "left").select(WEEK.of(), "*")
 
-        sold = gaps.sales_by_store(self._lines(0), trim_names=True)
+        sold = gaps.sales_by_store(self._times.filter(week.covers()), trim_names=True)
         return self._of_week(
             low_sales=staffed(anomalies.low_sales_days(days, limits)),
             cash_drops=staffed(anomalies.cash_drop_alerts(days, limits)),
             sales_gaps=staffed(gaps.sales_gaps(sold, limits.sales_gap_minutes)),
-            stockout_gaps=staffed(gaps.stockout_gaps(sold, limits)),
+            stockout_gaps=staffed(gaps.stockout_gaps(sold, limits, "in_stock")),
         )
 
     def write(self, folder: str) -> dict[str, int]:
@@ -235,9 +269,8 @@ class WeeklyReport:
     def headline(self) -> DataFrame:
         """The key figures of both weeks: revenue by store and channel, orders, and pauses."""
         daily = self._daily.select("*", WEEK.of())
-        pauses = anomalies.days_with_pauses(
-            gaps.sales_by_store(self._lines(1)), self._settings.anomalies.sales_gap_minutes
-        )
+        sold = gaps.sales_by_store(self._times.filter(self._dates(1).covers()))
+        pauses = anomalies.days_with_pauses(sold, self._settings.anomalies.sales_gap_minutes)
 
         def figures(section: str, rows: DataFrame, subject: str, figure: str) -> DataFrame:
             return rows.select(
@@ -247,7 +280,7 @@ class WeeklyReport:
                 F.col(figure).cast("long").alias("figure"),
             )
 
-        with_orders = self._orders.filter(F.col("order_count") > 0)
+        with_orders = self._store_weeks.filter(F.col("order_count") > 0)
         is_current = F.col("week_start") == self.week_start
         return (
             figures("store", daily, "store", "revenue")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import ALL_DATES, DateRange
-from tillbook.operators import fetches, identity, rollups, terminals
+from tillbook.operators import fetches, identity, returns, rollups, terminals
 from tillbook.operators.deliveries import payment_mismatches
 from tillbook.plans.deliveries import audit_orders
+from tillbook.plans.maintenance import list_doubles
 from tillbook.scratch import materialize
 from tillbook.sources.pages import outline_pages
 from tillbook.sources.warehouse import Warehouse
@@ -37,6 +38,17 @@ def daily_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.reconcile_daily_sales(cells, source.read("daily_sales"))
 
 
+def double_loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that were loaded twice; show the revenue at stake per store day."""
+    source = Warehouse(spark, data_dir)
+    return list_doubles(source.working_copy(), source.read("loaded_lines"))
+
+
+def trace_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the sale that it reverses, if there is one that is not yet refunded."""
+    return returns.trace_returns(Warehouse(spark, data_dir).lines())
+
+
 def terminal_explorer(
     spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES
 ) -> DataFrame:

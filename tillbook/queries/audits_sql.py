@@ -109,3 +109,39 @@ SELECT r.name, min(other) AS group_name, count(*) AS group_size,
     coalesce(sum(revenue), 0)::DOUBLE AS group_revenue
 FROM reach r LEFT JOIN earned e ON e.name = r.other GROUP BY r.name
 """
+
+DOUBLES_PER_STORE_DAY = """
+WITH loads AS (
+    SELECT * EXCLUDE (line_id, loaded_at), count(*) AS copies FROM loaded_lines GROUP BY ALL),
+distinct_lines AS (
+    SELECT * EXCLUDE (load_id, copies), max(copies) AS kept, sum(copies) - max(copies) AS doubles
+    FROM loads GROUP BY ALL)
+SELECT store_name AS store, date, sum(kept + doubles)::BIGINT AS line_count,
+    sum(doubles)::BIGINT AS double_lines, sum(kept - 1)::BIGINT AS real_repeats,
+    sum(kept * revenue::DECIMAL(18, 2))::DOUBLE AS kept_revenue,
+    sum(doubles::BIGINT * revenue::DECIMAL(18, 2))::DOUBLE AS double_revenue,
+    sum(doubles::BIGINT * abs(revenue)::DECIMAL(18, 2))::DOUBLE AS revenue_at_stake
+FROM distinct_lines GROUP BY ALL
+"""
+
+TRACED_RETURNS = f"""
+WITH {LINES},
+orders AS (
+    SELECT store_name AS store, datetime, order_number, is_return, sum(revenue) AS revenue,
+        to_json(list_sort(list(DISTINCT {{'product': product, 'qty': abs(qty)}})))::TEXT AS basket
+    FROM lines GROUP BY 1, 2, 3, 4),
+traced AS (
+    SELECT r.store, r.datetime AS returned_at, r.order_number AS return_number,
+        (-r.revenue)::DOUBLE AS refund, s.datetime AS sold_at, s.order_number AS sale_number
+    FROM (FROM orders WHERE is_return) r
+    LEFT JOIN (FROM orders WHERE NOT is_return) s
+        ON s.store = r.store AND s.basket = r.basket AND s.datetime <= r.datetime
+    QUALIFY row_number() OVER (PARTITION BY r.store, r.datetime, r.order_number
+                               ORDER BY s.datetime DESC, s.order_number DESC NULLS LAST) = 1)
+SELECT *,
+    CASE WHEN sold_at IS NULL THEN 'no_sale'
+         WHEN row_number() OVER (PARTITION BY store, sold_at, sale_number
+                                 ORDER BY returned_at, return_number NULLS FIRST) > 1
+         THEN 'refunded_again' ELSE 'matched' END AS status
+FROM traced
+"""

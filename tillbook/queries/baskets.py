@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.calendar import latest_date
 from tillbook.operators import affinity, baskets, coffee
 from tillbook.plans.inputs import load_menu
 from tillbook.scratch import materialize
@@ -39,8 +38,8 @@ def weekly_upsell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coffee_lines(source: Warehouse, run_day: date | None, excluded: Collection[str]) -> DataFrame:
-    lines = source.lines()
-    return coffee.coffee_lines(lines, load_menu(source), run_day or latest_date(lines), excluded)
+    run_day = run_day or source.latest_date()
+    return coffee.coffee_lines(source.lines(), load_menu(source), run_day, excluded)
 
 
 def coffee_no_topping(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import backfill, fetches, terminals
+from tillbook.operators import backfill, fetches, rollups, terminals
 from tillbook.operators.deliveries import order_overview
 from tillbook.plans import deliveries, maintenance, pages, refresh
-from tillbook.sources.warehouse import Warehouse
+from tillbook.scratch import materialize
+from tillbook.sources.warehouse import Warehouse, scratch_catalog
+
+REFRESHED_TABLES = ("pos_transactions", "daily_sales", "product_sales")
 
 
 def ingest_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +58,25 @@ def refresh_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh; show what the three tables then hold per refreshed date and store."""
     source = Warehouse(spark, data_dir)
-    copy = source.working_copy("pos_transactions", "daily_sales", "product_sales")
+    copy = source.working_copy(*REFRESHED_TABLES)
     run = refresh.refresh_all(copy, source.read_as_found("pos_orders"), source.read("terminal_map"))
     return refresh.run_summary(copy, run.dates)
 
 
+def refresh_from_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh catalog tables from each order's current version; total every store day's lines."""
+    source = Warehouse(spark, data_dir)
+    orders, terminal_map = source.read_as_found("pos_orders"), source.read("terminal_map")
+    with scratch_catalog(spark) as copy:
+        copy.import_tables(source, *REFRESHED_TABLES)
+        refresh.refresh_from_current_orders(copy, orders, terminal_map)
+        return materialize(rollups.store_day_totals(copy.lines()))
+
+
 def refresh_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three tables from the landed pages; show what they hold per date and store."""
+    """Refresh the three tables from the landed pages; show what they hold on the changed dates."""
     source = Warehouse(spark, data_dir)
-    copy = source.working_copy()
+    copy = source.working_copy(*REFRESHED_TABLES)
     run = refresh.refresh_from_pages(copy, source.read("order_pages"), source.read("terminal_map"))
     return refresh.run_summary(copy, run.dates)
 

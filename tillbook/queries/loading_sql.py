@@ -113,20 +113,34 @@ REFRESH_SUMMARY = f"WITH {NEW_LINES}, {_SUMMARY_OF_NEW_LINES}"
 PAGE_REFRESH_SUMMARY = f"""
 WITH {_STANDING},
 entries AS (
-    SELECT {order_time("(doc ->> 'DateWTZ')")}::DATE AS date, if(is_return, -1, 1) AS sign,
+    SELECT point_id, {order_time("(doc ->> 'DateWTZ')")} AS datetime, if(is_return, -1, 1) AS sign,
+        (doc ->> 'Number')::BIGINT AS order_number,
         coalesce(nullif(doc ->> '$.Payments[0].KKTNumber', ''), 'Non-Fiscal') AS rnm,
         contains(lower(doc ->> 'CustomerName'), 'онлайн') AS online, unnest(entries) AS e
     FROM standing JOIN sold USING (point_id, sales_day, fetched_at) WHERE page_no <= last_page),
-new_lines AS (
-    SELECT date, coalesce(store, 'UNKNOWN_' || right(rnm, 4)) AS store_name,
-        e ->> 'Name' AS product,
+fetched AS (
+    SELECT point_id, rnm, datetime, order_number, datetime::DATE AS date,
+        coalesce(store, 'UNKNOWN_' || right(rnm, 4)) AS store_name, e ->> 'Name' AS product,
         sign * coalesce((e ->> 'Quantity')::DECIMAL(19, 2), 0) AS qty,
         coalesce((e ->> 'CatalogPrice')::DECIMAL(19, 2), 0) AS price,
         sign * coalesce(nullif((e ->> 'CheckDiscount')::DECIMAL(19, 2), 0),
                         (e ->> 'TotalDiscount')::DECIMAL(19, 2), 0) AS discount,
         if(online, discount, price * qty - discount) AS revenue
-    FROM entries LEFT JOIN terminal_map USING (rnm)
-    WHERE date BETWEEN (SELECT min(sales_day) FROM pages) AND (SELECT max(sales_day) FROM pages)),
+    FROM entries LEFT JOIN terminal_map USING (rnm) WHERE datetime IS NOT NULL),
+used AS (SELECT DISTINCT point_id, rnm FROM fetched WHERE rnm <> 'Non-Fiscal'),
+covered AS (
+    SELECT rnm, sales_day AS date
+    FROM (SELECT *, count(*) OVER (PARTITION BY rnm) AS points FROM used)
+    JOIN standing USING (point_id)
+    GROUP BY ALL HAVING count(*) = max(points)),
+new_lines AS (
+    SELECT date, store_name, product, qty, revenue FROM fetched
+    UNION ALL
+    SELECT date, store_name, product, qty::DECIMAL(19, 2), revenue::DECIMAL(19, 2)
+    FROM pos_transactions t ANTI JOIN covered USING (rnm, date)
+    WHERE date IN (SELECT date FROM covered UNION SELECT date FROM fetched)
+        AND NOT EXISTS (FROM fetched f WHERE f.rnm = t.rnm AND f.datetime = t.datetime
+                        AND f.order_number IS NOT DISTINCT FROM t.order_number)),
 {_SUMMARY_OF_NEW_LINES}
 """
 
@@ -154,6 +168,20 @@ QUALIFY row_number() OVER (versions ORDER BY received_at DESC, delivery_id DESC)
     AND deleted IS NOT TRUE
 """
 
+STORE_DAYS_FROM_CURRENT_ORDERS = f"""
+WITH {NEW_LINES},
+all_lines AS (
+    SELECT date, store_name, product, qty, revenue FROM new_lines
+    WHERE delivery_id IN (SELECT delivery_id FROM ({CURRENT_ORDERS}))
+    UNION ALL
+    SELECT date, store_name, product, qty::DECIMAL(19, 2), revenue::DECIMAL(19, 2)
+    FROM pos_transactions
+    ANTI JOIN (SELECT {order_time("date_wtz")}::DATE AS date FROM pos_orders) USING (date))
+SELECT date, store_name AS store, count(*) AS line_count, sum(qty)::DOUBLE AS qty,
+    sum(revenue)::DOUBLE AS revenue, count(DISTINCT product) AS product_rows
+FROM all_lines GROUP BY ALL
+"""
+
 REBOOKED_STORE_DAYS = f"""
 WITH {LINES},
 rebooked AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import catalogue, identity, monthly_products, weekly_products
 from tillbook.operators.menu import enrich_lines
 from tillbook.plans.inputs import load_menu, load_rules
-from tillbook.plans.monthly_report import MonthlyReport, completed_months
+from tillbook.plans.monthly_report import MonthlyReport
 from tillbook.plans.studies import export_catalogue
 from tillbook.scratch import materialize, scratch_path
 from tillbook.sources.warehouse import Warehouse
@@ -68,8 +68,7 @@ def weekly_menu_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report for every completed month, and return the months' summaries."""
-    source = Warehouse(spark, data_dir)
-    report = MonthlyReport(source, completed_months(source.lines()))
+    report = MonthlyReport.of_completed_months(Warehouse(spark, data_dir))
     report.write(scratch_path(spark, "monthly_report"))
     return report.summary()
 

@@ -28,7 +28,7 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_executive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's revenue, orders and average ticket against the weeks before."""
     lines = Warehouse(spark, data_dir).lines()
-    return traffic.executive_snapshot(rollups.daily_cells(lines), lines)
+    return traffic.executive_snapshot(rollups.daily_cells(lines), traffic.chain_order_weeks(lines))
 
 
 def weekly_chain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,9 @@ def weekly_traffic_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's average basket, net of returns, and its rank."""
     return traffic.basket_size(_order_weeks(spark, data_dir))
+
+
+def weekly_chain_basket(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The chain's average basket, net of returns, from the lines or from a catalog ``table``."""
+    lines = spark.table(table) if table else Warehouse(spark, data_dir).lines()
+    return traffic.chain_basket(traffic.chain_order_weeks(lines))

@@ -194,3 +194,18 @@ SELECT week_start, section, subject, sum(if(own_week = week_start, figure, 0)) A
 FROM (SELECT max(week_start) - 7 AS week_start FROM lines)
 JOIN figures ON own_week BETWEEN week_start - 7 AND week_start GROUP BY ALL
 """
+
+CHAIN_BASKET = f"""
+WITH {LINES},
+weeks AS (
+    SELECT week_start, order_key, sum(revenue)::DOUBLE AS revenue,
+        count(DISTINCT (if(order_key = 'number', '', store_name), order_number))
+            FILTER (NOT is_return AND order_number IS NOT NULL) AS order_count
+    FROM lines, (SELECT unnest(['number', 'store_number']) AS order_key)
+    WHERE in_store GROUP BY ALL),
+baskets AS (SELECT *, if(order_count > 0, revenue / order_count, 0) AS avg_basket FROM weeks)
+SELECT b.week_start, b.order_key, b.order_count, b.revenue, b.avg_basket,
+    coalesce(p.avg_basket, 0) AS prior_basket, b.avg_basket - prior_basket AS net_change,
+    100 * net_change / nullif(prior_basket, 0) AS change_pct
+FROM baskets b LEFT JOIN baskets p ON p.order_key = b.order_key AND p.week_start = b.week_start - 7
+"""

@@ -12,7 +12,7 @@ from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpel
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).stream("pos_transactions")
+    return Warehouse(spark, data_dir).stream("pos_transactions", once=True)
 
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ TRANSACTIONS = record(
     discount_amount=DOUBLE,
 )
 
+# Lines from a loader that only appends, and stamps each with the run that wrote it.
+LOADED_LINES = StructType(
+    [*record(line_id=LONG, load_id=LONG, loaded_at=LOCAL_TIME), *TRANSACTIONS]
+)
+
 PAYMENT = record(
     kkt_number=TEXT,
     bank_sum=DOUBLE,
@@ -141,6 +146,7 @@ PRODUCT_RULES = record(
 
 TABLES = {
     "pos_transactions": TRANSACTIONS,
+    "loaded_lines": LOADED_LINES,
     "pos_orders": ORDERS,
     "order_pages": ORDER_PAGES,
     "daily_sales": DAILY_SALES,

@@ -6,7 +6,7 @@ mark. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -23,10 +23,12 @@ from tillbook.sinks.journal import Journal
 from tillbook.sources.parquet import no_rows, read_parquet
 
 # The folder in which Spark puts rows whose partition value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
+DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
+
 
 class ForeignTableError(FileExistsError):
     """A path holds something other than a table that this library created with that layout."""
@@ -48,26 +50,29 @@ class Layout:
 
 
 def _partition_names(values: Iterable[Row]) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for (value,) in values}
+    return {NULL_PARTITION if value is None else str(value) for (value,) in values}
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str], mode: str, many: bool = True
+    rows: DataFrame, target: str, layout: Layout, mode: str, by_name: bool = False
 ) -> tuple[int, set[str]]:
-    """Append to, or overwrite, the partitions that ``rows`` fall into.
+    """Append to, or overwrite, the partitions that ``rows`` fall into, at a path or ``by_name``.
 
-    Returns the number of rows and the values that the first partition column took.
+    Returns the number of rows and those partitions.
     """
-    written = Observation()
+    written, column, many = Observation(), layout.column, layout.many_per_write
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    arranged = rows.hint("rebalance", *columns).observe(
-        written, F.count("*").alias("rows"), F.collect_set(F.struct(columns[0])).alias("values")
+    arranged = rows.hint("rebalance", column).observe(
+        written, F.count("*").alias("rows"), F.collect_set(F.struct(column)).alias("values")
     )
-    writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    # Opening a file takes as long for few rows as for many. Spark would leave ``many`` small
+    writer = arranged.write.mode(mode).options(**DYNAMIC_OVERWRITE)
+    # Opening a file takes as long for few rows as for many. Spark would leave many small
     # partitions to one task, which opens their files one after the other.
     with preferred_setting(rows.sparkSession, _MIN_TASK_SIZE, "4k") if many else nullcontext():
-        writer.partitionBy(*columns).parquet(path)
+        if by_name:
+            writer.insertInto(target)
+        else:
+            writer.partitionBy(column).parquet(target)
     return written.get["rows"], _partition_names(written.get["values"])
 
 
@@ -84,13 +89,14 @@ class StoredTable:
 
     def partitions(self, dates: DateRange = ALL_DATES) -> set[str]:
         """The stored partitions that can hold rows of ``dates``."""
-        folders = files.names_in(self.spark, self.path, f"{self.layout.column}=*")
-        values = {folder.partition("=")[2] for folder in folders}
+        values = {folder.partition("=")[2] for folder in self._folders()}
         if dates == ALL_DATES:
             return values
+        if dates.only:
+            return values & {self.layout.period.first_day(day).isoformat() for day in dates.only}
         first = self.layout.period.first_day(dates.first or date.min).isoformat()
         last = (dates.last or date.max).isoformat()
-        return {value for value in values - {_NULL_PARTITION} if first <= value <= last}
+        return {value for value in values - {NULL_PARTITION} if first <= value <= last}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall."""
@@ -132,12 +138,16 @@ class StoredTable:
         self.prepare()
         dated = F.col("date").isNotNull() & dates.covers()
         rows = rows.filter(dated)
-        stored = self.partitions(dates) - {_NULL_PARTITION}
-        if self.layout.column == "date" or not stored:
+        stored = self.partitions(dates) - {NULL_PARTITION}
+        days_of = {value: self.layout.period.days(date.fromisoformat(value)) for value in stored}
+        edges = {value for value, days in days_of.items() if not all(day in dates for day in days)}
+        if not edges:
             return self._overwrite(rows, stored)
-        # A partition is longer than a day, so those at the edges also hold rows to keep.
-        self.revise(stored, lambda old: old.filter(~dated).unionByName(rows))
-        return self.read_partitions(self.partitions(dates)).filter(dated).count()
+        # Only the partitions that reach beyond the dates hold rows to keep.
+        is_at_edge = self.layout.value().cast("string").isin(sorted(edges))
+        self.revise(edges, lambda old: old.filter(~dated).unionByName(rows.filter(is_at_edge)))
+        inside = self._overwrite(rows.filter(~is_at_edge), stored - edges)
+        return inside + self.read_partitions(edges).filter(dated).count()
 
     def revise(
         self,
@@ -151,7 +161,8 @@ class StoredTable:
         """
         self.prepare()
         if step is None or not self._journal.has_applied(step):
-            self._journal.commit(change(self.read_partitions(partitions)), partitions, step)
+            stored = self.partitions() & set(partitions)
+            self._journal.commit(change(self.read_partitions(stored)), stored, step)
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys``, and insert ``rows``.
@@ -177,13 +188,22 @@ class StoredTable:
         Every writing method does this itself. A job calls it first if it reads the table to decide
         what to write. Returns the partitions of the interrupted change.
         """
-        if files.exists(self.spark, self.path) and not files.exists(self.spark, self._mark):
+        if self._is_foreign():
             raise ForeignTableError(
                 f"{self.path} was not created as a table partitioned by {self.layout.column}. "
                 "Import it into a warehouse before writing to it."
             )
         return self._journal.recover()
 
+    def was_created_here(self) -> bool:
+        return files.exists(self.spark, self._mark)
+
+    def _is_foreign(self) -> bool:
+        return files.exists(self.spark, self.path) and not self.was_created_here()
+
+    def _folders(self) -> list[str]:
+        return files.names_in(self.spark, self.path, f"{self.layout.column}=*")
+
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
         count, reached = self._write(rows, "overwrite")
         # A dynamic overwrite only reaches the partitions for which there are new rows.
@@ -192,11 +212,14 @@ class StoredTable:
         return count
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
-        if not files.exists(self.spark, self._mark):
+        if not self.was_created_here():
             files.write_text(self.spark, self._mark)
-        column = self.layout.column
-        placed = rows.select(*self.schema.names).withColumn(column, self.layout.value())
-        return write_partitioned(placed, self.path, [column], mode, self.layout.many_per_write)
+        return write_partitioned(self._placed(rows), self.path, self.layout, mode)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, with the partition column last."""
+        others = [name for name in self.schema.names if name != self.layout.column]
+        return rows.select(*others, self.layout.value().alias(self.layout.column))
 
     def _write_empty(self, value: str) -> None:
         empty = no_rows(self.spark, self.schema).drop(self.layout.column)

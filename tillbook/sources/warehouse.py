@@ -1,22 +1,32 @@
-"""A folder of named tables."""
+"""Named tables, kept in a folder or in a database of Spark's catalog."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import files
-from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange
+from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange, latest_date
 from tillbook.schemas import TABLES
 from tillbook.scratch import scratch_path
 from tillbook.session import run_together
+from tillbook.sinks.catalog import CatalogTable
 from tillbook.sinks.tables import Layout, StoredTable
-from tillbook.sources.parquet import no_rows, read_parquet
+from tillbook.sources.parquet import MissingTableError, no_rows, read_parquet
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
+CATALOG_PREFIX = "catalog:"
+
+
+class RewritableTableError(ValueError):
+    """A stream was to follow a table whose files jobs replace, and would count their rows twice."""
 
 
 def _snapshot_name() -> Column:
@@ -36,13 +46,22 @@ class Warehouse:
     """Tables kept as ``<folder>/<name>.parquet``, each a Parquet file or a folder of such files.
 
     Any layout can be read. Jobs only change tables that a job or ``import_tables`` created, which
-    are partitioned as in ``LAYOUTS``.
+    are partitioned as in ``LAYOUTS``. In place of a folder, ``catalog:<database>`` gives a
+    ``CatalogWarehouse``.
     """
 
+    def __new__(cls, spark: SparkSession, folder: str) -> Warehouse:
+        return super().__new__(CatalogWarehouse if str(folder).startswith(CATALOG_PREFIX) else cls)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the tables' files."""
+        return self.folder
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -69,8 +88,23 @@ class Warehouse:
         """The transaction table: one row per item or modifier sold."""
         return self.read("pos_transactions", dates)
 
-    def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """A table as a stream of its files, present and future, in batches of bounded size."""
+    def latest_date(self) -> date:
+        """The day up to which there are lines. Of a partitioned table, only that day is opened."""
+        table = self.table("pos_transactions")
+        for day in sorted(table.partitions(DateRange(first=date.min)), reverse=True):
+            if not table.read_partitions([day]).isEmpty():
+                return date.fromisoformat(day)
+        return latest_date(self.lines())
+
+    def stream(
+        self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES, once: bool = False
+    ) -> DataFrame:
+        """A table as a stream of its files, present and future, in batches of bounded size.
+
+        A table that jobs rewrite is refused, unless the stream will catch up ``once`` and never be
+        resumed.
+        """
+        self._refuse_rewritable(name, once)
         path = self.path(name)
         if files.is_file(self.spark, path):
             # A file stream accepts a folder or a pattern, so a lone file is given as a pattern.
@@ -96,7 +130,7 @@ class Warehouse:
         def copy(name: str) -> int:
             if name in LAYOUTS:
                 return self.table(name).append(source.read(name))
-            source.read_as_found(name).write.parquet(self.path(name))
+            self._create(name, source.read_as_found(name))
             return self.read(name).count()
 
         return run_together(self.spark, {name: partial(copy, name) for name in present})
@@ -106,3 +140,72 @@ class Warehouse:
         copy = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
         copy.import_tables(self, *names)
         return copy
+
+    def _create(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(self.path(name))
+
+    def _refuse_rewritable(self, name: str, once: bool) -> None:
+        if not once and name in LAYOUTS and self.table(name).was_created_here():
+            raise RewritableTableError(
+                f"A refresh rewrites the files of {name} in {self.folder}, and a stream would count"
+                " their rows again. Follow the feed of an order-lines stream, which only appends."
+            )
+
+
+class CatalogWarehouse(Warehouse):
+    """The tables and views of one database, in any format. Jobs create those that are absent."""
+
+    @property
+    def database(self) -> str:
+        return self.folder.removeprefix(CATALOG_PREFIX)
+
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    @cached_property
+    def location(self) -> str:
+        return self.spark.catalog.getDatabase(self.database).locationUri
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
+    def read(self, name: str, dates: DateRange = ALL_DATES) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in TABLES[name]]
+        return self.read_as_found(name).select(*typed).filter(dates.covers())
+
+    def read_as_found(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise MissingTableError(f"There is no table {self.full_name(name)} in the catalog.")
+        return self.spark.table(self.full_name(name))
+
+    def latest_date(self) -> date:
+        is_partitioned = self.table("pos_transactions").was_created_here()
+        return super().latest_date() if is_partitioned else latest_date(self.lines())
+
+    def stream(
+        self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES, once: bool = False
+    ) -> DataFrame:
+        self._refuse_rewritable(name, once)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.table(self.full_name(name)).select(*TABLES[name].names)
+
+    def side_table(self, name: str, schema: StructType, layout: Layout) -> StoredTable:
+        return CatalogTable(self.spark, self.full_name(name), self.path(name), schema, layout)
+
+    def _create(self, name: str, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self.full_name(name), "parquet")
+
+
+@contextmanager
+def scratch_catalog(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new database in the scratch folder, which is dropped again after the block."""
+    database = f"tillbook_{uuid4().hex}"
+    location = scratch_path(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    try:
+        yield Warehouse(spark, CATALOG_PREFIX + database)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

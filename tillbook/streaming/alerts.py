@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook import files
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds
 from tillbook.functions.amounts import exact_sum
-from tillbook.functions.calendar import WEEK, DateRange
 from tillbook.functions.lines import is_cash
 from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.joins import join_summary
-from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
-from tillbook.sinks.tables import write_partitioned
-from tillbook.sources.parquet import read_parquet
+from tillbook.schemas import DATE, DOUBLE, FLAG, LOCAL_TIME, LONG, TEXT, record
 from tillbook.streaming.live_table import LiveTable
 
 
@@ -109,8 +105,9 @@ class PlanOverruns(LiveTable):
 class StockoutAlerts(LiveTable):
     """Stretches in which a store keeps selling without tapioca, reported while they last.
 
-    An alert depends on every sale of its day, which is too much for streaming state. Each batch
-    adds its sales to a log, and the store days that it touches are assessed afresh from that log.
+    An alert depends on every sale of its day, which is too much for streaming state. Each batch is
+    folded once into a table with one row per store and time of sale, and the store days that it
+    touches are assessed afresh from that table.
     """
 
     def __init__(
@@ -118,7 +115,10 @@ class StockoutAlerts(LiveTable):
     ) -> None:
         super().__init__(spark, folder)
         self._limits = limits
-        self._log_path = f"{folder}/moments"
+        self._moments = self._table(
+            "moments",
+            record(store=TEXT, date=DATE, datetime=LOCAL_TIME, kopecks=LONG, is_marked=FLAG),
+        )
         self._alerts = self._table(
             "alerts",
             record(
@@ -139,21 +139,13 @@ class StockoutAlerts(LiveTable):
         return gaps.moments(batch, F.col("in_stock"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = [f"{WEEK.column}={week}" for week in self._alerts.partitions_of(batch)]
-        has_history = any(files.exists(self.spark, f"{self._log_path}/{week}") for week in weeks)
-        self._log(batch, batch_id)
+        days = self._moments.partitions_of(batch)
+        self._moments.revise(
+            days, lambda stored: gaps.merge_moments(stored.unionByName(batch)), f"batch_{batch_id}"
+        )
         touched = batch.select(*STORE_DAY).distinct()
-        moments = batch
-        if has_history:
-            logged = read_parquet(self.spark, self._log_path, batch.schema, weeks)
-            in_range = logged.filter(DateRange.spanning(batch).covers())
-            moments = gaps.merge_moments(join_summary(in_range, touched, STORE_DAY, "left_semi"))
+        moments = join_summary(self._moments.read_partitions(days), touched, STORE_DAY, "left_semi")
         self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
-
-    def _log(self, moments: DataFrame, batch_id: int) -> None:
-        """A batch has a folder of its own in each week, so a repeat only replaces itself."""
-        entries = moments.select("*", WEEK.of(), F.lit(batch_id).alias("batch"))
-        write_partitioned(entries, self._log_path, [WEEK.column, "batch"], "overwrite")

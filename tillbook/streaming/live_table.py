@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook import files
-from tillbook.functions.calendar import WEEK
+from tillbook.functions.calendar import DAY
 from tillbook.scratch import staged
 from tillbook.sinks.exports import write_parquet
 from tillbook.sinks.tables import Layout, StoredTable
@@ -63,9 +63,9 @@ class LiveTable(ABC):
         with staged(self.spark, self.condense(batch)) as rows:
             self.apply(rows, batch_id)
 
-    def _table(self, name: str, schema: StructType, day: str = "date") -> StoredTable:
-        """One of the job's tables. A batch rewrites only the weeks that it touches."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, Layout.by(WEEK, day))
+    def _table(self, name: str, schema: StructType) -> StoredTable:
+        """One of the job's tables. A batch rewrites only the days that it touches."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, Layout.by(DAY))
 
     def _fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as they were before the first start, so that a restart goes by the same."""
@@ -76,31 +76,3 @@ class LiveTable(ABC):
         stored = write_parquet(rows, self.folder, attempt)
         files.write_text(self.spark, f"{self.folder}/{attempt}/_complete")
         return stored
-
-
-class DailyDigest(LiveTable):
-    """A result per day, derived from running totals that are finer than it.
-
-    The changed totals of a batch are upserted, and the digest of their weeks is derived afresh.
-    """
-
-    keys: tuple[str, ...]
-    totals_schema: StructType
-    digest_schema: StructType
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._totals = self._table("totals", self.totals_schema)
-        self._digest = self._table("digest", self.digest_schema)
-
-    @abstractmethod
-    def digest(self, totals: DataFrame) -> DataFrame:
-        """The result for whole days, from all their totals."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, batch.select(*self.keys))
-        weeks = self._totals.partitions_of(batch)
-        self._digest.replace(self.digest(self._totals.read_partitions(weeks)), weeks)
-
-    def read(self) -> DataFrame:
-        return self._digest.read_or_empty()

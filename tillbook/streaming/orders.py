@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.calendar import seconds_between
 from tillbook.operators import flatten
-from tillbook.schemas import DATE, FLAG, INT, LONG, ORDERS, TRANSACTIONS, record
+from tillbook.schemas import DATE, INT, LONG, ORDERS, TRANSACTIONS, record
 from tillbook.sources.parquet import read_parquet
-from tillbook.streaming.live_table import DailyDigest, resumable
+from tillbook.sources.warehouse import DEFAULT_BATCH_BYTES
+from tillbook.streaming.live_table import LiveTable, resumable
 
 _LINE_KEY = record(delivery_id=LONG, item_no=INT, position_no=INT)
 DELIVERED_LINES = StructType([*_LINE_KEY, *TRANSACTIONS])
+_DELIVERY_COUNTS = ("deliveries", "order_count", "late_deliveries")
 
 
 class OrderLineFeed:
@@ -52,49 +54,66 @@ class OrderLineFeed:
         return read_parquet(self.spark, f"{self.folder}/untimed_orders", ORDERS)
 
 
-class LateOrderWatch(DailyDigest):
-    """Per sales point and day: repeats, and orders that came after the day's refresh had run."""
-
-    keys = ("point_id", "date", "number")
-    totals_schema = record(
-        point_id=LONG,
-        date=DATE,
-        number=LONG,
-        deliveries=LONG,
-        late_deliveries=LONG,
-        max_delay_seconds=LONG,
-    )
-    digest_schema = record(
-        point_id=LONG,
-        date=DATE,
-        deliveries=LONG,
-        order_count=LONG,
-        late_deliveries=LONG,
-        needs_refresh=FLAG,
-        max_delay_seconds=LONG,
-    )
+def follow_feed(
+    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The lines that the ``OrderLineFeed`` in ``folder`` appends, as a stream for other jobs."""
+    reader = spark.readStream.schema(DELIVERED_LINES).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{folder}/lines").select(*TRANSACTIONS.names)
+
+
+class LateOrderWatch(LiveTable):
+    """Per sales point and day: repeats, and orders that came after the day's refresh had run.
+
+    The stream keeps no state. The numbers seen so far lie in a table that is only appended to, and
+    a batch adds its counts, with the numbers that are not there yet, to the totals of its days.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        counts = dict.fromkeys((*_DELIVERY_COUNTS, "max_delay_seconds"), LONG)
+        self._totals = self._table("totals", record(point_id=LONG, date=DATE, **counts))
+        self._seen = self._table(
+            "numbers", record(point_id=LONG, date=DATE, number=LONG, batch=LONG)
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_late = F.col("received_at").cast("date") > F.col("date")
+        timed = stream.withColumn("sold_at", flatten.order_time()).dropna(subset=["sold_at"])
+        return timed.select("point_id", "number", "received_at", "sold_at")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        sold_on = F.col("sold_at").cast("date")
         delay = F.floor(seconds_between("sold_at", "received_at")).cast("long")
-        return (
-            stream.withColumn("sold_at", flatten.order_time())
-            .filter(F.col("sold_at").isNotNull())
-            .withColumn("date", F.col("sold_at").cast("date"))
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(is_late).alias("late_deliveries"),
-                F.max(delay).alias("max_delay_seconds"),
-            )
+        return batch.groupBy("point_id", sold_on.alias("date"), "number").agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(F.col("received_at").cast("date") > sold_on).alias("late_deliveries"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._totals.partitions_of(batch)
+        # What an interrupted attempt at this batch has appended does not count as seen.
+        seen = self._seen.read_partitions(days).filter(F.col("batch") < batch_id)
+        numbered = batch.dropna(subset=["number"])
+        new = numbered.join(seen, ["point_id", "date", "number"], "left_anti")
+        self._seen.append(new.withColumn("batch", F.lit(batch_id).cast("long")))
+
+        numberless = F.when(F.col("number").isNull(), F.col("deliveries")).otherwise(0)
+        additions = batch.withColumn("order_count", numberless).unionByName(
+            new.select("point_id", "date", F.lit(1).alias("order_count")), allowMissingColumns=True
         )
 
-    def digest(self, totals: DataFrame) -> DataFrame:
-        orders = F.when(F.col("number").isNull(), F.col("deliveries")).otherwise(1)
-        return totals.groupBy("point_id", "date").agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.sum(orders).alias("order_count"),
-            F.sum("late_deliveries").alias("late_deliveries"),
-            (F.sum("late_deliveries") > 0).alias("needs_refresh"),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        def add_batch(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(additions, allowMissingColumns=True)
+            return both.groupBy("point_id", "date").agg(
+                *(F.sum(name).alias(name) for name in _DELIVERY_COUNTS),
+                F.max("max_delay_seconds").alias("max_delay_seconds"),
+            )
+
+        self._totals.revise(days, add_batch, step=f"batch_{batch_id}")
+
+    def read(self) -> DataFrame:
+        needs_refresh = (F.col("late_deliveries") > 0).alias("needs_refresh")
+        return self._totals.read_or_empty().select(
+            "point_id", "date", *_DELIVERY_COUNTS, needs_refresh, "max_delay_seconds"
         )

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import exact_sum, to_doubles
-from tillbook.functions.calendar import DAY, DateRange
+from tillbook.functions.calendar import DAY
 from tillbook.functions.lines import is_fiscal
 from tillbook.operators import gaps, rollups
 from tillbook.operators.ranking import top_per_period
 from tillbook.schemas import DATE, DOUBLE, INT, LOCAL_TIME, LONG, TEXT, record
-from tillbook.streaming.live_table import DailyDigest, LiveTable
+from tillbook.streaming.live_table import LiveTable
 
 LEADER_COUNT = 10
 
@@ -36,38 +34,48 @@ class LiveDailySales(LiveTable):
         return self._cells.read_or_empty()
 
 
-class ProductLeaders(DailyDigest):
+class ProductLeaders(LiveTable):
     """Each day's best-selling products across the chain. Returns can push one off the list."""
 
-    keys = ("date", "product")
-    totals_schema = record(date=DATE, product=TEXT, revenue=DOUBLE, qty=DOUBLE)
-    digest_schema = record(date=DATE, rank=INT, product=TEXT, revenue=DOUBLE, qty=DOUBLE)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        figures = {"product": TEXT, "revenue": DOUBLE, "qty": DOUBLE}
+        self._totals = self._table("totals", record(date=DATE, **figures))
+        self._leaders = self._table("leaders", record(date=DATE, rank=INT, **figures))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return to_doubles(
             stream.filter(F.col("product").isNotNull() & ~F.col("is_topping") & is_fiscal())
-            .groupBy(*self.keys)
+            .groupBy("date", "product")
             .agg(exact_sum("revenue").alias("revenue"), exact_sum("qty").alias("qty"))
         )
 
-    def digest(self, totals: DataFrame) -> DataFrame:
-        return top_per_period(totals, DAY, [F.desc("revenue"), "product"], LEADER_COUNT)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._totals.merge(batch, batch.select("date", "product"))
+        totals = self._totals.read_partitions(self._totals.partitions_of(batch))
+        self._leaders.replace(
+            top_per_period(totals, DAY, [F.desc("revenue"), "product"], LEADER_COUNT)
+        )
+
+    def read(self) -> DataFrame:
+        return self._leaders.read_or_empty()
 
 
 class TradingSpells(LiveTable):
     """Each store's unbroken spells of selling. A late line can join two of them into one.
 
     Spark's session windows only emit behind a watermark, which would drop late lines. The table of
-    spells is therefore the state, and each batch is folded into it exactly once.
+    spells is therefore the state, and each batch is folded into it exactly once. It holds them cut
+    at midnight, so that a line changes its own day only; they are joined again when read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 60) -> None:
         super().__init__(spark, folder)
         self._pause_minutes = pause_minutes
-        schema = record(
-            store=TEXT, first_at=LOCAL_TIME, last_at=LOCAL_TIME, line_count=LONG, kopecks=LONG
+        times = {"date": DATE, "first_at": LOCAL_TIME, "last_at": LOCAL_TIME}
+        self._spells = self._table(
+            "spells", record(store=TEXT, **times, line_count=LONG, kopecks=LONG)
         )
-        self._spells = self._table("spells", schema, day="last_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return gaps.sales_by_store(stream).select("store", "date", "datetime", "revenue")
@@ -76,19 +84,13 @@ class TradingSpells(LiveTable):
         return gaps.spell_pieces(batch, self._pause_minutes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        (earliest,) = batch.agg(F.min("first_at")).first()
-        if earliest is None:
-            return
-        # A spell that ended a whole pause before the batch begins cannot be affected by it.
-        reach = earliest - timedelta(minutes=self._pause_minutes)
-        self._spells.revise(
-            self._spells.partitions(DateRange(first=reach.date())),
-            lambda stored: gaps.join_spells(stored.unionByName(batch), self._pause_minutes),
-            step=f"batch_{batch_id}",
-        )
+        def fold_in(stored: DataFrame) -> DataFrame:
+            return gaps.join_spells(stored.unionByName(batch), self._pause_minutes, gaps.STORE_DAY)
+
+        self._spells.revise(self._spells.partitions_of(batch), fold_in, step=f"batch_{batch_id}")
 
     def read(self) -> DataFrame:
-        return self._spells.read_or_empty().select(
+        return gaps.join_spells(self._spells.read_or_empty(), self._pause_minutes).select(
             "store",
             F.col("first_at").alias("spell_start"),
             F.col("last_at").alias("spell_end"),
