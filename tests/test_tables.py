@@ -10,7 +10,7 @@ from tests.builders import daily, day, frame, line, tuples, write_tables
 from tests.stops import stopped_while_writing
 from tillbook.functions.calendar import DAY, MONTH, DateRange
 from tillbook.schemas import DAILY_SALES
-from tillbook.scratch import checkpoint_folder, materialize, staged
+from tillbook.scratch import checkpoint_folder, materialize, release, staged
 from tillbook.session import preferred_setting
 from tillbook.sinks.exports import write_csv, write_json_lines, write_parquet
 from tillbook.sinks.tables import ForeignTableError, Layout, StoredTable
@@ -133,6 +133,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert not any(path.exists() for path in paths)
 
 
+def test_only_a_scratch_table_can_be_released(spark, table):
+    rows = materialize(spark.range(3))
+    paths = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+    release(rows)
+    assert paths and not any(path.exists() for path in paths)
+    with pytest.raises(KeyError):
+        release(table.read())
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -45,10 +45,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 class OwnFolder:
     """A new, uniquely named folder. Only folders made this way, in this run, can be discarded."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, label: str, create: bool = True) -> None:
+        """Without ``create``, the folder is left for one of Spark's writers to make."""
         self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
+        if create:
+            self._system.mkdirs(self._location)
 
     def discard(self) -> None:
         self._system.delete(self._location, True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.lines import ORDER_KEY, is_basket_line
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, release
 
 PAIR = ("product_a", "product_b")
 
@@ -163,7 +163,10 @@ def _grow_sets(baskets: DataFrame, threshold: int) -> list[DataFrame]:
             return levels
         extensible = grown.filter(F.col("index") + 1 < F.size("rest"))
         kept = extensible.join(levels[-1], "products", "left_semi")
-        stems = materialize(_add_up(kept.withColumn("rest", rest_after), "products", "rest"))
+        longer = materialize(_add_up(kept.withColumn("rest", rest_after), "products", "rest"))
+        if len(levels) > 1:
+            release(stems)
+        stems = longer
 
 
 def frequent_baskets(lines: DataFrame, min_share: float = 0.001, min_orders: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_summary, with_group_figures
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, release
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links.withColumnRenamed("parent", "root")
 
 

@@ -7,12 +7,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache, partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.files import OwnFolder
 from tillbook.session import run_together
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -51,9 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, from which it decides whether a join may broadcast the rows.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, _run_folder(spark), "rows", create=False)
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables from ``materialize`` that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).discard()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
