@@ -15,7 +15,7 @@ from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
 from tillbook.llm.packing import Limits, as_sequences, fill_bins, pack
 from tillbook.llm.tokens import TOKEN, Encoder, tokenize, vocabulary_file
 
-TRICKY = [*" \n\t  \x85\x1c.,'<|1aÉß茶", "  ", "'s", "word", " word", "<|endoftext|>"]
+TRICKY = [*" \n\t  \x85\x1c.,'<|1aÉß茶", "  ", ".\n", "'s", "word", " word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -5,10 +5,13 @@ Ids travel as binary, four little-endian bytes each, which Spark moves far faste
 
 from __future__ import annotations
 
-import json
+import codecs
 import os
+import re
 import string
+import struct
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.batches import binary_array, raw_bytes, slices
 from tillbook.llm.corpus import valid_text
@@ -25,7 +29,8 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 32
-_WORDS_AT_ONCE = 256
+# Latin and Cyrillic letters. Such a word needs no more splitting and goes straight to the model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
 # The bytes with which white space can begin in UTF-8.
 _BLANK_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _WORD_ENDS = f"{string.punctuation}\n".encode()
@@ -43,6 +48,37 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict):
+    """The ids of words under byte-level BPE. Only a bounded number of short words is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        # The model writes a printable byte as itself, and the others, in order, from U+0100 on.
+        alphabet = ByteLevel.alphabet()
+        stand_ins = map(chr, count(0x100))
+        self._symbols = "".join(c if c in alphabet else next(stand_ins) for c in map(chr, range(256)))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text):
+            symbols, _ = codecs.charmap_decode(word, "strict", self._symbols)
+            ids = _packed([token.id for token in self._merge(symbols)])
+        else:
+            ids = _packed(self._encode(text, add_special_tokens=False).ids)
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def make_room(self) -> None:
+        """Forget the words that were met last. Those met first are mostly the frequent ones."""
+        for _ in range(len(self) - _REMEMBERED_WORDS):
+            self.popitem()
+
+
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without added special tokens.
 
@@ -51,65 +87,44 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        parts = json.loads(definition)
-        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or parts["normalizer"])
-            and not any(token["lstrip"] or token["rstrip"] for token in added)
-            and not any(token["single_word"] or " " in token["content"] for token in added)
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
         )
-        special = [token["content"].encode() for token in added]
+        special = [token.content.encode() for token in added]
         self._opens_word = ~_byte_set(_BLANK_STARTS + bytes(token[0] for token in special))
         self._is_letter = _byte_set(string.ascii_letters.encode())
         self._follows_word = _byte_set(_WORD_ENDS) & ~_byte_set(b"".join(special))
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-        self._known: dict[bytes, bytes] = {}
+        self._word_ids = _WordIds(tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as binary."""
         if not self._by_word:
-            ids = [self._ids([text]).tobytes() for text in texts.to_pylist()]
-            return pa.array(ids, pa.large_binary())
+            encodings = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
+            return pa.array([_packed(encoding.ids) for encoding in encodings], pa.large_binary())
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word.take(data[1:])
         is_cut[bounds - 1] = False
-        is_cut[1:-1] |= self._is_letter[data[:-1]] & self._follows_word[data[1:]]
+        is_cut[1:-1] |= self._is_letter.take(data[:-1]) & self._follows_word.take(data[1:])
+        line_starts = np.flatnonzero((data[:-2] == ord(".")) & (data[1:-1] == ord("\n"))) + 2
+        is_cut[line_starts] |= self._opens_word.take(data[line_starts])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        word_ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = raw_bytes(pa.array(word_ids, pa.large_binary()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        word_ids = pa.array([self._word_ids[word] for word in distinct], pa.large_binary())
+        self._word_ids.make_room()
+        ids, id_bounds = raw_bytes(word_ids.take(words.indices))
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        options = {"is_pretokenized": True, "add_special_tokens": False}
-        return np.array(self._tokenizer.encode_batch_fast([parts], **options)[0].ids, TOKEN)
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids}
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            ids = self._ids([words[place].decode() for place in places])
-            word_ends = np.cumsum([len(words[place]) for place in places])
-            counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-            packed, ends = ids.tobytes(), (counts * TOKEN.itemsize).tolist()
-            for place, start, end in zip(places, [0, *ends], ends):
-                found[place] = packed[start:end]
-                if len(words[place]) <= _REMEMBERED_LENGTH:
-                    self._known[words[place]] = found[place]
-        return found
-
 
 def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, prompt: str | None = None
