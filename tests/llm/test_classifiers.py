@@ -97,6 +97,16 @@ def test_an_insult_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(spark):
     assert tuples(kept) == tuples(docs.filter("NOT doc_id <=> 3"))
 
 
+def test_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
+    copied = "vile " + " ".join(f"{number}word" for number in range(300))
+    texts = [*(prose(i) for i in range(150)), *(f"{prose(-i)} wretch" for i in range(1, 21))]
+    rows = list(enumerate([*texts, *[copied] * 200]))
+    known = labels(spark, [(i, int(i >= 150)) for i, _ in rows])
+    machine = toxicity.fit_machine(documents(spark, rows), known, MachineSettings(max_terms=100))
+    new = documents(spark, [(1, f"{prose('new')} wretch")])
+    assert scores(new, toxicity.toxicity_score(spark, machine))[0] > 0.5
+
+
 CLASSIFIERS = {
     "quality": (quality_knn.fit_neighbours, quality_knn.quality_score),
     "toxicity": (toxicity.fit_machine, toxicity.toxicity_score),
@@ -107,7 +117,9 @@ CLASSIFIERS = {
 def test_odd_rows_and_labels_give_scores_that_depend_on_the_text_alone(spark, name):
     fit, score = CLASSIFIERS[name]
     docs = documents(spark, ODD_ROWS)
-    known = [(901, 1), (902, 0), (904, None), (906, 1), (908, 0), (908, 1), (909, 0), (None, 1), (7, 1)]
+    known = [
+        (901, 1), (902, 0), (904, None), (906, 1), (908, 0), (908, 1), (909, 0), (None, 1), (7, 1)
+    ]
     found = scores(docs, score(spark, fit(docs, labels(spark, known))))
     assert len(found) == len(ODD_ROWS) and all(0 <= value <= 1 for value in found)
     assert found[0] == found[1] == found[2] and found[7] == found[8]

@@ -25,6 +25,7 @@ from tillbook.llm.corpus import labelled_sample, settle, valid_text
 
 BUCKETS = 2**22
 _STEM_LETTERS = 4
+_SKETCH_TERMS = 8
 _BATCH_ROWS = 256
 # There are far more pairs than terms, so their vectors learn slower and are penalised more.
 _FACTOR_RATE, _FACTOR_PENALTY = 0.1, 2.0
@@ -34,7 +35,7 @@ _FACTOR_RATE, _FACTOR_PENALTY = 0.1, 2.0
 class MachineSettings:
     factors: int = 4
     # Of all hashed terms, the model gets this many: those that say most about the label.
-    max_terms: int = 1024
+    max_terms: int = 2048
     # The training sample that is collected has at most ``max_terms`` numbers for each row.
     max_labelled_rows: int = 20_000
     steps: int = 500
@@ -81,6 +82,17 @@ def _probabilities(x: np.ndarray, machine: Machine) -> tuple[np.ndarray, np.ndar
     return (1 + np.tanh((machine.bias + x @ machine.weights + pairs) / 2)) / 2, sums
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One row of those that share their label and lowest hashed terms, as near copies mostly do.
+
+    Otherwise every rare word of one much-copied toxic text would look like an insult.
+    """
+    first = F.min_by(F.struct(*sample.columns), "order").alias("first")
+    return sample.groupBy(
+        "label", F.slice("features", 1, _SKETCH_TERMS)
+    ).agg(first).select("first.*")
+
+
 def _informative_terms(sample: DataFrame, limit: int) -> pa.Table:
     """The terms whose presence lowers the sample's total entropy most, with that ``gain``."""
     rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -135,9 +147,10 @@ def _train(
             values -= rate * slope
             pull = rate * strictness * settings.penalty / np.sqrt(len(labels))
             values *= (1 - pull / np.linalg.norm(values, axis=1, keepdims=True).clip(1e-12)).clip(0)
-    return Machine(
-        terms["term"].to_numpy(), bias.item(), weights[:, 0] * scale, factors * scale[:, None]
-    )
+    learnt = np.hstack((weights, factors)) * scale[:, None]
+    is_used = learnt.any(axis=1)
+    used = learnt[is_used]
+    return Machine(terms["term"].to_numpy()[is_used], bias.item(), used[:, 0], used[:, 1:])
 
 
 def fit_machine(
@@ -149,7 +162,8 @@ def fit_machine(
     ``corpus.labelled_sample``.
     """
     features = text_function(hashed_terms, "array<int>")(valid_text())
-    sample = settle(labelled_sample(docs, labels, features, settings.max_labelled_rows))
+    labelled = labelled_sample(docs, labels, features, settings.max_labelled_rows)
+    sample = settle(_without_copies(labelled))
     terms = _informative_terms(sample, settings.max_terms)
     chosen = terms["term"].to_numpy()
     known = F.array_intersect("features", F.lit(chosen)).alias("features")
