@@ -60,9 +60,10 @@ def test_the_distance_by_hand():
     assert jensen_shannon_distance(counts, np.array([1, 1, 0])) == pytest.approx([0, 1, halfway, 1])
 
 
-def test_references_count_every_document_that_passes_the_base(spark):
+def test_references_count_every_document_that_is_not_plain_junk(spark):
     sound = [(i, prose(i), "en") for i in range(40)]
-    rows = [*sound, (90, "spam " * 500, "en"), (91, prose(0), None), (92, None, "fr")]
+    junk = [(89, prose(1).replace(" ", " | "), "en"), (90, "spam " * 500, "en")]
+    rows = [*sound, *junk, (91, prose(0), None), (92, None, "fr")]
     english, unnamed = language_references(documents(spark, rows), QualityRules(common_words=10))
     counts = Counter(word for _, text, _ in sound for word in text.split())
     assert (english.lang, unnamed.lang) == ("en", None)
@@ -71,6 +72,12 @@ def test_references_count_every_document_that_passes_the_base(spark):
     assert english.character_counts.sum() == sum(len(text) for _, text, _ in sound)
 
 
+def test_the_smallest_languages_share_a_reference(spark):
+    rows = [(i, prose(i), lang) for i, lang in enumerate(["en", "en", "de", "fr", None])]
+    references = language_references(documents(spark, rows), QualityRules(max_languages=1))
+    assert [(one.lang, one.word_counts.sum()) for one in references] == [(None, 180), ("en", 120)]
+
+
 def test_junk_goes_and_prose_of_any_language_and_length_stays(spark):
     clean = [(i, prose(i, 10 + 5 * i), "en") for i in range(80)]
     foreign = [(100 + i, prose(i, 100).translate(OTHER_LETTERS), "uk") for i in range(40)]

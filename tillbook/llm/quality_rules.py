@@ -1,16 +1,18 @@
 """Quality rules: counts of symbols and repetition, and the distance from a language's habits.
 
 Each language of the corpus has two reference histograms, taken from all its documents that pass the
-base rules: one of character classes and one of its commonest words. A document is kept if both of
-its own histograms are close to those of one language, by the Jensen-Shannon distance.
+base rules and have few symbols: one of character classes and one of its commonest words. A document
+is kept if both of its own histograms are close to those of one language, by the Jensen-Shannon
+distance.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import islice
 from math import log
 from typing import NamedTuple
 
@@ -34,6 +36,7 @@ from tillbook.llm.corpus import WHITE_SPACE, settle, valid_text
 SYMBOLS = b"#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol")
 _REPEAT_WINDOW = 5
+_LONGEST_COMMON_WORD = 64
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -42,13 +45,15 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     # Distances lie between 0 and 1. The limits are widened by what chance explains at a length.
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.2
     max_word_distance: float = 0.3
     # Histograms of fewer characters or words are too noisy to be judged.
     min_characters_judged: int = 200
     min_words_judged: int = 50
     common_words: int = 32
-    # References are broadcast, so only this many languages, the largest, get one.
+    # A document with more symbols per word than this is no example of its language.
+    max_reference_symbols: float = 0.1
+    # References go to every task, so beyond this many the smallest languages share one.
     max_languages: int = 256
 
 
@@ -115,6 +120,12 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(rows, None, len(texts)) - np.bincount(distinct >> 32, None, len(texts))
 
 
+def _symbols(texts: pa.Array) -> np.ndarray:
+    data, bounds = raw_bytes(texts)
+    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    return np.diff(np.searchsorted(np.flatnonzero(is_symbol.take(data)), bounds))
+
+
 def _fails_base(n_words: np.ndarray, n_repeated: np.ndarray, rules: QualityRules) -> np.ndarray:
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
 
@@ -145,11 +156,12 @@ def _judged(
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Per language, the ``count`` of each word and character class in texts that pass the base."""
+    """Per language, the ``count`` of each word and character class in its exemplary texts."""
     for batch in batches:
         for part in (batch[rows] for rows in slices(batch["text"])):
             words = split_words(part["text"])
             passes = ~_fails_base(words.total(), _repeated_words(words), rules)
+            passes &= _symbols(part["text"]) <= rules.max_reference_symbols * words.total()
             langs = part["lang"].dictionary_encode(null_encoding="encode")
             lang_of = langs.indices.to_numpy().astype(np.int64)
             pairs = (lang_of[words.rows] << 32 | words.codes)[passes[words.rows]]
@@ -166,9 +178,15 @@ def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """The references of the corpus, largest language first. A null ``lang`` is a language too."""
+    """The references of the corpus, largest first.
+
+    Documents whose ``lang`` is null or not among the largest are pooled in one without a name.
+    """
+    lang = F.col("lang").cast("string")
+    sizes = docs.groupBy(lang.alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
+    named = [row.lang for row in sizes.take(rules.max_languages)]
     counts = settle(
-        docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
+        docs.select(F.when(lang.isin(named), lang).alias("lang"), valid_text().alias("text"))
         .mapInArrow(
             lambda batches: _tallies(batches, rules),
             "lang string, is_word boolean, name string, count long",
@@ -176,36 +194,32 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         .groupBy("lang", "is_word", "name")
         .agg(F.sum("count").alias("count"))
     )
-    largest = (
-        counts.filter("is_word")
-        .groupBy(F.col("lang").alias("language"))
-        .agg(F.sum("count").alias("total"))
-        .orderBy(F.desc("total"), "language")
-        .limit(rules.max_languages)
+    by_count = Window.partitionBy("lang", "is_word").orderBy(F.desc("count"), "name")
+    leading = (
+        counts.filter(F.length("name") <= _LONGEST_COMMON_WORD)
+        .withColumn("rank", F.row_number().over(by_count))
+        .filter(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES)))
     )
-    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("count"), "name"))
-    leading = counts.withColumn("rank", rank).filter(
-        F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES))
-    )
-    rows = leading.join(F.broadcast(largest), F.col("lang").eqNullSafe(F.col("language"))).collect()
-    rows.sort(key=lambda row: (-row.total, repr(row.lang), row.rank))
-    references = []
-    for (lang, total), own in groupby(rows, lambda row: (row.lang, row.total)):
-        tally = {(row.is_word, row.name): row["count"] for row in own}
-        words = [name for is_word, name in tally if is_word][: rules.common_words]
-        common = [tally[True, word] for word in words]
-        by_class = np.array([tally.get((False, name), 0) for name in CHARACTER_CLASSES])
-        references.append(Reference(lang, by_class, words, np.array([*common, total - sum(common)])))
-    return references
+    tallies: defaultdict[tuple, dict[str, int]] = defaultdict(dict)
+    for row in sorted(leading.collect(), key=lambda row: row.rank):
+        tallies[row.lang, row.is_word][row.name] = row["count"]
+
+    def reference(language: str | None, total: int) -> Reference:
+        common = dict(islice(tallies[language, True].items(), rules.common_words))
+        by_word = [*common.values(), total - sum(common.values())]
+        by_class = [tallies[language, False].get(name, 0) for name in CHARACTER_CLASSES]
+        return Reference(language, np.array(by_class), list(common), np.array(by_word))
+
+    totals = counts.filter("is_word").groupBy("lang").agg(F.sum("count").alias("total"))
+    return [reference(*row) for row in totals.orderBy(F.desc("total"), "lang").collect()]
 
 
 def _verdicts(texts: pa.Array, references: list[Reference], rules: QualityRules) -> pa.Array:
     words, characters = split_words(texts), _character_counts(texts)
-    data, bounds = raw_bytes(texts)
     base = {
         "n_words": words.total(),
         "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(np.isin(data, list(SYMBOLS))), bounds)),
+        "n_symbols": _symbols(texts),
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": _repeated_words(words),
     }
@@ -248,12 +262,12 @@ def judge_documents(
 ) -> DataFrame:
     """Each row's ``doc_id``, its counts, and whether it is ``kept``.
 
-    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that equal an earlier line) and ``n_repeat_words`` (words inside five-word
-    windows that the text has twice). Too few or too many repeated words make ``base_failed``.
-    ``reference_lang`` is the language that fits best, whatever the row's own ``lang`` says, with
-    its ``character_distance`` and ``word_distance``; of two that tie the earlier is named. Without
-    references these three are null and the base rules decide alone.
+    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
+    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
+    inside five-word windows that the text has twice). Too few or too many repeated words make
+    ``base_failed``. ``reference_lang`` is the language that fits best, whatever the row's own
+    ``lang`` says, with its ``character_distance`` and ``word_distance``; of two that tie the
+    earlier is named. Without references these three are null and the base rules decide alone.
 
     Null and blank texts have no words and fail the base. Texts of any length are read whole. Every
     row is judged by itself, also if it repeats or its id is null. Other columns are ignored, and
@@ -265,4 +279,6 @@ def judge_documents(
         + ", base_failed boolean, kept boolean, reference_lang string,"
         " character_distance double, word_distance double",
     )
-    return docs.select("doc_id", verdict(valid_text()).alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", verdict(valid_text()).alias("verdict")).select(
+        "doc_id", "verdict.*"
+    )
