@@ -8,11 +8,15 @@ no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import line_dedup, queries, simhash, toxicity
+from tillbook.llm import line_dedup, packing, queries, simhash, toxicity
 from tillbook.llm.corpus import DOCUMENT_COLUMNS, WORD, read_table, settle
+from tillbook.scratch import release
+from tillbook.session import build_session
 
 
 def _with_new_length(docs: DataFrame) -> DataFrame:
@@ -58,8 +62,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each hands over a table in the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = settle(stage(spark, docs, sf_dir))
+    first, *middle, last = (stage for _, stage in STAGES)
+    docs = settle(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in middle:
+        earlier, docs = docs, settle(stage(spark, docs, sf_dir))
+        release(earlier)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.as_sequences(run(build_session(), args.corpus)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
