@@ -7,11 +7,16 @@ and Puglisi, "Permuted Longest-Common-Prefix Array", CPM 2009).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tillbook.llm.batches import ranges
 
 _UNFILLED = -1
+# Blocks grow with the buckets, and pay off from this many suffixes per symbol.
+_BLOCKS_FROM = 8
+_MAX_BLOCK = 2**14
 
 
 def _is_smaller(text: np.ndarray) -> np.ndarray:
@@ -22,51 +27,61 @@ def _is_smaller(text: np.ndarray) -> np.ndarray:
 
 
 def _scan(order: np.ndarray, target: np.ndarray, heads: np.ndarray) -> None:
-    """Walk ``order``, and put each suffix's predecessor at the head of bucket ``target[suffix]``.
-
-    All entries before the first unfilled one are final, so they are handled in one step.
-    """
-    done, reach = 0, 64
+    """Walk ``order``, and put each suffix's predecessor at the head of bucket ``target[suffix]``."""
+    order, target, heads = memoryview(order), memoryview(target), memoryview(heads)
+    for suffix in order:
+        bucket = target[suffix]
+        if bucket >= 0:
+            slot = heads[bucket]
+            order[slot] = suffix - 1
+            heads[bucket] = slot + 1
+
+
+def _scan_in_blocks(order: np.ndarray, target: np.ndarray, heads: np.ndarray) -> None:
+    """The same. All entries before the first unfilled one are final, so they go in one step."""
+    done, reach, numbers = 0, 64, np.arange(_MAX_BLOCK)
     while done < len(order):
         block = order[done : done + reach]
         if block[gap := block.argmin()] == _UNFILLED:
             block = block[:gap]
-        done, reach = done + len(block), min(2 * len(block) + 64, 2**15)
+        done, reach = done + len(block), min(4 * len(block) + 1024, _MAX_BLOCK)
         buckets = target.take(block)
         (places,) = (buckets >= 0).nonzero()
-        if not len(places):
-            continue
-        keys = buckets[places].astype(np.int64) << 16 | places
-        keys.sort()
-        buckets, counter = keys >> 16, np.arange(len(keys))
-        first_of_bucket = counter.copy()
-        first_of_bucket[1:] *= buckets[1:] != buckets[:-1]
-        slots = heads[buckets] + counter - np.maximum.accumulate(first_of_bucket)
-        order[slots] = block[keys & 0xFFFF] - 1
-        np.add.at(heads, buckets, 1)
-
-
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from the leftmost-smaller ones, which come sorted at least by symbol."""
-    sizes = np.bincount(2 * text + smaller, minlength=2 * int(text.max()) + 2)
+        if len(places):
+            places = places.take(buckets.take(places).argsort(kind="stable"))
+            buckets, counter = buckets.take(places).astype(np.int64), numbers[: len(places)]
+            first_of_bucket = counter.copy()
+            first_of_bucket[1:] *= buckets[1:] != buckets[:-1]
+            slots = heads.take(buckets) + counter - np.maximum.accumulate(first_of_bucket)
+            order[slots] = block.take(places) - 1
+            heads.put(buckets, slots + 1)
+
+
+def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that orders all suffixes from the leftmost-smaller ones, sorted by symbol at least."""
+    symbols = int(text.max()) + 1
+    scan = _scan_in_blocks if len(text) >= _BLOCKS_FROM * symbols else _scan
+    # In each symbol's bucket the larger suffixes come before the smaller ones.
+    sizes = np.bincount(2 * text.astype(np.int64) + smaller, minlength=2 * symbols)
     ends = np.cumsum(sizes)[1::2]
-    starts = ends - sizes[::2] - sizes[1::2]
-    is_larger_slot = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
-
-    # Suffix 0 has no predecessor, so it can stand in for the slots that the first scan skips.
-    order = np.where(is_larger_slot, np.int32(_UNFILLED), np.int32(0))
-    seed_counts = np.bincount(text[seeds], minlength=len(ends))
-    order[ranges(ends - seed_counts, seed_counts)] = seeds
-    order[starts[text[-1]]] = len(text) - 1
-    starts[text[-1]] += 1
-    target = np.full(len(text), -1, text.dtype)
-    target[1:] = np.where(smaller[:-1], -1, text[:-1])
-    _scan(order, target, starts)
-
-    order[~is_larger_slot] = _UNFILLED
-    target[1:] = np.where(smaller[:-1], text[:-1], -1)
-    _scan(order[::-1], target, len(text) - ends)
-    return order
+    is_smaller_slot = np.repeat(np.arange(2 * symbols, dtype=np.int32) % 2, sizes)
+    to_larger = np.insert(np.where(smaller, -1, text)[:-1], 0, -1)
+    to_smaller = np.insert(np.where(smaller, text, -1)[:-1], 0, -1)
+
+    def induce(seeds: np.ndarray) -> np.ndarray:
+        # Suffix 0 has no predecessor, so it can stand in for the slots that the first scan skips.
+        order = (1 - is_smaller_slot) * _UNFILLED
+        seed_counts = np.bincount(text.take(seeds), minlength=symbols)
+        order[ranges(ends - seed_counts, seed_counts)] = seeds
+        starts = np.append(0, ends[:-1])
+        order[starts[text[-1]]] = len(text) - 1
+        starts[text[-1]] += 1
+        scan(order, to_larger, starts)
+        order |= is_smaller_slot * _UNFILLED
+        scan(order[::-1], to_smaller, len(text) - ends)
+        return order
+
+    return induce
 
 
 def _names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -74,7 +89,7 @@ def _names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     is_inside = starts + lengths <= len(text)
     (pairs,) = ((lengths[1:] == lengths[:-1]) & is_inside[1:] & is_inside[:-1]).nonzero()
     sizes = lengths[pairs]
-    differs = text[ranges(starts[pairs], sizes)] != text[ranges(starts[pairs + 1], sizes)]
+    differs = text.take(ranges(starts[pairs], sizes)) != text.take(ranges(starts[pairs + 1], sizes))
     is_new = np.ones(len(starts), bool)
     is_new[pairs + 1] = np.logical_or.reduceat(differs, np.cumsum(sizes) - sizes)
     return np.cumsum(is_new, dtype=np.int32) - 1
@@ -84,19 +99,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of an array of small non-negative integers, in sorted order."""
     if not len(text):
         return np.empty(0, np.int32)
-    text = text.astype(np.int16 if text.itemsize == 1 else np.int32)
+    text = text.astype(np.int16 if int(text.max()) < 2**15 else np.int32)
     smaller = _is_smaller(text)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    (leftmost,) = is_leftmost.nonzero()
+    induce = _inducer(text, smaller)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if len(leftmost) > 1:
-        order = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-        ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
+        number = np.full(len(text), -1, np.int32)
+        number[leftmost] = np.arange(len(leftmost))
+        ranked = number.take(induce(leftmost[np.argsort(text[leftmost], kind="stable")]))
+        ranked = ranked.compress(ranked >= 0).astype(np.int64)
         lengths = np.diff(leftmost, append=len(text)) + 1
         reduced = np.empty(len(leftmost), np.int32)
         reduced[ranked] = _names(text, leftmost[ranked], lengths[ranked])
         all_differ = reduced[ranked[-1]] == len(reduced) - 1
-        leftmost = leftmost[ranked if all_differ else suffix_array(reduced)]
-    return _induce(text, smaller, leftmost)
+        leftmost = leftmost.take(ranked if all_differ else suffix_array(reduced))
+    return induce(leftmost)
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:

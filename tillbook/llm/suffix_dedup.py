@@ -37,7 +37,7 @@ from tillbook.llm.corpus import (
 )
 from tillbook.llm.induced_sort import permuted_common_prefixes, suffix_array
 
-SHARD_BYTES = 2 * 2**20
+SHARD_BYTES = 2**20
 _HASHED_AT_ONCE = 2**15
 _SEGMENT = ["anchor", "digest"]
 
