@@ -159,21 +159,29 @@ def _slots(blocks: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
         (_div(words, size) * n_blocks + _div(words % size + length - 1, length)).alias("n_draws"),
     )
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("count") - 1)
-    epoch, index = _div(F.col("draw"), F.col("n_blocks")), F.col("draw") % F.col("n_blocks")
+    place = {
+        "epoch": _div(F.col("draw"), F.col("n_blocks")),
+        "index": F.col("draw") % F.col("n_blocks"),
+        "full_blocks": _div(size, length),
+    }
+    epoch, index, full_blocks = map(F.col, place)
     # A source's short last block stays last, so the words before any draw are known.
-    full_blocks, key = _div(size, length), F.xxhash64(F.lit(settings.seed), "source_no", epoch)
-    block = F.when(index < full_blocks, permuted(index, full_blocks, key)).otherwise(index)
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(key, "draw"), "source_no", "draw")
-    return (
+    block = F.when(index < full_blocks, permuted(index, full_blocks, F.col("lot"))).otherwise(index)
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "draw"), "source_no", "draw")
+    # The counts are few but stand for many slots, so their size must not decide the number of tasks.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return settle(
         _shard_counts(blocks, quotas, settings)
         .join(quotas, "source_no")
-        .repartition("shard")
+        .repartition(tasks, "shard")
         .withColumn("draw", F.explode(draws))
+        .withColumns(place)
+        .withColumn("lot", F.xxhash64(F.lit(settings.seed), "source_no", epoch))
         .select(
             "shard",
             (F.row_number().over(in_shard) - 1).alias("slot"),
             "source_no",
-            epoch.alias("epoch"),
+            epoch,
             block.alias("block"),
             (F.col("words") - epoch * size - index * length).alias("allowed"),
         )
