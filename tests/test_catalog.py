@@ -5,7 +5,7 @@ import pytest
 from tests.builders import at, daily, day, frame, item, line, lines_frame, order, tuples
 from tests.stops import stopped_while_writing
 from tillbook.plans import refresh
-from tillbook.queries import sales
+from tillbook.queries import sales, streams
 from tillbook.sinks.tables import ForeignTableError
 from tillbook.sources.parquet import MissingTableError
 from tillbook.sources.warehouse import scratch_catalog
@@ -68,5 +68,6 @@ def test_a_table_that_others_created_is_read_but_never_written(spark, catalog):
     for source in ((catalog.folder,), ("unused", name)):
         assert tuples(sales.weekly_chain_basket(spark, *source), "avg_basket") == [(70,), (70,)]
     assert catalog.latest_date() == day("2026-03-02")
+    assert tuples(streams.stream_daily_sales(spark, catalog.folder), "revenue") == [(70,)]
     with pytest.raises(ForeignTableError):
         catalog.table("pos_transactions").append(lines)

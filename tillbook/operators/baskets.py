@@ -48,6 +48,7 @@ def weekly_orders(lines: DataFrame, menu: Menu, products: DataFrame) -> DataFram
     """One line per in-store order or return of a week, with its profile.
 
     It stands in for the lines in ``traffic``, and ``profiles_of`` picks the ``order_profiles``.
+    How an order was paid is not kept, so all count as ``Mixed``.
     """
     return (
         _categorised(lines.filter(is_in_store()), menu, products)

@@ -64,6 +64,13 @@ class CatalogTable(StoredTable):
             )
         return tables.write_partitioned(placed, self.name, self.layout, mode, True)
 
-    def _write_empty(self, value: str) -> None:
-        column, literal = self.layout.column, "NULL" if value == NULL_PARTITION else f"'{value}'"
-        self.spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({column} = {literal})")
+    def _empty(self, partitions: Collection[str]) -> None:
+        """One after the other, since all inserts into a table share one staging folder."""
+        column = self.layout.column
+        for value in partitions:
+            literal = "NULL" if value == NULL_PARTITION else f"'{value}'"
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name} PARTITION ({column} = {literal})"
+                f" SELECT * EXCEPT ({column}) FROM {{empty}}",
+                empty=self._placed(no_rows(self.spark, self.schema)),
+            )

@@ -207,8 +207,7 @@ class StoredTable:
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
         count, reached = self._write(rows, "overwrite")
         # A dynamic overwrite only reaches the partitions for which there are new rows.
-        unreached = set(partitions) - reached
-        run_together(self.spark, {value: partial(self._write_empty, value) for value in unreached})
+        self._empty(set(partitions) - reached)
         return count
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
@@ -221,9 +220,12 @@ class StoredTable:
         others = [name for name in self.schema.names if name != self.layout.column]
         return rows.select(*others, self.layout.value().alias(self.layout.column))
 
-    def _write_empty(self, value: str) -> None:
-        empty = no_rows(self.spark, self.schema).drop(self.layout.column)
-        empty.write.mode("overwrite").parquet(f"{self.path}/{self._folder(value)}")
+    def _empty(self, partitions: Collection[str]) -> None:
+        def write_empty(value: str) -> None:
+            empty = no_rows(self.spark, self.schema).drop(self.layout.column)
+            empty.write.mode("overwrite").parquet(f"{self.path}/{self._folder(value)}")
+
+        run_together(self.spark, {value: partial(write_empty, value) for value in partitions})
 
     def _folder(self, value: str) -> str:
         return f"{self.layout.column}={value}"
