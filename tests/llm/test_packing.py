@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
-from tillbook.llm.packing import Limits, as_sequences, fill_bins, pack
-from tillbook.llm.tokens import TOKEN, Encoder, tokenize, vocabulary_file
+from tillbook.llm.packing import Limits, as_sequences, fill_bins, pack, pack_texts
+from tillbook.llm.tokens import TOKEN, Encoder, Tokenization, vocabulary_file
 
 TRICKY = [*" \n\t  \x85\x1c.,'<|1aÉß茶", "  ", ".\n", "'s", "word", " word", "<|endoftext|>"]
 
@@ -38,7 +38,9 @@ def plain_ids(tokenizer, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), max_size=4)
+)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(both_ways, texts):
     encoder, tokenizer = both_ways
     found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
@@ -66,8 +68,7 @@ def assert_within(pieces, limits):
 
 def test_every_token_of_every_row_lies_in_one_piece_with_little_padding(spark, path):
     rows = [*((i, prose(i, i * 7 % 500)) for i in range(300)), *ODD_ROWS]
-    examples = tokenize(documents(spark, rows), path, end_id=1)
-    pieces = pack(examples, pool_size=64).collect()
+    pieces = pack_texts(documents(spark, rows), Tokenization(path, 1), pool_size=64).collect()
 
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in rows:
@@ -83,7 +84,7 @@ def test_instruction_data_keeps_all_three_limits_and_prompts_bear_no_loss(spark,
     rows = [(i, prose(i, i % 9), prose(-i, i * 5 % 45) or None) for i in range(200)]
     chats = spark.createDataFrame(rows, "doc_id long, text string, question string")
     limits = Limits(tokens=64, segments=3, loss_tokens=12)
-    placed = pack(tokenize(chats, path, end_id=1, prompt="question"), limits)
+    placed = pack(Tokenization(path, 1, prompt="question").examples(chats), limits)
     pieces, tokenizer = placed.collect(), Tokenizer.from_file(path)
     assert_within(pieces, limits)
 
@@ -94,12 +95,15 @@ def test_instruction_data_keeps_all_three_limits_and_prompts_bear_no_loss(spark,
 
     sequences = {row.sequence_id: ids_of(row.token_ids) for row in as_sequences(placed).collect()}
     for piece in pieces:
-        assert sequences[piece.sequence_id][piece.offset :][: piece.length] == ids_of(piece.token_ids)
+        onward = sequences[piece.sequence_id][piece.offset :]
+        assert onward[: piece.length] == ids_of(piece.token_ids)
 
 
 def test_ties_and_row_order_do_not_change_the_packing(spark):
     rows = [(i, bytes(12), None) for i in range(6)] + [(9, None, 0)]
     for given_rows in (rows, rows[::-1]):
-        examples = spark.createDataFrame(given_rows, "doc_id int, token_ids binary, prompt_tokens int")
+        examples = spark.createDataFrame(
+            given_rows, "doc_id int, token_ids binary, prompt_tokens int"
+        )
         placed = pack(examples.coalesce(1), Limits(tokens=7))
         assert tuples(placed, "doc_id", "sequence_id") == [(i, i // 2) for i in range(6)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.tokens import TOKEN
+from tillbook.llm.tokens import TOKEN, Tokenization
 
 POOL_PIECES = 4096
 _ROWS_AT_ONCE = 1024
@@ -126,7 +126,7 @@ def _pack(
 
 
 def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = POOL_PIECES) -> DataFrame:
-    """Place the examples of ``tokens.tokenize`` in sequences; one row per piece.
+    """Place ``Tokenization.examples`` in sequences; one row per piece.
 
     A piece has its ``sequence_id`` and ``offset`` there, gapless from 0; its example's ``doc_id``
     and ``doc_tokens``; its ``start`` in the example, ``length`` and ``token_ids``; and the number
@@ -147,8 +147,21 @@ def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = POOL_P
     )
 
 
+def pack_texts(
+    docs: DataFrame,
+    tokenization: Tokenization,
+    limits: Limits = Limits(),
+    pool_size: int = POOL_PIECES,
+) -> DataFrame:
+    """Tokenize and ``pack`` in one step, which needs one Python process per task and not two."""
+    texts, encode = tokenization.texts(docs), tokenization.task(docs.sparkSession)
+    return texts.sortWithinPartitions(*texts.columns).mapInArrow(
+        lambda batches: _pack(encode(batches), limits, pool_size), from_arrow_schema(_PLACED)
+    )
+
+
 def as_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, as a trainer reads it: unpadded ``token_ids`` and their ``segments``."""
+    """One row per sequence, for a trainer: unpadded ``token_ids`` and their ``segments``."""
     members = F.sort_array(
         F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "token_ids"))
     )

@@ -19,7 +19,7 @@ from tillbook.llm import (
 )
 from tillbook.llm.corpus import covered, is_held_out, read_table
 from tillbook.llm.lattice import read_piece_scores
-from tillbook.llm.tokens import tokenize, vocabulary_file
+from tillbook.llm.tokens import Tokenization, vocabulary_file
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
@@ -56,7 +56,7 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
 
 def packed(docs: DataFrame) -> DataFrame:
     """The documents' pieces, each with a checksum of its ids before the ids themselves."""
-    pieces = packing.pack(tokenize(docs, vocabulary_file(TOKENIZER), END_ID))
+    pieces = packing.pack_texts(docs, Tokenization(vocabulary_file(TOKENIZER), END_ID))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"

@@ -10,14 +10,15 @@ import os
 import re
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -25,6 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillbook.llm.batches import binary_array, raw_bytes, slices
 from tillbook.llm.corpus import valid_text
 
+Batches = Iterator[pa.RecordBatch]
+
 TOKEN = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
@@ -60,7 +63,9 @@ class _WordIds(dict):
         # The model writes a printable byte as itself, and the others, in order, from U+0100 on.
         alphabet = ByteLevel.alphabet()
         stand_ins = map(chr, count(0x100))
-        self._symbols = "".join(c if c in alphabet else next(stand_ins) for c in map(chr, range(256)))
+        self._symbols = "".join(
+            c if c in alphabet else next(stand_ins) for c in map(chr, range(256))
+        )
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
@@ -126,40 +131,53 @@ class Encoder:
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
 
-def tokenize(
-    docs: DataFrame, tokenizer_path: str, end_id: int, prompt: str | None = None
-) -> DataFrame:
-    """One example per row: ``doc_id``, binary ``token_ids`` and ``prompt_tokens``.
+@dataclass(frozen=True)
+class Tokenization:
+    """How a row becomes an example.
 
-    The ids are those of the ``prompt`` column, if one is named, then those of ``text``, then
-    ``end_id``. The prompt's tokens bear no loss. The tokenizer's file need only be readable where
-    the job is submitted.
-
-    Null texts are empty and give just the end id. Texts of any length are encoded whole. Null ids
-    and repeated rows are passed on, other columns are ignored, and no rows give no rows.
+    Its ids are those of its ``prompt`` column, if one is named, those of its ``text``, and
+    ``end_id``. The prompt's tokens bear no loss. The tokenizer's file at ``path`` need only be
+    readable where the job is submitted.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    end = np.array([end_id], TOKEN).tobytes()
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(definition.value)
-        closing, nothing = (pa.scalar(value, pa.large_binary()) for value in (end, b""))
-        for batch in batches:
-            for part in (batch[rows] for rows in slices(batch["prompt"], batch["text"])):
-                asked, answered = encoder.encode(part["prompt"]), encoder.encode(part["text"])
-                ids = pc.binary_join_element_wise(asked, answered, closing, nothing)
-                yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "token_ids": ids.cast(pa.binary()),
-                        "prompt_tokens": pc.divide(pc.binary_length(asked), TOKEN.itemsize),
-                    }
-                )
-
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        (valid_text(prompt) if prompt else F.lit("")).alias("prompt"),
-        valid_text().alias("text"),
-    ).mapInArrow(examples, "doc_id long, token_ids binary, prompt_tokens long")
+
+    path: str
+    end_id: int
+    prompt: str | None = None
+
+    def texts(self, docs: DataFrame) -> DataFrame:
+        prompt = valid_text(self.prompt) if self.prompt else F.lit("")
+        doc_id = F.col("doc_id").cast("long")
+        return docs.select(doc_id, prompt.alias("prompt"), valid_text().alias("text"))
+
+    def task(self, spark: SparkSession) -> Callable[[Batches], Batches]:
+        """A function that turns batches of ``texts`` into batches of ``examples``."""
+        definition = spark.sparkContext.broadcast(Path(self.path).read_text("utf-8"))
+        end = _packed([self.end_id])
+
+        def encode(batches: Batches) -> Batches:
+            # Spark gives a task one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            encoder = Encoder(definition.value)
+            closing, nothing = (pa.scalar(value, pa.large_binary()) for value in (end, b""))
+            for batch in batches:
+                for part in (batch[rows] for rows in slices(batch["prompt"], batch["text"])):
+                    asked, answered = encoder.encode(part["prompt"]), encoder.encode(part["text"])
+                    ids = pc.binary_join_element_wise(asked, answered, closing, nothing)
+                    yield pa.record_batch(
+                        {
+                            "doc_id": part["doc_id"],
+                            "token_ids": ids.cast(pa.binary()),
+                            "prompt_tokens": pc.divide(pc.binary_length(asked), TOKEN.itemsize),
+                        }
+                    )
+
+        return encode
+
+    def examples(self, docs: DataFrame) -> DataFrame:
+        """One example per row: ``doc_id``, binary ``token_ids`` and ``prompt_tokens``.
+
+        Null texts are empty and give just the end id. Texts of any length are encoded whole. Null
+        ids and repeated rows are passed on, other columns are ignored, and no rows give no rows.
+        """
+        schema = "doc_id long, token_ids binary, prompt_tokens long"
+        return self.texts(docs).mapInArrow(self.task(docs.sparkSession), schema)
