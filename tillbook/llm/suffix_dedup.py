@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,11 @@ from tillbook.llm.corpus import (
     text_bytes,
 )
 from tillbook.llm.induced_sort import permuted_common_prefixes, suffix_array
+from tillbook.scratch import release
 
 SHARD_BYTES = 2**20
+# Shorter grams give fewer segments, but more that share an anchor without sharing a window.
+_GRAM_SHARE = 1 / 3
 _HASHED_AT_ONCE = 2**15
 _SEGMENT = ["anchor", "digest"]
 
@@ -61,7 +65,8 @@ def _segments(text: bytes, window: int, gram: int) -> Iterator[tuple[int, int, i
     for base in range(0, len(text) - window + 1, _HASHED_AT_ONCE):
         anchors = _anchors(data[base : base + _HASHED_AT_ONCE + window - 1], window, gram)
         firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-        for first, last, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
+        lasts = [*firsts[1:], len(anchors)]
+        for first, last, anchor in zip(firsts, lasts, anchors[firsts].tolist()):
             for start in range(base + first, base + last, most):
                 segment = text[start : min(start + most, base + last) + window - 1]
                 # All its windows contain this core, so two equal ones would show it twice.
@@ -119,7 +124,9 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     segments = settle(texts.mapInArrow(partial(_cut, window=window, gram=gram), schema))
     occurrences = F.sum(F.col("copies") + F.col("may_repeat").cast("long")).alias("occurrences")
     shared = settle(segments.groupBy("anchor").agg(occurrences).filter(F.col("occurrences") > 1))
-    return settle(segments.drop("may_repeat").join(shared, "anchor", "left_semi"))
+    candidates = settle(segments.drop("may_repeat").join(shared, "anchor", "left_semi"))
+    release(segments, shared)
+    return candidates
 
 
 def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
@@ -139,7 +146,7 @@ def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, gram: int, shard_bytes: int) -> DataFrame:
-    """For rows of ``key``, ``data`` and ``copies``: each key's repeats from ``start`` to ``end``."""
+    """For rows of ``key``, ``data`` and ``copies``: each key's ``spans`` of repeats."""
     segments = _shared_segments(texts, window, gram)
     distinct = _distinct_segments(texts, segments)
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
@@ -158,14 +165,15 @@ def _repeated_spans(texts: DataFrame, window: int, gram: int, shard_bytes: int)
             F.struct(*_SEGMENT).alias("key"), "data", "copies"
         )
         found = sort_shards(distinct.join(crowded, "anchor", "left_anti")).unionByName(
-            _repeated_spans(again, window, window, shard_bytes).select("key.*", "start", "end")
+            _repeated_spans(again, window, window, shard_bytes).select("key.*", F.inline("spans"))
         )
     else:
         found = sort_shards(distinct)
     places = segments.select(*_SEGMENT, "key", F.col("start").alias("base"))
-    return places.join(found, _SEGMENT).select(
-        "key", *((F.col("base") + F.col(name)).cast("int").alias(name) for name in ("start", "end"))
-    )
+    in_text = {name: (F.col("base") + F.col(name)).cast("int") for name in ("start", "end")}
+    spans = settle(merge_spans(places.join(found, _SEGMENT).withColumns(in_text), "key"))
+    release(segments, distinct)
+    return spans
 
 
 def remove_repeated_passages(
@@ -177,8 +185,9 @@ def remove_repeated_passages(
     from one document into the next. ``shard_bytes`` sets the work and memory of a task (about 60
     times as many bytes) and has no effect on the result.
 
-    Returns per row ``doc_id``, ``n_bytes`` (of UTF-8), ``removed_spans`` (maximal runs of bytes from
-    ``start`` to before ``end``) and ``kept``, which is binary because a cut can split a character.
+    Returns per row ``doc_id``, ``n_bytes`` (of UTF-8), ``removed_spans`` (maximal runs of bytes
+    from ``start`` to before ``end``) and ``kept``, which is binary because a cut can split a
+    character.
 
     A null text is empty, and texts of any length are read whole. Every row is a document, whatever
     its id, so repeated rows repeat each other. Other columns are ignored; no rows give no rows.
@@ -187,8 +196,7 @@ def remove_repeated_passages(
         raise ValueError("A passage needs at least one byte.")
     texts = docs.select(document_key().alias("key"), text_bytes().alias("data"))
     single = texts.withColumn("copies", F.lit(1).cast("long"))
-    repeats = _repeated_spans(single, min_bytes, -(-min_bytes // 3), shard_bytes)
-    removals = settle(merge_spans(repeats, "key"))
+    removals = _repeated_spans(single, min_bytes, ceil(min_bytes * _GRAM_SHARE), shard_bytes)
 
     spans = F.coalesce("spans", F.array())
     # Spark joins strings but not binaries; the casts leave the bytes as they are.
