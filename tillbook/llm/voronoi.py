@@ -32,21 +32,27 @@ _MATCHES = "query_id long, vec_id long, score long"
 _MAX_SQUARED_NORM = 2.0**62
 # Rounding in the distances must never exclude a vector that ties with the k-th.
 _SLACK = 1e-5
+_SAMPLE_PER_PIVOT = 8
 _ROWS_AT_ONCE = 256
+_SCORES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class JoinLayout:
     """How the work is divided. None of this changes the result."""
 
+    # Pivots are chosen from a collected sample of eight times as many vectors.
     max_pivots: int = 1024
-    group_queries: int = 8192
-    slice_rows: int = 8192
+    group_queries: int = 2**15
+    slice_rows: int = 2**15
 
 
 class _Groups(NamedTuple):
-    """Cell c's queries are dealt over ``parts[c]`` groups from ``first[c]``; ``reach[c]`` bounds the
-    distance from its pivot to any vector that they need. Group g has ``slices[g]`` tasks."""
+    """Cell c's queries are dealt over ``parts[c]`` groups from ``first[c]``.
+
+    No vector that they need is further than ``reach[c]`` from its pivot. Group g has ``slices[g]``
+    tasks.
+    """
 
     first: np.ndarray
     parts: np.ndarray
@@ -98,6 +104,15 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt((2 - 2 * points @ pivots.T).clip(0))
 
 
+def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Draw each pivot by its squared distance from the others, so that every cluster gets some."""
+    random, pivots, gaps = np.random.default_rng(0), [], np.full(len(sample), 4.0)
+    while len(pivots) < count and gaps.any():
+        pivots.append(random.choice(sample, p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, ((sample - pivots[-1]) ** 2).sum(axis=1))
+    return np.array(pivots)
+
+
 def _by_distances(
     compute: Callable[[np.ndarray], pa.Array],
     result_type: str,
@@ -161,7 +176,9 @@ def _plan(
         first[members], is_open[members] = len(slices), False
         in_reach = (between[members] - data_radii <= reach[members, None]).any(axis=0)
         slices += [-(-data_counts[in_reach].sum() // layout.slice_rows)] * parts[seed]
-    return _Groups(first, parts, reach, np.array(slices, np.int64))
+    # A few groups are sliced more finely than their size demands, so that every core has work.
+    cores_per_group = data.sparkSession.sparkContext.defaultParallelism // max(1, len(slices))
+    return _Groups(first, parts, reach, np.array(slices, np.int64).clip(cores_per_group))
 
 
 def _groups_in_reach(distances: np.ndarray, groups: _Groups) -> pa.Array:
@@ -173,23 +190,21 @@ def _groups_in_reach(distances: np.ndarray, groups: _Groups) -> pa.Array:
 
 def _best_matches(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
     """Each query's best ``k`` of one slice of the data."""
-    data = data.sort_by("vec_id")
     query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     asked, stored = (_matrix(side["vector"].combine_chunks(), width) for side in (queries, data))
     # Doubles are much faster, and exact as long as no partial sum can pass 53 bits.
     if int(abs(asked).max(initial=0)) * int(abs(stored).max(initial=0)) * width < 2**53:
         asked, stored = asked.astype(float), stored.astype(float)
-    found = [np.empty((3, 0), np.int64)]
-    for start in range(0, len(asked) if len(stored) else 0, _ROWS_AT_ONCE):
-        block = slice(start, start + _ROWS_AT_ONCE)
-        is_other = query_ids[block, None] != data_ids
-        scores = np.where(is_other, (asked[block] @ stored.T).astype(np.int64), -(2**63))
-        kth = max(0, len(stored) - k)
-        cutoff = np.partition(scores, kth, axis=1)[:, [kth]]
-        is_better, is_tied = scores > cutoff, scores == cutoff
-        is_tied &= is_tied.cumsum(axis=1) <= k - is_better.sum(axis=1, keepdims=True)
-        rows, columns = ((is_better | is_tied) & is_other).nonzero()
-        found.append(np.stack((query_ids[block][rows], data_ids[columns], scores[rows, columns])))
+    found, at_once = [np.empty((3, 0), np.int64)], _SCORES_AT_ONCE // max(1, len(stored)) + 1
+    for start in range(0, len(asked) if len(stored) else 0, at_once):
+        own_ids, scores = query_ids[start:], asked[start : start + at_once] @ stored.T
+        # One of the best k + 1 may be the query's own row.
+        place = max(0, len(stored) - k - 1)
+        rows, columns = (scores >= np.partition(scores, place, axis=1)[:, [place]]).nonzero()
+        best = np.stack((own_ids[rows], data_ids[columns], scores[rows, columns].astype(np.int64)))
+        best = best[:, best[0] != best[1]]
+        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+        found.append(best[:, np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) < k])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
@@ -203,9 +218,9 @@ def deal_out(
         nothing = data.withColumns({"group": F.lit(0), "slice": F.lit(0)})
         return nothing, nothing.alias("data"), 0
     longest = max(1.0, sqrt(square))
-    sample = data.select("vector").distinct().orderBy(F.xxhash64("vector"))
-    chosen = sample.limit(min(layout.max_pivots, isqrt(count))).toArrow()
-    pivots = _lift(chosen["vector"].combine_chunks(), width, longest)
+    wanted = min(layout.max_pivots, isqrt(count))
+    sample = data.orderBy(F.xxhash64("vec_id")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
+    pivots = _choose_pivots(_lift(sample["vector"].combine_chunks(), width, longest), wanted)
 
     queries = settle(_with_cell(queries, pivots, None))
     data_cells = settle(_with_cell(data, pivots, longest).select("cell", "distance"))
