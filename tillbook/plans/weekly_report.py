@@ -28,8 +28,8 @@ from tillbook.operators import (
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.menu import Menu
 from tillbook.plans.inputs import load_menu, load_schedule
-from tillbook.scratch import materialize, materialize_all
-from tillbook.session import run_together
+from tillbook.scratch import materialize, materialize_all, release
+from tillbook.session import on_first_use, run_together
 from tillbook.sinks.exports import read_ordered_section, write_sections
 from tillbook.sources.warehouse import Warehouse
 
@@ -67,6 +67,13 @@ class WeeklySettings:
     signals: SignalThresholds = SignalThresholds()
 
 
+@dataclass(frozen=True)
+class _OrderTotals:
+    stores: DataFrame
+    chain: DataFrame
+    attach_counts: DataFrame
+
+
 def last_complete_week(today: date) -> date:
     """The Monday of the last week that ended before ``today``."""
     return WEEK.first_day(today) - timedelta(weeks=1)
@@ -118,13 +125,18 @@ class WeeklyReport:
         self._live_rota = live_rota
         self._menu = menu or load_menu(warehouse)
         self._times, self._products = self._times_and_products()
-        self._daily, self._orders = materialize_all(
-            rollups.daily_cells(self._times),
-            baskets.weekly_orders(self._lines(1), self._menu, self._products),
-        )
-        self._store_weeks, self._chain_weeks = materialize_all(
-            traffic.order_weeks(self._orders), traffic.chain_order_weeks(self._orders)
+        self._daily = on_first_use(lambda: materialize(rollups.daily_cells(self._times)))
+        self._orders = on_first_use(self._order_totals)
+
+    def _order_totals(self) -> _OrderTotals:
+        orders = materialize(baskets.weekly_orders(self._lines(1), self._menu, self._products))
+        totals = materialize_all(
+            traffic.order_weeks(orders),
+            traffic.chain_order_weeks(orders),
+            baskets.attach_counts(baskets.profiles_of(orders)),
         )
+        release(orders)
+        return _OrderTotals(*totals)
 
     def _times_and_products(self) -> tuple[DataFrame, DataFrame]:
         """Two stand-ins for the lines: per store, way of paying and time; and per date and product.
@@ -164,18 +176,18 @@ class WeeklyReport:
         return {name: rows.filter(is_reported) for name, rows in sections.items()}
 
     def sales_sections(self) -> Sections:
-        daily = self._daily
+        daily = self._daily()
         matrix = materialize(sales.store_matrix(daily))
         baseline = F.when(F.col("avg_4w") > 0, F.col("avg_4w"))
         on_baseline = {"baseline_trend": display.trend_text("this_week", baseline)}
         whole_week = F.col("weekday_revenue") + F.col("weekend_revenue")
         return self._of_week(
-            snapshot=traffic.executive_snapshot(daily, self._chain_weeks),
+            snapshot=traffic.executive_snapshot(daily, self._orders().chain),
             chain_trend=_with_trend(sales.chain_trend(daily)).withColumns(on_baseline),
             store_matrix=_with_trend(matrix).withColumns(on_baseline),
             callouts=sales.store_callouts(matrix),
             traffic_ticket=_with_arrows(
-                traffic.traffic_and_ticket(self._store_weeks),
+                traffic.traffic_and_ticket(self._orders().stores),
                 order=("order_count", "prior_order_count"),
                 ticket=("ticket", "prior_ticket"),
             ),
@@ -190,16 +202,16 @@ class WeeklyReport:
 
     def basket_sections(self) -> Sections:
         settings = self._settings.upsell
-        counts = materialize(baskets.attach_counts(baskets.profiles_of(self._orders)))
+        counts = self._orders().attach_counts
         is_notable = F.col("network_gap") > settings.notable_network_gap
         opportunities = {
             "opportunity": F.when(F.col("top_tier"), "Top Tier").otherwise(_per_week("upsell_gap")),
             "network_opportunity": F.when(is_notable, _per_week("network_gap")),
         }
-        sizes = traffic.basket_size(self._store_weeks)
+        sizes = traffic.basket_size(self._orders().stores)
         return self._of_week(
             chain_basket=_with_trend(
-                traffic.chain_basket(self._chain_weeks), "avg_basket", "prior_basket"
+                traffic.chain_basket(self._orders().chain), "avg_basket", "prior_basket"
             ),
             basket_size=_with_trend(sizes, "avg_basket", "prior_basket"),
             attach_rates=_with_arrows(
@@ -268,7 +280,7 @@ class WeeklyReport:
 
     def headline(self) -> DataFrame:
         """The key figures of both weeks: revenue by store and channel, orders, and pauses."""
-        daily = self._daily.select("*", WEEK.of())
+        daily = self._daily().select("*", WEEK.of())
         sold = gaps.sales_by_store(self._times.filter(self._dates(1).covers()))
         pauses = anomalies.days_with_pauses(sold, self._settings.anomalies.sales_gap_minutes)
 
@@ -280,7 +292,7 @@ class WeeklyReport:
                 F.col(figure).cast("long").alias("figure"),
             )
 
-        with_orders = self._store_weeks.filter(F.col("order_count") > 0)
+        with_orders = self._orders().stores.filter(F.col("order_count") > 0)
         is_current = F.col("week_start") == self.week_start
         return (
             figures("store", daily, "store", "revenue")

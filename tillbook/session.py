@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -72,3 +73,14 @@ def run_together(
             key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()
         }
         return {key: future.result() for key, future in running.items()}
+
+
+def on_first_use(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that concurrent steps share: the first to need it runs it, and the others wait."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
