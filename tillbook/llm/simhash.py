@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 from tillbook.llm.batches import text_function
 from tillbook.llm.corpus import document_key, join_by_key, settle, text_bytes
 from tillbook.operators.graph import with_component
+from tillbook.operators.joins import join_summary
 
 BITS = 64
 _VOTES_AT_ONCE = 2**15
@@ -118,17 +119,18 @@ def close_links(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
             F.array(*map(_long, masks)),
             F.array(*(F.array(*map(_long, covering_masks(radius, mask))) for mask in masks)),
         )
+        tables = crowded.withColumn("mask", F.explode(finer[F.col("mask")]))
         # Two masks can lead to the same finer one, so later passes may hold a row twice.
-        tables = crowded.select("node", "fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
         tables = (tables.distinct() if small else tables).withColumn(
             "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
         )
-        sizes = settle(tables.groupBy("mask", "bucket").count().filter(F.col("count") > 1))
+        sizes = tables.groupBy("mask", "bucket").count().filter(F.col("count") > 1)
+        # Written down before it is grouped, the join can split a crowded bucket among tasks.
+        sharing = settle(join_summary(tables, sizes, ["mask", "bucket"], "inner"))
         is_small = F.col("count") <= settings.bucket_size
-        small.append(tables.join(sizes.filter(is_small), ["mask", "bucket"], "left_semi"))
-        masks = sizes.filter(~is_small).agg(F.collect_set("mask")).first()[0]
-        if masks:
-            crowded = settle(tables.join(sizes.filter(~is_small), ["mask", "bucket"], "left_semi"))
+        small.append(sharing.filter(is_small))
+        crowded = sharing.filter(~is_small).select("node", "fingerprint", "mask")
+        (masks,) = crowded.agg(F.collect_set("mask")).first()
     return (
         reduce(DataFrame.unionByName, small)
         .groupBy("mask", "bucket")
