@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMON_WORDS = "the of and to in is that it for was".split()
-RARE_WORDS = ["".join(parts) for parts in product("ba ké lo mi nu ra sö ti ve zo".split(), repeat=3)]
+RARE_WORDS = [
+    "".join(parts) for parts in product("ba ké lo mi nu ra sö ti ve zo".split(), repeat=3)
+]
 
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = (

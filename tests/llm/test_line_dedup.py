@@ -47,7 +47,9 @@ def test_it_agrees_with_reading_the_corpus_in_order(spark, width):
     lines = ["a", "b", "c", "ab", " a", "", "\t", "é"]
     rows = [(i, "\n".join(random.choices(lines, k=random.randrange(14)))) for i in range(120)]
     cleaned = remove_repeated_lines(documents(spark, rows), width)
-    assert tuples(cleaned, "doc_id", "text", "n_removed_lines") == list(plainly_cleaned(rows, width))
+    assert tuples(cleaned, "doc_id", "text", "n_removed_lines") == list(
+        plainly_cleaned(rows, width)
+    )
 
 
 def test_odd_rows_and_other_columns_stay(spark):

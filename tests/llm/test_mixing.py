@@ -49,7 +49,9 @@ def test_each_source_gives_its_target_and_no_document_more_than_twice(taken):
     for row in taken:
         given[row.source] += row.taken
         assert row.size == len(words_of(ROWS[row.doc_id][1]))
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.taken <= 2 * row.size
     assert given == pytest.approx(targets, abs=1)
     assert len(taken) == len(ROWS)

@@ -1,4 +1,4 @@
-"""Each stage of the pipeline acts on what the one before kept. All texts and insults are made up."""
+"""Each stage of the pipeline acts on what the one before kept. Texts and insults are made up."""
 
 from collections import Counter
 

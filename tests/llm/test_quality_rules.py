@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 
 from tests.builders import tuples
-from tests.llm.made_up import COMMON_WORDS, ODD_ROWS, RARE_WORDS, documents, in_order, prose, words_of
+from tests.llm.made_up import (
+    COMMON_WORDS,
+    ODD_ROWS,
+    RARE_WORDS,
+    documents,
+    in_order,
+    prose,
+    words_of,
+)
 from tillbook.llm.quality_rules import (
     QualityRules,
     jensen_shannon_distance,

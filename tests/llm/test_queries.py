@@ -1,14 +1,19 @@
-"""The ready-made corpus queries on sample data and on tables without rows."""
+"""The ready-made corpus queries on made-up rows, on sample data and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
+from tests.builders import tuples
 from tests.comparing import assert_same_rows
+from tests.llm.made_up import documents, prose
 from tillbook.llm import queries, queries_sql
 from tillbook.llm.corpus import read_table
 
@@ -31,7 +36,9 @@ LEADING_COLUMNS = {
         " n_repeat_words bigint, base_failed boolean, kept boolean"
     ),
     queries.repeated_lines: "doc_id bigint, n_removed_lines bigint, n_spans bigint, text string",
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    queries.source_mix: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    ),
     queries.lattice_scores: (
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
         " base_score double, score double"
@@ -79,3 +86,42 @@ def test_held_out_accuracy(spark, sample_dir, query, label, at_least):
     judged = query(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     is_right = (F.col("predicted") == F.col(label)).cast("int")
     assert judged.filter("held_out").agg(F.avg(is_right)).first()[0] >= at_least
+
+
+def test_the_digests_are_those_of_the_real_outputs(spark, tmp_path):
+    rows = [(1, None), (2, "Hello"), (3, f"<{'z' * 201}>")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = str(tmp_path)
+
+    prints = ["0" * 16, *(xxh64_hexdigest(text.lower().encode(), 42) for _, text in rows[1:])]
+    assert tuples(queries.simhash_groups(spark, folder)) == list(zip((1, 2, 3), prints, (1, 2, 3)))
+    assert tuples(queries.repeated_passages(spark, folder)) == [
+        (1, 0, 0, 0, sha256(b"").hexdigest()),
+        (2, 5, 0, 0, sha256(b"Hello").hexdigest()),
+        (3, 203, 201, 1, sha256(b"<>").hexdigest()),
+    ]
+    hello, end = (number.to_bytes(4, "little") for number in (15496, 1))
+    pieces = tuples(queries.packed_pieces(spark, folder), "doc_id", "length", "ids_crc32")
+    assert pieces[:2] == [(1, 1, crc32(end)), (2, 2, crc32(hello + end))]
+
+
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"),
+    [(queries.neighbour_quality, 3, 1), (queries.toxicity_scores, 5, 0)],
+    ids=["quality", "toxicity"],
+)
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path, query, folds, fold):
+    held_out = [crc32(str(i).encode()) % folds == fold for i in range(60)]
+
+    def scored(is_changed):
+        folder, tag = f"{tmp_path}/{is_changed}", str(is_changed)
+        rows = [(i, prose(i) + " marked" * (i % 2), tag, tag) for i in range(60)]
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        marks = [(i, *[i % 2 ^ (is_changed and held_out[i])] * 2) for i in range(60)]
+        labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        return tuples(query(spark, folder))
+
+    result = scored(False)
+    assert [row[1] for row in result] == held_out
+    assert scored(True) == result

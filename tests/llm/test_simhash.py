@@ -67,7 +67,9 @@ def test_groups_follow_chains_of_near_copies_and_cover_odd_rows(spark):
     edits = [(i, " ".join(["EDIT"] * i + words[i:]).title()) for i in range(0, 30)]
     rows = [*edits, *((100 + i, prose(i)) for i in range(10)), (200, "a b c d"), *ODD_ROWS]
     prints = [plain_fingerprint(text) for _, text in rows]
-    named = {(doc_id, value): value for (doc_id, _), value in zip(rows, prints) if doc_id is not None}
+    named = {
+        (doc_id, value): value for (doc_id, _), value in zip(rows, prints) if doc_id is not None
+    }
     roots = components(named, close_pairs(named, 2))
     expected = [
         (doc_id, value, roots.get((doc_id, value), [None])[0])

@@ -29,6 +29,16 @@ def test_induction_sorts_all_suffixes_and_finds_their_common_prefixes(unit, repe
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 
+@pytest.mark.parametrize("symbols", [2, 40, 5000])
+def test_induction_in_blocks_and_one_by_one_sort_alike(symbols):
+    random = Random(symbols)
+    runs = ([random.randrange(symbols)] * random.randint(1, 4) for _ in range(600))
+    unit = [symbol for run in runs for symbol in run]
+    text = unit * 2 + unit[:700]
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert suffix_array(np.array(text)).tolist() == expected
+
+
 def plainly_removed(rows, width):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(data[i : i + width] for _, data in texts for i in range(len(data) - width + 1))

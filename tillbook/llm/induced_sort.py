@@ -27,7 +27,7 @@ def _is_smaller(text: np.ndarray) -> np.ndarray:
 
 
 def _scan(order: np.ndarray, target: np.ndarray, heads: np.ndarray) -> None:
-    """Walk ``order``, and put each suffix's predecessor at the head of bucket ``target[suffix]``."""
+    """Walk ``order``, and put each suffix's predecessor at the head of its ``target`` bucket."""
     order, target, heads = memoryview(order), memoryview(target), memoryview(heads)
     for suffix in order:
         bucket = target[suffix]
@@ -58,7 +58,7 @@ def _scan_in_blocks(order: np.ndarray, target: np.ndarray, heads: np.ndarray) ->
 
 
 def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that orders all suffixes from the leftmost-smaller ones, sorted by symbol at least."""
+    """A function that orders all suffixes from the leftmost-smaller ones, given in symbol order."""
     symbols = int(text.max()) + 1
     scan = _scan_in_blocks if len(text) >= _BLOCKS_FROM * symbols else _scan
     # In each symbol's bucket the larger suffixes come before the smaller ones.

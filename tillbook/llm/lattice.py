@@ -57,7 +57,7 @@ class Lattice(NamedTuple):
         return cls(steps, weights - np.logaddexp.reduce(weights))
 
     def _edges(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For words of equal length: their rows, and the trie's node for [start, size - 1, word]."""
+        """For words of equal length: their rows, and the node for each [start, size - 1, word]."""
         data, bounds = raw_bytes(words)
         order = np.argsort(np.diff(bounds), kind="stable")
         lengths, firsts = np.unique(np.diff(bounds)[order], return_index=True)
@@ -84,7 +84,7 @@ class Lattice(NamedTuple):
         return before[: length + 1]
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """The natural log of each word's probability, with its leading space, over all spellings."""
+        """The natural log of each word's probability, leading space included, by all spellings."""
         result = np.empty(len(words))
         for rows, edges in self._edges(words):
             result[rows] = self._forward(edges)[-1]

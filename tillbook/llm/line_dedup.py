@@ -24,10 +24,11 @@ from tillbook.llm.corpus import (
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
-    """Each window's document ``key``, its lines from ``start`` to before ``end``, and two hashes."""
+    """Each window's document ``key``, lines from ``start`` to before ``end``, and two hashes."""
+    blanks = F.lit(WHITE_SPACE)
     numbered = F.transform(
         F.split("text", "\n"),
-        lambda line, i: F.struct(i.alias("number"), F.btrim(line, F.lit(WHITE_SPACE)).alias("text")),
+        lambda line, i: F.struct(i.alias("number"), F.btrim(line, blanks).alias("text")),
     )
     lines = F.filter(numbered, lambda line: line["text"] != "")
     count = F.greatest(F.size("lines") - window_lines + 1, F.lit(0))

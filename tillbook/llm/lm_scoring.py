@@ -112,7 +112,7 @@ def _frequent_words(scored: DataFrame, limit: int) -> pa.Table:
 
 
 def _sum_frequent(texts: pa.Array, frequent: pa.Table) -> pa.Array:
-    """Each text's number of words, the figures of its frequent words, and the list of its others."""
+    """Each text's number of words, the figures of its frequent words, and a list of the rest."""
     words = _lower_words(texts)
     places = pc.index_in(words.distinct, frequent["word"]).fill_null(len(frequent)).to_numpy()
     is_rare = (places == len(frequent))[words.codes]

@@ -74,14 +74,15 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, turn: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - place, size)
-        return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
     return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the pattern, repeated over them by code point, null last."""
+    """A ``weight`` for each ``source``: the pattern, repeated in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
     return docs.select("source").distinct().select("source", weight.alias("weight"))
@@ -96,7 +97,8 @@ def _targets(documents: DataFrame, weights: DataFrame, settings: MixSettings) ->
     # Sources fill up in this order. Taking those before a source as full gives a lower bound on
     # the words per unit of weight, and the highest of these bounds is the true figure.
     filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    left = F.sum("source_size").over(everything) * settings.total_share - _sum_before(limit, filling)
+    total = F.sum("source_size").over(everything) * settings.total_share
+    left = total - _sum_before(limit, filling)
     open_weight = F.sum(weight).over(everything) - _sum_before(weight, filling)
     share = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
     return (
@@ -113,7 +115,7 @@ def _targets(documents: DataFrame, weights: DataFrame, settings: MixSettings) ->
 
 
 def _blocks(documents: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Which words of which document, from ``start`` to ``end``, lie at a ``position`` of a block."""
+    """Which document's words, from ``start`` to ``end``, lie at each ``position`` of a block."""
     numbered = join_summary(documents.filter(F.col("size") > 0), sources, ["source"], "inner")
     length, offset, size = settings.block_words, F.col("offset"), F.col("size")
     laid_out = _shuffled_offsets(
@@ -148,7 +150,7 @@ def _shard_counts(blocks: DataFrame, quotas: DataFrame, settings: MixSettings) -
 
 
 def _slots(blocks: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The block that fills each ``slot`` of each ``shard``, and how many of its words may be used."""
+    """The block that fills each ``slot`` of each ``shard``, and how many of its words count."""
     length, size, words = settings.block_words, F.col("source_size"), F.floor("target")
     n_blocks = _div(size + length - 1, length)
     quotas = sources.filter(words > 0).select(
@@ -168,7 +170,7 @@ def _slots(blocks: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     # A source's short last block stays last, so the words before any draw are known.
     block = F.when(index < full_blocks, permuted(index, full_blocks, F.col("lot"))).otherwise(index)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "draw"), "source_no", "draw")
-    # The counts are few but stand for many slots, so their size must not decide the number of tasks.
+    # Few counts stand for many slots, so their size must not decide the number of tasks.
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return settle(
         _shard_counts(blocks, quotas, settings)
@@ -262,8 +264,8 @@ class Mix:
 
         def excerpt(span: Column) -> Column:
             start, end = span["start"].cast("int"), span["end"].cast("int")
-            text = F.coalesce(F.array_join(F.slice("words", start + 1, end - start), ""), "row.text")
-            return F.struct(span.alias("span"), text.alias("text"))
+            part = F.array_join(F.slice("words", start + 1, end - start), "")
+            return F.struct(span.alias("span"), F.coalesce(part, "row.text").alias("text"))
 
         return (
             join_by_key(rows, F.col("key"), wanted, "inner", once=True)

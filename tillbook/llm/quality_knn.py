@@ -183,10 +183,10 @@ def _vote(vectors: np.ndarray, model: NeighbourModel) -> np.ndarray:
 def quality_score(spark: SparkSession, model: NeighbourModel) -> Column:
     """The share of label 1 among the nearest neighbours of ``text``, weighted by their cosine.
 
-    All neighbours that tie with the last one vote too, and none whose cosine is not positive. A text
-    without voters, such as a null or blank one, gets the sample's share of label 1, and 0.5 if the
-    sample is empty. Texts of any length are read whole. No other column counts, so repeated rows
-    score alike.
+    All neighbours that tie with the last one vote too, and none whose cosine is not positive. A
+    text without voters, such as a null or blank one, gets the sample's share of label 1, and 0.5 if
+    the sample is empty. Texts of any length are read whole. No other column counts, so repeated
+    rows score alike.
     """
     shared = spark.sparkContext.broadcast(tuple(model))
 

@@ -279,6 +279,5 @@ def judge_documents(
         + ", base_failed boolean, kept boolean, reference_lang string,"
         " character_distance double, word_distance double",
     )
-    return docs.select("doc_id", verdict(valid_text()).alias("verdict")).select(
-        "doc_id", "verdict.*"
-    )
+    judged = docs.select("doc_id", verdict(valid_text()).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")

@@ -11,9 +11,9 @@ WITH vectors AS (
     FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-       vec_id, score
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
 FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
 
