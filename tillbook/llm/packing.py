@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillbook.llm.tokens import TOKEN, Tokenization
 
 POOL_PIECES = 4096
+_MIN_TASK_ROWS = 256
 _ROWS_AT_ONCE = 1024
 
 
@@ -153,8 +154,13 @@ def pack_texts(
     limits: Limits = Limits(),
     pool_size: int = POOL_PIECES,
 ) -> DataFrame:
-    """Tokenize and ``pack`` in one step, which needs one Python process per task and not two."""
-    texts, encode = tokenization.texts(docs), tokenization.task(docs.sparkSession)
+    """Tokenize and ``pack`` in one step, which needs one Python process per task and not two.
+
+    Each task ends with a sequence that is only partly filled. So the rows are counted first, and
+    partitions with very few of them are read together.
+    """
+    tasks = max(1, docs.count() // _MIN_TASK_ROWS)
+    texts, encode = tokenization.texts(docs).coalesce(tasks), tokenization.task(docs.sparkSession)
     return texts.sortWithinPartitions(*texts.columns).mapInArrow(
         lambda batches: _pack(encode(batches), limits, pool_size), from_arrow_schema(_PLACED)
     )
