@@ -66,6 +66,15 @@ def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(spark, folder, a
         assert Counter(found) == expected
 
 
+def test_the_script_writes_whole_sequences(spark, folder, after, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{tmp_path}/sequences"])
+    corpus_pipeline.main()
+    written = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    lengths = [len(row.token_ids) // TOKEN.itemsize for row in written]
+    assert max(lengths) <= 2048
+    assert sum(lengths) == sum(piece.length for piece in after["packing"].collect())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, folder, name, stage):
     result = stage(spark, documents(spark, ODD_ROWS), folder)

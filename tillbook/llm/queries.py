@@ -58,9 +58,8 @@ def packed(docs: DataFrame) -> DataFrame:
     """The documents' pieces, each with a checksum of its ids before the ids themselves."""
     pieces = packing.pack_texts(docs, Tokenization(vocabulary_file(TOKENIZER), END_ID))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
-    )
+    place = ("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(*place, "loss_tokens", "token_ids")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
