@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillbook.functions.calendar import DateRange
 from tillbook.schemas import TABLES
 
 
@@ -62,6 +63,23 @@ def order(delivery_id: int, time: str | None, **changes: object) -> dict:
     }
 
 
+def version(
+    delivery_id: int, number: int | None, day_of_month: int | None, price: float = 0.0, **changes
+) -> dict:
+    """A delivery of an order sold in March 2026, which arrives after those with lower ids."""
+    time = day_of_month and f"2026-03-0{day_of_month} 12:00:00"
+    details = {"received_at": at(f"2026-03-{10 + delivery_id}"), "number": number, **changes}
+    return order(delivery_id, time, **{"sale_nomenclatures": [item(price=price)], **details})
+
+
+def loaded(line_id: int, load_id: int, loaded_at: str, sold: dict) -> dict:
+    return sold | {"line_id": line_id, "load_id": load_id, "loaded_at": at(loaded_at)}
+
+
+def march(first: int, last: int) -> DateRange:
+    return DateRange(date(2026, 3, first), date(2026, 3, last))
+
+
 def daily(when: str | None, revenue: float, store: str = "A", channel: str = "card") -> dict:
     return {"date": when and day(when), "store": store, "payment_type": channel, "revenue": revenue}
 

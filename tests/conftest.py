@@ -14,7 +14,7 @@ from tests.builders import write_tables
 from tests.plans import explainable_actions
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, scratch_catalog
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +67,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """A warehouse without tables."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def catalog(spark: SparkSession) -> Iterator[Warehouse]:
+    """A database without tables, in the session's own catalog."""
+    with scratch_catalog(spark) as warehouse:
+        yield warehouse

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -11,14 +12,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 _WATCH = "tests.planWatch"
-_plans_by_watch: dict[str, list[str]] = {}
+_watchers: dict[str, Callable[[DataFrame], None]] = {}
 
 
 def _explaining(action: Callable) -> Callable:
     def explain_and_run(rows: DataFrame) -> object:
         watch = rows.sparkSession.sparkContext.getLocalProperty(_WATCH)
-        if watch in _plans_by_watch:
-            _plans_by_watch[watch].append(rows._jdf.queryExecution().executedPlan().toString())
+        if watch in _watchers:
+            _watchers[watch](rows)
         return action(rows)
 
     return explain_and_run
@@ -38,15 +39,41 @@ def explainable_actions() -> Iterator[None]:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """The plans of the actions in the block, including those of the threads that it starts."""
+def _watching(spark: SparkSession, watcher: Callable[[DataFrame], None]) -> Iterator[None]:
     watch = uuid4().hex
+    _watchers[watch] = watcher
     spark.sparkContext.setLocalProperty(_WATCH, watch)
     try:
-        yield _plans_by_watch.setdefault(watch, [])
+        yield
     finally:
         spark.sparkContext.setLocalProperty(_WATCH, None)
-        del _plans_by_watch[watch]
+        del _watchers[watch]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of the actions in the block, including those of the threads that it starts."""
+    plans = []
+    with _watching(spark, lambda rows: plans.append(plan_of(rows))):
+        yield plans
+
+
+@contextmanager
+def opened_files(spark: SparkSession, folder: str | Path) -> Iterator[dict[str, int]]:
+    """The size of each file, of those now in ``folder``, that a plan in the block has listed."""
+    sizes = {str(path): path.stat().st_size for path in Path(folder).rglob("*.parquet")}
+    opened = {}
+
+    def note(rows: DataFrame) -> None:
+        paths = (address.removeprefix("file://") for address in rows.inputFiles())
+        opened.update({path: sizes[path] for path in paths if path in sizes})
+
+    with _watching(spark, note):
+        yield opened
 
 
 def scans_of(table: str, *plans: str) -> list[str]:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillbook.sinks import tables
 
@@ -23,3 +24,31 @@ def stopped_while_writing(path_ending: str) -> Iterator[None]:
     with patch.object(tables, "write_partitioned", write_a_part):
         with pytest.raises(Exception, match="stopped in mid-write"):
             yield
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail when it calls a method, or just ``after`` that has returned."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if after:
+            original(*arguments)
+        raise OSError(f"stopped at {method}")
+
+    with patch.object(owner, method, stop), pytest.raises(Exception, match=f"stopped at {method}"):
+        yield
+
+
+@contextmanager
+def stopped_while_inserting() -> Iterator[None]:
+    """Expect the block to fail when it inserts into a catalog table, with only one row written."""
+    insert = DataFrameWriter.insertInto
+
+    def insert_a_part(writer, name, overwrite=None):
+        insert(writer._df.limit(1).write, name, overwrite)
+        raise OSError("stopped in mid-insert")
+
+    with patch.object(DataFrameWriter, "insertInto", insert_a_part):
+        with pytest.raises(Exception, match="stopped in mid-insert"):
+            yield

@@ -1,31 +1,21 @@
 """Tables that are read and written by their name in the session's own catalog."""
 
+import re
+
 import pytest
 
-from tests.builders import at, daily, day, frame, item, line, lines_frame, order, tuples
+from tests.builders import daily, day, frame, line, lines_frame, tuples, version
+from tests.plans import plan_of
 from tests.stops import stopped_while_writing
+from tillbook.functions.calendar import DateRange
 from tillbook.plans import refresh
 from tillbook.queries import sales, streams
 from tillbook.sinks.tables import ForeignTableError
 from tillbook.sources.parquet import MissingTableError
-from tillbook.sources.warehouse import scratch_catalog
 
 TABLES = ("pos_transactions", "daily_sales", "product_sales")
 
 
-@pytest.fixture
-def catalog(spark):
-    with scratch_catalog(spark) as warehouse:
-        yield warehouse
-
-
-def version(delivery_id, number, day_of_month, price=0.0, **changes):
-    """A delivery that arrives after those with lower ids."""
-    time = day_of_month and f"2026-03-0{day_of_month} 12:00:00"
-    details = {"received_at": at(f"2026-03-{10 + delivery_id}"), "number": number, **changes}
-    return order(delivery_id, time, sale_nomenclatures=[item(price=price)], **details)
-
-
 def test_repeats_count_once_and_corrections_reach_all_three_tables(spark, catalog):
     stored = [line(f"2026-03-0{n} 10:00", n) for n in (1, 2, 3, 4)]
     catalog.table("pos_transactions").append(lines_frame(spark, stored))
@@ -71,3 +61,12 @@ def test_a_table_that_others_created_is_read_but_never_written(spark, catalog):
     assert tuples(streams.stream_daily_sales(spark, catalog.folder), "revenue") == [(70,)]
     with pytest.raises(ForeignTableError):
         catalog.table("pos_transactions").append(lines)
+
+
+def test_a_date_range_picks_the_months_of_the_daily_table(spark, catalog):
+    stored = [daily(f"2026-0{month}-15", month) for month in (1, 2, 3, 4)]
+    catalog.table("daily_sales").append(frame(spark, "daily_sales", stored))
+    rows = catalog.read("daily_sales", DateRange(day("2026-02-10"), day("2026-03-10")))
+    assert tuples(rows, "revenue") == [(2,)]
+    assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ >= 2026-02-01", plan_of(rows))
+    assert len(rows.inputFiles()) == 2

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import re
 from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -30,6 +33,35 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or ()]
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with that system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for one."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of one Parquet file, from its footer and without a Spark job."""
+    parquet, sql = spark._jvm.org.apache.parquet, spark._jvm.org.apache.spark.sql
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    footer = parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(), _locate(spark, path)[1], schema_only
+    )
+    settings = spark._jsparkSession.sessionState().conf()
+    converter = sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(settings)
+    schema = converter.convert(footer.getFileMetaData().getSchema())
+    return StructType.fromJson(json.loads(schema.json())).toNullable()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
@@ -48,10 +80,18 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str, create: bool = True) -> None:
         """Without ``create``, the folder is left for one of Spark's writers to make."""
         self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
         if create:
             self._system.mkdirs(self._location)
 
+    def publish_as(self, path: str) -> None:
+        """Give the folder its final, unused name, so that all its files appear at once."""
+        _, target = _locate(self._spark, path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._location, target):
+            raise OSError(f"{self.path} could not be renamed to {path}")
+
     def discard(self) -> None:
         self._system.delete(self._location, True)
 

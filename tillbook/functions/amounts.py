@@ -39,10 +39,18 @@ def exact_sum(amount: Column | str, where: Column | None = None) -> Column:
     return from_hundredths(F.sum(F.zeroifnull(value if where is None else F.when(where, value))))
 
 
+def value_units(value: Column | str) -> Column:
+    """A price times a quantity, which has four decimals, as a whole number of ten-thousandths."""
+    return F.zeroifnull(F.rint(as_column(value) * 10_000).cast("long"))
+
+
+def from_value_units(count: Column | str) -> Column:
+    return as_column(count).cast("decimal(19,0)") * Decimal("0.0001")
+
+
 def value_sum(value: Column | str) -> Column:
     """Like ``exact_sum``, for the four decimals that a price times a quantity can have."""
-    units = F.zeroifnull(F.rint(as_column(value) * 10_000).cast("long"))
-    return F.sum(units).cast("decimal(19,0)") * Decimal("0.0001")
+    return from_value_units(F.sum(value_units(value)))
 
 
 def sum_where(condition: Column, value: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import takewhile
@@ -51,6 +51,14 @@ class DateRange:
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         return cls(first, last) if first else NO_DATES
 
+    @classmethod
+    def from_json(cls, texts: Sequence[str | None]) -> DateRange:
+        first, last, *only = (text and date.fromisoformat(text) for text in texts)
+        return cls(first, last, frozenset(only) or None)
+
+    def as_json(self) -> list[str | None]:
+        return [day and day.isoformat() for day in (self.first, self.last, *sorted(self.only or ()))]
+
     def closed_by(self, rows: DataFrame) -> DateRange:
         """This range, its open sides ending at the first and the last ``date`` of ``rows``."""
         if self.first and self.last:
@@ -63,7 +71,7 @@ class DateRange:
     def covers(self, column: Column | str = "date") -> Column:
         """Whether a date lies in the range; null for a null date, unless both sides are open."""
         inside = F.lit(True)
-        if self.first:
+        if self.first and self.first > date.min:
             inside &= as_column(column) >= self.first
         if self.last:
             inside &= as_column(column) <= self.last
@@ -159,6 +167,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def as_instant(time: Column | str) -> Column:
+    """A local time or date taken for UTC, since a watermark needs a time with a zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(seconds_between(epoch, as_column(time).cast("timestamp_ntz")))
+
+
 def time_bucket(time: Column | str, width_minutes: int) -> Column:
     """The start of the fixed-width stretch of time in which a local time falls."""
     return F.window(time, f"{width_minutes} minutes")["start"]

@@ -57,6 +57,13 @@ def double_rows(loaded: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def without_doubles(loaded: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The other rows of ``loaded``, with whatever further columns they have."""
+    doubled = verdicts.select("line", "kept_load").dropna()
+    is_copy = F.struct(*TRANSACTIONS.names) == doubled["line"]
+    return loaded.join(doubled, is_copy & (F.col("load_id") != doubled["kept_load"]), "left_anti")
+
+
 def doubles_per_store_day(verdicts: DataFrame) -> DataFrame:
     """What doubles add to each store day. In ``revenue_at_stake`` returns do not cancel sales."""
     return verdicts.groupBy(*STORE_DAY).agg(

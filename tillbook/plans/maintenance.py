@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import ALL_DATES, DAY, DateRange
+from tillbook.functions.calendar import ALL_DATES, DAY, WEEK, DateRange, latest_date
 from tillbook.operators import backfill, doubles, rota, terminals
 from tillbook.schemas import LOADED_LINES
 from tillbook.scratch import materialize
 from tillbook.session import run_together
 from tillbook.sinks.exports import write_csv
+from tillbook.sinks.foreign import ForeignTable, Replaced
 from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ def backfill_daily_sales(target: Warehouse, sheet: DataFrame, renames: DataFrame
     """
     table = target.table("daily_sales")
     table.prepare()
-    candidates = materialize(backfill.candidate_rows(sheet, renames, table.read_or_empty()))
+    candidates = materialize(backfill.candidate_rows(sheet, renames, table.read_range(ALL_DATES)))
     appended, rejected = backfill.additions(candidates), backfill.rejected_rows(sheet)
     run_name = f"{datetime.now():%Y%m%d-%H%M%S-%f}"
     quarantine = (f"{target.location}/rejected_legacy_sales", run_name)
@@ -66,7 +67,7 @@ def backfill_daily_sales(target: Warehouse, sheet: DataFrame, renames: DataFrame
 
 def snapshot_rota(target: Warehouse, sheets: DataFrame) -> int:
     """Replace the stored snapshot of every half-month in which a sheet was fetched."""
-    table = target.table("shift_snapshots")
+    table = target.own_table("shift_snapshots")
     fetched = table.partitions_of(rota.with_snapshot(sheets))
     count = table.replace(rota.snapshots(sheets), fetched)
     log.info("Rota: wrote %d rows for the snapshots %s", count, sorted(fetched))
@@ -78,12 +79,12 @@ def rebook_unknown_terminals(target: Warehouse, terminal_map: DataFrame) -> Rebo
     table = target.table("pos_transactions")
     interrupted = table.prepare()
     moves = materialize(terminals.pending_moves(table.read(), terminal_map))
-    days = table.partitions_of(moves)
-    if days:
-        table.revise(days, lambda stored: terminals.rebook_lines(stored, terminal_map))
-    stale = sorted(days | interrupted)
-    log.info("Roll-ups must be refreshed for: %s", ", ".join(stale) or "no date")
-    return Rebooked(moves, [date.fromisoformat(day) for day in stale])
+    days = DateRange.found_in(moves)
+    if days.only:
+        table.revise_range(days, lambda stored: terminals.rebook_lines(stored, terminal_map))
+    stale = sorted({*(days.only or ()), *map(date.fromisoformat, interrupted)})
+    log.info("Roll-ups must be refreshed for: %s", ", ".join(map(str, stale)) or "no date")
+    return Rebooked(moves, stale)
 
 
 def double_lines(warehouse: Warehouse) -> StoredTable:
@@ -98,3 +99,17 @@ def list_doubles(target: Warehouse, loaded: DataFrame, dates: DateRange = ALL_DA
     count = double_lines(target).replace_range(doubles.double_rows(loaded, verdicts), dates)
     log.info("%d lines were loaded twice", count)
     return doubles.doubles_per_store_day(verdicts)
+
+
+def purge_doubles(table: ForeignTable, dates: DateRange | None = None) -> Replaced:
+    """Remove the doubles of some dates from the loader's own table, where its readers look.
+
+    By default these are all dates before the latest week, which is still being loaded. Only days
+    that have doubles are replaced, so a second run writes nothing.
+    """
+    table.prepare()
+    if dates is None:
+        dates = DateRange(last=WEEK.first_day(latest_date(table.read())) - timedelta(days=1))
+    verdicts = materialize(doubles.load_verdicts(table.read_range(dates)).dropna(subset=["line"]))
+    days = DateRange.found_in(verdicts)
+    return table.exchange(doubles.without_doubles(table.read_range(days), verdicts), days)

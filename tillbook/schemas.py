@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BINARY = BinaryType()
 FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
@@ -65,6 +67,10 @@ TRANSACTIONS = record(
     discount_amount=DOUBLE,
 )
 
+# Older exports of the lines lack some columns, and call the store by another name.
+LINE_DEFAULTS = {"online": False, "is_return": False, "is_topping": False, "qty": 1.0}
+LINE_FORMER_NAMES = {"store_name": ("store",)}
+
 # Lines from a loader that only appends, and stamps each with the run that wrote it.
 LOADED_LINES = StructType(
     [*record(line_id=LONG, load_id=LONG, loaded_at=LOCAL_TIME), *TRANSACTIONS]

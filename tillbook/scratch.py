@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -15,6 +16,7 @@ from tillbook.files import OwnFolder
 from tillbook.session import run_together
 
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_short_lived: ContextVar[list[OwnFolder]] = ContextVar("short_lived")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -58,6 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
+    _short_lived.get([]).append(folder)
     return table
 
 
@@ -67,6 +70,19 @@ def release(*tables: DataFrame) -> None:
         _folders.pop(table).discard()
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Free, after the block, every table that this thread has materialized within it."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent DataFrames at the same time."""
     steps = {index: partial(materialize, rows) for index, rows in enumerate(frames)}

@@ -23,7 +23,7 @@ _DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # Splits a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows of any age, so their state belongs on disk and not on the heap.
+    # Streaming state grows with the number of stores, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,6 +45,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own on the same catalog, with these settings over those of ``spark``."""
+    own = spark.newSession()
+    differing = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in {**differing, **settings}.items():
+        if key in settings or own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 @contextmanager
 def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a tuning setting within the block, unless the session's owner has chosen a value."""

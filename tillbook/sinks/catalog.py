@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.calendar import DateRange
 from tillbook.sinks import tables
 from tillbook.sinks.tables import DYNAMIC_OVERWRITE, NULL_PARTITION, Layout, StoredTable
 from tillbook.sources.parquet import no_rows
@@ -15,6 +17,15 @@ from tillbook.sources.parquet import no_rows
 _MARK = "tillbook.partitionedBy"
 
 
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table of files: its location, partitions, buckets and options."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def sql_literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class CatalogTable(StoredTable):
     """A ``StoredTable`` under a catalog ``name``. Its journal lies beside ``path``.
 
@@ -37,6 +48,14 @@ class CatalogTable(StoredTable):
         rows = self.spark.table(self.name).filter(value.isin(sorted(partitions)))
         return rows.select(*self.schema.names)
 
+    def read_range(self, dates: DateRange) -> DataFrame:
+        """Bounds on the partition column let the metastore pick the partitions."""
+        if not self._exists():
+            return no_rows(self.spark, self.schema)
+        starts = (day and self.layout.period.first_day(day) for day in (dates.first, dates.last))
+        is_wanted = DateRange(*starts).covers(self.layout.column) & dates.covers()
+        return self.spark.table(self.name).filter(is_wanted).select(*self.schema.names)
+
     def was_created_here(self) -> bool:
         if not self._exists():
             return False
@@ -54,21 +73,29 @@ class CatalogTable(StoredTable):
         return [folder for (folder,) in listed]
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
-        placed, column = self._placed(rows), self.layout.column
+        placed = self._placed(rows)
         if not self._exists():
-            options = ", ".join(f"{key} '{value}'" for key, value in DYNAMIC_OVERWRITE.items())
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({placed.schema.toNullable().toDDL()}) USING parquet"
-                f" OPTIONS ({options}) PARTITIONED BY ({column})"
-                f" TBLPROPERTIES ('{_MARK}' = '{column}')"
-            )
+            self._create(placed.schema.toNullable())
         return tables.write_partitioned(placed, self.name, self.layout, mode, True)
 
+    def _create(self, schema: StructType) -> None:
+        layout = self.layout
+        options = (f"'{k}' '{v}'" for k, v in {**DYNAMIC_OVERWRITE, **layout.options}.items())
+        clauses = [
+            f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet",
+            f"OPTIONS ({', '.join(options)}) PARTITIONED BY ({layout.column})",
+            f"TBLPROPERTIES ('{_MARK}' = '{layout.column}')",
+        ]
+        if layout.buckets:
+            keys = f"CLUSTERED BY ({layout.sorted_by[0]}) SORTED BY ({', '.join(layout.sorted_by)})"
+            clauses.append(f"{keys} INTO {layout.buckets} BUCKETS")
+        self.spark.sql(" ".join(clauses))
+
     def _empty(self, partitions: Collection[str]) -> None:
         """One after the other, since all inserts into a table share one staging folder."""
         column = self.layout.column
         for value in partitions:
-            literal = "NULL" if value == NULL_PARTITION else f"'{value}'"
+            literal = sql_literal(None if value == NULL_PARTITION else value)
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({column} = {literal})"
                 f" SELECT * EXCEPT ({column}) FROM {{empty}}",

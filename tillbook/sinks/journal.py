@@ -3,25 +3,28 @@
 Parquet folders have no transactions. A job that overwrites the partitions it has just read would
 lose them if it stopped half way, so the new rows are first set down beside the table. The next
 writer finishes whatever it finds there.
+
+A change has a *scope*: any JSON value that tells its publisher what the rows replace.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import files
 
-Publish = Callable[[DataFrame, Collection[str]], object]
-
 
 class Journal:
     """The changes to one table that are set down but unfinished, and the steps already applied."""
 
-    def __init__(self, spark: SparkSession, table_path: str, publish: Publish) -> None:
+    def __init__(
+        self, spark: SparkSession, table_path: str, publish: Callable[[DataFrame, Any], Any]
+    ) -> None:
         self._spark = spark
         self._folder = f"{table_path}.journal"
         self._publish = publish
@@ -29,34 +32,52 @@ class Journal:
     def has_applied(self, step: str) -> bool:
         return files.exists(self._spark, self._step_marker(step))
 
-    def commit(self, rows: DataFrame, partitions: Collection[str], step: str | None) -> None:
-        """Set ``rows`` down, then publish them as the new content of ``partitions``."""
+    def commit(
+        self, rows: DataFrame, scope_of: Callable[[DataFrame], Any], step: str | None = None
+    ) -> Any:
+        """Set ``rows`` down, publish them, and return what the publisher returns.
+
+        ``scope_of`` is given the rows as set down. By raising, it calls the change off.
+        """
         copy = files.OwnFolder(self._spark, self._folder, "rows")
-        rows.write.mode("append").parquet(copy.path)
-        change = {"rows": copy.path, "partitions": sorted(partitions), "step": step}
+        try:
+            rows.write.mode("append").parquet(copy.path)
+            set_down = self._spark.read.schema(rows.schema).parquet(copy.path)
+            change = {"rows": copy.path, "scope": scope_of(set_down), "step": step}
+        except Exception:
+            copy.discard()
+            raise
         entry = files.OwnFolder(self._spark, self._folder, "entry")
         files.write_text(self._spark, f"{entry.path}/change.json", json.dumps(change))
         files.write_text(self._spark, f"{entry.path}/ready")
-        self._finish(self._spark.read.schema(rows.schema).parquet(copy.path), change)
+        outcome = self._finish(set_down, change)
         entry.discard()
         copy.discard()
+        return outcome
+
+    def recover(self, additions: Callable[[DataFrame, Any], DataFrame] | None = None) -> list[Any]:
+        """Finish what an earlier run left half published, and return the scopes concerned.
 
-    def recover(self) -> set[str]:
-        """Finish what an earlier run left half published, and return the partitions concerned."""
-        partitions: set[str] = set()
+        Given a change's rows and scope, ``additions`` names further rows that it must now include.
+        """
+        scopes = []
         for name in files.names_in(self._spark, self._folder, "entry-*"):
             entry = f"{self._folder}/{name}"
             if set(files.names_in(self._spark, entry)) == {"change.json", "ready"}:
                 change = json.loads(files.read_text(self._spark, f"{entry}/change.json"))
+                if additions:
+                    further = additions(self._spark.read.parquet(change["rows"]), change["scope"])
+                    further.write.mode("append").parquet(change["rows"])
                 self._finish(self._spark.read.parquet(change["rows"]), change)
                 files.write_text(self._spark, f"{entry}/recovered")
-                partitions.update(change["partitions"])
-        return partitions
+                scopes.append(change["scope"])
+        return scopes
 
-    def _finish(self, rows: DataFrame, change: dict) -> None:
-        self._publish(rows, change["partitions"])
+    def _finish(self, rows: DataFrame, change: dict) -> Any:
+        outcome = self._publish(rows, change["scope"])
         if change["step"] is not None:
             files.write_text(self._spark, self._step_marker(change["step"]))
+        return outcome
 
     def _step_marker(self, step: str) -> str:
         return f"{self._folder}/applied/step-{quote(step, safe='')}"

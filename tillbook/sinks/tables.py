@@ -6,11 +6,12 @@ mark. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +35,54 @@ class ForeignTableError(FileExistsError):
     """A path holds something other than a table that this library created with that layout."""
 
 
+class DatedTable(Protocol):
+    """What the refreshes need of a table, whoever created it. See ``StoredTable``."""
+
+    schema: StructType
+
+    def prepare(self) -> set[str]: ...
+
+    def read(self) -> DataFrame: ...
+
+    def read_range(self, dates: DateRange) -> DataFrame: ...
+
+    def append(self, rows: DataFrame) -> int: ...
+
+    def replace_range(self, rows: DataFrame, dates: DateRange) -> int: ...
+
+    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None: ...
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The partition column of a table and how a row's value for it is found."""
+    """The partition column of a table and how a row's value for it is found.
+
+    Files can be ``sorted_by`` some columns. They then hold a range of those each or, in a catalog
+    table with ``buckets``, a bucket of the first. ``options`` go to the Parquet writer.
+    """
 
     column: str
     value: Callable[[], Column]
     period: Period | None = None
     many_per_write: bool = True
+    sorted_by: tuple[str, ...] = ()
+    buckets: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def by(cls, period: Period, day: str = "date") -> Layout:
         """One partition per calendar period of the column ``day``."""
         return cls(period.column, lambda: period.start(F.col(day).cast("date")), period)
 
+    def deal_out(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each file to one task."""
+        if self.buckets:
+            return rows.repartition(self.buckets, self.sorted_by[0])
+        if self.sorted_by:
+            return rows.repartitionByRange(self.column, *self.sorted_by)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", self.column)
+
 
 def _partition_names(values: Iterable[Row]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for (value,) in values}
@@ -61,11 +96,12 @@ def write_partitioned(
     Returns the number of rows and those partitions.
     """
     written, column, many = Observation(), layout.column, layout.many_per_write
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    arranged = rows.hint("rebalance", column).observe(
+    arranged = layout.deal_out(rows).observe(
         written, F.count("*").alias("rows"), F.collect_set(F.struct(column)).alias("values")
     )
-    writer = arranged.write.mode(mode).options(**DYNAMIC_OVERWRITE)
+    if layout.sorted_by:
+        arranged = arranged.sortWithinPartitions(column, *layout.sorted_by)
+    writer = arranged.write.mode(mode).options(**DYNAMIC_OVERWRITE, **layout.options)
     # Opening a file takes as long for few rows as for many. Spark would leave many small
     # partitions to one task, which opens their files one after the other.
     with preferred_setting(rows.sparkSession, _MIN_TASK_SIZE, "4k") if many else nullcontext():
@@ -112,6 +148,10 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema, folders)
 
+    def read_range(self, dates: DateRange) -> DataFrame:
+        """The rows within ``dates``, from their partitions alone. An absent table is empty."""
+        return self.read_partitions(self.partitions(dates)).filter(dates.covers())
+
     def read_or_empty(self) -> DataFrame:
         return self.read_partitions(self.partitions())
 
@@ -162,7 +202,17 @@ class StoredTable:
         self.prepare()
         if step is None or not self._journal.has_applied(step):
             stored = self.partitions() & set(partitions)
-            self._journal.commit(change(self.read_partitions(stored)), stored, step)
+            rows = change(self.read_partitions(stored))
+            self._journal.commit(rows, lambda _: sorted(stored), step)
+
+    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``dates`` by what ``change`` makes of them."""
+        self.prepare()
+        dated = F.col("date").isNotNull() & dates.covers()
+        self.revise(
+            self.partitions(dates),
+            lambda old: old.filter(~dated).union(change(old.filter(dated)).select(*old.columns)),
+        )
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Withdraw the stored rows that match a row of ``keys``, and insert ``rows``.
@@ -191,9 +241,9 @@ class StoredTable:
         if self._is_foreign():
             raise ForeignTableError(
                 f"{self.path} was not created as a table partitioned by {self.layout.column}. "
-                "Import it into a warehouse before writing to it."
+                "Import it into a warehouse or, if it is a catalog table, pass in_place."
             )
-        return self._journal.recover()
+        return set().union(*self._journal.recover())
 
     def was_created_here(self) -> bool:
         return files.exists(self.spark, self._mark)

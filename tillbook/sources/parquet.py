@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from tillbook import files
 from tillbook.session import preferred_setting
 
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -24,6 +27,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts one task for every folder that it lists."""
+    return preferred_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, folders: Collection[str] = ()
 ) -> DataFrame:
@@ -31,8 +39,7 @@ def read_parquet(
     if not files.exists(spark, path):
         raise MissingTableError(f"There is no table at {path}. Run the job that writes it first.")
     reader = spark.read.schema(schema)
-    # By default Spark starts one task for every folder that it lists.
-    with preferred_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with few_listing_tasks(spark):
         if folders:
             rows = reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
         else:

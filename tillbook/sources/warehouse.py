@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property, partial
@@ -14,15 +14,18 @@ from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange, latest_date
-from tillbook.schemas import TABLES
+from tillbook.schemas import LINE_DEFAULTS, LINE_FORMER_NAMES, TABLES, TRANSACTIONS
 from tillbook.scratch import scratch_path
 from tillbook.session import run_together
-from tillbook.sinks.catalog import CatalogTable
-from tillbook.sinks.tables import Layout, StoredTable
-from tillbook.sources.parquet import MissingTableError, no_rows, read_parquet
+from tillbook.sinks.catalog import CatalogTable, sql_literal
+from tillbook.sinks.feed import ChangeFeed, TrackedTable
+from tillbook.sinks.foreign import ForeignTable
+from tillbook.sinks.tables import DatedTable, ForeignTableError, Layout, StoredTable
+from tillbook.sources.evolving import TABLE_PREFIX, Declared, EvolvingTable
+from tillbook.sources.parquet import DEFAULT_BATCH_BYTES, MissingTableError, no_rows, read_parquet
 
-DEFAULT_BATCH_BYTES = 256 * 2**30
 CATALOG_PREFIX = "catalog:"
+LINES = "pos_transactions"
 
 
 class RewritableTableError(ValueError):
@@ -35,27 +38,54 @@ def _snapshot_name() -> Column:
 
 # The tables that jobs maintain. The daily table has few rows per day, so it is cut by month.
 LAYOUTS = {
-    "pos_transactions": Layout.by(DAY),
+    LINES: Layout.by(DAY),
     "product_sales": Layout.by(DAY),
     "daily_sales": Layout.by(MONTH),
     "shift_snapshots": Layout("snapshot", _snapshot_name),
 }
 
+DECLARED = {name: Declared(schema) for name, schema in TABLES.items()} | {
+    name: Declared(TABLES[name], LINE_DEFAULTS, LINE_FORMER_NAMES)
+    for name in (LINES, "loaded_lines")
+}
+
 
 class Warehouse:
     """Tables kept as ``<folder>/<name>.parquet``, each a Parquet file or a folder of such files.
 
-    Any layout can be read. Jobs only change tables that a job or ``import_tables`` created, which
-    are partitioned as in ``LAYOUTS``. In place of a folder, ``catalog:<database>`` gives a
-    ``CatalogWarehouse``.
+    In place of a folder, ``catalog:<database>`` gives a ``CatalogWarehouse``, and a warehouse gives
+    itself. A table that lies elsewhere, or in several places, is given its ``sources``: paths, and
+    catalog names as ``table:<name>``.
+
+    Any layout can be read, and lines may lack the columns that have a default. Jobs change the
+    tables that a job or ``import_tables`` created, which are partitioned as in ``LAYOUTS``. With
+    ``in_place`` they also change the dated catalog tables of other programs; ``computed`` has SQL
+    expressions for the columns that only those have.
     """
 
-    def __new__(cls, spark: SparkSession, folder: str) -> Warehouse:
+    def __new__(cls, spark: SparkSession, folder: str | Warehouse, **options: object) -> Warehouse:
+        if isinstance(folder, Warehouse):
+            return folder
         return super().__new__(CatalogWarehouse if str(folder).startswith(CATALOG_PREFIX) else cls)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | Warehouse,
+        *,
+        sources: Mapping[str, Sequence[str]] | None = None,
+        in_place: bool = False,
+        computed: Mapping[str, str] | None = None,
+    ) -> None:
+        if folder is self:
+            return
+        if unknown := set(sources or ()) - set(TABLES):
+            raise ValueError(f"There is no table called {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._sources = sources or {}
+        self._in_place = in_place
+        self._computed = computed
 
     @property
     def location(self) -> str:
@@ -65,33 +95,46 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def evolving(self, name: str) -> EvolvingTable:
+        """A table as all its sources, in whatever layouts they have."""
+        sources = self._sources.get(name) or [self._usual_source(name)]
+        return EvolvingTable(self.spark, DECLARED[name], sources)
+
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return self.evolving(name).exists()
 
     def read(self, name: str, dates: DateRange = ALL_DATES) -> DataFrame:
         """A table, or its rows within ``dates``. Raises ``MissingTableError`` if it is absent."""
-        if dates == ALL_DATES:
+        if table := self._own(name):
+            is_pruned = dates != ALL_DATES and table.layout.period
+            return table.read_range(dates) if is_pruned else table.read().filter(dates.covers())
+        evolving = self.evolving(name)
+        is_usual = evolving.sources == [self.path(name)]
+        # With no defaults to fill in and no days to skip, the files need not be looked into first.
+        if is_usual and dates == ALL_DATES and not evolving.declared.defaults:
             return read_parquet(self.spark, self.path(name), TABLES[name])
-        is_dated = name in LAYOUTS and LAYOUTS[name].period
-        wanted = self.table(name).partitions(dates) if is_dated else None
-        rows = self.table(name).read_partitions(wanted) if wanted else self.read(name)
-        return rows.filter(dates.covers())
+        return evolving.read(dates)
 
     def read_or_empty(self, name: str) -> DataFrame:
         return self.read(name) if self.has(name) else no_rows(self.spark, TABLES[name])
 
     def read_as_found(self, name: str) -> DataFrame:
-        """A table with the columns that its files have, whether or not they are the right ones."""
-        return self.spark.read.parquet(self.path(name))
+        """A table with the columns that it has, whether or not they are the right ones."""
+        source = self._only_source(name)
+        if not self.has(name):
+            raise MissingTableError(f"There is no {source}. Run the job that writes it first.")
+        if source.startswith(TABLE_PREFIX):
+            return self.spark.table(source.removeprefix(TABLE_PREFIX))
+        return self.spark.read.parquet(source)
 
     def lines(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The transaction table: one row per item or modifier sold."""
-        return self.read("pos_transactions", dates)
+        return self.read(LINES, dates)
 
     def latest_date(self) -> date:
         """The day up to which there are lines. Of a partitioned table, only that day is opened."""
-        table = self.table("pos_transactions")
-        for day in sorted(table.partitions(DateRange(first=date.min)), reverse=True):
+        table = self._own(LINES)
+        for day in sorted(table.partitions(DateRange(date.min)) if table else (), reverse=True):
             if not table.read_partitions([day]).isEmpty():
                 return date.fromisoformat(day)
         return latest_date(self.lines())
@@ -101,26 +144,64 @@ class Warehouse:
     ) -> DataFrame:
         """A table as a stream of its files, present and future, in batches of bounded size.
 
-        A table that jobs rewrite is refused, unless the stream will catch up ``once`` and never be
-        resumed.
+        After ``track_changes`` the lines come from their feed, with a weight. Any other table that
+        jobs rewrite is refused, unless the stream will catch up ``once`` and never be resumed.
         """
-        self._refuse_rewritable(name, once)
-        path = self.path(name)
-        if files.is_file(self.spark, path):
+        if not once and self._is_tracked(name):
+            return self.line_changes().stream(batch_bytes)
+        if not once and name in LAYOUTS and (self._in_place or self._own(name)):
+            raise RewritableTableError(
+                f"A refresh rewrites the files of {name} in {self.folder}, and a stream would count"
+                " their rows again. Track the table's changes first, or follow a stream of orders."
+            )
+        source, declared = self._only_source(name), DECLARED[name]
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        if source.startswith(TABLE_PREFIX):
+            return declared.conform(reader.table(source.removeprefix(TABLE_PREFIX)), source)
+        if files.is_file(self.spark, source):
             # A file stream accepts a folder or a pattern, so a lone file is given as a pattern.
-            path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(TABLES[name])
-        rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-        return rows.select(*TABLES[name].names)
+            folder, _, file = source.rpartition("/")
+            source = f"{folder}/{{{file}}}"
+        rows = reader.schema(declared.schema_with_defaults()).parquet(source)
+        return rows.select(*declared.schema.names)
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str) -> DatedTable:
         """One of the tables in ``LAYOUTS``, for writing."""
+        is_foreign = name in self._sources or self._in_place and not self._own(name)
+        if is_foreign and LAYOUTS[name].period and self.has(name):
+            table = self.foreign_table(name, DECLARED[name])
+        else:
+            table = self.own_table(name)
+        return TrackedTable(table, self.line_changes()) if self._is_tracked(name) else table
+
+    def own_table(self, name: str) -> StoredTable:
+        """One of the tables in ``LAYOUTS`` in its usual place, where the first write creates it."""
+        if name in self._sources:
+            raise ForeignTableError(f"{name} lies elsewhere, and cannot be created or changed.")
         return self.side_table(name, TABLES[name], LAYOUTS[name])
 
+    def foreign_table(self, name: str, declared: Declared | None = None) -> ForeignTable:
+        """The catalog table of another program that stands for ``name``."""
+        source = self._only_source(name)
+        if not source.startswith(TABLE_PREFIX):
+            raise ForeignTableError(f"{source} is no catalog table, so it cannot change in place.")
+        options = {"in_place": self._in_place, "computed": self._computed}
+        return ForeignTable(self.spark, source.removeprefix(TABLE_PREFIX), declared, **options)
+
     def side_table(self, name: str, schema: StructType, layout: Layout) -> StoredTable:
         """A table that belongs to a single job, such as a quarantine."""
         return StoredTable(self.spark, self.path(name), schema, layout)
 
+    def line_changes(self) -> ChangeFeed:
+        """The lines that jobs have added and taken back since ``track_changes``."""
+        return ChangeFeed(self.spark, f"{self.path(LINES)}.changes", TRANSACTIONS)
+
+    def track_changes(self, first_day: date = date.min) -> ChangeFeed:
+        """From now on, let every job that changes the lines from ``first_day`` on tell a feed."""
+        if not self._is_tracked(LINES):
+            TrackedTable(self.table(LINES), self.line_changes()).start(first_day)
+        return self.line_changes()
+
     def import_tables(self, source: Warehouse, *names: str) -> dict[str, int]:
         """Copy those of the tables that ``source`` has, partitioned for writing; count the rows."""
         present = [name for name in names if source.has(name)]
@@ -141,16 +222,26 @@ class Warehouse:
         copy.import_tables(self, *names)
         return copy
 
+    def _usual_source(self, name: str) -> str:
+        return self.path(name)
+
+    def _only_source(self, name: str) -> str:
+        first, *others = self.evolving(name).sources
+        if others:
+            raise ForeignTableError(f"{name} has several sources. Import it into one table first.")
+        return first
+
+    def _own(self, name: str) -> StoredTable | None:
+        """The table, if this library created it."""
+        table = self.own_table(name) if name in LAYOUTS and name not in self._sources else None
+        return table if table and table.was_created_here() else None
+
+    def _is_tracked(self, name: str) -> bool:
+        return name == LINES and TrackedTable.has_started(self.line_changes())
+
     def _create(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(self.path(name))
 
-    def _refuse_rewritable(self, name: str, once: bool) -> None:
-        if not once and name in LAYOUTS and self.table(name).was_created_here():
-            raise RewritableTableError(
-                f"A refresh rewrites the files of {name} in {self.folder}, and a stream would count"
-                " their rows again. Follow the feed of an order-lines stream, which only appends."
-            )
-
 
 class CatalogWarehouse(Warehouse):
     """The tables and views of one database, in any format. Jobs create those that are absent."""
@@ -169,43 +260,22 @@ class CatalogWarehouse(Warehouse):
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def has(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.full_name(name))
-
-    def read(self, name: str, dates: DateRange = ALL_DATES) -> DataFrame:
-        typed = [F.col(field.name).cast(field.dataType) for field in TABLES[name]]
-        return self.read_as_found(name).select(*typed).filter(dates.covers())
-
-    def read_as_found(self, name: str) -> DataFrame:
-        if not self.has(name):
-            raise MissingTableError(f"There is no table {self.full_name(name)} in the catalog.")
-        return self.spark.table(self.full_name(name))
-
-    def latest_date(self) -> date:
-        is_partitioned = self.table("pos_transactions").was_created_here()
-        return super().latest_date() if is_partitioned else latest_date(self.lines())
-
-    def stream(
-        self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES, once: bool = False
-    ) -> DataFrame:
-        self._refuse_rewritable(name, once)
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return reader.table(self.full_name(name)).select(*TABLES[name].names)
-
     def side_table(self, name: str, schema: StructType, layout: Layout) -> StoredTable:
         return CatalogTable(self.spark, self.full_name(name), self.path(name), schema, layout)
 
+    def _usual_source(self, name: str) -> str:
+        return TABLE_PREFIX + self.full_name(name)
+
     def _create(self, name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.full_name(name), "parquet")
 
 
 @contextmanager
-def scratch_catalog(spark: SparkSession) -> Iterator[Warehouse]:
+def scratch_catalog(spark: SparkSession, **options: object) -> Iterator[CatalogWarehouse]:
     """A new database in the scratch folder, which is dropped again after the block."""
     database = f"tillbook_{uuid4().hex}"
-    location = scratch_path(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_literal(scratch_path(spark, 'database'))}")
     try:
-        yield Warehouse(spark, CATALOG_PREFIX + database)
+        yield Warehouse(spark, CATALOG_PREFIX + database, **options)
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")
