@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,14 @@ def _profile() -> list[Column]:
     ]
 
 
-def order_profiles(lines: DataFrame, menu: Menu) -> DataFrame:
-    """Each in-store order, a number within a store and week, by the kinds of product it holds."""
+def order_profiles(lines: DataFrame, menu: Menu, within: Sequence[str] = ()) -> DataFrame:
+    """Each in-store order, a number within a store and week, by the kinds of product it holds.
+
+    ``within`` names columns by which the lines are bucketed, and which never split an order.
+    """
     sold = _categorised(lines.filter(is_basket_line()), menu).filter("is_product")
-    orders = sold.groupBy(WEEK.of(), F.col("store_name").alias("store"), "order_number")
-    return orders.agg(*_profile())
+    orders = sold.groupBy(*within, WEEK.of(), F.col("store_name").alias("store"), "order_number")
+    return orders.agg(*_profile()).drop(*within)
 
 
 def weekly_orders(lines: DataFrame, menu: Menu, products: DataFrame) -> DataFrame:

@@ -38,28 +38,39 @@ def ingredient_lines(lines: DataFrame, ingredient: Ingredient = TAPIOCA) -> Data
     return lines.filter(mentions(ingredient))
 
 
-def slot_demand(ingredient_rows: DataFrame) -> DataFrame:
-    """The base of this module: net portions per store, date and slot. Works on streams too.
+def slot_portions(ingredient_rows: DataFrame) -> DataFrame:
+    """The lines that are demand, with their ``store``, ``slot`` and net hundredths of a portion.
 
-    ``demand`` is in portions and ``centi`` in hundredths of one. Write-offs are not demand. The
-    first batch serves until 16:00, the second until 20:00 and the third until 2:00.
+    Write-offs are not demand. The first batch serves until 16:00, the second until 20:00 and the
+    third until 2:00.
     """
     hour = F.hour("datetime")
     slot = F.when(hour.between(2, 15), SLOTS[0]).when(hour.between(16, 19), SLOTS[1])
     portions = F.abs(hundredths("qty")) * F.when(F.col("is_return"), -1).otherwise(1)
-    return (
-        ingredient_rows.filter(is_fiscal())
-        .groupBy(F.col("store_name").alias("store"), "date", slot.otherwise(SLOTS[2]).alias("slot"))
-        .agg(F.sum(portions).alias("centi"), F.count("*").alias("line_count"))
-        .select(
-            "store",
-            "date",
-            "slot",
-            F.when(is_weekend(), DAY_TYPES[1]).otherwise(DAY_TYPES[0]).alias("day_type"),
-            (F.col("centi") / 100).alias("demand"),
-            "line_count",
-            "centi",
-        )
+    return ingredient_rows.filter(is_fiscal()).withColumns(
+        {"store": F.col("store_name"), "slot": slot.otherwise(SLOTS[2]), "centi": portions}
+    )
+
+
+def slot_demand(ingredient_rows: DataFrame) -> DataFrame:
+    """The base of this module: net portions per store, date and slot.
+
+    ``demand`` is in portions and ``centi`` in hundredths of one.
+    """
+    slots = slot_portions(ingredient_rows).groupBy("store", "date", "slot")
+    return as_demand(slots.agg(F.sum("centi").alias("centi"), F.count("*").alias("line_count")))
+
+
+def as_demand(slot_sums: DataFrame) -> DataFrame:
+    """``slot_demand`` from the sums of ``slot_portions``."""
+    return slot_sums.select(
+        "store",
+        "date",
+        "slot",
+        F.when(is_weekend(), DAY_TYPES[1]).otherwise(DAY_TYPES[0]).alias("day_type"),
+        (F.col("centi") / 100).alias("demand"),
+        "line_count",
+        "centi",
     )
 
 

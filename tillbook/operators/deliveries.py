@@ -19,6 +19,11 @@ def _total(entries: Column | str, value: Callable[[Column], Column]) -> Column:
     return F.zeroifnull(F.aggregate(entries, start, lambda total, entry: total + value(entry)))
 
 
+def gross_total() -> Column:
+    """Price times quantity of an order's items, without positions, in ``VALUE_UNITS``."""
+    return _total("sale_nomenclatures", flatten.gross_value)
+
+
 def _has_incomplete_item() -> Column:
     # Nulls sort first. Unlike a lambda, this keeps the whole check in generated code.
     name, quantity, price = (
@@ -132,5 +137,5 @@ def order_overview(current_orders: DataFrame) -> DataFrame:
         "received_at",
         "deliveries",
         length("sale_nomenclatures").alias("item_count"),
-        (_total("sale_nomenclatures", flatten.gross_value) / VALUE_UNITS).alias("gross"),
+        (gross_total() / VALUE_UNITS).alias("gross"),
     )

@@ -51,6 +51,11 @@ def terminal_id() -> Column:
     return F.nullif(F.get("payments", 0)["kkt_number"], F.lit(""))
 
 
+def booked_terminal() -> Column:
+    """The ``rnm`` of an order's lines."""
+    return F.coalesce(terminal_id(), F.lit(NON_FISCAL))
+
+
 def modifiers(item: Column) -> Column:
     return F.filter(item["positions"], lambda position: position["is_modifier"])
 
@@ -110,7 +115,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
     header = {
         "datetime": order_time(),
         "order_number": F.col("number"),
-        "rnm": F.coalesce(terminal_id(), F.lit(NON_FISCAL)),
+        "rnm": booked_terminal(),
         "customer_name": F.coalesce("customer_name", F.lit("")),
         "online": is_online(),
         "is_return": is_set(F.col("is_return")),

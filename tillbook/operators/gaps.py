@@ -101,6 +101,32 @@ def join_spells(
     )
 
 
+def silences(spells: DataFrame, pause_minutes: int, now: Column) -> DataFrame:
+    """What follows each of the ``join_spells`` of whole store days, as it looks at ``now``.
+
+    ``status`` is ``resumed`` if another spell follows, null while the silence is still too short,
+    and then ``open`` until the day has ended. ``due_at`` is when it will change if nothing is sold.
+    """
+    resumed_at = F.lead("first_at").over(Window.partitionBy(*STORE_DAY).orderBy("first_at"))
+    times = spells.select(
+        *STORE_DAY,
+        F.col("last_at").alias("last_sale"),
+        (F.col("last_at") + minutes(pause_minutes)).alias("alert_at"),
+        resumed_at.alias("resumed_at"),
+    )
+    midnight = F.date_add("date", 1).cast("timestamp_ntz")
+    has_resumed, is_long = F.col("resumed_at").isNotNull(), F.col("alert_at") <= now
+    unended = F.when(midnight <= now, "day_ended").otherwise("open")
+    next_change = F.when(~is_long, F.col("alert_at")).when(midnight > now, midnight)
+    return times.withColumns(
+        {
+            "status": F.when(has_resumed, "resumed").when(is_long, unended),
+            "silent_minutes": (seconds_between("last_sale", "resumed_at") / 60).cast("long"),
+            "due_at": F.when(~has_resumed, next_change),
+        }
+    )
+
+
 def shows_stock(ingredient: Ingredient) -> Column:
     """The ingredient was there: some of it was sold or written off."""
     return ((F.col("qty") > 0) | ~is_fiscal()) & mentions(ingredient)

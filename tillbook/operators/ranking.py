@@ -53,6 +53,50 @@ def with_rank(
     return ranked.drop("_group_size").withColumn(name, F.col(name).cast("int"))
 
 
+def with_overall_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Rank all rows from 1, as a long. Rows that tie in ``order`` should be equal."""
+    return _rank(rows, [], order, name).drop("_group_size")
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, and its ``previous`` and ``next`` row.
+
+    Those two hold the columns of ``order``, which should leave no ties, and the ``carried`` ones.
+    A large group is cut into slices, and only the rows at their ends are brought together.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumns(
+            {"_group": F.struct(*keys), "_slice": F.spark_partition_id()}
+        )
+    )
+    entry = F.struct(*order, *carried)
+    # Only the first and the last group of a slice can go on in another.
+    outer = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
+    ends = outer.select("_slice", F.explode(F.array_distinct("ends")).alias("_group"))
+    across = Window.partitionBy("_group").orderBy("_slice")
+    seams = (
+        sliced.join(F.broadcast(ends), ["_slice", "_group"])
+        .groupBy("_slice", "_group")
+        .agg(F.count("*").alias("size"), F.min(entry).alias("first"), F.max(entry).alias("last"))
+        .select(
+            "_slice",
+            "_group",
+            (F.sum("size").over(across) - F.col("size")).alias("_earlier"),
+            F.lag("last").over(across).alias("_before"),
+            F.lead("first").over(across).alias("_after"),
+        )
+    )
+    within = Window.partitionBy("_slice", "_group").orderBy(*order)
+    return sliced.join(F.broadcast(seams), ["_slice", "_group"], "left").select(
+        *rows.columns,
+        (F.row_number().over(within) + F.zeroifnull("_earlier")).alias("place"),
+        F.coalesce(F.lag(entry).over(within), "_before").alias("previous"),
+        F.coalesce(F.lead(entry).over(within), "_after").alias("next"),
+    )
+
+
 def top_per_period(
     rows: DataFrame, period: Period, order: Sequence[Column | str], count: int
 ) -> DataFrame:

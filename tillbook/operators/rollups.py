@@ -5,7 +5,9 @@ Lines are added with all four decimals that they can have, and only the sum is r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import (
@@ -16,8 +18,14 @@ from tillbook.functions.amounts import (
     truncated_whole,
     value_sum,
 )
-from tillbook.functions.calendar import DateRange
-from tillbook.functions.lines import CHANNELS, payment_channel
+from tillbook.functions.calendar import WEEK, DateRange, seconds_between
+from tillbook.functions.lines import (
+    CHANNELS,
+    has_order_number,
+    is_basket_line,
+    is_sale,
+    payment_channel,
+)
 
 CELL_KEY = ("date", "store", "payment_type")
 
@@ -29,7 +37,7 @@ def condensed_lines(lines: DataFrame) -> DataFrame:
 
 
 def daily_cells(lines: DataFrame) -> DataFrame:
-    """Line count and revenue in whole roubles per date, store and channel. Works on streams too."""
+    """Line count and revenue in whole roubles per date, store and channel."""
     return lines.groupBy(
         "date", F.col("store_name").alias("store"), payment_channel().alias("payment_type")
     ).agg(
@@ -87,6 +95,55 @@ def store_day_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_week_totals(lines: DataFrame) -> DataFrame:
+    """Each store's lines by kind, quantity, revenue, last sale and in-store orders per week."""
+    return to_doubles(
+        lines.groupBy(WEEK.of(), "store_name").agg(
+            F.count("*").alias("line_count"),
+            F.count_if("is_return").alias("return_lines"),
+            F.count_if("online").alias("online_lines"),
+            exact_sum("qty").alias("qty"),
+            value_sum("revenue").alias("revenue"),
+            F.max("datetime").alias("last_sale"),
+            F.count_distinct(F.when(is_basket_line(), F.col("order_number"))).alias("order_count"),
+        )
+    )
+
+
+def store_day_profiles(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each store day's lines and revenue, its hours and longest pause, and its orders.
+
+    Returns count in the first two only. A task sorts a whole store day, so this is meant for lines
+    that lie together already: bucketed by the columns ``within``, which never split a store day.
+    """
+    day = (*within, "store_name", "date")
+    in_order = Window.partitionBy(*day, "is_return").orderBy("datetime")
+    pause = seconds_between(F.lag("datetime").over(in_order), "datetime")
+    is_order = is_sale() & has_order_number()
+    return (
+        lines.withColumn("pause", F.nullifzero(pause))
+        .groupBy(*day, "is_return", "order_number")
+        .agg(
+            F.count("*").alias("lines"),
+            value_sum("revenue").alias("revenue"),
+            F.min("datetime").alias("first_at"),
+            F.max("datetime").alias("last_at"),
+            F.floor(F.floor(F.max("pause")) / 60).cast("long").alias("minutes"),
+        )
+        .groupBy(*day)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.min(F.when(is_sale(), F.col("first_at"))).alias("first_sale"),
+            F.max(F.when(is_sale(), F.col("last_at"))).alias("last_sale"),
+            F.max(F.when(is_sale(), F.col("minutes"))).alias("longest_pause_minutes"),
+            F.count_if(is_order).alias("order_count"),
+            F.max(F.when(is_order, F.col("lines")).otherwise(0)).alias("largest_order_lines"),
+        )
+        .drop(*within)
+    )
+
+
 def refresh_summary(lines: DataFrame, daily: DataFrame, products: DataFrame) -> DataFrame:
     """Side by side, per date and store, what the three tables hold."""
     tables = (

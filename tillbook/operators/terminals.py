@@ -25,6 +25,11 @@ def terminal_inventory(lines: DataFrame, renames: DataFrame) -> DataFrame:
     terminals = lines.groupBy("rnm", "store_name").agg(
         F.count_distinct("order_number").alias("order_count"), F.count("*").alias("line_count")
     )
+    return name_terminals(terminals, renames)
+
+
+def name_terminals(terminals: DataFrame, renames: DataFrame) -> DataFrame:
+    """Add the ``resolved_name`` to counts per terminal and store."""
     identified_as = F.when(F.col("store_name").contains("UNKNOWN"), F.col("new_name"))
     return _with_new_name(terminals, renames, placeholder_store()).select(
         "rnm",

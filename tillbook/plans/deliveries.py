@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.calendar import DAY, MONTH, DateRange
-from tillbook.operators import deliveries
+from tillbook.operators import deliveries, flatten
 from tillbook.schemas import DATE, LOCAL_TIME, LONG, ORDERS, TEXT, record, require_schema
 from tillbook.scratch import materialize
+from tillbook.session import run_together
+from tillbook.sinks.indexes import BY_ARRIVAL_AND_ORDER, OrderLog, SaleDateIndex
 from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RECEIPT_BUCKETS = 32
-
 
 @dataclass(frozen=True)
 class Audit:
@@ -42,17 +44,25 @@ def merged_orders(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("merged_orders", schema, Layout.by(DAY, "received_at"))
 
 
-def _receipts(warehouse: Warehouse) -> StoredTable:
-    """A narrow row for every delivery ever merged, partitioned by a hash of its order."""
+def _receipts(warehouse: Warehouse) -> OrderLog:
+    """A narrow row for every delivery ever merged."""
     schema = record(delivery_id=LONG, point_id=LONG, number=LONG, received_at=LOCAL_TIME, date=DATE)
-    layout = Layout("bucket", lambda: F.pmod(F.xxhash64(deliveries.order_key()), RECEIPT_BUCKETS))
-    return warehouse.side_table("order_receipts", schema, layout)
+    return OrderLog(warehouse.side_table("order_receipts", schema, BY_ARRIVAL_AND_ORDER))
+
+
+def _by_sale_date(warehouse: Warehouse) -> SaleDateIndex:
+    return SaleDateIndex(merged_orders(warehouse), flatten.order_time().cast("date"))
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
     return merged_orders(warehouse).read_or_empty()
 
 
+def orders_sold_within(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+    """The current orders of a closed range, read from the days on which they arrived."""
+    return _by_sale_date(warehouse).read(dates).filter(flatten.may_be_within(dates))
+
+
 def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame) -> Audit:
     """Quarantine the faulty deliveries. One that has since become sound is released again."""
     orders = require_schema(orders, ORDERS, "orders")
@@ -69,17 +79,15 @@ def merge_deliveries(target: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge a batch into the ``current_orders``. Batches may overlap and come in any order.
 
     Earlier versions are looked up in the receipts, which also keep a deleted order from being
-    revived. Of the orders, only the days are read and rewritten on which a version of one of the
-    batch's orders arrived. Returns the receipts of all those versions.
+    revived; only the files that hold one are opened. Of the orders, only the days are read and
+    rewritten on which a version of one of the batch's orders arrived. Returns the receipts of all
+    those versions.
     """
     batch = require_schema(batch, ORDERS, "orders")
     table, index = merged_orders(target), _receipts(target)
-    arrived = materialize(deliveries.receipts(batch).withColumn("order", deliveries.order_key()))
-    earlier = (
-        index.read_partitions(index.partitions_of(arrived))
-        .withColumn("order", deliveries.order_key())
-        .join(arrived, "order", "left_semi")
-    )
+    index.prepare()
+    arrived = materialize(deliveries.receipts(batch))
+    earlier = index.find(arrived)
     known = (
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))
@@ -88,7 +96,11 @@ def merge_deliveries(target: Warehouse, batch: DataFrame) -> DataFrame:
     )
     versions = materialize(deliveries.with_currency(known))
     # The receipts go first: after a stop in between, no older version can pass for the newest.
-    index.append(versions.filter("is_new"))
+    steps = {
+        "receipts": partial(index.append, versions.filter("is_new")),
+        "dates": partial(_by_sale_date(target).note, batch),
+    }
+    run_together(target.spark, steps)
     table.revise(
         table.partitions_of(versions),
         lambda stored: deliveries.merge_versions(stored, batch, versions),
@@ -96,13 +108,17 @@ def merge_deliveries(target: Warehouse, batch: DataFrame) -> DataFrame:
     return versions
 
 
-def merge_backlog(target: Warehouse, orders: DataFrame, batches: int = 3) -> None:
-    """Merge a backlog in batches of equally many arrival days, so that a stop loses one at most."""
+def arrival_batches(orders: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
+    """A backlog in batches of equally many arrival days, so that a stop loses one at most."""
     arrival = F.col("received_at").cast("date")
     span = DateRange.spanning(orders.select(arrival.alias("date")))
     days = max((span.last - span.first).days, 0)
     length = days // batches + 1
     for offset in range(0, days + 1, length):
         first = span.first + timedelta(days=offset)
-        arrivals = DateRange(first, first + timedelta(days=length - 1))
-        merge_deliveries(target, orders.filter(arrivals.covers(arrival)))
+        yield orders.filter(DateRange(first, first + timedelta(days=length - 1)).covers(arrival))
+
+
+def merge_backlog(target: Warehouse, orders: DataFrame, batches: int = 3) -> None:
+    for batch in arrival_batches(orders, batches):
+        merge_deliveries(target, batch)

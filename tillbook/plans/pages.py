@@ -25,6 +25,7 @@ from tillbook.schemas import (
 )
 from tillbook.scratch import materialize
 from tillbook.session import run_together
+from tillbook.sinks.indexes import SaleDateIndex
 from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.pages import FETCH_KEY, PAGE_KEY, page_orders, parse_pages
 from tillbook.sources.warehouse import Warehouse
@@ -57,6 +58,11 @@ def fetched_lines(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("fetched_lines", schema, _BY_SALES_DAY)
 
 
+def fetched_by_sale_date(warehouse: Warehouse) -> SaleDateIndex:
+    """A fetch can hold sales of another date than the day that was asked for."""
+    return SaleDateIndex(fetched_lines(warehouse), F.col("date"))
+
+
 def booked_orders(warehouse: Warehouse) -> StoredTable:
     """Every order that a fetch has ever put in the transaction table, whose lines name no point."""
     schema = record(
@@ -86,7 +92,7 @@ def replay_fetches(target: Warehouse, pages: DataFrame) -> DataFrame:
     """
     log = fetch_log(target)
     log.prepare()
-    applied = log.read_or_empty().filter("is_complete")
+    applied = log.read_partitions(log.partitions_of(pages)).filter("is_complete")
     parsed = materialize(parse_pages(pages.join(applied, list(FETCH_KEY), "left_anti")))
     extents = materialize(fetches.fetch_extents(parsed))
 
@@ -97,6 +103,7 @@ def replay_fetches(target: Warehouse, pages: DataFrame) -> DataFrame:
         F.col("page_no").between(0, F.col("last_page"))
     )
     lines = flatten.order_lines(page_orders(counted))
+    fetched_by_sale_date(target).note(lines)
     fetched_lines(target).merge(lines, winners.select(*POINT_DAY))
     log.merge(extents, extents.select(*FETCH_KEY))
     return extents.filter(~F.col("is_complete")).select(*FETCH_KEY)

@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import ALL_DATES, MONTH, DateRange
 from tillbook.operators import fetches, flatten, rollups
 from tillbook.operators.joins import join_summary
-from tillbook.plans.deliveries import merge_deliveries, merged_orders
-from tillbook.plans.pages import booked_orders, fetch_log, fetched_lines, replay_fetches
+from tillbook.plans.arranged import ArrangedLines
+from tillbook.plans.deliveries import merge_deliveries, merged_orders, orders_sold_within
+from tillbook.plans.pages import (
+    booked_orders,
+    fetch_log,
+    fetched_by_sale_date,
+    fetched_lines,
+    replay_fetches,
+)
+from tillbook.plans.summaries import OrderSummaries
 from tillbook.schemas import ORDERS, require_schema
 from tillbook.scratch import materialize
 from tillbook.session import run_together
 from tillbook.sinks.tables import Layout, StoredTable
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import CatalogWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -98,13 +106,22 @@ def refresh_product_sales(
     return _replace(target, "product_sales", rollups.product_sales(lines), dates.closed_by(lines))
 
 
+def _refresh_optional_tables(target: Warehouse, dates: DateRange) -> Refreshed:
+    kinds = [OrderSummaries, *([ArrangedLines] if isinstance(target, CatalogWarehouse) else [])]
+    kept = (table for kind in kinds if (table := kind(target)).exists())
+    return Refreshed(dates, {t.NAME: t.replace_range(target.lines(dates), dates) for t in kept})
+
+
 def refresh_rollups(target: Warehouse, dates: DateRange = ALL_DATES) -> Refreshed:
-    """Rebuild a range of both roll-ups from the stored transaction table."""
-    steps = (refresh_daily_sales, refresh_product_sales)
-    daily, products = run_together(
+    """Rebuild a range of both roll-ups from the stored transaction table.
+
+    Order summaries and arranged lines are rebuilt with them if the warehouse has any.
+    """
+    steps = (refresh_daily_sales, refresh_product_sales, _refresh_optional_tables)
+    daily, products, others = run_together(
         target.spark, {step: partial(step, target, dates) for step in steps}
     ).values()
-    return Refreshed(daily.dates, daily.rows_written | products.rows_written)
+    return Refreshed(daily.dates, daily.rows_written | products.rows_written | others.rows_written)
 
 
 def _with_rollups(target: Warehouse, lines: Refreshed) -> Refreshed:
@@ -135,8 +152,7 @@ def refresh_from_current_orders(
         .filter(flatten.order_time().isNull())
         .join(versions, "delivery_id", "left_semi")
     )
-    selling = orders.read_or_empty().filter(flatten.may_be_within(dates))
-    lines = flatten.transactions(selling, terminal_map)
+    lines = flatten.transactions(orders_sold_within(target, dates), terminal_map)
     steps = {
         "quarantine": partial(untimed_orders(target).merge, untimed, versions.select(*_DELIVERY)),
         "lines": partial(_replace, target, "pos_transactions", lines, dates),
@@ -168,7 +184,8 @@ def refresh_from_pages(
     )
     dates = DateRange.found_in(covered.select("date").union(ever_booked.select("date")))
     # A fetch can hold sales of another date, so the fetches of other days have a say too.
-    new = flatten.with_store_name(fetched.read_or_empty().filter(dates.covers()), terminal_map)
+    sold = fetched_by_sale_date(target).read(dates).filter(dates.covers())
+    new = flatten.with_store_name(sold, terminal_map)
     replaced = ever_booked.select(*_BOOKED_ORDER).union(new.select(*_BOOKED_ORDER)).distinct()
 
     def rebook(stored: DataFrame) -> DataFrame:
@@ -176,9 +193,7 @@ def refresh_from_pages(
         kept = join_summary(uncovered, replaced, _BOOKED_ORDER, "left_anti")
         return kept.unionByName(new.select(*stored.columns))
 
-    table = target.table("pos_transactions")
-    table.prepare()
-    table.revise(table.partitions(dates), rebook)
+    target.table("pos_transactions").revise_range(dates, rebook)
     written = Refreshed(dates, {"pos_transactions": target.lines(dates).count()})
     failed = outcomes.filter(~F.col("is_complete")).drop("is_complete")
     untimed = materialize(standing.filter(F.col("date").isNull()))

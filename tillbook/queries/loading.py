@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import backfill, fetches, rollups, terminals
 from tillbook.operators.deliveries import order_overview
 from tillbook.plans import deliveries, maintenance, pages, refresh
+from tillbook.plans.arranged import ArrangedLines
+from tillbook.plans.history import OrderHistory
 from tillbook.scratch import materialize
 from tillbook.sources.warehouse import Warehouse, scratch_catalog
 
@@ -97,6 +99,31 @@ def merge_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_overview(deliveries.current_orders(copy))
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order and what it changed, after adding them batch by batch."""
+    source = Warehouse(spark, data_dir)
+    history = OrderHistory(source.working_copy())
+    for batch in deliveries.arrival_batches(source.read("pos_orders")):
+        history.add(batch)
+    return history.read()
+
+
+def purge_doubles_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader's own table after the doubles of all finished weeks have been removed from it."""
+    with scratch_catalog(spark, in_place=True) as copy:
+        copy.import_tables(Warehouse(spark, data_dir), "loaded_lines")
+        maintenance.purge_doubles(copy.foreign_table("loaded_lines"))
+        return materialize(copy.read("loaded_lines"))
+
+
+def arrange_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the lines in a bucketed table; profile each store day from it without a shuffle."""
+    with scratch_catalog(spark) as copy:
+        arranged = ArrangedLines(copy)
+        arranged.replace_range(Warehouse(spark, data_dir).lines())
+        return materialize(arranged.store_day_profiles())
+
+
 def remap_unknown_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebook the lines of newly listed terminals; show each store day and what moved into it."""
     source = Warehouse(spark, data_dir)

@@ -209,3 +209,64 @@ SELECT store, count(*) FILTER (NOT taken) AS inserted_rows, count(*) FILTER (tak
     min(date) FILTER (NOT taken) AS first_date, max(date) FILTER (NOT taken) AS last_date
 FROM legacy GROUP BY store
 """
+
+_PRICED = "{0}.name, {0}.quantity, {0}.catalog_price, {0}.check_discount, {0}.total_discount"
+
+ORDER_VERSIONS = f"""
+WITH facts AS (
+    SELECT delivery_id, point_id, number, received_at, deleted IS TRUE AS gone,
+        (date_wtz, customer_name, is_return IS TRUE,
+         [(p.kkt_number, p.bank_sum, p.pay_bank, p.cash_sum, p.pay_cash, p.nonfiscal IS TRUE)
+          FOR p IN payments],
+         [({_PRICED.format("i")},
+           [({_PRICED.format("m")}, m.is_modifier IS TRUE) FOR m IN i.positions])
+          FOR i IN sale_nomenclatures]) AS content,
+        if(gone, 0, coalesce(list_sum([i.catalog_price::DECIMAL(19, 2) * i.quantity::DECIMAL(19, 2)
+                                       FOR i IN sale_nomenclatures]), 0)) AS value
+    FROM pos_orders)
+SELECT delivery_id, point_id, number, received_at, (row_number() OVER versions)::INT AS version_no,
+    lead(received_at) OVER versions AS superseded_at,
+    CASE WHEN version_no = 1 THEN 'new'
+         WHEN gone > lag(gone) OVER versions THEN 'voided'
+         WHEN gone < lag(gone) OVER versions THEN 'restored'
+         WHEN content IS NOT DISTINCT FROM lag(content) OVER versions THEN 'repeat'
+         ELSE 'corrected' END AS change,
+    value::DOUBLE AS gross, (value - lag(value, 1, 0) OVER versions)::DOUBLE AS gross_change
+FROM facts
+WINDOW versions AS (
+    PARTITION BY point_id, number, if(number IS NULL, delivery_id, 0)
+    ORDER BY received_at, delivery_id)
+"""
+
+LINES_WITHOUT_DOUBLES = """
+WITH copies AS (
+    SELECT *, (datetime, date, order_number, store_name, rnm, transaction_type, customer_name,
+               online, product, is_return, is_topping, qty, revenue, discount_amount) AS line
+    FROM loaded_lines),
+counted AS (SELECT *, count(*) OVER (PARTITION BY line, load_id) AS in_load FROM copies)
+SELECT * EXCLUDE (line, in_load) FROM counted
+QUALIFY load_id = first(load_id) OVER (PARTITION BY line ORDER BY in_load DESC, load_id)
+    OR date >= date_trunc('week', max(date) OVER ())
+"""
+
+STORE_DAY_PROFILES = f"""
+WITH {LINES},
+times AS (
+    SELECT *, epoch_us(datetime) - lag(epoch_us(datetime))
+        OVER (PARTITION BY store_name, date ORDER BY datetime) AS pause
+    FROM (SELECT DISTINCT store_name, date, datetime FROM lines WHERE NOT is_return)),
+hours AS (
+    SELECT store_name, date, min(datetime) AS first_sale, max(datetime) AS last_sale,
+        max(pause) // 60000000 AS longest_pause_minutes
+    FROM times GROUP BY ALL),
+sizes AS (
+    SELECT store_name, date, order_number, count(*) AS size FROM lines
+    WHERE NOT is_return AND order_number IS NOT NULL GROUP BY ALL),
+orders AS (SELECT store_name, date, count(*) AS orders, max(size) AS most FROM sizes GROUP BY ALL),
+days AS (
+    SELECT store_name, date, count(*) AS line_count, sum(revenue)::DOUBLE AS revenue
+    FROM lines GROUP BY ALL)
+SELECT * EXCLUDE (orders, most), coalesce(orders, 0) AS order_count,
+    coalesce(most, 0) AS largest_order_lines
+FROM days LEFT JOIN hours USING (store_name, date) LEFT JOIN orders USING (store_name, date)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import rollups, sales, traffic
+from tillbook.plans.summaries import OrderSummaries
 from tillbook.plans.weekly_report import WeeklyReport
 from tillbook.scratch import materialize, scratch_path
 from tillbook.sources.warehouse import Warehouse
@@ -80,3 +81,11 @@ def weekly_chain_basket(spark: SparkSession, data_dir: str, table: str | None =
     """The chain's average basket, net of returns, from the lines or from a catalog ``table``."""
     lines = spark.table(table) if table else Warehouse(spark, data_dir).lines()
     return traffic.chain_basket(traffic.chain_order_weeks(lines))
+
+
+def period_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact orders and tickets of every week, four weeks and month, from stored day summaries."""
+    source = Warehouse(spark, data_dir)
+    summaries = OrderSummaries(source.working_copy())
+    summaries.replace_range(source.lines())
+    return summaries.calendar_order_counts()

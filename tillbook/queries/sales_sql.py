@@ -209,3 +209,23 @@ SELECT b.week_start, b.order_key, b.order_count, b.revenue, b.avg_basket,
     100 * net_change / nullif(prior_basket, 0) AS change_pct
 FROM baskets b LEFT JOIN baskets p ON p.order_key = b.order_key AND p.week_start = b.week_start - 7
 """
+
+PERIOD_ORDER_COUNTS = f"""
+WITH {LINES},
+used AS (FROM lines WHERE in_store AND order_number IS NOT NULL),
+placed AS (
+    SELECT *, 'week' AS period, week_start AS first_date, week_start + 6 AS last_date FROM used
+    UNION ALL
+    SELECT used.*, 'four_weeks', week_start - back, week_start - back + 27
+    FROM used, (VALUES (0), (7), (14), (21)) earlier(back)
+    UNION ALL
+    SELECT *, 'month', month_start, last_day(date) FROM used
+    UNION ALL
+    SELECT *, 'all', min(date) OVER (), max(date) OVER () FROM used)
+SELECT period, first_date, last_date, store_name AS store,
+    count(DISTINCT (store_name, order_number)) FILTER (NOT is_return) AS order_count,
+    count(DISTINCT order_number) FILTER (NOT is_return) AS number_count,
+    sum(revenue)::DOUBLE AS revenue,
+    coalesce(sum(revenue)::DOUBLE / nullif(order_count, 0), 0) AS avg_ticket
+FROM placed GROUP BY period, first_date, last_date, ROLLUP (store_name)
+"""
