@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import line, order, tuples, write_tables
+from tests.builders import line, lines_frame, loaded, order, tuples, write_tables
 from tillbook.cli import main, named_queries
 from tillbook.sources.warehouse import RewritableTableError
 
@@ -64,3 +64,30 @@ def test_every_query_is_documented_and_an_unknown_one_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "anywhere", "no_such_query"])
     assert "weekly_store_matrix" in capsys.readouterr().err
+
+
+def test_tables_of_other_programs_are_followed_summarised_and_purged(spark, catalog, tmp_path, capsys):
+    sold, theirs = line("2026-03-02 10:00", 7), catalog.full_name("theirs")
+    lines_frame(spark, [sold]).drop("online").write.saveAsTable(theirs)
+    landed = write_tables(
+        tmp_path / "landed",
+        pos_orders=[order(1, "2026-03-02 12:00:00")],
+        loaded_lines=[loaded(n, n, "2026-03-03", sold) for n in (1, 2)],
+        terminal_map=[{"rnm": "0001", "store": "A"}],
+    )
+
+    def output_of(job, *options):
+        main([job, catalog.folder, *options, f"--source=pos_transactions=table:{theirs}"])
+        return capsys.readouterr().out.replace(" ", "")
+
+    output_of("import", landed)
+    assert "defaulted={'online':False}" in output_of("layouts", "pos_transactions")
+    for job in ("track-changes", "summarise-orders", "arrange-lines", "record-versions", "refresh"):
+        output_of(job, "--in-place")
+    assert "|A|1|1|100.0|100.0|" in output_of("count-orders", "2026-03-01", "2026-03-31")
+    assert "|0001|A|A|1|1|" in output_of("count-orders", "2026-03-02", "2026-03-02", "--by-terminal")
+    assert "|new|100.0|100.0|" in output_of("show-versions", "1", "1")
+    assert "|A|Tea|1|1.0|100.0|" in output_of("stream", "product-sales", f"{tmp_path}/live")
+    closing = ("day-closing", f"{tmp_path}/days", "--grace-hours", "0")
+    assert "|A|0|0|0.0|2|14.0|true|" in output_of("stream", *closing)
+    assert "removed=2,written=1" in output_of("purge-doubles", "--last", "2026-03-02", "--in-place")

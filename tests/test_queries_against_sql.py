@@ -40,6 +40,9 @@ STATEMENTS = {
     loading.refresh_from_current_orders: loading_sql.STORE_DAYS_FROM_CURRENT_ORDERS,
     loading.snapshot_shift_schedule: loading_sql.REFRESHED_SHIFT_SNAPSHOTS,
     loading.merge_order_versions: loading_sql.CURRENT_ORDERS,
+    loading.order_version_history: loading_sql.ORDER_VERSIONS,
+    loading.purge_doubles_in_place: loading_sql.LINES_WITHOUT_DOUBLES,
+    loading.arrange_line_table: loading_sql.STORE_DAY_PROFILES,
     loading.remap_unknown_terminals: loading_sql.REBOOKED_STORE_DAYS,
     loading.backfill_preview: loading_sql.BACKFILL_PREVIEW,
     audits.order_quality_audit: audits_sql.ORDER_PROBLEMS,
@@ -63,6 +66,7 @@ STATEMENTS = {
     sales.weekly_traffic_ticket: sales_sql.TRAFFIC_AND_TICKET,
     sales.weekly_basket_size: sales_sql.BASKET_SIZE,
     sales.weekly_chain_basket: sales_sql.CHAIN_BASKET,
+    sales.period_order_counts: sales_sql.PERIOD_ORDER_COUNTS,
     baskets.order_profiles: baskets_sql.ORDER_PROFILES,
     baskets.weekly_attach_rates: baskets_sql.ATTACH_RATES,
     baskets.weekly_addon_rate: baskets_sql.ADDON_RATES,
@@ -111,6 +115,9 @@ STATEMENTS = {
     streams.stream_stockout_alerts: streams_sql.STOCKOUT_ALERTS,
     streams.stream_cash_alerts: streams_sql.CASH_ALERTS,
     streams.stream_plan_overruns: streams_sql.PLAN_OVERRUNS,
+    streams.stream_current_sales: streams_sql.CURRENT_PRODUCT_SALES,
+    streams.stream_silent_tills: streams_sql.SILENT_TILLS,
+    streams.stream_day_closing: streams_sql.CLOSED_DAYS,
     estimates.approx_top_products: estimates_sql.FREQUENT_PRODUCTS,
     estimates.smoothed_store_baseline: estimates_sql.SMOOTHED_BASELINES,
 }

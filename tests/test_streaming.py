@@ -3,16 +3,17 @@
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, daily, frame, line, lines_frame, order, tuples
+from tests.builders import at, daily, frame, line, lines_frame, order, tuples
 from tests.comparing import assert_same_rows, run_sql
+from tests.inbox import Inbox
 from tests.stops import stopped_while_writing
 from tillbook.queries import streams_sql
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
+from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
+from tillbook.streaming.corrections import CurrentSales
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
 from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
 
@@ -20,6 +21,8 @@ from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpel
 JOBS = {
     OrderLineFeed: ("pos_orders", "terminal_map", streams_sql.DELIVERED_LINES),
     LateOrderWatch: ("pos_orders", None, streams_sql.LATE_ORDERS),
+    CurrentSales: ("pos_orders", "terminal_map", streams_sql.CURRENT_PRODUCT_SALES),
+    SilentTills: ("pos_transactions", None, streams_sql.SILENT_TILLS),
     LiveDailySales: ("pos_transactions", None, streams_sql.RUNNING_DAILY_SALES),
     ProductLeaders: ("pos_transactions", None, streams_sql.PRODUCT_LEADERS),
     TradingSpells: ("pos_transactions", None, streams_sql.TRADING_SPELLS),
@@ -29,21 +32,6 @@ JOBS = {
 }
 
 
-class Inbox:
-    """A table whose files arrive one by one."""
-
-    def __init__(self, spark, folder, table="pos_transactions"):
-        self._warehouse, self._table = Warehouse(spark, str(folder)), table
-        self._files = folder / f"{table}.parquet"
-        self._files.mkdir(parents=True)
-
-    def after(self, *rows):
-        """The stream, once a file with these rows has arrived."""
-        name = f"{len(list(self._files.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self._table, rows), self._files / name)
-        return self._warehouse.stream(self._table)
-
-
 def stopping_after_its_batch(job):
     """The job, made to fail when it has applied a batch but Spark has not yet noted that."""
     apply = job.apply
@@ -114,7 +102,7 @@ def test_a_late_row_leaves_the_files_of_other_days_alone(spark, tmp_path, kind):
     job.catch_up(inbox.after(row(3, 11)))
     changed = before ^ set((tmp_path / "job").glob("*/date=*/*.parquet"))
     assert {path.parent.name for path in changed} == {"date=2026-03-03"}
-    assert (tmp_path / "job/checkpoint/state").exists() == (kind is ProductLeaders)
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_a_stockout_alert_is_raised_then_resolved_then_withdrawn(spark, tmp_path):

@@ -5,9 +5,10 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import Field, fields, replace
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 from pkgutil import iter_modules
 from typing import TypeVar
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame
 
 from tillbook import queries
 from tillbook.config import TAPIOCA_PORTION, CookingSettings, Ingredient, MonthlyThresholds
-from tillbook.functions.calendar import DateRange
+from tillbook.functions.calendar import DAY, WEEK, DateRange
 from tillbook.operators import cooking
 from tillbook.operators.menu import Menu
 from tillbook.plans import deliveries, maintenance, pages, refresh, studies
+from tillbook.plans.arranged import ArrangedLines
+from tillbook.plans.history import OrderHistory
 from tillbook.plans.inputs import load_menu
 from tillbook.plans.monthly_report import MonthlyReport
+from tillbook.plans.summaries import OrderSummaries
 from tillbook.plans.weekly_report import WeeklyReport, WeeklySettings
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
@@ -29,9 +33,11 @@ from tillbook.sinks.exports import write_parquet
 from tillbook.sources import sheets
 from tillbook.sources.pages import read_page_files
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
+from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
+from tillbook.streaming.closing import DayClosing
+from tillbook.streaming.corrections import CurrentSales, order_changes
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed, follow_feed
-from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
+from tillbook.streaming.sales import LiveDailySales, LiveProductSales, ProductLeaders, TradingSpells
 
 Job = Callable[[Warehouse, Namespace], object]
 Option = tuple[str, dict]
@@ -80,6 +86,19 @@ def _settings(defaults: Settings, args: Namespace) -> Settings:
     )
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    sources = defaultdict(list)
+    for name, source in args.sources:
+        sources[name].append(source)
+    options = {"sources": sources, "in_place": args.in_place, "computed": dict(args.computed)}
+    return Warehouse(build_session(), args.warehouse, **options)
+
+
 def _menu(warehouse: Warehouse, args: Namespace) -> Menu:
     path = args.product_sheet
     return load_menu(warehouse, sheets.read_product_sheet(warehouse.spark, path) if path else None)
@@ -100,6 +119,24 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 _OUT = _option("out", "the folder to write to")
 _RANGE = (_date_option("--first", "the first date"), _date_option("--last", "the last date"))
 _PRODUCT_SHEET = _option("--product-sheet", "a CSV file to use in place of the stored sheet")
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
+_WAREHOUSE_OPTIONS = (
+    _option("warehouse", "the folder of the tables, or catalog:<database>"),
+    _option(
+        "--source",
+        "where a table lies instead, as a path or table:<name>; repeat it for several places",
+        dest="sources",
+        metavar="TABLE=PLACE",
+        **_ASSIGNMENTS,
+    ),
+    _option("--in-place", "also change catalog tables that others created", action="store_true"),
+    _option(
+        "--computed",
+        "how to fill a column that only such a table has",
+        metavar="COLUMN=SQL",
+        **_ASSIGNMENTS,
+    ),
+)
 
 
 @_job("import", _option("source", "a folder of Parquet tables"))
@@ -153,6 +190,81 @@ def _list_doubles(warehouse: Warehouse, args: Namespace) -> object:
     return maintenance.list_doubles(warehouse, warehouse.read("loaded_lines"), dates)
 
 
+@_job("purge-doubles", *_RANGE)
+def _purge_doubles(warehouse: Warehouse, args: Namespace) -> object:
+    """Remove the doubles from the loader's own table, by default up to the week being loaded."""
+    dates = DateRange(args.first, args.last) if args.first or args.last else None
+    return maintenance.purge_doubles(warehouse.foreign_table("loaded_lines"), dates)
+
+
+@_job("layouts", _option("table", "the table to look into", choices=list(TABLES)), *_RANGE)
+def _layouts(warehouse: Warehouse, args: Namespace) -> object:
+    """Show a table's layouts, and the columns that are defaulted, renamed, converted or dropped."""
+    found = warehouse.evolving(args.table).adaptations(DateRange(args.first, args.last))
+    return "\n".join(map(str, found))
+
+
+@_job("track-changes", _date_option("--first", "leave earlier days out", default=date.min))
+def _track_changes(warehouse: Warehouse, args: Namespace) -> object:
+    """Keep a feed of all changes to the transaction table, so that streams can follow it."""
+    return warehouse.track_changes(args.first).folder
+
+
+@_job("record-versions", _date_option("--received-from", "skip deliveries that arrived earlier"))
+def _record_versions(warehouse: Warehouse, args: Namespace) -> object:
+    """Add the deliveries to the history of order versions."""
+    is_new = DateRange(args.received_from).covers("received_at")
+    return OrderHistory(warehouse).add(warehouse.read_as_found("pos_orders").filter(is_new))
+
+
+@_job(
+    "show-versions",
+    _option("point", "the sales point", type=int),
+    _option("numbers", "the orders' numbers", type=int, nargs="+"),
+)
+def _show_versions(warehouse: Warehouse, args: Namespace) -> object:
+    """Show all recorded versions of some orders."""
+    keys = [(args.point, number) for number in args.numbers]
+    orders = warehouse.spark.createDataFrame(keys, "point_id long, number long")
+    return OrderHistory(warehouse).versions_of(orders).orderBy("number", "version_no")
+
+
+@_job("summarise-orders", *_RANGE)
+def _summarise_orders(warehouse: Warehouse, args: Namespace) -> object:
+    """Store the summaries from which orders are counted. Refreshes then keep them up."""
+    dates = DateRange(args.first, args.last)
+    return OrderSummaries(warehouse).replace_range(warehouse.lines(dates), dates)
+
+
+@_job(
+    "count-orders",
+    _date_option("first", "the first date"),
+    _date_option("last", "the last date"),
+    _option("--stores", "default: all", nargs="+"),
+    _option("--by-terminal", "count all orders and lines per terminal", action="store_true"),
+)
+def _count_orders(warehouse: Warehouse, args: Namespace) -> object:
+    """Give exact orders and tickets of any range from the summaries, without reading a line."""
+    summaries, dates = OrderSummaries(warehouse), DateRange(args.first, args.last)
+    if args.by_terminal:
+        renames = warehouse.read_or_empty("store_renames")
+        return summaries.terminal_inventory(renames, dates, args.stores)
+    return summaries.order_counts(dates, args.stores)
+
+
+@_job(
+    "arrange-lines",
+    *_RANGE,
+    _option("--buckets", "for a new table; default: one per core", type=int),
+    _option("--by-day", "for a new table: keep store days together, not weeks", action="store_true"),
+)
+def _arrange_lines(warehouse: Warehouse, args: Namespace) -> object:
+    """Copy the lines to a bucketed table, in time order. Refreshes then keep it up."""
+    arranged = ArrangedLines(warehouse, DAY if args.by_day else WEEK, args.buckets)
+    dates = DateRange(args.first, args.last)
+    return arranged.replace_range(warehouse.lines(dates), dates)
+
+
 @_job("ingest-pages")
 def _ingest_pages(warehouse: Warehouse, args: Namespace) -> object:
     """Store the orders of the landed pages, and list the pages that were set aside."""
@@ -278,9 +390,13 @@ def _cooking_plan(warehouse: Warehouse, args: Namespace) -> object:
 _STREAMS = {
     "order-lines": (OrderLineFeed, "pos_orders", "terminal_map"),
     "late-orders": (LateOrderWatch, "pos_orders", None),
+    "current-sales": (CurrentSales, "pos_orders", "terminal_map"),
+    "day-closing": (DayClosing, "loaded_lines", None),
+    "product-sales": (LiveProductSales, "pos_transactions", None),
     "daily-sales": (LiveDailySales, "pos_transactions", None),
     "product-leaders": (ProductLeaders, "pos_transactions", None),
     "trading-spells": (TradingSpells, "pos_transactions", None),
+    "silent-tills": (SilentTills, "pos_transactions", None),
     "stockout-alerts": (StockoutAlerts, "pos_transactions", None),
     "cash-alerts": (CashAlerts, "pos_transactions", "daily_sales"),
     "plan-overruns": (PlanOverruns, "pos_transactions", "pos_transactions"),
@@ -293,15 +409,21 @@ _STREAMS = {
     _OUT,
     _option("--every", "keep running at this interval, such as '1 minute'; default: catch up"),
     _option("--feed", "the folder of an order-lines stream, to follow in place of the lines"),
+    _option("--changes", "the same for a current-sales stream, which also takes lines back"),
+    _option("--grace-hours", "for day-closing; default: %(default)s", type=float, default=24),
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> object:
     """Start or resume a streaming job on the files that arrive in a table."""
     kind, followed, lookup = _STREAMS[args.name]
     if args.feed and followed == "pos_transactions":
         arriving = follow_feed(warehouse.spark, args.feed)
+    elif args.changes and followed == "pos_transactions":
+        arriving = order_changes(warehouse.spark, args.changes).stream()
     else:
         arriving = warehouse.stream(followed)
-    job = kind(warehouse.spark, args.out, *([warehouse.read(lookup)] if lookup else []))
+    lookups = [warehouse.read(lookup)] if lookup else []
+    settings = {"grace": timedelta(hours=args.grace_hours)} if kind is DayClosing else {}
+    job = kind(warehouse.spark, args.out, *lookups, **settings)
     if not args.every:
         return job.catch_up(arriving)
     job.start(arriving, args.every)
@@ -325,7 +447,7 @@ def _query(warehouse: Warehouse, args: Namespace) -> object:
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
-    rows = query(warehouse.spark, warehouse.folder, **given)
+    rows = query(warehouse.spark, warehouse, **given)
     return {args.name: write_parquet(rows, args.out, args.name).count()} if args.out else rows
 
 
@@ -335,8 +457,7 @@ def _parser() -> ArgumentParser:
     for name, (run, options) in _JOBS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        job.add_argument("warehouse", help="the folder of the tables, or catalog:<database>")
-        for flag, details in options:
+        for flag, details in (*_WAREHOUSE_OPTIONS, *options):
             job.add_argument(flag, **details)
     query_help = jobs.choices["query"]
     query_help.formatter_class = RawDescriptionHelpFormatter
@@ -350,7 +471,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    outcome = args.run(Warehouse(build_session(), args.warehouse), args)
+    outcome = args.run(_warehouse(args), args)
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=40)
     elif outcome is not None:

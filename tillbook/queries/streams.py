@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.scratch import scratch_path
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.alerts import CashAlerts, PlanOverruns, StockoutAlerts
+from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
+from tillbook.streaming.closing import DayClosing
+from tillbook.streaming.corrections import CurrentSales
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
 from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
 
+_UNLIMITED_BYTES = 2**62
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).stream("pos_transactions", once=True)
@@ -62,3 +66,22 @@ def stream_plan_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Warehouse(spark, data_dir).lines()
     overruns = PlanOverruns(spark, scratch_path(spark, "stream"), history)
     return overruns.catch_up(_lines(spark, data_dir))
+
+
+def stream_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live sales per date, store and product, in which each order counts as it now stands."""
+    source = Warehouse(spark, data_dir)
+    sales = CurrentSales(spark, scratch_path(spark, "stream"), source.read("terminal_map"))
+    return sales.catch_up(source.stream("pos_orders"))
+
+
+def stream_silent_tills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised after an hour without a sale, and how each of them ended."""
+    return SilentTills(spark, scratch_path(spark, "stream")).catch_up(_lines(spark, data_dir))
+
+
+def stream_day_closing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store day's figures at its closing, a day after its end, and what was loaded later."""
+    # The files of a stored table need not lie in the order of loading, so they make one batch.
+    loaded = Warehouse(spark, data_dir).stream("loaded_lines", _UNLIMITED_BYTES)
+    return DayClosing(spark, scratch_path(spark, "stream")).catch_up(loaded)

@@ -1,5 +1,6 @@
 """The final results of ``tillbook.queries.streams`` in DuckDB SQL."""
 
+from tillbook.queries.loading_sql import CURRENT_ORDERS
 from tillbook.queries.shared_sql import (
     DAILY_CELLS,
     DEMAND,
@@ -7,6 +8,7 @@ from tillbook.queries.shared_sql import (
     NEW_LINES,
     order_time,
     portions_at,
+    trimmed,
 )
 
 DELIVERED_LINES = f"""
@@ -92,3 +94,38 @@ SELECT store, date, slot, day_type, s.demand::DOUBLE AS demand, coalesce(portion
     (s.demand - planned)::DOUBLE AS shortfall
 FROM split s LEFT JOIN plan USING (store, slot, day_type) WHERE watched AND s.demand > planned
 """
+
+CURRENT_PRODUCT_SALES = f"""
+WITH {NEW_LINES}
+SELECT date, store_name AS store, product, count(*) AS line_count, sum(qty)::DOUBLE AS qty,
+    sum(revenue)::DOUBLE AS revenue
+FROM new_lines WHERE delivery_id IN (SELECT delivery_id FROM ({CURRENT_ORDERS})) GROUP BY ALL
+"""
+
+SILENT_TILLS = f"""
+WITH times AS (
+    SELECT DISTINCT {trimmed("store_name")} AS store, date, datetime AS last_sale
+    FROM pos_transactions WHERE NOT is_return),
+silences AS (
+    SELECT *, last_sale + INTERVAL 60 MINUTE AS alert_at,
+        lead(last_sale) OVER (PARTITION BY store, date ORDER BY last_sale) AS resumed_at,
+        max(last_sale) OVER () AS clock
+    FROM times)
+SELECT * EXCLUDE (clock),
+    CASE WHEN resumed_at IS NOT NULL THEN 'resumed' WHEN clock::DATE > date THEN 'day_ended'
+         ELSE 'open' END AS status,
+    (epoch_us(resumed_at) - epoch_us(last_sale)) // 60000000 AS silent_minutes
+FROM silences WHERE alert_at <= coalesce(resumed_at, clock)
+"""
+
+CLOSED_DAYS = """
+WITH stamped AS (
+    SELECT *, revenue::DECIMAL(18, 2) AS amount, date + INTERVAL 48 HOUR AS closing,
+        loaded_at >= closing AS late, max(loaded_at) OVER () >= closing AS closed
+    FROM loaded_lines)
+SELECT date, store_name AS store, count(*) FILTER (NOT late) AS line_count,
+    count(DISTINCT order_number) FILTER (NOT late AND NOT is_return) AS order_count,
+    sum(if(late, 0, amount))::DOUBLE AS revenue, count(*) FILTER (late) AS late_lines,
+    sum(if(late, amount, 0))::DOUBLE AS late_revenue, closed
+FROM stamped GROUP BY ALL
+"""

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds
-from tillbook.functions.amounts import exact_sum
+from tillbook.functions.amounts import exact_sum, from_hundredths, hundredths
 from tillbook.functions.lines import is_cash
 from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.joins import join_summary
-from tillbook.schemas import DATE, DOUBLE, FLAG, LOCAL_TIME, LONG, TEXT, record
-from tillbook.streaming.live_table import LiveTable
+from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
+from tillbook.scratch import staged
+from tillbook.streaming.live_table import Handover, RunningTotals
+from tillbook.streaming.sales import TradingSpells
 
 
-class CashAlerts(LiveTable):
+class CashAlerts(RunningTotals):
     """Store days whose running cash share lies far below the store's share in the daily table."""
 
+    keys, amounts = STORE_DAY, ("revenue", "cash")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -39,31 +44,30 @@ class CashAlerts(LiveTable):
             record(store=TEXT, date=DATE, total=DOUBLE, cash_ratio=DOUBLE, baseline_ratio=DOUBLE),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            gaps.sales_by_store(stream)
-            .groupBy(*STORE_DAY)
-            .agg(
-                exact_sum("revenue").alias("revenue"),
-                exact_sum("revenue", where=is_cash()).alias("cash"),
-            )
-        )
+    def entries(self, lines: DataFrame) -> DataFrame:
+        kopecks = hundredths("revenue")
+        amounts = {"cash": F.when(is_cash(), kopecks).otherwise(0), "revenue": kopecks}
+        return gaps.sales_by_store(lines).withColumns(amounts)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = anomalies.cash_drops(batch.join(self._baselines, "store"), self._limits)
-        self._alerts.merge(alerts, batch.select(*STORE_DAY))
+    def assess(self, batch: DataFrame, days: set[str]) -> None:
+        roubles = {name: from_hundredths(name) for name in self.amounts}
+        measured = self.totals(days).withColumns(roubles).join(self._baselines, "store")
+        stored = self._alerts.partitions() & days
+        self._alerts.replace(anomalies.cash_drops(measured, self._limits), stored)
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
 
 
-class PlanOverruns(LiveTable):
+class PlanOverruns(RunningTotals):
     """The cooking slots whose tapioca demand outruns the plan.
 
     At the first start, the last ``watched_days`` of ``lines`` and all later days are put under
     watch, and the plan is made from the days before them.
     """
 
+    keys, amounts = (*STORE_DAY, "slot"), ("centi",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -91,34 +95,34 @@ class PlanOverruns(LiveTable):
             ),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        watched = stream.filter(F.col("date") >= self._first_day)
-        return cooking.slot_demand(cooking.ingredient_lines(watched))
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        return super().start(stream.filter(F.col("date") >= self._first_day), every)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._overruns.merge(cooking.overruns(batch, self._plan), batch.select(*STORE_DAY, "slot"))
+    def entries(self, lines: DataFrame) -> DataFrame:
+        return cooking.slot_portions(cooking.ingredient_lines(lines))
+
+    def assess(self, batch: DataFrame, days: set[str]) -> None:
+        overruns = cooking.overruns(cooking.as_demand(self.totals(days)), self._plan)
+        self._overruns.replace(overruns, self._overruns.partitions() & days)
 
     def read(self) -> DataFrame:
         return self._overruns.read_or_empty()
 
 
-class StockoutAlerts(LiveTable):
+class StockoutAlerts(RunningTotals):
     """Stretches in which a store keeps selling without tapioca, reported while they last.
 
-    An alert depends on every sale of its day, which is too much for streaming state. Each batch is
-    folded once into a table with one row per store and time of sale, and the store days that it
-    touches are assessed afresh from that table.
+    An alert depends on every sale of its day. The sums are therefore kept per store and time of
+    sale, and the store days that a batch touches are assessed afresh from them.
     """
 
+    keys, amounts = (*STORE_DAY, "datetime"), ("kopecks", "marks")
+
     def __init__(
         self, spark: SparkSession, folder: str, limits: AnomalyThresholds = AnomalyThresholds()
     ) -> None:
-        super().__init__(spark, folder)
         self._limits = limits
-        self._moments = self._table(
-            "moments",
-            record(store=TEXT, date=DATE, datetime=LOCAL_TIME, kopecks=LONG, is_marked=FLAG),
-        )
+        super().__init__(spark, folder)
         self._alerts = self._table(
             "alerts",
             record(
@@ -131,21 +135,61 @@ class StockoutAlerts(LiveTable):
             ),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        in_stock = gaps.shows_stock(self._limits.ingredient).alias("in_stock")
-        return gaps.sales_by_store(stream).select(*STORE_DAY, "datetime", "revenue", in_stock)
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return gaps.moments(batch, F.col("in_stock"))
+    def entries(self, lines: DataFrame) -> DataFrame:
+        marks = F.when(gaps.shows_stock(self._limits.ingredient), 1).otherwise(0)
+        amounts = {"kopecks": hundredths("revenue"), "marks": marks}
+        return gaps.sales_by_store(lines).withColumns(amounts)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._moments.partitions_of(batch)
-        self._moments.revise(
-            days, lambda stored: gaps.merge_moments(stored.unionByName(batch)), f"batch_{batch_id}"
-        )
+    def assess(self, batch: DataFrame, days: set[str]) -> None:
         touched = batch.select(*STORE_DAY).distinct()
-        moments = join_summary(self._moments.read_partitions(days), touched, STORE_DAY, "left_semi")
+        sums = join_summary(self.totals(days), touched, STORE_DAY, "left_semi")
+        moments = sums.withColumn("is_marked", F.col("marks") > 0)
         self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
+
+
+class SilentTills(TradingSpells):
+    """An alert as soon as a store has sold nothing for ``pause_minutes``, before its next sale.
+
+    A silent till sends no line, so each store day that may still change has a timer. The clock is
+    the latest sale of any store. A batch assesses the store days that it has lines for and those
+    whose timer has run out, from their spells. An alert is ``open`` until sales have ``resumed``
+    or the ``day_ended``, and a late line can move, split or withdraw it.
+
+    Spark's own timers go by a watermark, which would drop those late lines.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 60) -> None:
+        super().__init__(spark, folder, pause_minutes)
+        times = dict.fromkeys(("last_sale", "alert_at", "resumed_at"), LOCAL_TIME)
+        schema = record(store=TEXT, date=DATE, **times, status=TEXT, silent_minutes=LONG)
+        self._alerts = self._table("alerts", schema)
+        timer = record(store=TEXT, date=DATE, due_at=LOCAL_TIME)
+        self._timers = Handover(spark, f"{folder}/timers", timer)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        sales = gaps.sales_by_store(stream, trim_names=True)
+        return sales.select(*STORE_DAY, "datetime", "revenue")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        time = self._timers.time_after(batch, batch_id, "last_at")
+        now, timers = F.lit(time).cast(LOCAL_TIME), self._timers.waiting(batch_id - 1)
+        due = timers.filter(F.col("due_at") <= now)
+        woken = batch.select(*STORE_DAY).union(due.select(*STORE_DAY)).distinct()
+        stored = self._spells.read_partitions(self._spells.partitions_of(woken))
+        spells = stored.join(woken, list(STORE_DAY), "left_semi")
+        with staged(self.spark, gaps.silences(spells, self._pause_minutes, now)) as silences:
+            self._alerts.merge(silences.dropna(subset=["status"]), woken)
+            renewed = silences.select(*timers.columns).dropna(subset=["due_at"])
+            sleeping = timers.join(woken, list(STORE_DAY), "left_anti")
+            self._timers.leave(batch_id, time, sleeping.unionByName(renewed))
+
+    def timers(self) -> DataFrame:
+        """The store days that wait for the clock, and the time ``due_at`` for which they wait."""
+        return self._timers.waiting(self._timers.last_batch())
+
+    def read(self) -> DataFrame:
+        return self._alerts.read_or_empty()

@@ -5,15 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.functions.calendar import DAY
+from tillbook.schemas import LOCAL_TIME, TRANSACTIONS
 from tillbook.scratch import staged
 from tillbook.sinks.exports import write_parquet
+from tillbook.sinks.feed import WEIGHT
 from tillbook.sinks.tables import Layout, StoredTable
+from tillbook.sources.parquet import no_rows
 
 
 def resumable(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -25,10 +29,14 @@ def resumable(rows: DataFrame, checkpoint: str, every: str | None) -> DataStream
 class LiveTable(ABC):
     """A stored result that a stream keeps current. Started on the same folder, it resumes.
 
-    Lines reach the warehouse weeks late and must still count, so there is no watermark. After a
-    stop Spark delivers the last batch again; ``apply`` must therefore be safe to repeat.
+    Lines reach the warehouse weeks late and must still count, so what a job knows of past days
+    lies in tables and not in Spark's state. After a stop Spark delivers the last batch again;
+    ``apply`` must therefore be safe to repeat.
     """
 
+    # Whether the job can follow a change feed, in which lines are also taken back.
+    takes_back = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -45,27 +53,29 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last batch."""
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Reduce a batch before it is set down for ``apply``."""
         return batch
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if WEIGHT in stream.columns and not self.takes_back:
+            raise ValueError(f"{type(self).__name__} needs lines that are never taken back.")
         writer = resumable(self.transform(stream), f"{self.folder}/checkpoint", every)
-        return writer.outputMode("update").foreachBatch(self._on_batch).start()
+        return writer.outputMode("update").foreachBatch(self.process).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch is computed once, however often ``apply`` reads it.
-        with staged(self.spark, self.condense(batch)) as rows:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute a batch of ``transform`` once, however often ``apply`` reads it, and apply it."""
+        with staged(self.spark, self.condense(batch, batch_id)) as rows:
             self.apply(rows, batch_id)
 
-    def _table(self, name: str, schema: StructType) -> StoredTable:
+    def _table(self, name: str, schema: StructType, layout: Layout = Layout.by(DAY)) -> StoredTable:
         """One of the job's tables. A batch rewrites only the days that it touches."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, Layout.by(DAY))
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, layout)
 
     def _fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as they were before the first start, so that a restart goes by the same."""
@@ -76,3 +86,105 @@ class LiveTable(ABC):
         stored = write_parquet(rows, self.folder, attempt)
         files.write_text(self.spark, f"{self.folder}/{attempt}/_complete")
         return stored
+
+    def _pin(self, name: str, value: object) -> None:
+        """Refuse to go on under another value of a setting on which the stored state depends."""
+        path = f"{self.folder}/settings/{name}"
+        pinned = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
+        if not pinned:
+            files.write_text(self.spark, path, str(value))
+        elif pinned != str(value):
+            raise ValueError(f"The job in {self.folder} was started with {name} {pinned}.")
+
+
+class RunningTotals(LiveTable):
+    """Sums of lines per day and further ``keys``, which also follow lines that are taken back.
+
+    The stream itself keeps no state. Each batch is added, exactly once, to the stored sums of the
+    days that it touches, so a batch costs the same after years as on the first day. The sums are
+    whole numbers, and what is taken back leaves no trace.
+    """
+
+    takes_back = True
+    keys: tuple[str, ...]
+    amounts: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        nothing = self.condense(self.transform(no_rows(spark, TRANSACTIONS)), 0)
+        self._totals = self._table("totals", nothing.schema)
+
+    @abstractmethod
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """The lines that count, with the ``keys`` and ``amounts`` among their columns."""
+
+    def assess(self, batch: DataFrame, days: set[str]) -> None:
+        """Bring what derives from the sums up to date, after a batch has changed ``days``."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        lines = stream if WEIGHT in stream.columns else stream.withColumn(WEIGHT, F.lit(1))
+        weighted = ((F.col(name) * F.col(WEIGHT)).alias(name) for name in self.amounts)
+        return self.entries(lines).select(*self.keys, F.col(WEIGHT).alias("line_count"), *weighted)
+
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        measures = ("line_count", *self.amounts)
+        sums = batch.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
+        return sums.filter(F.greatest(*(F.col(name) != 0 for name in measures)))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._totals.partitions_of(batch)
+        self._totals.revise(
+            days, lambda old: self.condense(old.unionByName(batch), batch_id), f"batch_{batch_id}"
+        )
+        self.assess(batch, days)
+
+    def totals(self, days: set[str] | None = None) -> DataFrame:
+        """The sums of some days, or all, under the keys that have lines."""
+        stored = self._totals.read_partitions(self._totals.partitions() if days is None else days)
+        return stored.filter(F.col("line_count") > 0)
+
+
+class Handover:
+    """What each batch leaves for the next: the clock, and the rows that still wait for it.
+
+    The clock is the latest event time seen. Batches take turns at two places, so a batch that is
+    repeated starts from what it started from before, and nothing piles up.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+
+    def last_batch(self) -> int:
+        """The latest batch that has left anything; -1 before the first."""
+        return max(int(self._note(turn)[0] or -1) for turn in (0, 1))
+
+    def clock(self, batch_id: int) -> Column:
+        """The time as that batch left it; null until there has been a row."""
+        return F.lit(self._note(batch_id)[1] or None).cast(LOCAL_TIME)
+
+    def waiting(self, batch_id: int) -> DataFrame:
+        return self._place(batch_id).read_partitions([str(batch_id % 2)])
+
+    def time_after(self, batch: DataFrame, batch_id: int, time: str) -> str | None:
+        """The clock, as text, once the column ``time`` of a batch has been seen."""
+        latest = F.greatest(F.max(time), self.clock(batch_id - 1))
+        return batch.agg(latest.cast("string")).first()[0]
+
+    def leave(self, batch_id: int, time: str | None, waiting: DataFrame) -> None:
+        """A batch's last step."""
+        self._place(batch_id).replace(waiting, [str(batch_id % 2)])
+        files.write_text(self._spark, self._note_path(batch_id), f"{batch_id},{time or ''}")
+
+    def _place(self, batch_id: int) -> StoredTable:
+        layout = Layout("turn", lambda: F.lit(batch_id % 2), many_per_write=False)
+        return StoredTable(self._spark, f"{self._folder}/rows", self._schema, layout)
+
+    def _note_path(self, batch_id: int) -> str:
+        return f"{self._folder}/clock-{batch_id % 2}"
+
+    def _note(self, batch_id: int) -> tuple[str, str]:
+        path = self._note_path(batch_id)
+        text = files.read_text(self._spark, path) if files.exists(self._spark, path) else ""
+        return text.partition(",")[::2]

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.calendar import seconds_between
 from tillbook.operators import flatten
 from tillbook.schemas import DATE, INT, LONG, ORDERS, TRANSACTIONS, record
-from tillbook.sources.parquet import read_parquet
-from tillbook.sources.warehouse import DEFAULT_BATCH_BYTES
+from tillbook.sources.parquet import DEFAULT_BATCH_BYTES, read_parquet
 from tillbook.streaming.live_table import LiveTable, resumable
 
 _LINE_KEY = record(delivery_id=LONG, item_no=INT, position_no=INT)
@@ -81,7 +80,7 @@ class LateOrderWatch(LiveTable):
         timed = stream.withColumn("sold_at", flatten.order_time()).dropna(subset=["sold_at"])
         return timed.select("point_id", "number", "received_at", "sold_at")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
         sold_on = F.col("sold_at").cast("date")
         delay = F.floor(seconds_between("sold_at", "received_at")).cast("long")
         return batch.groupBy("point_id", sold_on.alias("date"), "number").agg(

@@ -1,61 +1,72 @@
-"""Running sales figures from a stream of transaction lines."""
+"""Running sales figures from a stream of transaction lines, or from a feed of their changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import exact_sum, to_doubles
+from tillbook.functions.amounts import from_value_units, hundredths, rounded_whole, value_units
 from tillbook.functions.calendar import DAY
-from tillbook.functions.lines import is_fiscal
+from tillbook.functions.lines import is_fiscal, payment_channel
 from tillbook.operators import gaps, rollups
 from tillbook.operators.ranking import top_per_period
 from tillbook.schemas import DATE, DOUBLE, INT, LOCAL_TIME, LONG, TEXT, record
-from tillbook.streaming.live_table import LiveTable
+from tillbook.streaming.live_table import LiveTable, RunningTotals
 
 LEADER_COUNT = 10
 
 
-class LiveDailySales(LiveTable):
-    """Lines and revenue per date, store and channel. The state keeps the unrounded sums."""
+class LiveDailySales(RunningTotals):
+    """Lines and revenue per date, store and channel. Sums are only rounded when they are read."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = record(date=DATE, store=TEXT, payment_type=TEXT, line_count=LONG, revenue=DOUBLE)
-        self._cells = self._table("daily_sales", schema)
+    keys, amounts = rollups.CELL_KEY, ("value",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return rollups.daily_cells(stream)
+    def entries(self, lines: DataFrame) -> DataFrame:
+        figures = {"payment_type": payment_channel(), "value": value_units("revenue")}
+        return lines.withColumnRenamed("store_name", "store").withColumns(figures)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._cells.merge(batch, batch.select(*rollups.CELL_KEY))
+    def read(self) -> DataFrame:
+        revenue = rounded_whole(from_value_units("value")).cast("double")
+        return self.totals().select(*self.keys, "line_count", revenue.alias("revenue"))
+
+
+class LiveProductSales(RunningTotals):
+    """Lines, quantity and unrounded revenue per date, store and product; null is a product."""
+
+    keys, amounts = ("date", "store", "product"), ("centi", "value")
+
+    def entries(self, lines: DataFrame) -> DataFrame:
+        figures = {"centi": hundredths("qty"), "value": value_units("revenue")}
+        return lines.withColumnRenamed("store_name", "store").withColumns(figures)
 
     def read(self) -> DataFrame:
-        return self._cells.read_or_empty()
+        return self.totals().select(
+            *self.keys,
+            "line_count",
+            (F.col("centi") / 100).alias("qty"),
+            from_value_units("value").cast("double").alias("revenue"),
+        )
 
 
-class ProductLeaders(LiveTable):
+class ProductLeaders(RunningTotals):
     """Each day's best-selling products across the chain. Returns can push one off the list."""
 
+    keys, amounts = ("date", "product"), ("kopecks", "centi")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        figures = {"product": TEXT, "revenue": DOUBLE, "qty": DOUBLE}
-        self._totals = self._table("totals", record(date=DATE, **figures))
-        self._leaders = self._table("leaders", record(date=DATE, rank=INT, **figures))
+        schema = record(date=DATE, rank=INT, product=TEXT, revenue=DOUBLE, qty=DOUBLE)
+        self._leaders = self._table("leaders", schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return to_doubles(
-            stream.filter(F.col("product").isNotNull() & ~F.col("is_topping") & is_fiscal())
-            .groupBy("date", "product")
-            .agg(exact_sum("revenue").alias("revenue"), exact_sum("qty").alias("qty"))
-        )
+    def entries(self, lines: DataFrame) -> DataFrame:
+        items = lines.filter(F.col("product").isNotNull() & ~F.col("is_topping") & is_fiscal())
+        return items.withColumns({"kopecks": hundredths("revenue"), "centi": hundredths("qty")})
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, batch.select("date", "product"))
-        totals = self._totals.read_partitions(self._totals.partitions_of(batch))
-        self._leaders.replace(
-            top_per_period(totals, DAY, [F.desc("revenue"), "product"], LEADER_COUNT)
-        )
+    def assess(self, batch: DataFrame, days: set[str]) -> None:
+        figures = {"revenue": F.col("kopecks") / 100, "qty": F.col("centi") / 100}
+        order = [F.desc("kopecks"), "product"]
+        leaders = top_per_period(self.totals(days), DAY, order, LEADER_COUNT)
+        self._leaders.replace(leaders.withColumns(figures), days)
 
     def read(self) -> DataFrame:
         return self._leaders.read_or_empty()
@@ -71,6 +82,7 @@ class TradingSpells(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 60) -> None:
         super().__init__(spark, folder)
+        self._pin("pause_minutes", pause_minutes)
         self._pause_minutes = pause_minutes
         times = {"date": DATE, "first_at": LOCAL_TIME, "last_at": LOCAL_TIME}
         self._spells = self._table(
@@ -80,7 +92,7 @@ class TradingSpells(LiveTable):
     def transform(self, stream: DataFrame) -> DataFrame:
         return gaps.sales_by_store(stream).select("store", "date", "datetime", "revenue")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return gaps.spell_pieces(batch, self._pause_minutes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
