@@ -17,7 +17,8 @@ RARE_WORDS = [
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = (
     "key _key _copy row start end size score label order count word words lines spans data text_ "
-    "fingerprint held_out removed_spans n_removed_lines verdict prompt offset bucket a.b"
+    "fingerprint held_out removed_spans n_removed_lines verdict prompt offset bucket a.b "
+    "rank weight n form root host path rule"
 ).split()
 
 

@@ -17,7 +17,7 @@ from tests.llm.made_up import documents, prose
 from tillbook.llm import queries, queries_sql
 from tillbook.llm.corpus import read_table
 
-TABLES = ("documents", "embeddings", "labels")
+TABLES = ("documents", "embeddings", "labels", "pages", "benchmark", "conversations")
 PREDICTION = "doc_id bigint, held_out boolean, score double, predicted int"
 PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
@@ -44,6 +44,10 @@ LEADING_COLUMNS = {
         " base_score double, score double"
     ),
     queries.toxicity_scores: PREDICTION,
+    queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
+    queries.importance_draw: (
+        "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint"
+    ),
     corpus_pipeline.run: PIECE,
 }
 
@@ -67,8 +71,9 @@ def test_no_rows_give_no_rows_with_the_usual_columns(spark, sample_dir, tmp_path
     [
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
         (queries.repeated_lines, queries_sql.TEXTS_WITHOUT_REPEATED_LINES),
+        (queries.url_verdicts, queries_sql.SITE_VERDICTS),
     ],
-    ids=["vectors", "lines"],
+    ids=["vectors", "lines", "urls"],
 )
 def test_query_returns_what_its_sql_states(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:

@@ -1,8 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-They clean (``line_dedup``, ``suffix_dedup``, ``simhash``), judge (``quality_rules``,
-``quality_knn``, ``toxicity``, ``lm_scoring``), search (``voronoi``) and assemble (``mixing``,
-``packing``). Nothing else in the library depends on this package.
+They clean (``line_dedup``, ``suffix_dedup``, ``simhash``, ``spelling``), judge (``url_filter``,
+``quality_rules``, ``quality_knn``, ``toxicity``, ``lm_scoring``), search (``voronoi``) and assemble
+(``importance``, ``mixing``, ``packing``). Nothing else in the library depends on this package.
 """
 
 import sys

@@ -17,17 +17,22 @@ SLICE_BYTES = 2 * 2**20
 _ROW_BYTES = 2**10
 
 
-def slices(*texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``max_bytes`` of text; a longer row stands alone."""
-    ends = np.cumsum(sum(pc.binary_length(column).to_numpy() for column in texts) + _ROW_BYTES)
-    start = 0
+def sized_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of rows whose sizes stay within a limit; a larger row stands alone."""
+    ends, start = np.cumsum(sizes), 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield slice(start, stop)
         start = stop
 
 
+def slices(*texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``max_bytes`` of text."""
+    sizes = sum(pc.binary_length(column).to_numpy() for column in texts) + _ROW_BYTES
+    return sized_slices(sizes, max_bytes)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
@@ -52,6 +57,12 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the code points of texts in valid UTF-8."""
+    points = np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    return points, np.append(0, pc.utf8_length(texts).to_numpy().cumsum())
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of ``raw_bytes``."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]

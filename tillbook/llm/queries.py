@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
+    importance,
     line_dedup,
     lm_scoring,
     mixing,
@@ -15,11 +16,13 @@ from tillbook.llm import (
     simhash,
     suffix_dedup,
     toxicity,
+    url_filter,
     voronoi,
 )
 from tillbook.llm.corpus import covered, is_held_out, read_table
 from tillbook.llm.lattice import read_piece_scores
 from tillbook.llm.tokens import Tokenization, vocabulary_file
+from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
@@ -29,6 +32,23 @@ SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = (3, 1), (5, 0), (10, 0)
 QUERY_ID_STEP, MATCHES = 50, 5
 
+# The listed sites, as (verdict, host, path).
+SITES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+# What is blocked on all other sites: gambling and adult hosts, bare addresses, pages for accounts
+# and shopping, and files that hold no prose.
+UNWANTED_URLS = (
+    *(f"*{word}**" for word in ("casino", "poker", "porn", "xxx")),
+    ".[0-9]*.[0-9]*.[0-9]*.[0-9]**",
+    *(f"**/{page}/**" for page in ("cart", "checkout", "login", "signup", "wp-admin")),
+    *(f"**/*.{kind}" for kind in ("css", "exe", "gif", "jpg", "js", "mp[34]", "png", "zip")),
+)
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -130,3 +150,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity by a factorization machine."""
     score = toxicity.toxicity_score(spark, toxicity_machine(spark, folder))
     return _predictions(_documents(spark, folder), is_held_out(*TOXICITY_FOLD), score)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest listed site, or else by the patterns."""
+    rules = [*url_filter.site_rules(SITES), *(UrlRule(glob, BLOCK) for glob in UNWANTED_URLS)]
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among those drawn."""
+    docs = _documents(spark, folder)
+    gains = importance.bucket_gains(docs, read_table(spark, folder, "benchmark"))
+    return importance.draw_scores(docs, gains).drop("key")

@@ -51,3 +51,24 @@ SELECT doc_id,
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+SITE_VERDICTS = """
+WITH rules(verdict, site, start) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, site || start AS rule,
+       CASE WHEN site IS NOT NULL THEN rules.verdict
+            WHEN regexp_matches(host, 'casino|poker|porn|xxx|^([0-9][^/]*[.]){3}[0-9]')
+              OR regexp_matches(path, '/(cart|checkout|login|signup|wp-admin)/')
+              OR regexp_matches(path, '[.](css|exe|gif|jpg|js|mp3|mp4|png|zip)$') THEN 'block'
+            ELSE 'allow' END AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
