@@ -1,15 +1,20 @@
 """The quality and toxicity classifiers on rows that they have not seen. All texts are made up."""
 
-from itertools import combinations
+import re
+from collections import Counter, defaultdict
+from itertools import combinations, permutations
+from math import copysign, exp, log, sqrt
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, labels, prose
-from tillbook.llm import quality_knn, toxicity
+from tillbook.llm import factorization, quality_knn, toxicity
 from tillbook.llm.quality_knn import NeighbourSettings
 from tillbook.llm.toxicity import MachineSettings
 
@@ -46,6 +51,33 @@ def test_neighbours_tell_junk_from_prose_and_vote_by_their_cosine(spark):
     assert any(0 < score < 1 for score in found)
 
 
+def plain_term_counts(text):
+    words, counts = text.encode().split(), np.zeros(4096)
+    for place, word in enumerate(words):
+        shape = word
+        for run, mark in ((rb"[A-Z]+", b"A"), (rb"[a-z\x80-\xff]+", b"a"), (rb"[0-9]+", b"0")):
+            shape = re.sub(run, mark, shape)
+        repeats = (-back for back in range(1, min(place, 4) + 1) if words[place - back] == word)
+        buckets = (xxh3_64_intdigest(word) % 3584, 3584 + xxh3_64_intdigest(shape) % 508)
+        counts[[*buckets, *repeats]] += 1
+    return counts
+
+
+def test_votes_equal_those_from_plain_counts_and_an_exact_decomposition(spark):
+    docs, known = documents(spark, GRADED[:90]), [(i, i % 3 % 2) for i in range(30)]
+    model = quality_knn.fit_neighbours(docs, labels(spark, known), NeighbourSettings(dimensions=24))
+
+    counts = np.array([plain_term_counts(text) for _, text in GRADED[:90]])
+    weighted = np.sqrt(counts) * (1 + np.log(91 / (1 + (counts > 0).sum(axis=0))))
+    weighted /= np.linalg.norm(weighted, axis=1, keepdims=True)
+    latent = weighted @ np.linalg.svd(weighted[:30], full_matrices=False).Vh[:24].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    nearest = (sorted(zip(latent[:30] @ one, dict(known).values()))[-7:] for one in latent)
+    expected = [sum(c * mark for c, mark in votes) / sum(c for c, _ in votes) for votes in nearest]
+    found = scores(docs, quality_knn.quality_score(spark, model))
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_tied_neighbours_all_vote_and_the_sample_is_bounded(spark):
     docs = documents(spark, [(i, "the same text") for i in range(8)])
     known = labels(spark, [(i, int(i < 2)) for i in range(8)])
@@ -55,18 +87,24 @@ def test_tied_neighbours_all_vote_and_the_sample_is_bounded(spark):
     assert len(bounded.labels) == 3
 
 
-def remarks(is_toxic):
+def remarks(is_toxic, filler=lambda i: prose(i, 12)):
     random, rows, truth = Random(6), [], []
     for i in range(900):
         is_harsh, names_group = random.random() < 0.5, random.random() < 0.5
         remark = f"{'Vile' if is_harsh else 'Lovely'} {'Martians' if names_group else 'weather'}!"
-        rows.append((i, f"{prose(i, 12)} {remark}"))
+        rows.append((i, f"{filler(i)} {remark}"))
         truth.append((i, int(is_toxic(is_harsh, names_group))))
     return rows, truth
 
 
-def test_pairs_of_terms_teach_what_their_own_weights_cannot(spark):
-    rows, truth = remarks(lambda is_harsh, names_group: is_harsh == names_group)
+def of_30_000_words(seed):
+    numbers = Random(seed).sample(range(30_000), 100)
+    return " ".join("".join(Random(number).choices(ascii_lowercase, k=7)) for number in numbers)
+
+
+@pytest.mark.parametrize("filler", [[], [of_30_000_words]], ids=["few words", "many words"])
+def test_pairs_of_terms_teach_what_their_own_weights_cannot(spark, filler):
+    rows, truth = remarks(lambda is_harsh, names_group: is_harsh == names_group, *filler)
     docs, known = documents(spark, rows), labels(spark, truth[:700])
 
     def held_out_accuracy(factors):
@@ -88,6 +126,90 @@ def test_the_score_adds_the_products_of_all_pairs(spark):
     assert scores(documents(spark, [(1, text)]), score) == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
+def plainly_trained(rows, marks, shares, chosen):
+    """One row and one pair at a time, in three batches."""
+    terms, total, marked = sorted(set().union(*rows)), sum(shares), np.dot(shares, marks)
+    examples = list(zip(rows, marks, shares))
+
+    def entropy(is_chosen):
+        sums = [sum(s for row, m, s in examples if m == mark and is_chosen(row)) for mark in (0, 1)]
+        return sum(part * log(sum(sums) / part) for part in sums if part)
+
+    def gain(term):
+        apart = entropy(lambda row: term in row) + entropy(lambda row: term not in row)
+        return entropy(lambda row: True) - apart
+
+    credible = {term: (gain(term) + 1) / (gain(term) + 1 + chosen.chance_gain) for term in terms}
+    telling = {term for term in terms if gain(term) >= chosen.chance_gain / 2}
+    assert 0 < len(telling) < len(terms)
+    having = [sum(s for row, _, s in examples if term in (*row, *telling)) for term in terms]
+    vectors = dict(zip(terms, factorization.first_factors(np.array(having) / total, chosen)))
+    weights = dict.fromkeys(terms, 0.0) | {"bias": log((marked + 0.5) / (total - marked + 0.5))}
+    weight_squares = dict.fromkeys(weights, factorization.WEIGHT_CAUTION)
+    vector_squares = dict.fromkeys(terms, factorization.FACTOR_CAUTION)
+    batches = [examples[first::3] for first in range(3)]
+    for step in range(chosen.steps):
+        slopes, vector_slopes = Counter(), defaultdict(lambda: np.zeros(chosen.factors))
+        for row, mark, share in batches[step % 3]:
+            pairs = sum(vectors[a] @ vectors[b] for a, b in combinations(row, 2))
+            predicted = 1 / (1 + exp(-sum(map(weights.get, ["bias", *row])) - pairs))
+            error = (predicted - mark) * share * 3 / total
+            slopes.update(dict.fromkeys(["bias", *row], error))
+            for term, other in permutations(row, 2):
+                vector_slopes[term] += error * vectors[other]
+        weight_squares["bias"] += slopes["bias"] ** 2
+        weights["bias"] -= chosen.factor_rate * slopes.pop("bias") / sqrt(weight_squares["bias"])
+        for term, slope in slopes.items():
+            scale = 3 / sum(any(term in row for row, *_ in one) for one in batches) / sqrt(total)
+            strictness = chosen.first_strictness ** max(0, 1 - 2 * step / chosen.steps)
+            trust = credible[term] / max(credible.values())
+            weight_squares[term] += (trust * slope) ** 2
+            rate = trust * chosen.weight_rate / sqrt(weight_squares[term])
+            moved = weights[term] - rate * trust * slope
+            left = max(0, abs(moved) - rate * scale * chosen.weight_lasso * strictness)
+            weights[term] = copysign(left, moved)
+
+            vector_squares[term] += vector_slopes[term] @ vector_slopes[term]
+            rate = chosen.factor_rate / sqrt(vector_squares[term])
+            moved = vectors[term] - rate * vector_slopes[term]
+            if term not in telling and moved.any():
+                moved *= max(0, 1 - rate * scale * chosen.factor_lasso / np.linalg.norm(moved))
+            vectors[term] = moved / (1 + rate * scale * chosen.factor_ridge)
+    learnt = {term: [weights[term], *vectors[term]] for term in terms}
+    return weights["bias"], {term: values for term, values in learnt.items() if any(values)}
+
+
+def test_sparse_training_equals_going_through_every_pair():
+    random = Random(3)
+    chosen = factorization.Training(steps=60, batch_rows=30, factor_lasso=0.02, chance_gain=2)
+    rows = [[t for t in range(0, 90, 3) if random.random() < 3 / (t + 5)] for _ in range(79)] + [[]]
+    marks = np.array([(0 in row) != (3 in row) for row in rows], int)
+    shares = np.array([random.choice([1, 1, 0.25]) for _ in rows])
+    sparse = factorization.SparseRows(np.array(sum(rows, [])), np.array(list(map(len, rows))))
+    machine = factorization.train(sparse, marks, shares, chosen)
+
+    bias, learnt = plainly_trained(rows, marks, shares, chosen)
+    assert (machine.bias, machine.terms.tolist()) == (pytest.approx(bias), list(learnt))
+    assert np.allclose(np.column_stack((machine.weights, machine.factors)), list(learnt.values()))
+    assert machine.factors[0] @ machine.factors[1] < -0.1
+
+
+def test_only_near_copies_count_less_in_training():
+    different = [prose(i, 2000) for i in range(200)]
+    near_copies = [f"{prose('copied', 300)} {i}" for i in range(50)]
+    sketches = toxicity.min_hashes(pa.array(different + near_copies)).to_pylist()
+    shares = toxicity.copy_shares(np.array(sketches), np.ones(250, int))
+    assert shares[:200].min() >= 0.5 and shares[:200].mean() > 0.99
+    assert shares[200:].sum() == pytest.approx(1, rel=0.1)
+
+
+def test_a_score_of_exactly_the_threshold_goes(spark):
+    (term,) = toxicity.hashed_terms(pa.array(["kind"]))[0].as_py()
+    machine = toxicity.Machine(np.array([term]), 0.0, np.array([-1.0]), np.zeros((1, 2)))
+    kept = toxicity.drop_toxic(documents(spark, [(1, "kind"), (2, "other"), (3, None)]), machine)
+    assert tuples(kept, "doc_id") == [(1,)]
+
+
 def test_an_insult_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(spark):
     rows, truth = remarks(lambda is_harsh, names_group: is_harsh and names_group)
     machine = toxicity.fit_machine(documents(spark, rows), labels(spark, truth))
@@ -102,7 +224,7 @@ def test_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
     texts = [*(prose(i) for i in range(150)), *(f"{prose(-i)} wretch" for i in range(1, 21))]
     rows = list(enumerate([*texts, *[copied] * 200]))
     known = labels(spark, [(i, int(i >= 150)) for i, _ in rows])
-    machine = toxicity.fit_machine(documents(spark, rows), known, MachineSettings(max_terms=100))
+    machine = toxicity.fit_machine(documents(spark, rows), known)
     new = documents(spark, [(1, f"{prose('new')} wretch")])
     assert scores(new, toxicity.toxicity_score(spark, machine))[0] > 0.5
 

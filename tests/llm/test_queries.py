@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from pathlib import Path
 from zlib import crc32
 
 import duckdb
@@ -14,7 +15,7 @@ import corpus_pipeline
 from tests.builders import tuples
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, prose
-from tillbook.llm import queries, queries_sql
+from tillbook.llm import queries, queries_sql, toxicity
 from tillbook.llm.corpus import read_table
 
 TABLES = ("documents", "embeddings", "labels", "pages", "benchmark", "conversations")
@@ -26,6 +27,7 @@ PIECE = (
 LEADING_COLUMNS = {
     queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
     queries.packed_pieces: PIECE,
+    queries.packed_conversations: PIECE.replace("doc_id", "conv_id"),
     queries.neighbour_quality: PREDICTION,
     queries.repeated_passages: (
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
@@ -93,6 +95,21 @@ def test_held_out_accuracy(spark, sample_dir, query, label, at_least):
     assert judged.filter("held_out").agg(F.avg(is_right)).first()[0] >= at_least
 
 
+def test_toxic_texts_are_caught_and_pairs_of_terms_have_a_part_in_it(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    scored = queries.toxicity_scores(spark, folder).toPandas().set_index("doc_id")
+    known = pq.read_table(f"{folder}/labels.parquet").to_pandas().set_index("doc_id")
+    held_out = scored[scored.held_out].join(known, how="inner")
+    assert held_out[held_out.toxic == 1].predicted.mean() >= 0.86
+    assert held_out[held_out.predicted == 1].toxic.mean() >= 0.98
+
+    machine = queries.toxicity_machine(spark, folder)
+    additive = toxicity.toxicity_score(spark, machine._replace(factors=0 * machine.factors))
+    without_pairs = read_table(spark, folder, "documents").select("doc_id", additive.alias("score"))
+    changes = (scored.score - without_pairs.toPandas().set_index("doc_id").score).abs()
+    assert (changes > 0).mean() > 0.5 and (changes > 0.001).sum() > 20 and changes.max() > 0.02
+
+
 def test_the_digests_are_those_of_the_real_outputs(spark, tmp_path):
     rows = [(1, None), (2, "Hello"), (3, f"<{'z' * 201}>")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

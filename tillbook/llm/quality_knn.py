@@ -136,7 +136,8 @@ def fit_neighbours(
     """Embed at most ``max_labelled_rows`` of the documents that have a ``label`` in ``labels``.
 
     The latent space comes from a randomised singular value decomposition (Halko, Martinsson and
-    Tropp, 2011). For null and repeated labels see ``corpus.labelled_sample``.
+    Tropp, 2011). Empty tables give a model without neighbours. For null and repeated labels see
+    ``corpus.labelled_sample``.
     """
     rarity = _rarity(docs)
     sparse = text_function(_sparse_counts, "terms array<short>, counts array<int>")
@@ -186,7 +187,7 @@ def quality_score(spark: SparkSession, model: NeighbourModel) -> Column:
     All neighbours that tie with the last one vote too, and none whose cosine is not positive. A
     text without voters, such as a null or blank one, gets the sample's share of label 1, and 0.5 if
     the sample is empty. Texts of any length are read whole. No other column counts, so repeated
-    rows score alike.
+    rows score alike. No rows give no scores.
     """
     shared = spark.sparkContext.broadcast(tuple(model))
 

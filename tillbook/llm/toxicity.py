@@ -1,61 +1,54 @@
 """A toxicity classifier: a factorization machine over hashed terms.
 
-Beside its own weight every term has a short vector, and each pair of terms in a text adds the inner
-product of theirs (Rendle, "Factorization Machines", ICDM 2010). So the model can learn that an
-insult is toxic beside the mention of a group while either is harmless alone.
+Each pair of terms in a text adds to its score, so the model can learn that an insult is toxic
+beside the mention of a group while either is harmless alone. See ``factorization`` for the model.
 
 A term is a lower-cased word or the beginning of one, which lets inflected forms share what is
-learnt. Terms count once per text, so a slur is not diluted by a long document. Weights and vectors
-are penalised toward exactly zero, so that the harmless rest of a long document adds nothing.
+learnt. Terms count once per text, so a slur is not diluted by a long document. Every term of every
+sampled row takes part in training.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.llm.batches import as_lists, hash_buckets, list_rows, split_words, text_function
-from tillbook.llm.corpus import labelled_sample, settle, valid_text
+from tillbook.llm.batches import (
+    Words,
+    as_lists,
+    hash_buckets,
+    list_rows,
+    ranges,
+    split_words,
+    struct_array,
+    text_function,
+)
+from tillbook.llm.corpus import labelled_sample, valid_text
+from tillbook.llm.factorization import Machine, SparseRows, Training, predict, train
 
 BUCKETS = 2**22
 _STEM_LETTERS = 4
-_SKETCH_TERMS = 8
-_BATCH_ROWS = 256
-# There are far more pairs than terms, so their vectors learn slower and are penalised more.
-_FACTOR_RATE, _FACTOR_PENALTY = 0.1, 2.0
+_SHINGLE_WORDS = 5
+_MIN_HASH_FACTORS = np.random.default_rng(0).integers(2**63, size=9, dtype=np.uint64) * 2 + 1
 
 
 @dataclass(frozen=True)
-class MachineSettings:
-    factors: int = 4
-    # Of all hashed terms, the model gets this many: those that say most about the label.
-    max_terms: int = 2048
-    # The training sample that is collected has at most ``max_terms`` numbers for each row.
+class MachineSettings(Training):
+    # The terms of so many labelled rows, at most, are collected for training.
     max_labelled_rows: int = 20_000
-    steps: int = 500
-    learning_rate: float = 2.0
-    # It is divided by the root of the number of rows, as is the noise that it has to outweigh.
-    penalty: float = 0.003
 
 
-class Machine(NamedTuple):
-    """Row i of ``weights`` and ``factors`` belongs to the hashed term ``terms[i]``."""
-
-    terms: np.ndarray
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
     """The distinct buckets of each text's words and their beginnings."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    words = _words(texts)
     stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS).dictionary_encode()
     buckets = (
         hash_buckets(words.distinct, BUCKETS),
@@ -67,90 +60,39 @@ def hashed_terms(texts: pa.Array) -> pa.ListArray:
     return as_lists(rows, terms.astype(np.int32), len(texts))
 
 
-def _presence(term_lists: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """For each list, which of ``terms`` it holds."""
-    columns = pc.index_in(term_lists.flatten(), pa.array(terms, pa.int32()))
-    present = np.zeros((len(term_lists), len(terms) + 1), bool)
-    present[list_rows(term_lists), columns.fill_null(len(terms)).to_numpy()] = True
-    return present[:, :-1]
-
-
-def _probabilities(x: np.ndarray, machine: Machine) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's probability, and the sum of its factors, whose square gives all pairs at once."""
-    sums = x @ machine.factors
-    pairs = ((sums**2).sum(axis=1) - x**2 @ (machine.factors**2).sum(axis=1)) / 2
-    return (1 + np.tanh((machine.bias + x @ machine.weights + pairs) / 2)) / 2, sums
+def min_hashes(texts: pa.Array) -> pa.ListArray:
+    """Under each of several hash functions, the least of all of a text's runs of five words."""
+    words = _words(texts)
+    shingles = hashes = hash_buckets(words.distinct, 2**63).view(np.uint64)[words.codes]
+    places = ranges(0, words.total())
+    for back in range(1, _SHINGLE_WORDS):
+        shingles = shingles * _MIN_HASH_FACTORS[0] + np.roll(hashes, back) * (places >= back)
+    least = np.full((len(texts), len(_MIN_HASH_FACTORS)), 2**63 - 1)
+    for column, factor in zip(least.T, _MIN_HASH_FACTORS):
+        np.minimum.at(column, words.rows, (shingles * factor).view(np.int64))
+    return pa.array(list(least), pa.list_(pa.int64()))
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One row of those that share their label and lowest hashed terms, as near copies mostly do.
+def copy_shares(sketches: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much each row counts: all copies and near copies of a text with one label count as one.
 
-    Otherwise every rare word of one much-copied toxic text would look like an insult.
+    Otherwise every rare word of one much-copied toxic text would look like an insult. Near copies
+    agree in most of their ``min_hashes``, and different texts in hardly any.
     """
-    first = F.min_by(F.struct(*sample.columns), "order").alias("first")
-    return sample.groupBy(
-        "label", F.slice("features", 1, _SKETCH_TERMS)
-    ).agg(first).select("first.*")
-
-
-def _informative_terms(sample: DataFrame, limit: int) -> pa.Table:
-    """The terms whose presence lowers the sample's total entropy most, with that ``gain``."""
-    rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    def entropy(part: Column, whole: Column) -> Column:
-        terms = (count * F.log(F.try_divide(whole, count)) for count in (part, whole - part))
-        return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-
-    having, toxic_having = F.count("*"), F.sum("label")
-    left = entropy(toxic_having, having) + entropy(toxic - toxic_having, rows - having)
-    return (
-        sample.select("label", F.explode("features").alias("term"))
-        .groupBy("term")
-        .agg((entropy(F.lit(toxic), F.lit(rows)) - left).alias("gain"))
-        .orderBy(F.desc("gain"), "term")
-        .limit(limit)
-        .toArrow()
-    )
+    keys = sketches + labels[:, None]
+    _, family, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / np.median(sizes[family].reshape(keys.shape), axis=1)
 
 
-def _train(
-    present: np.ndarray, labels: np.ndarray, terms: pa.Table, settings: MachineSettings
-) -> Machine:
-    """Minimise the penalised log loss by proximal AdaGrad.
+def _fit(features: pa.StructArray, labels: np.ndarray, settings: MachineSettings) -> Machine:
+    terms = features.field("terms")
+    rows = SparseRows(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
+    sketches = features.field("sketch").flatten().to_numpy().reshape(-1, len(_MIN_HASH_FACTORS))
+    return train(rows, labels, copy_shares(sketches, labels), settings)
 
-    Among so many buckets some gain about the logarithm of their number by chance alone. A term's
-    input is scaled down unless it clearly beats that, which matters when labels are few.
-    """
-    gain = terms["gain"].to_numpy() + 1
-    scale = gain / (gain + np.log(BUCKETS))
-    scale /= scale.max(initial=0)
-    random = np.random.default_rng(0)
-    bias = np.log([[(labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)]])
-    weights = np.zeros((len(scale), 1))
-    factors = random.normal(0, 0.05, (len(scale), settings.factors))
-    groups = [(bias, _FACTOR_RATE, 0), (weights, 1, 1), (factors, _FACTOR_RATE, _FACTOR_PENALTY)]
-    squares = [np.full((len(values), 1), 1e-4) for values, _, _ in groups]
-
-    for _ in range(settings.steps if len(labels) else 0):
-        rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-        x = present[rows] * scale
-        predicted, sums = _probabilities(x, Machine(terms, bias.item(), weights[:, 0], factors))
-        error = (predicted - labels[rows])[:, None] / len(rows)
-        slopes = (
-            error.sum(keepdims=True),
-            x.T @ error,
-            x.T @ (error * sums) - (x**2).T @ error * factors,
-        )
-        for (values, speed, strictness), slope, square in zip(groups, slopes, squares):
-            square += (slope**2).sum(axis=1, keepdims=True)
-            rate = speed * settings.learning_rate / np.sqrt(square)
-            values -= rate * slope
-            pull = rate * strictness * settings.penalty / np.sqrt(len(labels))
-            values *= (1 - pull / np.linalg.norm(values, axis=1, keepdims=True).clip(1e-12)).clip(0)
-    learnt = np.hstack((weights, factors)) * scale[:, None]
-    is_used = learnt.any(axis=1)
-    used = learnt[is_used]
-    return Machine(terms["term"].to_numpy()[is_used], bias.item(), used[:, 0], used[:, 1:])
+
+def _features(texts: pa.Array) -> pa.StructArray:
+    return struct_array(terms=hashed_terms(texts), sketch=min_hashes(texts))
 
 
 def fit_machine(
@@ -158,34 +100,32 @@ def fit_machine(
 ) -> Machine:
     """Learn from at most ``max_labelled_rows`` of the documents that have a ``label`` (1: toxic).
 
-    Without labelled rows every text scores 0.5. For null and repeated labels see
-    ``corpus.labelled_sample``.
+    Without labelled rows, as from empty tables, every text scores 0.5. For null and repeated labels
+    see ``corpus.labelled_sample``.
     """
-    features = text_function(hashed_terms, "array<int>")(valid_text())
-    labelled = labelled_sample(docs, labels, features, settings.max_labelled_rows)
-    sample = settle(_without_copies(labelled))
-    terms = _informative_terms(sample, settings.max_terms)
-    chosen = terms["term"].to_numpy()
-    known = F.array_intersect("features", F.lit(chosen)).alias("features")
-    table = sample.select("order", "label", known).toArrow().sort_by("order")
-    present = _presence(table["features"].combine_chunks(), chosen)
-    return _train(present, table["label"].to_numpy(), terms, settings)
+    features = text_function(_features, "terms array<int>, sketch array<long>")(valid_text())
+    sample = labelled_sample(docs, labels, features, settings.max_labelled_rows)
+    table = sample.toArrow().sort_by("order")
+    return _fit(table["features"].combine_chunks(), table["label"].to_numpy(), settings)
+
+
+def _scores(texts: pa.Array, machine: Machine) -> pa.Array:
+    terms = hashed_terms(texts)
+    columns = pc.index_in(terms.flatten(), pa.array(machine.terms, pa.int32()))
+    sizes = np.bincount(list_rows(terms)[np.asarray(columns.is_valid())], minlength=len(texts))
+    predicted, _ = predict(SparseRows(columns.drop_null().to_numpy(), sizes), machine)
+    return pa.array(predicted.round(12))
 
 
 def toxicity_score(spark: SparkSession, machine: Machine) -> Column:
-    """The probability that ``text`` is toxic.
+    """The probability that ``text`` is toxic. The machine has ``BUCKETS`` terms at most.
 
     A null or blank text has no terms and scores by the bias alone. Texts of any length are read
-    whole. No other column counts, so repeated rows score alike.
+    whole. No other column counts, so repeated rows score alike. No rows give no scores.
     """
     shared = spark.sparkContext.broadcast(tuple(machine))
-
-    def scores(texts: pa.Array) -> pa.Array:
-        own = Machine(*shared.value)
-        present = _presence(hashed_terms(texts), own.terms)
-        return pa.array(_probabilities(present.astype(float), own)[0].round(12))
-
-    return text_function(scores, "double")(valid_text())
+    score = text_function(lambda texts: _scores(texts, Machine(*shared.value)), "double")
+    return score(valid_text())
 
 
 def drop_toxic(docs: DataFrame, machine: Machine, threshold: float = 0.5) -> DataFrame:
