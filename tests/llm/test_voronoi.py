@@ -32,6 +32,7 @@ SHAPES = {
     "spread": lambda random: random.normal(0, 30, (400, 24)) * random.uniform(0, 3, (400, 1)),
     "ties and a hot vector": lambda random: random.integers(-1, 2, (400, 2)).clip(0),
     "beyond doubles": lambda random: 2**29 + random.integers(3, size=(200, 4)),
+    "of all sizes": lambda random: random.normal(0, 8.0 ** random.integers(10, size=(200, 3))),
 }
 
 
@@ -51,9 +52,41 @@ def test_clustered_data_goes_only_to_the_groups_near_it(spark):
     assert max(size["count"] for size in sizes) < 1.5 * SMALL_TASKS.slice_rows
 
 
+def test_by_default_clustered_vectors_need_a_small_part_of_the_products(spark):
+    random, products = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    centres = random.normal(0, 100, (20, 16))
+    points = (centres[random.integers(20, size=20_000)] + random.normal(0, 5, (20_000, 16))).round()
+    data = list(enumerate(points.astype(int).tolist()))
+    found = top_matches(vectors(spark, data[::50]), vectors(spark, data), 5, products=products)
+
+    scores = points[::50] @ points.T
+    scores[range(400), range(0, 20_000, 50)] = -np.inf
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [row[2] for row in tuples(found)] == expected.ravel().tolist()
+    assert 0 < products.value < scores.size / 4
+
+
+def test_large_components_take_part_and_only_a_returned_overflow_fails(spark):
+    def matches(embeddings, k):
+        rows = spark.createDataFrame(list(embeddings.items()), "vec_id long, x array<float>")
+        rows = rows.withColumn("vector", quantized(F.col("x")))
+        return tuples(top_matches(rows.filter("vec_id % 50 = 0"), rows, k))
+
+    assert matches({0: [1.0, 0.0], 1: [1e7, 0.0], 2: [0.5, 0.0], 50: [0.0, 1e7]}, 5) == [
+        (0, 1, 1, 256 * 256 * 10**7),
+        (0, 2, 2, 256 * 128),
+        (0, 3, 50, 0),
+        *((50, vec_id + 1, vec_id, 0) for vec_id in range(3)),
+    ]
+    cancelling = {0: [1e30, 1e30, 1.0], 1: [1e30, -1e30, 1.0], 2: [-1e30, 0.0, 0.0]}
+    assert matches(cancelling, 1) == [(0, 1, 1, 256 * 256)]
+    with pytest.raises(Exception, match="query 0 with vector 2 is no long"):
+        matches(cancelling, 2)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 0, 7]), (6, [1, 1])]
-    unusable = [(7, None), (8, [1, None]), (None, [9, 9]), (9, [2**40]), (6, [1, 1]), (6, [5, 5])]
+    unusable = [(7, None), (8, [1, None]), (None, [9, 9]), (6, [1, 1]), (6, [5, 5])]
     rows = vectors(spark, usable + unusable)
     assert tuples(top_matches(rows, rows, 9)) == list(all_pairs(usable, usable, 9))
 
@@ -65,6 +98,7 @@ def test_an_empty_side_or_a_lone_row_gives_no_matches(spark):
 
 
 def test_components_are_rounded_down_and_non_finite_ones_become_null(spark):
-    values = [0.5, -0.001, 1 / 256, float("nan"), float("-inf"), 1e30, None]
+    values = [0.5, -0.001, 1 / 256, 2.0**100, float("nan"), float("-inf"), None]
     rows = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert rows.select(quantized(F.col("embedding"))).first()[0] == [128, -1, 1, *[None] * 4]
+    (found,) = rows.select(quantized(F.col("embedding"))).first()
+    assert found == [128, -1, 1, 2**108, *[None] * 3]

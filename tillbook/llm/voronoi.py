@@ -7,34 +7,40 @@ far the k-th neighbour of any query in a cell can be, and a data vector is sent
 of queries for which it lies within that bound.
 
 A crowded cell of queries is split into several groups, and each group's data into slices, so a
-task multiplies two blocks of bounded size whatever the distribution. The bounds save most where
-vectors cluster. Evenly spread vectors of many dimensions all lie within them, and the join becomes
-a blocked product of the queries with all rows.
+task holds two blocks of bounded size whatever the distribution. There each query skips the cells
+that cannot beat its k-th best so far; see ``ball_search``. The bounds save most where vectors
+cluster. Evenly spread vectors of many dimensions all lie within them, and the join becomes a
+blocked product of the queries with all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import isqrt, sqrt
+from functools import partial
+from math import inf, isqrt, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillbook.llm.ball_search import best_rows
 from tillbook.llm.batches import as_lists, list_rows, ranges, struct_array
 from tillbook.llm.corpus import settle
 
-_MATCHES = "query_id long, vec_id long, score long"
-# Below this squared length no inner product can overflow a long.
-_MAX_SQUARED_NORM = 2.0**62
+_MATCHES = ("query_id", "vec_id", "score", "overflow")
+_LONGS = (-(2**63), 2**63 - 1)
+# Vectors below this squared length are multiplied exactly in doubles, which are much faster than
+# whole numbers of any size.
+_MAX_SQUARE_FOR_DOUBLES = 2.0**52
 # Rounding in the distances must never exclude a vector that ties with the k-th.
 _SLACK = 1e-5
 _SAMPLE_PER_PIVOT = 8
 _ROWS_AT_ONCE = 256
-_SCORES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -61,30 +67,35 @@ class _Groups(NamedTuple):
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """Each component as the long floor(``scale`` * x); null if it is not finite or too large."""
+    """Each component as floor(``scale`` * x), held in a double; null if it is not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        # Doubles beyond the longs are whole numbers already.
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).when(F.abs(x) < inf, scaled)
 
     return F.transform(vector, component)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    endless = F.raise_error("A vector is too long for its length to be a double.")
     return settle(
-        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .filter(F.col("vec_id").isNotNull() & (square < _MAX_SQUARED_NORM))
+        vectors.select(F.col("vec_id").cast("long"), vector)
+        .filter(F.col("vec_id").isNotNull() & square.isNotNull())
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
         .withColumn("square", square)
+        .withColumn("square", F.when(F.col("square") < inf, F.col("square")).otherwise(endless))
     )
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), np.int64)
-    matrix[list_rows(vectors), ranges(0, lengths)] = vectors.flatten().to_numpy()
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), values.dtype)
+    matrix[list_rows(vectors), ranges(0, lengths)] = values
     return matrix[:, :width]
 
 
@@ -134,7 +145,7 @@ def _with_cell(vectors: DataFrame, pivots: np.ndarray, longest: float | None) ->
         return struct_array(cell=distances.argmin(axis=1), distance=distances.min(axis=1))
 
     home = _by_distances(nearest, "cell long, distance double", pivots, longest)
-    return vectors.withColumn("home", home).select("vec_id", "vector", "home.*")
+    return vectors.withColumn("home", home).select("vec_id", "vector", "square", "home.*")
 
 
 def _summary(cells: DataFrame, pivot_count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,24 +199,37 @@ def _groups_in_reach(distances: np.ndarray, groups: _Groups) -> pa.Array:
     return as_lists(np.repeat(rows, parts), ranges(first, parts), len(distances))
 
 
-def _best_matches(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's best ``k`` of one slice of the data."""
-    query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    asked, stored = (_matrix(side["vector"].combine_chunks(), width) for side in (queries, data))
-    # Doubles are much faster, and exact as long as no partial sum can pass 53 bits.
-    if int(abs(asked).max(initial=0)) * int(abs(stored).max(initial=0)) * width < 2**53:
-        asked, stored = asked.astype(float), stored.astype(float)
-    found, at_once = [np.empty((3, 0), np.int64)], _SCORES_AT_ONCE // max(1, len(stored)) + 1
-    for start in range(0, len(asked) if len(stored) else 0, at_once):
-        own_ids, scores = query_ids[start:], asked[start : start + at_once] @ stored.T
-        # One of the best k + 1 may be the query's own row.
-        place = max(0, len(stored) - k - 1)
-        rows, columns = (scores >= np.partition(scores, place, axis=1)[:, [place]]).nonzero()
-        best = np.stack((own_ids[rows], data_ids[columns], scores[rows, columns].astype(np.int64)))
-        best = best[:, best[0] != best[1]]
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        found.append(best[:, np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) < k])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+def _best_matches(
+    queries: pa.Table, data: pa.Table, width: int, k: int, products: Accumulator | None
+) -> pa.Table:
+    """Each query's best ``k`` of a slice of the data. ``overflow`` is the sign of what is cut off a
+    score to make it a long."""
+    queries, data = queries.sort_by("cell"), data.sort_by("vec_id")
+    (query_ids, asked, is_short), (data_ids, stored, has_short) = (
+        (
+            side["vec_id"].to_numpy(),
+            _matrix(side["vector"].combine_chunks(), width),
+            side["square"].to_numpy() < _MAX_SQUARE_FOR_DOUBLES,
+        )
+        for side in (queries, data)
+    )
+    as_whole, found = np.frompyfunc(int, 1, 1), []
+    for asking, offered, convert in (
+        (is_short, has_short, partial(np.asarray, dtype=float)),
+        (is_short, ~has_short, as_whole),
+        (~is_short, np.ones_like(has_short), as_whole),
+    ):
+        if asking.any() and offered.any():
+            own_ids, ids = query_ids[asking], data_ids[offered]
+            own_rows = np.where(np.isin(own_ids, ids), np.searchsorted(ids, own_ids), -1)
+            cells = data["cell"].to_numpy()[offered]
+            best = best_rows(convert(asked[asking]), own_rows, convert(stored[offered]), cells, k)
+            scores = best.scores.clip(*_LONGS)
+            columns = (own_ids[best.queries], ids[best.rows], scores, np.sign(best.scores - scores))
+            found.append(np.stack([column.astype(np.int64) for column in columns]))
+            if products:
+                products.add(best.products)
+    return pa.table(list(np.hstack([np.empty((len(_MATCHES), 0), np.int64), *found])), _MATCHES)
 
 
 def deal_out(
@@ -215,7 +239,7 @@ def deal_out(
     queries, data = _usable(queries), _usable(data)
     count, width, square = data.agg(F.count("*"), F.max(F.size("vector")), F.max("square")).first()
     if not count:
-        nothing = data.withColumns({"group": F.lit(0), "slice": F.lit(0)})
+        nothing = data.withColumns(dict.fromkeys(("cell", "group", "slice"), F.lit(0)))
         return nothing, nothing.alias("data"), 0
     longest = max(1.0, sqrt(square))
     wanted = min(layout.max_pivots, isqrt(count))
@@ -223,9 +247,9 @@ def deal_out(
     pivots = _choose_pivots(_lift(sample["vector"].combine_chunks(), width, longest), wanted)
 
     queries = settle(_with_cell(queries, pivots, None))
-    data_cells = settle(_with_cell(data, pivots, longest).select("cell", "distance"))
+    data = settle(_with_cell(data, pivots, longest))
     # One of the vectors that a query finds may be its own row.
-    groups = _plan(queries, data_cells, pivots, k + 1, layout)
+    groups = _plan(queries, data, pivots, k + 1, layout)
 
     def lookup(values: np.ndarray, index: str) -> Column:
         return F.get(F.lit(values).cast("array<long>"), F.col(index).cast("int"))
@@ -235,8 +259,8 @@ def deal_out(
     in_reach = _by_distances(
         lambda distances: _groups_in_reach(distances, groups), "array<long>", pivots, longest
     )
-    asking = queries.select("vec_id", "vector", own_group.alias("group"))
-    needed = data.select("vec_id", "vector", F.explode(in_reach).alias("group"))
+    asking = queries.drop("distance").withColumn("group", own_group)
+    needed = data.drop("distance").withColumn("group", F.explode(in_reach))
     return (
         asking.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
         needed.withColumn("slice", F.pmod(lot, slices)),
@@ -245,17 +269,23 @@ def deal_out(
 
 
 def top_matches(
-    queries: DataFrame, data: DataFrame, k: int, layout: JoinLayout = JoinLayout()
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    layout: JoinLayout = JoinLayout(),
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides have ``vec_id`` and an integer ``vector``; see ``quantized``. A query never matches
-    the row with its own id. Ties go to the smaller id, and with fewer rows all are returned.
+    Both sides have ``vec_id`` and a ``vector`` of whole numbers; see ``quantized``. A query never
+    matches the row with its own id. Ties go to the smaller id, and with fewer rows all are
+    returned. ``products`` counts the inner products that the tasks compute, bounds included.
 
-    Rows take no part if the id, the vector or a component is null, or if the vector is so long
-    (2 ** 31) that a score could overflow. Missing trailing components are 0, so an empty vector
-    scores 0 with all. Equal vectors under different ids are different rows; of rows with one id
-    the smallest vector counts. Other columns are ignored, and an empty side gives no rows.
+    Scores are exact for components of any size, and the job fails if one that is to be returned is
+    no long. Rows take no part if the id, the vector or a component is null. Missing trailing
+    components are 0, so an empty vector scores 0 with all. Equal vectors under different ids are
+    different rows; of rows with one id the smallest vector counts. Other columns are ignored, and
+    an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("At least one match must be asked for.")
@@ -263,8 +293,14 @@ def top_matches(
     matches = (
         asking.groupBy("group", "slice")
         .cogroup(needed.groupBy("group", "slice"))
-        .applyInArrow(lambda left, right: _best_matches(left, right, width, k), _MATCHES)
+        .applyInArrow(
+            lambda left, right: _best_matches(left, right, width, k, products),
+            ", ".join(f"{name} long" for name in _MATCHES),
+        )
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.filter(F.col("rank") <= k)
+    best_first = (F.desc("overflow"), F.desc("score"), "vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
+    fault = F.format_string("Score of query %d with vector %d is no long.", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(fault))
+    ranked = matches.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
