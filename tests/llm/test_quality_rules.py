@@ -1,6 +1,7 @@
 """The base counts against plain Python, and the verdicts on made-up junk."""
 
 from collections import Counter
+from math import log, log2, sqrt
 from random import Random
 
 import numpy as np
@@ -72,18 +73,82 @@ def test_references_count_every_document_that_is_not_plain_junk(spark):
     sound = [(i, prose(i), "en") for i in range(40)]
     junk = [(89, prose(1).replace(" ", " | "), "en"), (90, "spam " * 500, "en")]
     rows = [*sound, *junk, (91, prose(0), None), (92, None, "fr")]
-    english, unnamed = language_references(documents(spark, rows), QualityRules(common_words=10))
+    (english,) = language_references(documents(spark, rows), QualityRules(common_words=10))
     counts = Counter(word for _, text, _ in sound for word in text.split())
-    assert (english.lang, unnamed.lang) == ("en", None)
+    assert english.lang == "en"
     assert dict(zip(english.words, english.word_counts)) == {w: counts[w] for w in COMMON_WORDS}
     assert english.word_counts.sum() == counts.total()
     assert english.character_counts.sum() == sum(len(text) for _, text, _ in sound)
 
 
-def test_the_smallest_languages_share_a_reference(spark):
-    rows = [(i, prose(i), lang) for i, lang in enumerate(["en", "en", "de", "fr", None])]
-    references = language_references(documents(spark, rows), QualityRules(max_languages=1))
-    assert [(one.lang, one.word_counts.sum()) for one in references] == [(None, 180), ("en", 120)]
+def test_every_language_with_enough_support_has_a_reference(spark):
+    long = "w" * 500
+    supported = [f"language {number}" for number in range(300)]
+    langs = [*supported * 10, *["too rare"] * 9, *[None] * 50, *["large"] * 1000]
+    docs = documents(spark, [(i, f"{long} {long} {prose(i, 9)}", x) for i, x in enumerate(langs)])
+    references = language_references(docs)
+    assert [one.lang for one in references] == ["large", *sorted(supported)]
+    assert {one.words[0] for one in references} == {long}
+    assert len(language_references(docs, QualityRules(min_reference_share=0.01))) == 1
+
+
+def numbers(seed):
+    return " ".join(map(str, Random(seed).sample(range(10**6), 80)))
+
+
+@pytest.mark.parametrize("others", [[None], [None] * 30, ["xx"], ["xx"] * 30])
+def test_junk_under_another_language_does_not_vouch_for_its_like(spark, others):
+    junk = [(100 + i, numbers(i), lang) for i, lang in enumerate(["en"] * 5 + others)]
+    docs = documents(spark, [*((i, prose(i, 200), "en") for i in range(100)), *junk])
+    kept = judge_documents(docs, language_references(docs)).filter("kept")
+    is_a_language = others.count("xx") >= 10
+    expected = [*range(100), *(range(105, 135) if is_a_language else ())]
+    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == expected
+
+
+def plain_distance(own, usual, limit, min_length):
+    shares = [(own[key] / own.total(), usual[key] / usual.total()) for key in own + usual]
+    divergence = sum(p * log2(2 * p / sum(pair)) for pair in shares for p in pair if p) / 2
+    by_chance = (len(usual) - 1) / (4 * log(2) * own.total())
+    return sqrt(divergence), own.total() < min_length or divergence <= limit**2 + by_chance
+
+
+def test_verdicts_and_distances_are_those_of_plain_counting(spark):
+    def classes(text):
+        tests = (str.islower, str.isupper, str.isdigit, str.isspace, ",".__eq__, "+".__eq__)
+        return Counter({n: sum(map(test, text)) for n, test in enumerate(tests)})
+
+    def spoilt(seed):
+        random = Random(seed)
+        spoil = random.choice([str.upper, "{},".format, "{}+".format, lambda word: str(len(word))])
+        words, share = prose(seed, random.randrange(12, 300)).split(), random.random() ** 3
+        return " ".join(spoil(word) if random.random() < share else word for word in words)
+
+    rows = [(i, spoilt(i), "en") for i in range(60)]
+    rows += [(i, spoilt(i).translate(OTHER_LETTERS), "uk") for i in range(60, 90)]
+    rows += [(90 + i, rows[i * 7][1], [None, "rare"][i % 2]) for i in range(12)]
+    exemplary = [(text, lang) for _, text, lang in rows if not plain_counts(text)[-1]]
+
+    def judged(text, lang):
+        texts = [other for other, its_lang in exemplary if its_lang == lang]
+        seen = Counter(" ".join(texts).split())
+        common = sorted(seen, key=lambda word: (-seen[word], word))[:32]
+        own, usual = (
+            Counter(word if word in common else None for word in words)
+            for words in (text.split(), seen.elements())
+        )
+        by_word, words_fit = plain_distance(own, usual, 0.3, 50)
+        by_class, classes_fit = plain_distance(classes(text), classes("".join(texts)), 0.2, 200)
+        return words_fit and classes_fit and not plain_counts(text)[-1], lang, by_class, by_word
+
+    def best(text, lang):
+        options = (judged(text, one) for one in ("en", "uk") if lang in (one, "rare", None))
+        return min(options, key=lambda verdict: (not verdict[0], verdict[3]))
+
+    docs = documents(spark, rows)
+    found = [row[-4:] for row in tuples(judge_documents(docs, language_references(docs)))]
+    assert found == [pytest.approx(best(text, lang)) for _, text, lang in rows]
+    assert 10 < sum(row[0] for row in found) < len(rows) - 10
 
 
 def test_junk_goes_and_prose_of_any_language_and_length_stays(spark):
@@ -99,7 +164,11 @@ def test_junk_goes_and_prose_of_any_language_and_length_stays(spark):
     ]
     rows = [*clean, *foreign, *mislabelled, *((200 + i, text, "en") for i, text in enumerate(junk))]
     docs = documents(spark, rows)
-    verdicts = judge_documents(docs, language_references(docs)).collect()
+    references = language_references(docs)
+    rejected = judge_documents(docs, references).filter("NOT kept")
+    assert [doc_id for (doc_id,) in tuples(rejected, "doc_id")] == [150, 200, 201, 202, 203]
+
+    verdicts = judge_documents(docs, references, QualityRules(trust_lang=False)).collect()
     assert sorted(row.doc_id for row in verdicts if not row.kept) == [200, 201, 202, 203]
     assert not any(row.base_failed for row in verdicts)
     assert [row.reference_lang for row in verdicts if row.doc_id == 150] == ["uk"]

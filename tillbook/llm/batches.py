@@ -33,14 +33,15 @@ def slices(*texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return sized_slices(sizes, max_bytes)
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str
-) -> Callable[[Column], Column]:
-    """A column function that gives ``compute`` non-null texts in slices of bounded size."""
-
-    def by_slices(texts: pa.Array) -> pa.Array:
-        parts = [texts[rows] for rows in slices(texts)] or [texts]
-        return pa.concat_arrays([compute(part) for part in parts])
+def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that gives ``compute`` non-null texts in slices of bounded size.
+
+    Any further columns are sliced with them.
+    """
+
+    def by_slices(*columns: pa.Array) -> pa.Array:
+        parts = [[column[rows] for column in columns] for rows in slices(columns[0])] or [columns]
+        return pa.concat_arrays([compute(*part) for part in parts])
 
     return F.arrow_udf(by_slices, result_type)
 

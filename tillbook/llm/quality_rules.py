@@ -1,16 +1,19 @@
 """Quality rules: counts of symbols and repetition, and the distance from a language's habits.
 
-Each language of the corpus has two reference histograms, taken from all its documents that pass the
-base rules and have few symbols: one of character classes and one of its commonest words. A document
-is kept if both of its own histograms are close to those of one language, by the Jensen-Shannon
-distance.
+Each language of the corpus has two reference histograms, taken from all its *exemplary* documents,
+those that pass the base rules and have few symbols: one of character classes and one of its
+commonest words. A document is kept if both of its own histograms are close to those of its
+language, by the Jensen-Shannon distance.
+
+Junk must not vouch for itself. So a language has references only with enough exemplary documents
+behind them, and documents without a language make none.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from math import log
@@ -24,7 +27,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import (
     Words,
+    code_points,
     list_rows,
+    ranges,
     raw_bytes,
     slices,
     split_words,
@@ -36,7 +41,8 @@ from tillbook.llm.corpus import WHITE_SPACE, settle, valid_text
 SYMBOLS = b"#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol")
 _REPEAT_WINDOW = 5
-_LONGEST_COMMON_WORD = 64
+# The kinds of thing that are counted per language.
+_WORD, _CHARACTER_CLASS, _TEXT = range(3)
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -53,14 +59,18 @@ class QualityRules:
     common_words: int = 32
     # A document with more symbols per word than this is no example of its language.
     max_reference_symbols: float = 0.1
-    # References go to every task, so beyond this many the smallest languages share one.
-    max_languages: int = 256
+    # The support that a language needs for references: so many exemplary documents, and this share
+    # of those of all languages. The share also bounds what is sent to every task.
+    min_reference_texts: int = 10
+    min_reference_share: float = 1e-4
+    # Where ``lang`` is often wrong, turn this off: a document then may fit any supported language.
+    trust_lang: bool = True
 
 
 class Reference(NamedTuple):
     """A language's counts per character class, and per common word followed by all the others."""
 
-    lang: str | None
+    lang: str
     character_counts: np.ndarray
     words: list[str]
     word_counts: np.ndarray
@@ -84,11 +94,11 @@ def _histograms(rows: np.ndarray, bins: np.ndarray, row_count: int, width: int)
 
 
 def _character_counts(texts: pa.Array) -> np.ndarray:
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    points, bounds = code_points(texts)
     classes = np.bincount(points)
     present = np.flatnonzero(classes)
     classes[present] = [_character_class(chr(point)) for point in present]
-    rows = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
+    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
     return _histograms(rows, classes[points], len(texts), len(CHARACTER_CLASSES))
 
 
@@ -156,65 +166,90 @@ def _judged(
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Per language, the ``count`` of each word and character class in its exemplary texts."""
+    """Per language, the ``count`` of its exemplary texts, their words and character classes."""
     for batch in batches:
         for part in (batch[rows] for rows in slices(batch["text"])):
             words = split_words(part["text"])
             passes = ~_fails_base(words.total(), _repeated_words(words), rules)
             passes &= _symbols(part["text"]) <= rules.max_reference_symbols * words.total()
-            langs = part["lang"].dictionary_encode(null_encoding="encode")
+            langs = part["lang"].dictionary_encode()
             lang_of = langs.indices.to_numpy().astype(np.int64)
             pairs = (lang_of[words.rows] << 32 | words.codes)[passes[words.rows]]
             pairs, counts = np.unique(pairs, return_counts=True)
             by_class = np.zeros((len(langs.dictionary), len(CHARACTER_CLASSES)), np.int64)
             np.add.at(by_class, lang_of[passes], _character_counts(part["text"])[passes])
             class_langs, classes = by_class.nonzero()
-            for is_word, lang, name, count in (
-                (True, pairs >> 32, words.distinct.take(pairs & 0xFFFFFFFF), counts),
-                (False, class_langs, pc.take(CHARACTER_CLASSES, classes), by_class[by_class != 0]),
+            class_names = pc.take(CHARACTER_CLASSES, classes)
+            text_langs, texts = np.unique(lang_of[passes], return_counts=True)
+            for kind, lang, name, count in (
+                (_WORD, pairs >> 32, words.distinct.take(pairs & 0xFFFFFFFF), counts),
+                (_CHARACTER_CLASS, class_langs, class_names, by_class[by_class != 0]),
+                (_TEXT, text_langs, pa.repeat("", len(texts)), texts),
             ):
-                columns = [langs.dictionary.take(lang), np.full(len(lang), is_word), name, count]
-                yield pa.record_batch(columns, ["lang", "is_word", "name", "count"])
+                columns = [langs.dictionary.take(lang), np.full(len(lang), kind), name, count]
+                yield pa.record_batch(columns, ["lang", "kind", "name", "count"])
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """The references of the corpus, largest first.
-
-    Documents whose ``lang`` is null or not among the largest are pooled in one without a name.
-    """
-    lang = F.col("lang").cast("string")
-    sizes = docs.groupBy(lang.alias("lang")).count().dropna().orderBy(F.desc("count"), "lang")
-    named = [row.lang for row in sizes.take(rules.max_languages)]
+    """The references of the corpus's supported languages, that with the most words first."""
     counts = settle(
-        docs.select(F.when(lang.isin(named), lang).alias("lang"), valid_text().alias("text"))
+        docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
+        .dropna(subset=["lang"])
         .mapInArrow(
             lambda batches: _tallies(batches, rules),
-            "lang string, is_word boolean, name string, count long",
+            "lang string, kind long, name string, count long",
         )
-        .groupBy("lang", "is_word", "name")
+        .groupBy("lang", "kind", "name")
         .agg(F.sum("count").alias("count"))
     )
-    by_count = Window.partitionBy("lang", "is_word").orderBy(F.desc("count"), "name")
-    leading = (
-        counts.filter(F.length("name") <= _LONGEST_COMMON_WORD)
-        .withColumn("rank", F.row_number().over(by_count))
-        .filter(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES)))
-    )
+    texts = counts.filter(F.col("kind") == _TEXT)
+    by_share = (texts.agg(F.sum("count")).first()[0] or 0) * rules.min_reference_share
+    enough = texts.filter(F.col("count") >= max(rules.min_reference_texts, by_share))
+    supported = counts.filter(F.col("lang").isin([row.lang for row in enough.collect()]))
+
+    by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "name")
+    ranked = supported.withColumn("rank", F.row_number().over(by_count))
+    leading = ranked.filter(F.col("rank") <= max(rules.common_words, len(CHARACTER_CLASSES)))
     tallies: defaultdict[tuple, dict[str, int]] = defaultdict(dict)
     for row in sorted(leading.collect(), key=lambda row: row.rank):
-        tallies[row.lang, row.is_word][row.name] = row["count"]
+        tallies[row.lang, row.kind][row.name] = row["count"]
 
-    def reference(language: str | None, total: int) -> Reference:
-        common = dict(islice(tallies[language, True].items(), rules.common_words))
+    def reference(language: str, total: int) -> Reference:
+        common = dict(islice(tallies[language, _WORD].items(), rules.common_words))
         by_word = [*common.values(), total - sum(common.values())]
-        by_class = [tallies[language, False].get(name, 0) for name in CHARACTER_CLASSES]
+        by_class = [tallies[language, _CHARACTER_CLASS].get(name, 0) for name in CHARACTER_CLASSES]
         return Reference(language, np.array(by_class), list(common), np.array(by_word))
 
-    totals = counts.filter("is_word").groupBy("lang").agg(F.sum("count").alias("total"))
+    words = supported.filter(F.col("kind") == _WORD)
+    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
     return [reference(*row) for row in totals.orderBy(F.desc("total"), "lang").collect()]
 
 
-def _verdicts(texts: pa.Array, references: list[Reference], rules: QualityRules) -> pa.Array:
+def _word_histograms(
+    words: Words, references: list[Reference]
+) -> Callable[[Reference], np.ndarray]:
+    """A function that gives each text's counts of a reference's common words, and of all others."""
+    listed = sorted({word for reference in references for word in reference.words})
+    numbers = {word: number for number, word in enumerate(listed)}
+    bins = pc.index_in(words.distinct, pa.array(listed, pa.string())).fill_null(-1).to_numpy()
+    cells = bins.astype(np.int64)[words.codes] << 32 | words.rows
+    cells, counts = np.unique(cells[cells >= 0], return_counts=True)
+    starts, totals = np.searchsorted(cells >> 32, np.arange(len(listed) + 1)), words.total()
+
+    def histograms(reference: Reference) -> np.ndarray:
+        own = np.array([numbers[word] for word in reference.words], np.int64)
+        sizes = starts[own + 1] - starts[own]
+        at, columns = ranges(starts[own], sizes), np.repeat(np.arange(len(own)), sizes)
+        common = np.zeros((words.row_count, len(own)), np.int64)
+        common[cells[at] & 0xFFFFFFFF, columns] = counts[at]
+        return np.column_stack((common, totals - common.sum(axis=1)))
+
+    return histograms
+
+
+def _verdicts(
+    texts: pa.Array, langs: pa.Array, references: list[Reference], rules: QualityRules
+) -> pa.Array:
     words, characters = split_words(texts), _character_counts(texts)
     base = {
         "n_words": words.total(),
@@ -225,33 +260,37 @@ def _verdicts(texts: pa.Array, references: list[Reference], rules: QualityRules)
     }
     failed = _fails_base(base["n_words"], base["n_repeat_words"], rules)
 
-    listed = pa.array(sorted({word for one in references for word in one.words}), pa.string())
-    bins = pc.index_in(words.distinct, listed).fill_null(len(listed)).to_numpy()
-    listed_counts = _histograms(words.rows, bins[words.codes], len(texts), len(listed) + 1)
+    names = pa.array([reference.lang for reference in references], pa.string())
+    own = pc.index_in(langs, names).fill_null(-1).to_numpy()
+    may_fit_any = (own < 0) | (not rules.trust_lang)
+    histograms = _word_histograms(words, references)
     nearest, distances = np.full(len(texts), -1), np.full((2, len(texts)), np.inf)
     fits = np.full(len(texts), not references)
     for number, reference in enumerate(references):
-        common = listed_counts[:, pc.index_in(pa.array(reference.words, pa.string()), listed)]
-        counts = np.column_stack((common, base["n_words"] - common.sum(axis=1)))
+        if not len(rows := np.flatnonzero(may_fit_any | (own == number))):
+            continue
         by_word, words_fit = _judged(
-            counts, reference.word_counts, rules.max_word_distance, rules.min_words_judged
+            histograms(reference)[rows],
+            reference.word_counts,
+            rules.max_word_distance,
+            rules.min_words_judged,
         )
         by_character, characters_fit = _judged(
-            characters,
+            characters[rows],
             reference.character_counts,
             rules.max_character_distance,
             rules.min_characters_judged,
         )
         both = words_fit & characters_fit
-        is_better = (both > fits) | (both == fits) & (by_word < distances[1])
-        nearest[is_better], fits = number, fits | both
-        distances[:, is_better] = by_character[is_better], by_word[is_better]
-    langs = pa.array([reference.lang for reference in references], pa.string())
+        is_better = (both > fits[rows]) | (both == fits[rows]) & (by_word < distances[1, rows])
+        fits[rows] |= both
+        nearest[rows[is_better]] = number
+        distances[:, rows[is_better]] = by_character[is_better], by_word[is_better]
     return struct_array(
         **base,
         base_failed=failed,
         kept=fits & ~failed,
-        reference_lang=langs.take(pa.array(nearest, mask=nearest < 0)),
+        reference_lang=names.take(pa.array(nearest, mask=nearest < 0)),
         character_distance=pa.array(distances[0], mask=nearest < 0),
         word_distance=pa.array(distances[1], mask=nearest < 0),
     )
@@ -265,19 +304,21 @@ def judge_documents(
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
     inside five-word windows that the text has twice). Too few or too many repeated words make
-    ``base_failed``. ``reference_lang`` is the language that fits best, whatever the row's own
-    ``lang`` says, with its ``character_distance`` and ``word_distance``; of two that tie the
-    earlier is named. Without references these three are null and the base rules decide alone.
-
-    Null and blank texts have no words and fail the base. Texts of any length are read whole. Every
-    row is judged by itself, also if it repeats or its id is null. Other columns are ignored, and
-    no rows give no rows.
+    ``base_failed``. ``character_distance`` and ``word_distance`` are those from the language
+    ``reference_lang``. That is the row's own ``lang`` or, if it is null or has no reference, the
+    one that fits best, the earlier of two that tie. Without any references these three are null
+    and the base rules decide alone.
+
+    Null and blank texts have no words and fail the base. Texts and words of any length are read
+    whole. Every row is judged by itself, also if it repeats or its id is null. Other columns are
+    ignored, and no rows give no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(list(map(tuple, references)))
     verdict = text_function(
-        lambda texts: _verdicts(texts, references, rules),
+        lambda *columns: _verdicts(*columns, list(map(Reference._make, shared.value)), rules),
         ", ".join(f"{name} long" for name in _BASE_COUNTS)
         + ", base_failed boolean, kept boolean, reference_lang string,"
         " character_distance double, word_distance double",
     )
-    judged = docs.select("doc_id", verdict(valid_text()).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
+    judged = verdict(valid_text(), F.col("lang").cast("string")).alias("verdict")
+    return docs.select("doc_id", judged).select("doc_id", "verdict.*")
