@@ -2,8 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before kept and ``sf_dir``
 is the folder of the corpus. All but the last return the columns of ``documents`` and drop any
-others. Nulls, long texts, ties and repeated rows are treated as each operator's docstring says, and
-no rows give no rows.
+others, whatever their names. Every stage reads texts of any length whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -24,30 +23,51 @@ def _with_new_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the folder's labelled documents does not reject."""
+    """Keep what a model of the folder's labelled documents does not reject.
+
+    A null or empty text is judged by the model's bias alone, and so stays unless most labelled
+    texts are toxic. A score of exactly 0.5 goes. Repeated rows stay or go together.
+    """
     machine = queries.toxicity_machine(spark, sf_dir)
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), machine)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut windows of three lines seen before. A document that loses all its words by this goes."""
+    """Cut windows of three lines seen before. A document that loses all its words by this goes.
+
+    A null or empty text stays as it is. The smaller id keeps a window, null being the smallest.
+    Rows equal in id and text are one document, and all of them stay.
+    """
     cleaned = line_dedup.remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
     stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
     return _with_new_length(cleaned.filter(stays))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that three-word SimHashes link within two bits."""
+    """Keep the smallest id of each group that three-word SimHashes link within two bits.
+
+    Null and empty texts make one group, and of repeated rows one stays. A row without an id stays
+    unless one with an id has its fingerprint. Texts are compared as the stage before left them: of
+    a near copy with many lines, that is little more than the lines in which it differs.
+    """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that each source gives its share of the words."""
+    """Repeat, cut or leave out documents so that each source gives its share of the words.
+
+    A null or empty text has no words and goes. A null source is the last one. Repeated rows count
+    as one document, and hashes settle every tie.
+    """
     return _with_new_length(queries.weighted_mix(docs.select(*DOCUMENT_COLUMNS)).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ids, in sequences of 2,048 tokens."""
+    """Tokenize every row and place its pieces, with their ids, in sequences of 2,048 tokens.
+
+    A null or empty text gives the end id alone. Each repeat or excerpt of a document has its own
+    ``example_id``, which with ``start`` is a piece's key. Within a task, ties go to the smaller id.
+    """
     return queries.packed(docs)
 
 

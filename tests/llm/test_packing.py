@@ -1,10 +1,14 @@
 """Tokenizing and packing lose nothing and keep every limit."""
 
 from collections import defaultdict
+from dataclasses import astuple
+from operator import le, mul, sub
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +16,8 @@ from tokenizers import Tokenizer
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
+from tillbook.llm import queries
+from tillbook.llm.chats import chat_examples
 from tillbook.llm.packing import Limits, as_sequences, fill_bins, pack, pack_texts
 from tillbook.llm.tokens import TOKEN, Encoder, Tokenization, vocabulary_file
 
@@ -76,6 +82,8 @@ def test_every_token_of_every_row_lies_in_one_piece_with_little_padding(spark, p
         expected += [(doc_id, i, len(ids), ids[i : i + 2048]) for i in range(0, len(ids), 2048)]
     found = [(p.doc_id, p.start, p.doc_tokens, ids_of(p.token_ids)) for p in pieces]
     assert in_order(found) == in_order(expected)
+    assert len({(piece.example_id, piece.start) for piece in pieces}) == len(pieces)
+    assert len({piece.example_id for piece in pieces}) == len(rows)
     assert sum(piece.length for piece in pieces) > 0.98 * 2048 * assert_within(pieces, Limits())
 
 
@@ -100,10 +108,86 @@ def test_instruction_data_keeps_all_three_limits_and_prompts_bear_no_loss(spark,
 
 
 def test_ties_and_row_order_do_not_change_the_packing(spark):
-    rows = [(i, bytes(12), None) for i in range(6)] + [(9, None, 0)]
+    rows = [(i, bytes(12), None) for i in range(6)] + [(9, None, b"")]
     for given_rows in (rows, rows[::-1]):
         examples = spark.createDataFrame(
-            given_rows, "doc_id int, token_ids binary, prompt_tokens int"
+            given_rows, "doc_id int, token_ids binary, prompt_mask binary"
         )
         placed = pack(examples.coalesce(1), Limits(tokens=7))
         assert tuples(placed, "doc_id", "sequence_id") == [(i, i // 2) for i in range(6)]
+
+
+def test_the_last_sequences_of_many_small_tasks_are_packed_together(spark, path):
+    docs = documents(spark, [(i, prose(i, 40 + i)) for i in range(120)]).repartition(24)
+    pieces = pack_texts(docs, Tokenization(path, 1)).collect()
+    assert len({piece.example_id >> 32 for piece in pieces}) == 24
+    assert assert_within(pieces, Limits()) == -(-sum(piece.length for piece in pieces) // 2048)
+
+
+def plain_chat(tokenizer, turns):
+    """The ids of (role, text) turns, and for each whether it is part of a prompt."""
+    marked = []
+    for role, text in turns:
+        marked += [(token, True) for token in plain_ids(tokenizer, f"{role or ''}:\n")]
+        marked += [(token, role != "assistant") for token in [*plain_ids(tokenizer, text), 1]]
+    return tuple(map(list, zip(*marked)))
+
+
+def plainly_packed(demands, capacity):
+    totals = [sum(column) for column in zip(*demands.values())]
+    weights = [total / size**3 for total, size in zip(totals, capacity)]
+    left, bins = sorted(demands, key=lambda key: (demands[key], key)), []
+    while left:
+        room, members = capacity, []
+        while fitting := [key for key in left if all(map(le, demands[key], room))]:
+            wanted = list(map(mul, weights, room))
+            members.append(max(fitting, key=lambda key: sum(map(mul, demands[key], wanted))))
+            left.remove(members[-1])
+            room = tuple(map(sub, room, demands[members[-1]]))
+        bins.append(members)
+    return bins
+
+
+def test_conversations_are_placed_as_by_a_plain_packer_and_all_limits_bind(spark, path, sample_dir):
+    chats, tokenizer = defaultdict(list), Tokenizer.from_file(path)
+    for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        chats[row["conv_id"]].append((row["role"], row["text"]))
+    pieces, limits = queries.packed_conversations(spark, sample_dir).collect(), queries.CHAT_LIMITS
+    assert_within(pieces, limits)
+
+    sequences, ends = defaultdict(list), dict.fromkeys(chats, 0)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids, is_prompt = plain_chat(tokenizer, chats[piece.conv_id])
+        own = slice(ends[piece.conv_id], piece.start + piece.length)
+        assert piece.ids_crc32 == crc32(np.array(ids[own], TOKEN))
+        assert (piece.loss_tokens, piece.doc_tokens) == (is_prompt[own].count(False), len(ids))
+        ends[piece.conv_id] = own.stop
+    assert ends == {piece.conv_id: piece.doc_tokens for piece in pieces}
+
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        sequences[piece.sequence_id].append((piece.conv_id, piece.start))
+    demands = {(p.conv_id, p.start): (p.length, 1, p.loss_tokens) for p in pieces}
+    assert sorted(sequences.values()) == sorted(plainly_packed(demands, astuple(limits)))
+    used = [np.sum([demands[key] for key in members], axis=0) for members in sequences.values()]
+    assert tuple(np.max(used, axis=0)) == astuple(limits)
+
+
+def test_odd_turns_and_a_conversation_of_very_many(spark, path):
+    # The turns are made up.
+    odd = [(1, 2, "assistant", None), (1, None, None, "Hi"), (1, 1, "user", prose(1, 9000))]
+    long = [(2, i, "user", str(i)) for i in range(40)]
+    crowded = [(3, i % 2, "user", str(i)) for i in range(40)]
+    rows = [*odd, *odd, *long, *crowded]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    turns = turns.withColumns(dict.fromkeys(("doc_id", "count", "header", "stretch"), turns.role))
+    examples = defaultdict(list)
+    for row in chat_examples(turns, Tokenization(path, 1), max_turns=8).collect():
+        examples[row.doc_id].append((ids_of(row.token_ids), list(map(bool, row.prompt_mask))))
+
+    tokenizer = Tokenizer.from_file(path)
+    assert examples[1] == [plain_chat(tokenizer, [odd[n][2:] for n in (1, 2, 0)])]
+    stretches = ([row[2:] for row in long[first : first + 8]] for first in range(0, 40, 8))
+    assert sorted(examples[2]) == sorted(plain_chat(tokenizer, part) for part in stretches)
+    everything, _ = plain_chat(tokenizer, [row[2:] for row in crowded])
+    assert len(examples[3]) == 5
+    assert sorted(token for ids, _ in examples[3] for token in ids) == sorted(everything)

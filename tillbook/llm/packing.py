@@ -5,15 +5,16 @@ after another. Each step takes, of the pieces that still fit, the one whose dema
 weighted dot product with the room left, so a sequence short of loss-bearing tokens attracts pieces
 rich in them (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
 
-Every task packs its own examples from a pool of bounded size. Nothing is shuffled.
+Every task packs its own examples from a pool of bounded size. It ends with a few sequences that are
+not full, and only their pieces are shuffled, to be packed again with those of other tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, count, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.tokens import TOKEN, Tokenization
+from tillbook.llm.corpus import settle
+from tillbook.llm.tokens import PROMPT, TOKEN, Batches, Tokenization, end_to_end
 
 POOL_PIECES = 4096
-_MIN_TASK_ROWS = 256
+# A task gives up at most so many of its last sequences, if they are less full than this. Those of
+# so many tasks are packed again together.
+_SPARE_SEQUENCES, _FULL_ENOUGH, _TASKS_TOGETHER = 4, 0.98, 256
 _ROWS_AT_ONCE = 1024
 
 
@@ -45,16 +49,21 @@ class Limits:
 
 class _Piece(NamedTuple):
     doc_id: int | None
+    example_id: int
     start: int
     length: int
     loss_tokens: int
     doc_tokens: int
     token_ids: bytes
+    prompt_mask: bytes
 
 
 _PLACED = pa.schema(
-    (name, pa.binary() if name == "token_ids" else pa.int64())
-    for name in ("sequence_id", "offset", *_Piece._fields)
+    [("is_spare", pa.bool_())]
+    + [
+        (name, pa.binary() if name in ("token_ids", "prompt_mask") else pa.int64())
+        for name in ("sequence_id", "offset", *_Piece._fields)
+    ]
 )
 
 
@@ -82,31 +91,44 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
+def _numbers_of_task() -> Iterator[int]:
+    return count(TaskContext.get().partitionId() << 32)
+
+
 def _cut(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[_Piece]:
     """Each example whole, or in the longest pieces that a sequence can hold."""
-    for batch in batches:
-        for row in zip(batch["doc_id"], batch["token_ids"], batch["prompt_tokens"]):
-            doc_id, ids, prompt = (value.as_py() for value in row)
-            start, total = 0, len(ids) // TOKEN.itemsize
-            while start < total:
-                first_loss = max(start, prompt)
-                end = min(total, start + limits.tokens, first_loss + limits.loss_tokens)
-                part = ids[start * TOKEN.itemsize : end * TOKEN.itemsize]
-                yield _Piece(doc_id, start, end - start, max(0, end - first_loss), total, part)
-                start = end
-
-
-def _sequences(pieces: Iterator[_Piece], limits: Limits, pool_size: int) -> Iterator[list[_Piece]]:
-    """Pack pool after pool. The emptiest sequences of a pool are tried again with the next."""
+    columns = ((batch["doc_id"], batch["token_ids"], batch["prompt_mask"]) for batch in batches)
+    for example_id, row in zip(_numbers_of_task(), chain.from_iterable(starmap(zip, columns))):
+        doc_id, ids, mask = (value.as_py() for value in row)
+        start, total = 0, len(ids) // TOKEN.itemsize
+        while start < total:
+            end = min(total, start + limits.tokens)
+            while (loss := end - start - mask.count(PROMPT, start, end)) > limits.loss_tokens:
+                end -= loss - limits.loss_tokens
+            part = ids[start * TOKEN.itemsize : end * TOKEN.itemsize]
+            yield _Piece(doc_id, example_id, start, end - start, loss, total, part, mask[start:end])
+            start = end
+
+
+def _sequences(
+    pieces: Iterator[_Piece], limits: Limits, pool_size: int
+) -> Iterator[tuple[bool, list[_Piece]]]:
+    """Pack pool after pool, and tell of each sequence whether it is spare.
+
+    The emptiest sequences of a pool are tried again with the next. Those of the last are spare.
+    """
     pool, capacity = list(islice(pieces, pool_size)), np.array(astuple(limits))
     while pool:
         demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])
         bins = fill_bins(demands, capacity)
-        bins.sort(key=lambda members: -(demands[members].sum(axis=0) / capacity).max())
+        bins = sorted(((demands[rows].sum(axis=0) / capacity).max(), rows) for rows in bins)
         fresh, again = list(islice(pieces, pool_size)), []
-        while fresh and bins and len(again) + len(bins[-1]) <= pool_size // 4:
-            again += bins.pop()
-        yield from ([pool[member] for member in members] for members in bins)
+        for place, (fullness, members) in enumerate(bins):
+            if fresh and fullness < 1 and len(again) + len(members) <= pool_size // 4:
+                again += members
+            else:
+                is_spare = not fresh and place < _SPARE_SEQUENCES and fullness < _FULL_ENOUGH
+                yield is_spare, [pool[member] for member in members]
         pool = [pool[member] for member in again] + fresh
 
 
@@ -115,10 +137,10 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     def placed() -> Iterator[tuple]:
         sequences = _sequences(_cut(batches, limits), limits, pool_size)
-        for sequence_id, pieces in enumerate(sequences, TaskContext.get().partitionId() << 32):
+        for sequence_id, (is_spare, pieces) in zip(_numbers_of_task(), sequences):
             offset = 0
             for piece in pieces:
-                yield sequence_id, offset, *piece
+                yield is_spare, sequence_id, offset, *piece
                 offset += piece.length
 
     rows = placed()
@@ -126,26 +148,48 @@ def _pack(
         yield pa.record_batch(list(zip(*part)), _PLACED)
 
 
+def _pack_again(spare: pa.Table, limits: Limits) -> pa.Table:
+    """The pieces in fewer of their sequences or, if the rule finds no such way, as they were."""
+    spare = spare.sort_by([("example_id", "ascending"), ("start", "ascending")])
+    lengths, free_ids = spare["length"].to_numpy(), np.unique(spare["sequence_id"])
+    demands = np.column_stack((lengths, np.ones_like(lengths), spare["loss_tokens"]))
+    bins = fill_bins(demands, np.array(astuple(limits)))
+    if len(bins) >= len(free_ids):
+        return spare
+    place = {
+        "sequence_id": np.repeat(free_ids[: len(bins)], list(map(len, bins))),
+        "offset": np.concatenate([lengths[rows].cumsum() - lengths[rows] for rows in bins]),
+    }
+    return pa.table(dict(zip(spare.column_names, spare.take(np.concatenate(bins)).columns)) | place)
+
+
+def _placed(rows: DataFrame, task: Callable[[Batches], Batches], limits: Limits) -> DataFrame:
+    """Run ``_pack`` on sorted rows, so that a task which is run again packs alike, and top up."""
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    pieces = settle(in_order.mapInArrow(task, from_arrow_schema(_PLACED)))
+    tasks = F.floor(F.shiftright("sequence_id", 32) / _TASKS_TOGETHER).alias("tasks")
+    spare = pieces.filter("is_spare").groupBy(tasks)
+    repacked = spare.applyInArrow(lambda table: _pack_again(table, limits), pieces.schema)
+    return pieces.filter(~F.col("is_spare")).union(repacked).drop("is_spare")
+
+
 def pack(examples: DataFrame, limits: Limits = Limits(), pool_size: int = POOL_PIECES) -> DataFrame:
     """Place ``Tokenization.examples`` in sequences; one row per piece.
 
-    A piece has its ``sequence_id`` and ``offset`` there, gapless from 0; its example's ``doc_id``
-    and ``doc_tokens``; its ``start`` in the example, ``length`` and ``token_ids``; and the number
-    of ``loss_tokens``, with which it ends. Only an example that fits no sequence is cut. Every
-    token lies in exactly one piece, so an example with null or no ids has none.
+    A piece has its ``sequence_id`` and ``offset`` there, gapless from 0; its example's ``doc_id``,
+    ``doc_tokens`` and ``example_id``; its ``start`` in the example, ``length`` and ``token_ids``;
+    and its part of the ``prompt_mask``, with the number of ``loss_tokens`` that this leaves. Only
+    an example that fits no sequence is cut, however long it is. Every token lies in exactly one
+    piece, so an example with null or no ids has none.
 
     Every row is an example of its own, also if its id is null or it repeats, as it does after
-    mixing. A null ``prompt_tokens`` is 0. Each task sorts its rows first, so ties go to the smaller
-    id and a task that is run again packs alike. Other columns are ignored; no rows give no rows.
+    mixing: ``example_id`` and ``start`` together are a piece's key. A null ``prompt_mask`` is
+    empty. Within a task, ties go to the smaller ``doc_id``. Other columns are ignored, and no rows
+    give no rows.
     """
-    rows = examples.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce("token_ids", F.lit(b"")).alias("token_ids"),
-        F.coalesce("prompt_tokens", F.lit(0)).alias("prompt_tokens"),
-    )
-    return rows.sortWithinPartitions(*rows.columns).mapInArrow(
-        partial(_pack, limits=limits, pool_size=pool_size), from_arrow_schema(_PLACED)
-    )
+    binary = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("token_ids", "prompt_mask"))
+    rows = examples.select(F.col("doc_id").cast("long"), *binary)
+    return _placed(rows, partial(_pack, limits=limits, pool_size=pool_size), limits)
 
 
 def pack_texts(
@@ -156,22 +200,22 @@ def pack_texts(
 ) -> DataFrame:
     """Tokenize and ``pack`` in one step, which needs one Python process per task and not two.
 
-    Each task ends with a sequence that is only partly filled. So the rows are counted first, and
-    partitions with very few of them are read together.
+    A null or empty text gives one piece with just the end id, and a text of any length is encoded
+    whole and cut into as many as it needs. A repeated row is packed again, under another
+    ``example_id``, and a null ``doc_id`` is passed on. Within a task, ties go to the smaller id.
+    Other columns are ignored, and no rows give no rows.
     """
-    tasks = max(1, docs.count() // _MIN_TASK_ROWS)
-    texts, encode = tokenization.texts(docs).coalesce(tasks), tokenization.task(docs.sparkSession)
-    return texts.sortWithinPartitions(*texts.columns).mapInArrow(
-        lambda batches: _pack(encode(batches), limits, pool_size), from_arrow_schema(_PLACED)
+    encode = tokenization.task(docs.sparkSession)
+    return _placed(
+        tokenization.texts(docs), lambda rows: _pack(encode(rows), limits, pool_size), limits
     )
 
 
 def as_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence, for a trainer: unpadded ``token_ids`` and their ``segments``."""
-    members = F.sort_array(
-        F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "token_ids"))
-    )
-    ids = F.aggregate("members", F.lit(b""), lambda done, piece: F.concat(done, piece["token_ids"]))
+    fields = ("offset", "length", "loss_tokens", "doc_id", "prompt_mask", "token_ids")
+    members = F.sort_array(F.collect_list(F.struct(*fields)))
+    ids = end_to_end(F.col("members.token_ids"))
     segments = F.transform("members", lambda piece: piece.dropFields("token_ids"))
     return (
         pieces.groupBy("sequence_id")

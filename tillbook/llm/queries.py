@@ -19,6 +19,7 @@ from tillbook.llm import (
     url_filter,
     voronoi,
 )
+from tillbook.llm.chats import chat_examples
 from tillbook.llm.corpus import covered, is_held_out, read_table
 from tillbook.llm.lattice import read_piece_scores
 from tillbook.llm.tokens import Tokenization, vocabulary_file
@@ -26,6 +27,7 @@ from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
+CHAT_LIMITS = packing.Limits(tokens=8192, segments=12, loss_tokens=6144)
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 # Each model holds out one of so many folds: (folds, fold).
@@ -74,12 +76,19 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.Mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """The documents' pieces, each with a checksum of its ids before the ids themselves."""
-    pieces = packing.pack_texts(docs, Tokenization(vocabulary_file(TOKENIZER), END_ID))
+def _tokenization() -> Tokenization:
+    return Tokenization(vocabulary_file(TOKENIZER), END_ID)
+
+
+def _with_checksum(pieces: DataFrame) -> DataFrame:
     checksum = F.crc32("token_ids").alias("ids_crc32")
     place = ("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-    return pieces.select(*place, "loss_tokens", "token_ids")
+    return pieces.select(*place, "example_id", "loss_tokens", "token_ids", "prompt_mask")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents' pieces, each with a checksum of its ids before the ids themselves."""
+    return _with_checksum(packing.pack_texts(docs, _tokenization()))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +100,14 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packed(_documents(spark, folder)).drop("token_ids")
+    return packed(_documents(spark, folder)).drop("token_ids", "prompt_mask")
+
+
+def packed_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each conversation lies in sequences limited in tokens, segments and answer tokens."""
+    examples = chat_examples(read_table(spark, folder, "conversations"), _tokenization())
+    pieces = _with_checksum(packing.pack(examples, CHAT_LIMITS))
+    return pieces.withColumnRenamed("doc_id", "conv_id").drop("token_ids", "prompt_mask")
 
 
 def neighbour_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Turning texts into training examples of token ids.
 
-Ids travel as binary, four little-endian bytes each, which Spark moves far faster than lists.
+Ids travel as binary, four little-endian bytes each, which Spark moves far faster than lists. A
+*prompt mask* has a byte for each of an example's first tokens: 1 if that token bears no loss, else
+0. All tokens beyond the mask bear loss.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -29,6 +31,7 @@ from tillbook.llm.corpus import valid_text
 Batches = Iterator[pa.RecordBatch]
 
 TOKEN = np.dtype("<u4")
+PROMPT, ANSWER = b"\x01", b"\x00"
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 32
@@ -47,6 +50,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
+def end_to_end(binaries: Column) -> Column:
+    return F.aggregate(binaries, F.lit(b""), lambda done, part: F.concat(done, part))
+
+
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
@@ -144,10 +151,10 @@ class Tokenization:
     end_id: int
     prompt: str | None = None
 
-    def texts(self, docs: DataFrame) -> DataFrame:
+    def texts(self, docs: DataFrame, *carried: str) -> DataFrame:
         prompt = valid_text(self.prompt) if self.prompt else F.lit("")
         doc_id = F.col("doc_id").cast("long")
-        return docs.select(doc_id, prompt.alias("prompt"), valid_text().alias("text"))
+        return docs.select(doc_id, *carried, prompt.alias("prompt"), valid_text().alias("text"))
 
     def task(self, spark: SparkSession) -> Callable[[Batches], Batches]:
         """A function that turns batches of ``texts`` into batches of ``examples``."""
@@ -163,21 +170,22 @@ class Tokenization:
                 for part in (batch[rows] for rows in slices(batch["prompt"], batch["text"])):
                     asked, answered = encoder.encode(part["prompt"]), encoder.encode(part["text"])
                     ids = pc.binary_join_element_wise(asked, answered, closing, nothing)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": part["doc_id"],
-                            "token_ids": ids.cast(pa.binary()),
-                            "prompt_tokens": pc.divide(pc.binary_length(asked), TOKEN.itemsize),
-                        }
+                    prompt_tokens = pc.divide(pc.binary_length(asked), TOKEN.itemsize)
+                    yield (
+                        part.drop_columns(["prompt", "text"])
+                        .append_column("token_ids", ids.cast(pa.binary()))
+                        .append_column("prompt_mask", pc.binary_repeat(PROMPT, prompt_tokens))
                     )
 
         return encode
 
-    def examples(self, docs: DataFrame) -> DataFrame:
-        """One example per row: ``doc_id``, binary ``token_ids`` and ``prompt_tokens``.
+    def examples(self, docs: DataFrame, *carried: str) -> DataFrame:
+        """Per row: ``doc_id``, the ``carried`` columns, ``token_ids`` and ``prompt_mask``.
 
         Null texts are empty and give just the end id. Texts of any length are encoded whole. Null
         ids and repeated rows are passed on, other columns are ignored, and no rows give no rows.
         """
-        schema = "doc_id long, token_ids binary, prompt_tokens long"
-        return self.texts(docs).mapInArrow(self.task(docs.sparkSession), schema)
+        texts = self.texts(docs, *carried)
+        encoded = dict.fromkeys(("token_ids", "prompt_mask"), F.lit(None).cast("binary"))
+        schema = texts.drop("prompt", "text").withColumns(encoded).schema
+        return texts.mapInArrow(self.task(docs.sparkSession), schema)
