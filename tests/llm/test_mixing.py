@@ -1,9 +1,11 @@
 """Mixing reaches each source's target within its limit, using built-in functions only."""
 
 from collections import Counter
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, words_of
@@ -58,6 +60,40 @@ def test_each_source_gives_its_target_and_no_document_more_than_twice(taken):
     assert 0 < sum(targets[source] == 2 * sizes[source] for source in sizes) < len(sizes)
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of texts, nulls, longs and, given as 1-tuples, ints."""
+    state = 42
+    for value in values:
+        if isinstance(value, str):
+            state = xxh64_intdigest(value.encode(), state)
+        elif value is not None:
+            data = pack("<i", *value) if isinstance(value, tuple) else pack("<q", value)
+            state = xxh64_intdigest(data, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def plainly_permuted(place, size, key):
+    for turn in range(1, 49):
+        partner = (spark_hash(key, (turn,)) - place) % size
+        place = partner if spark_hash(key, (turn,), max(place, partner)) < 0 else place
+    return place
+
+
+def test_each_document_gives_the_words_that_laying_them_all_out_gives(taken):
+    expected = Counter()
+    for source_no, source in enumerate([None, "Zed", "a", "hot", "é"], 1):
+        own = [(i, text) for i, text, _, its_source in ROWS if its_source == source]
+        own.sort(key=lambda row: spark_hash((0,), row[0], spark_hash(row[1], source)))
+        words = [doc_id for doc_id, text in own for _ in text.split()]
+        full, drawn = len(words) // 16, []
+        for epoch in (0, 1):
+            key = spark_hash((0,), source_no, epoch)
+            blocks = [*(plainly_permuted(index, full, key) for index in range(full)), full]
+            drawn += [word for block in blocks for word in words[16 * block : 16 * block + 16]]
+        expected.update(drawn[: next(int(row.target) for row in taken if row.source == source)])
+    assert {row.doc_id: row.taken for row in taken if row.taken} == expected
+
+
 def test_documents_and_shards_hold_exactly_the_words_taken(mix, taken):
     rows, blocks = mix.documents().collect(), mix.shards().collect()
     words = Counter(word for row in rows for word in row.text.split())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import WORD, join_by_key, merge_spans, settle
 from tillbook.operators.joins import join_summary
+from tillbook.operators.ranking import with_overall_rank
 
 # A running total is taken in this many buckets, so that no task sees a whole source.
 _BUCKET_BITS = 12
@@ -83,35 +84,43 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the pattern, repeated in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    in_order = [F.asc_nulls_last("source")]
+    sources = with_overall_rank(docs.select("source").distinct(), in_order, "place")
+    weight = F.lit([float(weight) for weight in pattern])[(F.col("place") - 1) % len(pattern)]
+    return sources.select("source", weight.alias("weight"))
+
+
+def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
+    """Share the words by weight. What a source cannot supply is shared again among the others.
+
+    Each pass takes the sources that are full at the last figure out, which can only raise it.
+    """
+    level, was_open, weight = 0.0, None, F.col("weight").cast("decimal(38,18)")
+    while True:
+        is_open = F.col("weight") * level < F.col("limit")
+        size, given, open_weight = sources.agg(
+            F.zeroifnull(F.sum("source_size")),
+            F.zeroifnull(F.sum(F.when(~is_open, F.col("limit")))),
+            F.sum(F.when(is_open, weight)),
+        ).first()
+        if not open_weight or open_weight == was_open:
+            return level
+        level = max(level, (size * settings.total_share - given) / float(open_weight))
+        was_open = open_weight
 
 
 def _targets(documents: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share the words by weight. What a source cannot supply is shared again among the others."""
+    """Each source's number, size and ``target``."""
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy("source").agg(F.max(F.col("weight").cast("double")).alias("weight"))
-    weight, limit = F.col("weight"), F.col("source_size") * settings.max_epochs
-    everything = Window.partitionBy()
-    # Sources fill up in this order. Taking those before a source as full gives a lower bound on
-    # the words per unit of weight, and the highest of these bounds is the true figure.
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    total = F.sum("source_size").over(everything) * settings.total_share
-    left = total - _sum_before(limit, filling)
-    open_weight = F.sum(weight).over(everything) - _sum_before(weight, filling)
-    share = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
-    return (
-        join_summary(sizes, given, ["source"])
-        .withColumn("weight", F.greatest(weight, F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, F.try_divide(left, open_weight)))
-        .select(
-            "source",
-            F.row_number().over(Window.orderBy("source")).alias("source_no"),
-            "source_size",
-            F.least(share, limit.cast("double")).alias("target"),
-        )
-    )
+    figures = {
+        "weight": F.greatest("weight", F.lit(0.0)),
+        "limit": F.col("source_size") * settings.max_epochs,
+    }
+    weighted = join_summary(sizes, given, ["source"]).withColumns(figures)
+    sources = with_overall_rank(weighted, ["source"], "source_no")
+    target = F.least(F.col("weight") * _words_per_weight(sources, settings), "limit")
+    return sources.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def _blocks(documents: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -195,7 +204,7 @@ class Mix:
 
     Each source gives exactly its target, rounded down; its last block is cut short for that. No
     word is used more than ``max_epochs`` times, and if all sources reach that limit the mix stays
-    smaller than asked. Only per-source and per-bucket totals are ever sorted by one task.
+    smaller than asked. No task sorts a whole source, or all sources, so each may be a domain.
 
     Null is a source like any other. A source whose weight is missing, null or not positive gives
     nothing. Null and blank texts have no words, and long texts span many blocks. Ids may be null or
