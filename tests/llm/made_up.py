@@ -35,7 +35,7 @@ ODD_ROWS = [
     (903, " \t\r\n\v\f "),
     (904, "one"),
     (905, "Ünï cÖde no-break\x1cseparator \U0001f375 \x00 <|endoftext|>  \n\n end "),
-    (906, prose("long", 40_000)),
+    (906, prose("over a megabyte", 200_000)),
     (907, "x" * 30_000),
     (908, prose("twice")),
     (908, prose("twice")),

@@ -52,7 +52,8 @@ def plainly_drawn(rows, targets, chosen):
     corpus = Counter(bucket for own in features for bucket in own)
     target = Counter(bucket for text in targets for bucket in buckets(text))
     whole, wanted = corpus.total() + chosen.buckets, target.total() + chosen.buckets
-    gain = {b: floor(1000 * log((target[b] + 1) * whole / ((n + 1) * wanted))) for b, n in corpus.items()}
+    ratios = {b: (target[b] + 1) * whole / ((corpus[b] + 1) * wanted) for b in corpus}
+    gain = {bucket: floor(1000 * log(ratio)) for bucket, ratio in ratios.items()}
 
     scored = []
     for (doc_id, text), own in zip(rows, features):
@@ -80,8 +81,8 @@ def test_the_query_draws_what_plain_hashing_draws(spark, sample_dir):
     [(Resampling(3, 97, 2, 80, 1), [prose("target"), None]), (Resampling(min_words=0), [])],
     ids=["trigrams", "no target"],
 )
-def test_odd_rows_and_a_text_of_a_megabyte(spark, chosen, targets):
-    rows = [*ODD_ROWS, (1, "...A-b_C@é[É]`9{"), (2, "?!"), (3, prose("huge", 200_000))]
+def test_odd_rows_are_drawn_as_by_plain_hashing(spark, chosen, targets):
+    rows = [*ODD_ROWS, (1, "...A-b_C@é[É]`9{"), (2, "?!")]
     docs = documents(spark, rows)
     gains = bucket_gains(docs, documents(spark, enumerate(targets)), chosen)
     assert tuples(draw_scores(docs, gains, chosen), *SHOWN) == plainly_drawn(rows, targets, chosen)
@@ -92,7 +93,8 @@ def test_documents_like_the_target_are_drawn_with_their_columns(spark):
         return prose(seed).replace(" ", "x ")
 
     rows = [(i, like_target(i) if i % 5 == 0 else prose(i)) for i in range(200)] * 2
-    docs, target = documents(spark, rows), documents(spark, [(0, like_target(-i)) for i in range(999)])
+    docs = documents(spark, rows)
+    target = documents(spark, [(0, like_target(-i)) for i in range(999)])
     drawn = resample(docs, target, Resampling(percent_drawn=10))
     assert set(drawn.columns) == set(docs.columns)
     ranks, ids, texts = zip(*tuples(drawn, "rank", "doc_id", "text"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose, words_of
+from tillbook.llm import lm_scoring
 from tillbook.llm.lattice import Lattice, read_piece_scores
 from tillbook.llm.lm_scoring import score_documents
 from tillbook.llm.tokens import vocabulary_file
@@ -58,6 +59,28 @@ def test_a_document_scores_as_its_words_and_its_end_by_either_route(spark, frequ
     assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(expected)
 
 
+def test_one_pass_weighs_each_piece_by_its_expected_use_in_all_spellings(spark):
+    rows = [(1, "ab AB ba\tab " * 500), (2, "bab ba"), (3, "aa abab é")]
+    uses = {piece: lm_scoring._PRIOR_PIECES * chance for piece, chance in CHANCES.items()}
+    training = [word.lower() for _, text in rows[:2] for word in words_of(text)]
+    for word in training:
+        for pieces in spellings(b" " + word):
+            for piece in pieces:
+                uses[piece] += prod(map(CHANCES.get, pieces)) / chance_of(word)
+
+    def learnt(word):
+        ways = spellings(b" " + word.lower())
+        return sum(prod(uses[piece] / sum(uses.values()) for piece in pieces) for pieces in ways)
+
+    ending = (2 + 1) / (len(training) + 2 + 2)
+    expected = [
+        log10(ending) + sum(log10(learnt(word) * (1 - ending)) for word in words_of(text))
+        for _, text in rows
+    ]
+    scored = score_documents(documents(spark, rows), SCORES, F.col("doc_id") > 2)
+    assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
 def test_the_base_figures_count_all_training_rows_odd_ones_too(spark):
     rows = [*((i, prose(i).title()) for i in range(30)), *ODD_ROWS]
     tokens = [[*(word.lower() for word in words_of(text)), "end"] for _, text in rows]

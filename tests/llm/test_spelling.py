@@ -81,7 +81,7 @@ def test_odd_documents_and_very_long_words(spark):
         *ODD_ROWS,
         (1, "ÉCLAIRS Éclairs éclairs,éclairs a×b÷cdef a×b÷cdef naïveté1naïveté ŒuvresesŒuvreses"),
         (2, f"{long} {long}y {long}y"),
-        (3, prose("huge", 200_000).replace(" the ", "s ")),
+        (3, prose("plurals", 50_000).replace(" the ", "s ")),
     ]
     counts = Counter(run for _, text in rows for run in plain_runs(text))
     found = tuples(spelling_variants(documents(spark, rows)))

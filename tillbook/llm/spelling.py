@@ -67,7 +67,7 @@ def _halved(members: DataFrame) -> DataFrame:
     """Each member in the groups of both halves of its window."""
     start, end = F.col("start"), F.col("end")
     middle = F.shiftright(start + end, 1)
-    halves = (F.struct(a.alias("start"), b.alias("end")) for a, b in ((start, middle), (middle, end)))
+    halves = (F.struct(start, middle.alias("end")), F.struct(middle.alias("start"), end))
     return (
         members.select("word", "n", "size", F.inline(F.array(*halves)))
         .filter(start < end)

@@ -201,8 +201,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLO
     any of their name. Nothing is shuffled, and no rows give no rows.
     """
     ruling = _ruling(pages, rules, otherwise)
-    parts = dict(zip(("host", "path"), host_and_path()))
-    return pages.withColumns(parts | {name: ruling[name] for name in ("rule", "verdict", "pattern")})
+    outcome = {name: ruling[name] for name in ("rule", "verdict", "pattern")}
+    return pages.withColumns(dict(zip(("host", "path"), host_and_path())) | outcome)
 
 
 def drop_blocked(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW) -> DataFrame:
