@@ -66,7 +66,7 @@ def test_every_query_is_documented_and_an_unknown_one_is_refused(capsys):
     assert "weekly_store_matrix" in capsys.readouterr().err
 
 
-def test_tables_of_other_programs_are_followed_summarised_and_purged(spark, catalog, tmp_path, capsys):
+def test_foreign_tables_are_followed_summarised_and_purged(spark, catalog, tmp_path, capsys):
     sold, theirs = line("2026-03-02 10:00", 7), catalog.full_name("theirs")
     lines_frame(spark, [sold]).drop("online").write.saveAsTable(theirs)
     landed = write_tables(
@@ -84,8 +84,9 @@ def test_tables_of_other_programs_are_followed_summarised_and_purged(spark, cata
     assert "defaulted={'online':False}" in output_of("layouts", "pos_transactions")
     for job in ("track-changes", "summarise-orders", "arrange-lines", "record-versions", "refresh"):
         output_of(job, "--in-place")
-    assert "|A|1|1|100.0|100.0|" in output_of("count-orders", "2026-03-01", "2026-03-31")
-    assert "|0001|A|A|1|1|" in output_of("count-orders", "2026-03-02", "2026-03-02", "--by-terminal")
+    count = ("count-orders", "2026-03-01", "2026-03-31")
+    assert "|A|1|1|100.0|100.0|" in output_of(*count)
+    assert "|0001|A|A|1|1|" in output_of(*count, "--by-terminal")
     assert "|new|100.0|100.0|" in output_of("show-versions", "1", "1")
     assert "|A|Tea|1|1.0|100.0|" in output_of("stream", "product-sales", f"{tmp_path}/live")
     closing = ("day-closing", f"{tmp_path}/days", "--grace-hours", "0")

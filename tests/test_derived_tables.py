@@ -66,7 +66,7 @@ def test_any_range_is_counted_as_from_the_lines_but_without_them(spark, warehous
 
 @pytest.fixture(scope="module")
 def arranged(spark, awkward_dir):
-    """The odd lines, arranged in two ranges that meet in the middle of a week, one of them twice."""
+    """The odd lines, arranged in two ranges that meet in mid-week, one of them twice."""
     lines, later = Warehouse(spark, awkward_dir).lines(), DateRange(first=day("2026-03-04"))
     with scratch_catalog(spark) as catalog:
         table = ArrangedLines(catalog, buckets=8)

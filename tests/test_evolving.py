@@ -39,7 +39,8 @@ def test_files_of_one_folder_are_each_read_by_their_own_columns(spark, tmp_path)
     )
     oldest_layout(late_and_old).write.parquet(folder)
     with_null = early_and_new.withColumn("online", F.lit(None).cast("boolean"))
-    with_null.select(F.lit(1).alias("a.b"), *reversed(nested.columns)).write.parquet(folder, "append")
+    reordered = with_null.select(F.lit(1).alias("a.b"), *reversed(nested.columns))
+    reordered.write.parquet(folder, "append")
     narrow = nested.drop("online").withColumn("order_number", F.col("order_number").cast("int"))
     narrow.write.partitionBy("store_name", "date").parquet(f"{folder}/archive")
 
@@ -101,7 +102,7 @@ def test_a_stream_fills_in_what_arriving_files_lack(spark, tmp_path):
     assert tuples(streams.stream_product_leaders(spark, str(tmp_path)), "qty") == [(1,)]
 
 
-def test_reports_are_those_of_a_table_that_stores_the_defaults(spark, catalog, awkward_dir, tmp_path):
+def test_reports_are_as_if_the_defaults_were_stored(spark, catalog, awkward_dir, tmp_path):
     lines, is_old = Warehouse(spark, awkward_dir).lines(), F.day("date") % 2 == 0
     old, new = lines.filter(is_old), lines.filter(~is_old)
     oldest_layout(old).write.saveAsTable(catalog.full_name("any_name"), "orc")

@@ -140,7 +140,8 @@ def test_a_lookup_opens_only_the_files_with_the_orders_versions(spark, warehouse
     history.add(frame(spark, "pos_orders", [*trading_days(range(0, 90, 9)), *odd]))
 
     def look_up(*numbers):
-        found = history.versions_of(keys(spark, *((1, n, None) for n in numbers)).drop("delivery_id"))
+        wanted = keys(spark, *((1, n, None) for n in numbers))
+        found = history.versions_of(wanted.drop("delivery_id"))
         return [number for (number,) in tuples(found, "number")], len(found.inputFiles())
 
     old = trading(81, 1, 3)["number"]

@@ -256,7 +256,7 @@ def _count_orders(warehouse: Warehouse, args: Namespace) -> object:
     "arrange-lines",
     *_RANGE,
     _option("--buckets", "for a new table; default: one per core", type=int),
-    _option("--by-day", "for a new table: keep store days together, not weeks", action="store_true"),
+    _option("--by-day", "for a new table: bucket store days, not weeks", action="store_true"),
 )
 def _arrange_lines(warehouse: Warehouse, args: Namespace) -> object:
     """Copy the lines to a bucketed table, in time order. Refreshes then keep it up."""

@@ -57,7 +57,7 @@ class DateRange:
         return cls(first, last, frozenset(only) or None)
 
     def as_json(self) -> list[str | None]:
-        return [day and day.isoformat() for day in (self.first, self.last, *sorted(self.only or ()))]
+        return [day and str(day) for day in (self.first, self.last, *sorted(self.only or ()))]
 
     def closed_by(self, rows: DataFrame) -> DateRange:
         """This range, its open sides ending at the first and the last ``date`` of ``rows``."""

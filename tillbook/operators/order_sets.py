@@ -103,7 +103,7 @@ def range_order_counts(summaries: DataFrame, dates: DateRange) -> DataFrame:
 
 
 def calendar_order_counts(summaries: DataFrame) -> DataFrame:
-    """The same for every ``week``, ``four_weeks`` from any Monday and ``month``, and for ``all``."""
+    """The same for every ``week``, ``four_weeks`` from any Monday, ``month`` and ``all``."""
     monday = WEEK.start("date")
     return _order_counts(
         summaries,

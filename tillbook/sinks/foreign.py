@@ -254,11 +254,11 @@ class _FileRewrite:
         observed = arranged.observe(reached, F.collect_set(self._partition()).alias("partitions"))
         observed.write.insertInto(self._name, overwrite=True)
         filled = set(map(tuple, reached.get["partitions"]))
-        nothing = ", ".join(["NULL"] * (len(rows.columns) - len(self._keys)))
+        nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - len(self._keys)))} LIMIT 0"
         for values in scope["partitions"]:
             if values and tuple(values) not in filled:
                 spec = ", ".join(f"{k} = {sql_literal(v)}" for k, v in zip(self._keys, values))
-                own.sql(f"INSERT OVERWRITE {self._name} PARTITION ({spec}) SELECT {nothing} LIMIT 0")
+                own.sql(f"INSERT OVERWRITE {self._name} PARTITION ({spec}) {nothing}")
         self._spark.catalog.refreshTable(self._name)
 
 

@@ -95,11 +95,12 @@ class Declared:
     def adaptation(self, found: StructType, source: str) -> Adaptation:
         matches = self.match(found, source)
         types = {name: column.dataType.simpleString() for name, column in matches.items()}
+        wanted = {column.name: column.dataType.simpleString() for column in self.schema}
         return Adaptation(
             source,
             {name: self.defaults[name] for name in self.schema.names if name not in matches},
             {name: column.name for name, column in matches.items() if column.name != name},
-            {n: kind for n, kind in types.items() if kind != self.schema[n].dataType.simpleString()},
+            {name: kind for name, kind in types.items() if kind != wanted[name]},
             [column.name for column in found if column not in matches.values()],
         )
 
