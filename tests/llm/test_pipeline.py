@@ -1,6 +1,6 @@
 """Each stage of the pipeline acts on what the one before kept. Texts and insults are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,8 +9,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, prose, words_of
+from tests.plans import plan_of
 from tillbook.llm import queries
-from tillbook.llm.corpus import DOCUMENT_COLUMNS, read_table, settle
+from tillbook.llm.corpus import DOCUMENT_COLUMNS, document_key, join_by_key, read_table, settle
 from tillbook.llm.tokens import TOKEN, vocabulary_file
 
 FOOTER = "\nall rights\nare\nreserved"
@@ -64,6 +65,7 @@ def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(spark, folder, a
     for pieces in (after["packing"], corpus_pipeline.run(spark, folder)):
         found = ((p.doc_id, t) for p in pieces.collect() for t in np.frombuffer(p.token_ids, TOKEN))
         assert Counter(found) == expected
+        assert pieces.select("example_id", "start").distinct().count() == pieces.count()
 
 
 def test_the_script_writes_whole_sequences(spark, folder, after, tmp_path, monkeypatch):
@@ -75,8 +77,59 @@ def test_the_script_writes_whole_sequences(spark, folder, after, tmp_path, monke
     assert sum(lengths) == sum(piece.length for piece in after["packing"].collect())
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows_and_clashing_columns(spark, folder, name, stage):
-    result = stage(spark, documents(spark, ODD_ROWS), folder)
-    assert {(906,), (908,), (None,)} <= set(tuples(result, "doc_id"))
+# Two documents with the same three lines and two with the same one, which only their ids order.
+TIED = [(7, "a\nb\nc"), (6, "a\nb\nc"), (9, "just one line"), (8, "just one line")]
+INSULTS = [(5, TOXIC[129])] * 2
+AWKWARD = Counter([*ODD_ROWS, *TIED, *INSULTS])
+WORDLESS = [row for row in AWKWARD if not words_of(row[1])]
+KEPT = {
+    "toxicity": AWKWARD - Counter(INSULTS),
+    "line_dedup": AWKWARD - Counter([TIED[0]]),
+    "simhash_near_dedup": Counter(set(AWKWARD) - {TIED[0], TIED[2], *WORDLESS[1:]}),
+}
+
+
+def run_stage(spark, folder, name, rows):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), folder)
     assert name == "packing" or tuple(result.columns) == DOCUMENT_COLUMNS
+    return result
+
+
+@pytest.mark.parametrize("name", KEPT)
+def test_a_filter_keeps_exactly_these_null_empty_tied_and_repeated_rows(spark, folder, name):
+    found = tuples(run_stage(spark, folder, name, AWKWARD.elements()))
+    assert Counter(row[:2] for row in found) == KEPT[name]
+    assert all(n_chars == (None if text is None else len(text)) for _, text, *_, n_chars in found)
+
+
+def test_mixing_takes_a_repeated_row_for_one_document_and_drops_those_without_words(spark, folder):
+    # The first source weighs most and gives all its words twice. That leaves the null one, with as
+    # many words, to give them once.
+    distinct = [row for row in AWKWARD if row not in WORDLESS]
+    rows = [(*row, None, source) for row in AWKWARD.elements() for source in ("first", None)]
+    found = tuples(run_stage(spark, folder, "source_mixing", rows), "doc_id", "text", "source")
+    times = {"first": 2, None: 1}
+    assert Counter(found) == {(*row, source): n for row in distinct for source, n in times.items()}
+
+
+def test_packing_gives_back_every_row_as_an_example_of_its_own(spark, folder):
+    examples = defaultdict(list)
+    packed = run_stage(spark, folder, "packing", AWKWARD.elements())
+    for piece in packed.orderBy("start").collect():
+        examples[piece.example_id, piece.doc_id] += np.frombuffer(piece.token_ids, TOKEN).tolist()
+    encode = Tokenizer.from_file(vocabulary_file(queries.TOKENIZER)).encode
+    expected = Counter((doc_id, *encode(text or "").ids, 1) for doc_id, text in AWKWARD.elements())
+    assert Counter((doc_id, *ids) for (_, doc_id), ids in examples.items()) == expected
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_no_rows_give_no_rows(spark, folder, name):
+    assert run_stage(spark, folder, name, []).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_texts_are_shuffled_once_to_be_joined_and_rid_of_repeats(spark, folder, how):
+    docs = read_table(spark, folder, "documents")
+    facts = settle(docs.select(document_key().alias("key"))).hint("merge")
+    joined = join_by_key(docs, document_key(), facts, how, once=True)
+    assert plan_of(joined).count("Exchange") == 2

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
 from random import Random
+from time import monotonic
 
 import numpy as np
 import pytest
@@ -86,3 +87,14 @@ def test_a_line_that_all_documents_quote_is_spread_over_the_shards(spark):
     quoted = "the very same words again and again"
     rows = [(i, f"{prose(i, 6)} {quoted} {prose(-i % 40, 6)}") for i in range(150)]
     assert_as_counted(spark, rows + [(500 + i, rows[0][1]) for i in range(50)], 42, shard_bytes=500)
+
+
+def test_four_times_the_length_takes_no_more_than_about_four_times_as_long(spark):
+    def seconds(megabytes):
+        text = Random(megabytes).randbytes(megabytes * 2**19).hex()
+        docs, start = documents(spark, [(1, text), (2, text)], clashing=False), monotonic()
+        found = tuples(remove_repeated_passages(docs), "removed_spans", "kept")
+        assert found == [([(0, len(text))], b"")] * 2
+        return monotonic() - start
+
+    assert 5 * seconds(2) > seconds(8)

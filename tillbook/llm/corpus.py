@@ -64,7 +64,9 @@ def join_by_key(
     With ``once``, only one of the rows with the same key is kept, at no further shuffle.
     """
     name, copy = _unused_name(rows, "_key"), _unused_name(rows, "_copy")
-    keyed = rows.withColumn(name, key).drop(*facts.drop("key").columns)
+    # With keys that differ in nullability, the join would cast one and shuffle the rows again.
+    same_type = key.cast(facts.schema.toNullable()["key"].dataType)
+    keyed = rows.withColumn(name, same_type).drop(*facts.drop("key").columns)
     if once:
         number = F.row_number().over(Window.partitionBy(name).orderBy(name))
         keyed = keyed.withColumn(copy, number).filter(F.col(copy) == 1).drop(copy)
@@ -101,6 +103,11 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once. A lambda that names a column would fetch it anew for every entry."""
+    return F.transform(F.array(value), lambda named: use(named))[0]
+
+
 def between_spans(spans: Column, length: Column, part: Callable[..., Column]) -> Column:
     """``part(position from 1, size)`` for each stretch of a sequence that ``spans`` leave over."""
     return F.zip_with(

@@ -23,7 +23,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,6 +35,7 @@ from tillbook.llm.corpus import (
     merge_spans,
     settle,
     text_bytes,
+    with_value,
 )
 from tillbook.llm.induced_sort import permuted_common_prefixes, suffix_array
 from tillbook.scratch import release
@@ -137,12 +138,15 @@ def _distinct_segments(texts: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("at.key")
         .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "at.start", "at.length")).alias("wanted"))
     )
-    with_data = F.transform(
-        "wanted",
-        lambda one: one.withField("data", F.substring("data", one["start"] + 1, one["length"])),
-    )
+
+    def with_data(data: Column) -> Column:
+        return F.transform(
+            "wanted",
+            lambda one: one.withField("data", F.substring(data, one["start"] + 1, one["length"])),
+        )
+
     holders = join_by_key(texts.select("key", "data"), F.col("key"), wanted, "inner", once=True)
-    return settle(holders.select(F.inline(with_data)).drop("start"))
+    return settle(holders.select(F.inline(with_value(F.col("data"), with_data))).drop("start"))
 
 
 def _repeated_spans(texts: DataFrame, window: int, gram: int, shard_bytes: int) -> DataFrame:
@@ -199,13 +203,15 @@ def remove_repeated_passages(
     removals = _repeated_spans(single, min_bytes, ceil(min_bytes * _GRAM_SHARE), shard_bytes)
 
     spans = F.coalesce("spans", F.array())
-    # Spark joins strings but not binaries; the casts leave the bytes as they are.
-    parts = between_spans(
-        spans, F.length("data"), lambda start, size: F.substring("data", start, size).cast("string")
-    )
+
+    def kept(data: Column) -> Column:
+        # Spark joins strings but not binaries; the casts leave the bytes as they are.
+        parts = between_spans(spans, F.length(data), partial(F.substring, data))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
     return texts.join(removals, "key", "left").select(
         "key.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         spans.alias("removed_spans"),
-        F.array_join(parts, "").cast("binary").alias("kept"),
+        with_value(F.col("data"), kept).alias("kept"),
     )
