@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -49,15 +49,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``rows`` now and read them back from a scratch table.
 
     This cuts the lineage, lets several readers share one scan, and tells the optimiser the true
-    size, from which it decides whether a join may broadcast the rows.
+    size, from which it decides whether a join may broadcast the rows. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, _run_folder(spark), "rows", create=False)
-    rows.write.parquet(folder.path)
+    rows.write.options(**options or {}).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[table] = folder
     _short_lived.get([]).append(folder)
