@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and free the shuffle files behind them."""
     with preferred_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        return materialize(rows)
+        return materialize(rows, options)
 
 
 def text_bytes() -> Column:

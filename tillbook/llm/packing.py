@@ -31,7 +31,14 @@ POOL_PIECES = 4096
 # A task gives up at most so many of its last sequences, if they are less full than this. Those of
 # so many tasks are packed again together.
 _SPARE_SEQUENCES, _FULL_ENOUGH, _TASKS_TOGETHER = 4, 0.98, 256
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
+# A piece takes kilobytes, so a reader must not be handed thousands of them at once.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2 * 2**20,
+    "parquet.page.size": 2**17,
+    "parquet.page.size.row.check.min": 16,
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass(frozen=True)
@@ -146,6 +153,8 @@ def _pack(
     rows = placed()
     while part := list(islice(rows, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(zip(*part)), _PLACED)
+        # Arrow keeps what it has freed, and Spark keeps this process for the tasks to come.
+        pa.default_memory_pool().release_unused()
 
 
 def _pack_again(spare: pa.Table, limits: Limits) -> pa.Table:
@@ -166,7 +175,7 @@ def _pack_again(spare: pa.Table, limits: Limits) -> pa.Table:
 def _placed(rows: DataFrame, task: Callable[[Batches], Batches], limits: Limits) -> DataFrame:
     """Run ``_pack`` on sorted rows, so that a task which is run again packs alike, and top up."""
     in_order = rows.sortWithinPartitions(*rows.columns)
-    pieces = settle(in_order.mapInArrow(task, from_arrow_schema(_PLACED)))
+    pieces = settle(in_order.mapInArrow(task, from_arrow_schema(_PLACED)), _SMALL_ROW_GROUPS)
     tasks = F.floor(F.shiftright("sequence_id", 32) / _TASKS_TOGETHER).alias("tasks")
     spare = pieces.filter("is_spare").groupBy(tasks)
     repacked = spare.applyInArrow(lambda table: _pack_again(table, limits), pieces.schema)
