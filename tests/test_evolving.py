@@ -71,6 +71,7 @@ def test_a_range_skips_other_days_folders_and_reaches_dates_stored_as_text(spark
     assert len(by_day.lines(march(2, 3)).inputFiles()) == 2
     assert tuples(by_day.lines(march(2, 3))) == tuples(as_text.lines(march(2, 3)))
     assert by_day.lines(march(20, 21)).count() == 0
+    assert by_day.latest_date() == day("2026-03-05")
     assert "GreaterThanOrEqual(date,2026-03-02)" in plan_of(as_text.lines(march(2, 3)))
 
 
@@ -101,6 +102,18 @@ def test_a_stream_fills_in_what_arriving_files_lack(spark, tmp_path):
     assert tuples(streams.stream_trading_spells(spark, str(tmp_path)), "revenue") == [(2,)]
     assert tuples(streams.stream_product_leaders(spark, str(tmp_path)), "qty") == [(1,)]
 
+    pq.write_table(table.rename_columns({"store_name": "store"}), tmp_path / "renamed.parquet")
+    with pytest.raises(SchemaError, match="cannot rename"):
+        from_sources(spark, tmp_path / "renamed.parquet").stream("pos_transactions")
+
+
+def test_the_latest_day_may_lie_beside_the_folders_of_days(spark, warehouse):
+    folder = warehouse.path("pos_transactions")
+    lines_frame(spark, [sold_on(1), sold_on(2)]).write.partitionBy("date").parquet(folder)
+    assert warehouse.latest_date() == day("2026-03-02")
+    oldest_layout(lines_frame(spark, [sold_on(4)])).write.parquet(folder, "append")
+    assert warehouse.latest_date() == day("2026-03-04")
+
 
 def test_reports_are_as_if_the_defaults_were_stored(spark, catalog, awkward_dir, tmp_path):
     lines, is_old = Warehouse(spark, awkward_dir).lines(), F.day("date") % 2 == 0

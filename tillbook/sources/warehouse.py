@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange, latest_date
-from tillbook.schemas import LINE_DEFAULTS, LINE_FORMER_NAMES, TABLES, TRANSACTIONS
+from tillbook.schemas import LINE_DEFAULTS, LINE_FORMER_NAMES, TABLES, TRANSACTIONS, SchemaError
 from tillbook.scratch import scratch_path
 from tillbook.session import run_together
 from tillbook.sinks.catalog import CatalogTable, sql_literal
@@ -133,10 +133,13 @@ class Warehouse:
 
     def latest_date(self) -> date:
         """The day up to which there are lines. Of a partitioned table, only that day is opened."""
-        table = self._own(LINES)
+        is_usual_folder = self.evolving(LINES).sources == [self.path(LINES)]
+        table = self.own_table(LINES) if is_usual_folder else self._own(LINES)
         for day in sorted(table.partitions(DateRange(date.min)) if table else (), reverse=True):
             if not table.read_partitions([day]).isEmpty():
-                return date.fromisoformat(day)
+                last = date.fromisoformat(day)
+                # A folder that others wrote may have later lines beside its partitions.
+                return last if self._own(LINES) else latest_date(self.lines(DateRange(last)))
         return latest_date(self.lines())
 
     def stream(
@@ -158,6 +161,8 @@ class Warehouse:
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         if source.startswith(TABLE_PREFIX):
             return declared.conform(reader.table(source.removeprefix(TABLE_PREFIX)), source)
+        if declared.former_names and any(one.renamed for one in self.evolving(name).adaptations()):
+            raise SchemaError(f"A stream cannot rename the columns of {source}. Import it first.")
         if files.is_file(self.spark, source):
             # A file stream accepts a folder or a pattern, so a lone file is given as a pattern.
             folder, _, file = source.rpartition("/")
