@@ -1,7 +1,7 @@
 """Tokenizing and packing lose nothing and keep every limit."""
 
 from collections import defaultdict
-from dataclasses import astuple
+from dataclasses import asdict, astuple, replace
 from operator import le, mul, sub
 from pathlib import Path
 from zlib import crc32
@@ -168,8 +168,9 @@ def test_conversations_are_placed_as_by_a_plain_packer_and_all_limits_bind(spark
         sequences[piece.sequence_id].append((piece.conv_id, piece.start))
     demands = {(p.conv_id, p.start): (p.length, 1, p.loss_tokens) for p in pieces}
     assert sorted(sequences.values()) == sorted(plainly_packed(demands, astuple(limits)))
-    used = [np.sum([demands[key] for key in members], axis=0) for members in sequences.values()]
-    assert tuple(np.max(used, axis=0)) == astuple(limits)
+    for place, (name, limit) in enumerate(asdict(limits).items()):
+        without_it = plainly_packed(demands, astuple(replace(limits, **{name: 10**6})))
+        assert max(sum(demands[key][place] for key in members) for members in without_it) > limit
 
 
 def test_odd_turns_and_a_conversation_of_very_many(spark, path):

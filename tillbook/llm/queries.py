@@ -27,7 +27,7 @@ from tillbook.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
-CHAT_LIMITS = packing.Limits(tokens=8192, segments=12, loss_tokens=6144)
+CHAT_LIMITS = packing.Limits(tokens=8192, segments=10, loss_tokens=6144)
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 # Each model holds out one of so many folds: (folds, fold).
