@@ -40,9 +40,7 @@ def chat_examples(
 
     after_header = F.when(F.col("role") == answering, ANSWER).otherwise(PROMPT)
     mask = F.rpad("prompt_mask", (F.length("token_ids") / TOKEN.itemsize).cast("int"), after_header)
-    # A set tells strings apart by their bytes, but binaries by their identity.
-    as_strings = (F.col("token_ids").cast("string").alias("ids"), mask.cast("string").alias("mask"))
-    turn = F.struct("turn", "role", *as_strings)
+    turn = F.struct("turn", "role", "token_ids", mask.alias("prompt_mask"))
     share = F.pmod(F.xxhash64("turn", "token_ids"), F.ceil(F.col("count") / max_turns))
     return (
         join_summary(encoded, crowded, stretch)
@@ -50,7 +48,7 @@ def chat_examples(
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
         .select(
             "doc_id",
-            end_to_end(F.col("turns.ids").cast("array<binary>")).alias("token_ids"),
-            end_to_end(F.col("turns.mask").cast("array<binary>")).alias("prompt_mask"),
+            end_to_end(F.col("turns.token_ids")).alias("token_ids"),
+            end_to_end(F.col("turns.prompt_mask")).alias("prompt_mask"),
         )
     )
