@@ -1,6 +1,7 @@
 """Repeats, corrections and voidings reach the live tables through feeds of signed lines."""
 
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from tillbook.functions.calendar import ALL_DATES
 from tillbook.operators import rollups
 from tillbook.plans import maintenance, refresh
 from tillbook.queries import streams_sql
-from tillbook.sinks.feed import ChangeFeed
+from tillbook.schemas import TRANSACTIONS
+from tillbook.sinks.feed import ChangeFeed, difference
 from tillbook.sinks.indexes import OrderLog
 from tillbook.sources.warehouse import RewritableTableError, Warehouse
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
+from tillbook.streaming.closing import DayClosing
 from tillbook.streaming.corrections import CurrentSales
-from tillbook.streaming.sales import LiveDailySales, LiveProductSales, ProductLeaders
+from tillbook.streaming.live_table import Handover
+from tillbook.streaming.sales import LiveDailySales, LiveProductSales, ProductLeaders, TradingSpells
 
 
 def terminals(spark, store=None):
@@ -105,7 +109,7 @@ def test_live_totals_equal_the_batch_ones_after_every_kind_of_refresh(spark, war
     warehouse.table("pos_transactions").append(lines_frame(spark, [line("2026-03-01 10:00", 1)]))
     assert_both_hold((1, 3, 3), (2, 2, 35))
     with pytest.raises(ValueError, match="never taken back"):
-        SilentTills(spark, str(tmp_path / "tills")).catch_up(feed.stream())
+        DayClosing(spark, str(tmp_path / "closing")).catch_up(feed.stream())
 
 
 def test_the_table_of_another_program_can_be_followed_from_a_first_day(spark, catalog, tmp_path):
@@ -119,6 +123,54 @@ def test_the_table_of_another_program_can_be_followed_from_a_first_day(spark, ca
     assert per_day(live.catch_up(theirs.stream("pos_transactions"))) == [(2, 1, 20), (3, 1, 3)]
 
 
+@pytest.fixture
+def changed(spark, tmp_path):
+    """Adds lines to a feed, takes others back, and gives its stream."""
+    feed = ChangeFeed(spark, str(tmp_path / "feed"), TRANSACTIONS)
+
+    def change(added=(), taken_back=()):
+        new, old = (lines_frame(spark, list(lines)) for lines in (added, taken_back))
+        feed.publish(uuid4().hex, difference(new, old))
+        return feed.stream()
+
+    return change
+
+
+def test_a_spell_splits_when_the_last_line_that_bridged_it_is_taken_back(spark, tmp_path, changed):
+    job = TradingSpells(spark, str(tmp_path / "job"))
+    first, bridge, last = (line(f"2026-03-{at}", 10) for at in ("02 23:10", "02 23:50", "03 00:30"))
+
+    def spells(stream):
+        return tuples(job.catch_up(stream), "line_count", "revenue")
+
+    assert spells(changed([first, bridge, bridge, last])) == [(4, 40)]
+    stream = changed(taken_back=[bridge])
+    with stopped_while_writing("spells"):
+        job.catch_up(stream)
+    assert spells(stream) == [(3, 30)]
+    assert spells(changed(taken_back=[bridge])) == [(1, 10), (1, 10)]
+    with pytest.raises(ValueError, match="change_feed True"):
+        job.catch_up(stream.drop("weight"))
+
+
+def test_a_voiding_lays_a_silence_bare_and_can_set_the_clock_back(spark, tmp_path, changed):
+    job = SilentTills(spark, str(tmp_path / "job"))
+    sales = [line(f"2026-03-02 {time}", store_name="A") for time in ("10:00", "10:45", "11:30")]
+    mistyped, meant = (line(f"{year}-03-02 12:00", store_name="B") for year in (2062, 2026))
+
+    def alerts(stream):
+        return tuples(job.catch_up(stream).selectExpr("store", "hour(last_sale)", "status"))
+
+    assert alerts(changed([*sales, mistyped])) == [("A", 11, "day_ended")]
+    stream = changed([meant], [mistyped])
+    with stopped_at(Handover, "leave"):
+        job.catch_up(stream)
+    assert alerts(stream) == []
+    assert tuples(job.timers().selectExpr("store", "hour(due_at)")) == [("A", 12), ("B", 13)]
+    assert alerts(changed(taken_back=[sales.pop(1)])) == [("A", 10, "resumed")]
+    assert alerts(changed(taken_back=[*sales, meant])) == tuples(job.timers()) == []
+
+
 def test_wrong_lines_that_were_taken_back_leave_no_trace(spark, warehouse, awkward_dir, tmp_path):
     source = Warehouse(spark, awkward_dir)
     right = source.lines()
@@ -127,6 +179,8 @@ def test_wrong_lines_that_were_taken_back_leave_no_trace(spark, warehouse, awkwa
     jobs = {
         LiveDailySales: (streams_sql.RUNNING_DAILY_SALES,),
         ProductLeaders: (streams_sql.PRODUCT_LEADERS,),
+        TradingSpells: (streams_sql.TRADING_SPELLS,),
+        SilentTills: (streams_sql.SILENT_TILLS,),
         StockoutAlerts: (streams_sql.STOCKOUT_ALERTS,),
         CashAlerts: (streams_sql.CASH_ALERTS, source.read("daily_sales")),
         PlanOverruns: (streams_sql.PLAN_OVERRUNS, right),

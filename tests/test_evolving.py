@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from tests.builders import arrow_table, day, line, lines_frame, march, tuples
 from tests.comparing import assert_same_rows
 from tests.plans import plan_of
+from tests.stops import stopped_while_writing
+from tillbook.operators import rollups
 from tillbook.plans.monthly_report import MonthlyReport
 from tillbook.plans.weekly_report import WeeklyReport
 from tillbook.queries import anomalies, streams
 from tillbook.schemas import SchemaError
 from tillbook.sources.parquet import MissingTableError
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.sales import LiveDailySales
 
 FLAGGED = {"is_return": True, "online": True, "qty": 2.0}
 DEFAULTS = {"is_return": False, "online": False, "qty": 1.0}
@@ -107,6 +110,40 @@ def test_a_stream_fills_in_what_arriving_files_lack(spark, tmp_path):
         from_sources(spark, tmp_path / "renamed.parquet").stream("pos_transactions")
 
 
+def test_a_running_stream_follows_layouts_that_it_has_never_seen(spark, tmp_path):
+    archive, inbox = f"{tmp_path}/100% old", f"{tmp_path}/inbox"
+    warehouse, job = from_sources(spark, archive, inbox), LiveDailySales(spark, f"{tmp_path}/job")
+    old, usual, renamed, nested = (lines_frame(spark, [sold_on(n, **FLAGGED)]) for n in range(1, 5))
+    oldest_layout(old).write.parquet(archive)
+    usual.write.parquet(inbox)
+    query = job.start(warehouse.arriving_lines(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        oldest_layout(renamed).write.parquet(inbox, "append")
+        nested.drop("online").write.partitionBy("store_name", "date").parquet(f"{inbox}/by_store")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read(), "revenue") == [(1,), (2,), (3,), (4,)]
+    assert tuples(job.read()) == tuples(rollups.daily_cells(warehouse.lines()))
+
+
+def test_a_stream_of_rows_resumes_on_files_and_names_one_it_cannot_read(spark, warehouse, tmp_path):
+    folder, job = warehouse.path("pos_transactions"), LiveDailySales(spark, f"{tmp_path}/job")
+    lines_frame(spark, [sold_on(1)]).write.parquet(folder)
+    job.catch_up(warehouse.stream("pos_transactions"))
+    oldest_layout(lines_frame(spark, [sold_on(2), sold_on(9)])).write.parquet(folder, "append")
+    arriving = warehouse.arriving_lines().filter(march(1, 5).covers())
+    with stopped_while_writing("totals"):
+        job.catch_up(arriving)
+    assert tuples(job.catch_up(arriving), "revenue") == [(1,), (2,)]
+
+    lines_frame(spark, [sold_on(3)]).drop("revenue").write.parquet(folder, "append")
+    with pytest.raises(Exception, match="lacks revenue"):
+        job.catch_up(arriving)
+    assert tuples(job.read(), "revenue") == [(1,), (2,)]
+
+
 def test_the_latest_day_may_lie_beside_the_folders_of_days(spark, warehouse):
     folder = warehouse.path("pos_transactions")
     lines_frame(spark, [sold_on(1), sold_on(2)]).write.partitionBy("date").parquet(folder)

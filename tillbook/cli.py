@@ -419,6 +419,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> object:
         arriving = follow_feed(warehouse.spark, args.feed)
     elif args.changes and followed == "pos_transactions":
         arriving = order_changes(warehouse.spark, args.changes).stream()
+    elif followed == "pos_transactions":
+        arriving = warehouse.arriving_lines()
     else:
         arriving = warehouse.stream(followed)
     lookups = [warehouse.read(lookup)] if lookup else []

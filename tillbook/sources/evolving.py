@@ -10,8 +10,8 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -35,6 +35,7 @@ TABLE_PREFIX = "table:"
 _WRITING_JOB = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*\Z")
 _PARTITION_FOLDERS = re.compile(r"((?:/[^/=]+=[^/]*)*)/[^/]*\Z")
 _DAY_FOLDER = re.compile(r"date=(\d{4}-\d\d-\d\d)")
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def quoted(name: str) -> str:
@@ -141,6 +142,28 @@ def _within_as_text(rows: DataFrame, name: str, dates: DateRange) -> DataFrame:
     return rows.filter(text.between(str(dates.first or date.min), f"{dates.last or date.max}~"))
 
 
+def stream_pattern(spark: SparkSession, path: str) -> str:
+    """A file stream accepts a folder or a pattern, so a lone file is given as a pattern."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if files.is_file(spark, path) else path
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of the ``paths`` of new files, and the way to the ``rows_of`` a batch of them.
+
+    A stream of rows fixes its schema when it starts. It fails on a file with other types, and reads
+    null for a column that was renamed. Here each file is looked into once it has arrived.
+    """
+
+    paths: DataFrame
+    columns: list[str]
+    rows_of: Callable[[DataFrame], DataFrame]
+
+    def filter(self, condition: Column) -> Arrivals:
+        return replace(self, rows_of=lambda paths: self.rows_of(paths).filter(condition))
+
+
 class EvolvingTable:
     """One table made of several ``sources``: Parquet files or folders, and ``table:<name>``.
 
@@ -158,12 +181,27 @@ class EvolvingTable:
 
     def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows within ``dates``. Raises ``SchemaError`` if a needed column is absent."""
-        parts = []
-        for source, rows in self._layouts(dates):
-            if adaptation := self.declared.adaptation(rows.schema, source):
-                log.info("Reading with %s", adaptation)
-            parts.append(self.declared.conform(rows, source, dates))
-        return reduce(DataFrame.union, parts or [no_rows(self.spark, self.declared.schema)])
+        return self._united(self._layouts(dates), dates)
+
+    def is_all_files(self) -> bool:
+        return not any(source.startswith(TABLE_PREFIX) for source in self.sources)
+
+    def arrivals(self, batch_bytes: int) -> Arrivals:
+        """The present and future files of sources that are all files or folders.
+
+        A file that lacks a needed column stops the stream before its batch has changed anything.
+        """
+
+        def rows_of(batch: DataFrame) -> DataFrame:
+            # One name per file of the batch, which the stream has listed on the driver already.
+            groups = self._by_layout(sorted(path for (path,) in batch.collect()))
+            return self._united([self._layout(*key, paths, paths) for key, paths in groups.items()])
+
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+        # Without its content, a file is not opened.
+        paths = [reader.load(stream_pattern(self.spark, at)).select("path") for at in self.sources]
+        return Arrivals(reduce(DataFrame.union, paths), self.declared.schema.names, rows_of)
 
     def adaptations(self, dates: DateRange = ALL_DATES) -> list[Adaptation]:
         """For each layout found, the columns that are defaulted, renamed, converted or dropped."""
@@ -175,6 +213,16 @@ class EvolvingTable:
             return self.spark.catalog.tableExists(source.removeprefix(TABLE_PREFIX))
         return files.exists(self.spark, source)
 
+    def _united(
+        self, layouts: list[tuple[str, DataFrame]], dates: DateRange = ALL_DATES
+    ) -> DataFrame:
+        parts = []
+        for source, rows in layouts:
+            if adaptation := self.declared.adaptation(rows.schema, source):
+                log.info("Reading with %s", adaptation)
+            parts.append(self.declared.conform(rows, source, dates))
+        return reduce(DataFrame.union, parts or [no_rows(self.spark, self.declared.schema)])
+
     def _layouts(self, dates: DateRange) -> list[tuple[str, DataFrame]]:
         """The rows of each layout as they are stored, under a name that says where to look."""
         layouts = []
@@ -190,15 +238,20 @@ class EvolvingTable:
 
     def _file_layouts(self, path: str, dates: DateRange) -> Iterator[tuple[str, DataFrame]]:
         roots = self._roots(path, dates)
-        groups = self._files_by_layout(roots)
+        groups = self._by_layout(self._files_in(roots))
         for (schema, base), members in groups.items():
-            reader = self.spark.read.schema(StructType(list(schema)))
-            reader = reader.options(**{"basePath": base} if base else {"recursiveFileLookup": True})
             # Spark lists a folder much faster than it looks up each of its files.
             is_all = len(groups) == 1 and path.startswith(base)
-            rows = reader.parquet(*map(files.literal_pattern, roots if is_all else members))
-            others = f" and {len(members) - 1} more files" if len(members) > 1 else ""
-            yield members[0] + others, rows
+            yield self._layout(schema, base, members, roots if is_all else members)
+
+    def _layout(
+        self, schema: tuple, base: str, members: list[str], places: list[str]
+    ) -> tuple[str, DataFrame]:
+        """A name for the files of one layout, and their rows, which are all that ``places`` hold."""
+        reader = self.spark.read.schema(StructType(list(schema)))
+        reader = reader.options(**{"basePath": base} if base else {"recursiveFileLookup": True})
+        others = f" and {len(members) - 1} more files" if len(members) > 1 else ""
+        return members[0] + others, reader.parquet(*map(files.literal_pattern, places))
 
     def _roots(self, path: str, dates: DateRange) -> list[str]:
         """What has to be listed: the path or, if it has a folder per day, all but other days'."""
@@ -207,11 +260,13 @@ class EvolvingTable:
         outside = {name for name, day in days.items() if date.fromisoformat(day) not in dates}
         return [f"{path}/{name}" for name in names if name not in outside] if outside else [path]
 
-    def _files_by_layout(self, roots: list[str]) -> dict[tuple[tuple, str], list[str]]:
-        """The files by their columns and, if they are partitioned, the folder where that begins."""
+    def _files_in(self, roots: list[str]) -> list[str]:
         reader = self.spark.read.schema(self.declared.schema).option("recursiveFileLookup", True)
         found = reader.parquet(*map(files.literal_pattern, roots)).inputFiles() if roots else []
-        paths = sorted(unquote(address).replace(":///", ":/", 1) for address in found)
+        return sorted(unquote(address).replace(":///", ":/", 1) for address in found)
+
+    def _by_layout(self, paths: list[str]) -> dict[tuple[tuple, str], list[str]]:
+        """The files by their columns and, if they are partitioned, the folder where that begins."""
         jobs = {path: job[1] if (job := _WRITING_JOB.search(path)) else path for path in paths}
         footers = {job: partial(files.parquet_schema, self.spark, at) for at, job in jobs.items()}
         schemas = run_together(self.spark, footers)

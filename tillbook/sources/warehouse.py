@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook import files
 from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange, latest_date
 from tillbook.schemas import LINE_DEFAULTS, LINE_FORMER_NAMES, TABLES, TRANSACTIONS, SchemaError
 from tillbook.scratch import scratch_path
@@ -21,7 +20,13 @@ from tillbook.sinks.catalog import CatalogTable, sql_literal
 from tillbook.sinks.feed import ChangeFeed, TrackedTable
 from tillbook.sinks.foreign import ForeignTable
 from tillbook.sinks.tables import DatedTable, ForeignTableError, Layout, StoredTable
-from tillbook.sources.evolving import TABLE_PREFIX, Declared, EvolvingTable
+from tillbook.sources.evolving import (
+    TABLE_PREFIX,
+    Arrivals,
+    Declared,
+    EvolvingTable,
+    stream_pattern,
+)
 from tillbook.sources.parquet import DEFAULT_BATCH_BYTES, MissingTableError, no_rows, read_parquet
 
 CATALOG_PREFIX = "catalog:"
@@ -152,7 +157,7 @@ class Warehouse:
         """
         if not once and self._is_tracked(name):
             return self.line_changes().stream(batch_bytes)
-        if not once and name in LAYOUTS and (self._in_place or self._own(name)):
+        if not once and self._is_rewritten(name):
             raise RewritableTableError(
                 f"A refresh rewrites the files of {name} in {self.folder}, and a stream would count"
                 " their rows again. Track the table's changes first, or follow a stream of orders."
@@ -163,12 +168,15 @@ class Warehouse:
             return declared.conform(reader.table(source.removeprefix(TABLE_PREFIX)), source)
         if declared.former_names and any(one.renamed for one in self.evolving(name).adaptations()):
             raise SchemaError(f"A stream cannot rename the columns of {source}. Import it first.")
-        if files.is_file(self.spark, source):
-            # A file stream accepts a folder or a pattern, so a lone file is given as a pattern.
-            folder, _, file = source.rpartition("/")
-            source = f"{folder}/{{{file}}}"
-        rows = reader.schema(declared.schema_with_defaults()).parquet(source)
-        return rows.select(*declared.schema.names)
+        reader = reader.schema(declared.schema_with_defaults())
+        return reader.parquet(stream_pattern(self.spark, source)).select(*declared.schema.names)
+
+    def arriving_lines(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame | Arrivals:
+        """The lines for a live table: their ``stream``, or others' files in whatever layouts."""
+        lines = self.evolving(LINES)
+        if self._is_tracked(LINES) or self._is_rewritten(LINES) or not lines.is_all_files():
+            return self.stream(LINES, batch_bytes)
+        return lines.arrivals(batch_bytes)
 
     def table(self, name: str) -> DatedTable:
         """One of the tables in ``LAYOUTS``, for writing."""
@@ -241,6 +249,9 @@ class Warehouse:
         table = self.own_table(name) if name in LAYOUTS and name not in self._sources else None
         return table if table and table.was_created_here() else None
 
+    def _is_rewritten(self, name: str) -> bool:
+        return name in LAYOUTS and bool(self._in_place or self._own(name))
+
     def _is_tracked(self, name: str) -> bool:
         return name == LINES and TrackedTable.has_started(self.line_changes())
 

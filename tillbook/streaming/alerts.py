@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import SEVERE_CASH_DROPS, AnomalyThresholds
 from tillbook.functions.amounts import exact_sum, from_hundredths, hundredths
+from tillbook.functions.calendar import DateRange
 from tillbook.functions.lines import is_cash
 from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.joins import join_summary
 from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
 from tillbook.scratch import staged
+from tillbook.sources.evolving import Arrivals
 from tillbook.streaming.live_table import Handover, RunningTotals
 from tillbook.streaming.sales import TradingSpells
 
@@ -95,7 +99,7 @@ class PlanOverruns(RunningTotals):
             ),
         )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | Arrivals, every: str | None = None) -> StreamingQuery:
         return super().start(stream.filter(F.col("date") >= self._first_day), every)
 
     def entries(self, lines: DataFrame) -> DataFrame:
@@ -158,9 +162,14 @@ class SilentTills(TradingSpells):
     whose timer has run out, from their spells. An alert is ``open`` until sales have ``resumed``
     or the ``day_ended``, and a late line can move, split or withdraw it.
 
-    Spark's own timers go by a watermark, which would drop those late lines.
+    On a change feed, a sale that is taken back can lay a silence bare. If it was the latest one,
+    the clock goes back too, so that a mistyped date does not end every day to come.
+
+    Spark's own timers go by a watermark, which would drop late lines and cannot go back.
     """
 
+    trims_names = True
+
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 60) -> None:
         super().__init__(spark, folder, pause_minutes)
         times = dict.fromkeys(("last_sale", "alert_at", "resumed_at"), LOCAL_TIME)
@@ -169,16 +178,12 @@ class SilentTills(TradingSpells):
         timer = record(store=TEXT, date=DATE, due_at=LOCAL_TIME)
         self._timers = Handover(spark, f"{folder}/timers", timer)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sales = gaps.sales_by_store(stream, trim_names=True)
-        return sales.select(*STORE_DAY, "datetime", "revenue")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        time = self._timers.time_after(batch, batch_id, "last_at")
+        time, changed = self._set_clock(batch, batch_id)
         now, timers = F.lit(time).cast(LOCAL_TIME), self._timers.waiting(batch_id - 1)
         due = timers.filter(F.col("due_at") <= now)
-        woken = batch.select(*STORE_DAY).union(due.select(*STORE_DAY)).distinct()
+        woken = changed.union(due.select(*STORE_DAY)).distinct()
         stored = self._spells.read_partitions(self._spells.partitions_of(woken))
         spells = stored.join(woken, list(STORE_DAY), "left_semi")
         with staged(self.spark, gaps.silences(spells, self._pause_minutes, now)) as silences:
@@ -193,3 +198,21 @@ class SilentTills(TradingSpells):
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
+
+    def _set_clock(self, batch: DataFrame, batch_id: int) -> tuple[str | None, DataFrame]:
+        """The time after a batch, and the store days to assess whatever their timers say."""
+        changed = batch.select(*STORE_DAY)
+        if not self._sale_times:
+            return self._timers.time_after(batch, batch_id, "last_at"), changed
+        latest = F.max("last_at")
+        reading = (latest.cast("string"), latest < self._timers.clock(batch_id - 1))
+        for day in sorted(self._spells.partitions(DateRange(date.min)), reverse=True):
+            time, went_back = self._spells.read_partitions([day]).agg(*reading).first()
+            if went_back:
+                # Earlier days had ended, and their silences were long, at the new time as well.
+                reach = timedelta(days=1, minutes=self._pause_minutes)
+                recent = self._spells.read_range(DateRange(date.fromisoformat(day) - reach))
+                return time, changed.union(recent.select(*STORE_DAY))
+            if time:
+                return time, changed
+        return None, changed

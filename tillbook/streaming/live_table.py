@@ -17,6 +17,7 @@ from tillbook.scratch import staged
 from tillbook.sinks.exports import write_parquet
 from tillbook.sinks.feed import WEIGHT
 from tillbook.sinks.tables import Layout, StoredTable
+from tillbook.sources.evolving import Arrivals
 from tillbook.sources.parquet import no_rows
 
 
@@ -57,13 +58,21 @@ class LiveTable(ABC):
         """Reduce a batch before it is set down for ``apply``."""
         return batch
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | Arrivals, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of rows or, if ``transform`` goes row by row, one of arriving files."""
         if WEIGHT in stream.columns and not self.takes_back:
             raise ValueError(f"{type(self).__name__} needs lines that are never taken back.")
-        writer = resumable(self.transform(stream), f"{self.folder}/checkpoint", every)
-        return writer.outputMode("update").foreachBatch(self.process).start()
+        checkpoint = f"{self.folder}/checkpoint"
+        if not isinstance(stream, Arrivals):
+            writer = resumable(self.transform(stream), checkpoint, every)
+            return writer.outputMode("update").foreachBatch(self.process).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+        def process_files(paths: DataFrame, batch_id: int) -> None:
+            self.process(self.transform(stream.rows_of(paths)), batch_id)
+
+        return resumable(stream.paths, checkpoint, every).foreachBatch(process_files).start()
+
+    def catch_up(self, stream: DataFrame | Arrivals) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.amounts import from_value_units, hundredths, rounded_whole, value_units
 from tillbook.functions.calendar import DAY
 from tillbook.functions.lines import is_fiscal, payment_channel
 from tillbook.operators import gaps, rollups
+from tillbook.operators.joins import join_summary
 from tillbook.operators.ranking import top_per_period
 from tillbook.schemas import DATE, DOUBLE, INT, LOCAL_TIME, LONG, TEXT, record
+from tillbook.sinks.feed import WEIGHT
+from tillbook.sources.evolving import Arrivals
 from tillbook.streaming.live_table import LiveTable, RunningTotals
 
 LEADER_COUNT = 10
@@ -72,14 +76,37 @@ class ProductLeaders(RunningTotals):
         return self._leaders.read_or_empty()
 
 
+class SaleTimes(RunningTotals):
+    """The lines and kopecks that stand per store and time of sale."""
+
+    keys, amounts = (*gaps.STORE_DAY, "datetime"), ("kopecks",)
+
+    def __init__(self, spark: SparkSession, folder: str, trim_names: bool) -> None:
+        self._trim_names = trim_names
+        super().__init__(spark, folder)
+
+    def entries(self, lines: DataFrame) -> DataFrame:
+        sales = gaps.sales_by_store(lines, self._trim_names)
+        return sales.withColumn("kopecks", hundredths("revenue"))
+
+    def read(self) -> DataFrame:
+        return self.totals()
+
+
 class TradingSpells(LiveTable):
     """Each store's unbroken spells of selling. A late line can join two of them into one.
 
     Spark's session windows only emit behind a watermark, which would drop late lines. The table of
     spells is therefore the state, and each batch is folded into it exactly once. It holds them cut
     at midnight, so that a line changes its own day only; they are joined again when read.
+
+    A line that is taken back can shorten or split a spell, which the spell alone cannot tell. On a
+    change feed the job therefore also keeps ``SaleTimes``, and redoes the store days that change.
     """
 
+    takes_back = True
+    trims_names = False
+
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 60) -> None:
         super().__init__(spark, folder)
         self._pin("pause_minutes", pause_minutes)
@@ -88,18 +115,40 @@ class TradingSpells(LiveTable):
         self._spells = self._table(
             "spells", record(store=TEXT, **times, line_count=LONG, kopecks=LONG)
         )
+        self._sale_times: SaleTimes | None = None
+
+    def start(self, stream: DataFrame | Arrivals, every: str | None = None) -> StreamingQuery:
+        self._pin("change_feed", WEIGHT in stream.columns)
+        if WEIGHT in stream.columns:
+            self._sale_times = SaleTimes(self.spark, self.folder, self.trims_names)
+        return super().start(stream, every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return gaps.sales_by_store(stream).select("store", "date", "datetime", "revenue")
+        if self._sale_times:
+            return self._sale_times.transform(stream)
+        sales = gaps.sales_by_store(stream, self.trims_names)
+        return sales.select(*gaps.STORE_DAY, "datetime", "revenue")
 
     def condense(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if self._sale_times:
+            return self._sale_times.condense(batch, batch_id)
         return gaps.spell_pieces(batch, self._pause_minutes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def fold_in(stored: DataFrame) -> DataFrame:
-            return gaps.join_spells(stored.unionByName(batch), self._pause_minutes, gaps.STORE_DAY)
-
-        self._spells.revise(self._spells.partitions_of(batch), fold_in, step=f"batch_{batch_id}")
+        def joined(pieces: DataFrame) -> DataFrame:
+            return gaps.join_spells(pieces, self._pause_minutes, gaps.STORE_DAY)
+
+        days = self._spells.partitions_of(batch)
+        if not self._sale_times:
+            step = f"batch_{batch_id}"
+            self._spells.revise(days, lambda stored: joined(stored.unionByName(batch)), step)
+            return
+        self._sale_times.apply(batch, batch_id)
+        touched = batch.select(*gaps.STORE_DAY).distinct()
+        standing = join_summary(self._sale_times.totals(days), touched, gaps.STORE_DAY, "left_semi")
+        sums = (F.sum(name).alias(name) for name in ("line_count", "kopecks"))
+        pieces = gaps.activity_buckets(standing, self._pause_minutes, *sums)
+        self._spells.merge(joined(pieces), touched)
 
     def read(self) -> DataFrame:
         return gaps.join_spells(self._spells.read_or_empty(), self._pause_minutes).select(
