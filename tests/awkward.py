@@ -228,6 +228,13 @@ def _legacy_sales(pick: Random) -> list[dict]:
     ]
 
 
+def _point_lines(pick: Random, lines: list[dict], pages: list[dict]) -> list[dict]:
+    """Lines of the points and days that were fetched, and of others."""
+    points = [-1, *sorted({page["point_id"] for page in pages})]
+    days = [DAYS[0], *sorted({page["sales_day"] for page in pages})]
+    return [line | {"point_id": pick.choice(points), "date": pick.choice(days)} for line in lines]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     pick = Random(seed)
     arrivals = [at("2026-03-07 23:59:59") + timedelta(hours=9 * n) for n in range(12)]
@@ -236,7 +243,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     renames = {"Маяк": "МАЯК", "МАЯК": "Иной", "Старый": None, "UNKNOWN_0007": "Парус"}
     terminals = {"0001": "МАЯК", "990007": "Парус", "880007": "UNKNOWN_0007"}
     lines = _transactions(pick)
-    return {
+    tables = {
         "pos_transactions": lines,
         "loaded_lines": _loaded(Random(seed), lines[:400]),
         "pos_orders": [
@@ -266,3 +273,4 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             ("keyword", "т.рт", "Dessert", "Sweets"),
         ),
     }
+    return tables | {"point_transactions": _point_lines(pick, lines[:400], tables["order_pages"])}

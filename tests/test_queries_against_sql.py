@@ -37,6 +37,7 @@ STATEMENTS = {
     loading.refresh_product_sales: loading_sql.PRODUCT_SALES,
     loading.refresh_all_tables: loading_sql.REFRESH_SUMMARY,
     loading.refresh_from_pages: loading_sql.PAGE_REFRESH_SUMMARY,
+    loading.refresh_point_days: loading_sql.REFRESHED_POINT_DAYS,
     loading.refresh_from_current_orders: loading_sql.STORE_DAYS_FROM_CURRENT_ORDERS,
     loading.snapshot_shift_schedule: loading_sql.REFRESHED_SHIFT_SNAPSHOTS,
     loading.merge_order_versions: loading_sql.CURRENT_ORDERS,
@@ -117,6 +118,7 @@ STATEMENTS = {
     streams.stream_plan_overruns: streams_sql.PLAN_OVERRUNS,
     streams.stream_current_sales: streams_sql.CURRENT_PRODUCT_SALES,
     streams.stream_silent_tills: streams_sql.SILENT_TILLS,
+    streams.stream_corrected_silences: streams_sql.CORRECTED_SILENCES,
     streams.stream_day_closing: streams_sql.CLOSED_DAYS,
     estimates.approx_top_products: estimates_sql.FREQUENT_PRODUCTS,
     estimates.smoothed_store_baseline: estimates_sql.SMOOTHED_BASELINES,

@@ -20,7 +20,7 @@ from tillbook.config import TAPIOCA_PORTION, CookingSettings, Ingredient, Monthl
 from tillbook.functions.calendar import DAY, WEEK, DateRange
 from tillbook.operators import cooking
 from tillbook.operators.menu import Menu
-from tillbook.plans import deliveries, maintenance, pages, refresh, studies
+from tillbook.plans import deliveries, maintenance, pages, points, refresh, studies
 from tillbook.plans.arranged import ArrangedLines
 from tillbook.plans.history import OrderHistory
 from tillbook.plans.inputs import load_menu
@@ -175,6 +175,14 @@ def _refresh_from_pages(warehouse: Warehouse, args: Namespace) -> object:
     return refresh.refresh_from_pages(warehouse, landed.filter(days), terminal_map).failed_days
 
 
+@_job("refresh-points", *_RANGE)
+def _refresh_points(warehouse: Warehouse, args: Namespace) -> object:
+    """Let complete fetches replace their point's day in point_transactions; show what changed."""
+    days = DateRange(args.first, args.last).covers("sales_day")
+    landed = warehouse.read("order_pages").filter(days)
+    return points.refresh_point_days(warehouse, landed, warehouse.read("terminal_map")).changes
+
+
 @_job("refresh-current", _date_option("--received-from", "skip deliveries that arrived earlier"))
 def _refresh_current(warehouse: Warehouse, args: Namespace) -> object:
     """Merge the deliveries, and refresh the three tables from each order's current version."""

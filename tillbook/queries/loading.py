@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import backfill, fetches, rollups, terminals
 from tillbook.operators.deliveries import order_overview
-from tillbook.plans import deliveries, maintenance, pages, refresh
+from tillbook.plans import deliveries, maintenance, pages, points, refresh
 from tillbook.plans.arranged import ArrangedLines
 from tillbook.plans.history import OrderHistory
 from tillbook.scratch import materialize
@@ -83,6 +83,15 @@ def refresh_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.run_summary(copy, run.dates)
 
 
+def refresh_point_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let complete fetches replace their point's day in another program's table; total it."""
+    source = Warehouse(spark, data_dir)
+    with scratch_catalog(spark, in_place=True) as copy:
+        copy.import_tables(source, points.POINT_LINES)
+        points.refresh_point_days(copy, source.read("order_pages"), source.read("terminal_map"))
+        return materialize(points.point_day_totals(copy.read(points.POINT_LINES)))
+
+
 def snapshot_shift_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rota after the fetched sheets have replaced their half-month snapshots."""
     source = Warehouse(spark, data_dir)

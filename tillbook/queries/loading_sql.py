@@ -110,23 +110,37 @@ GROUP BY date, store
 
 REFRESH_SUMMARY = f"WITH {NEW_LINES}, {_SUMMARY_OF_NEW_LINES}"
 
-PAGE_REFRESH_SUMMARY = f"""
-WITH {_STANDING},
+_FETCHED = f"""{_STANDING},
 entries AS (
     SELECT point_id, {order_time("(doc ->> 'DateWTZ')")} AS datetime, if(is_return, -1, 1) AS sign,
-        (doc ->> 'Number')::BIGINT AS order_number,
+        (doc ->> 'Number')::BIGINT AS order_number, sales_day,
         coalesce(nullif(doc ->> '$.Payments[0].KKTNumber', ''), 'Non-Fiscal') AS rnm,
         contains(lower(doc ->> 'CustomerName'), 'онлайн') AS online, unnest(entries) AS e
     FROM standing JOIN sold USING (point_id, sales_day, fetched_at) WHERE page_no <= last_page),
 fetched AS (
-    SELECT point_id, rnm, datetime, order_number, datetime::DATE AS date,
+    SELECT point_id, sales_day, rnm, datetime, order_number, datetime::DATE AS date,
         coalesce(store, 'UNKNOWN_' || right(rnm, 4)) AS store_name, e ->> 'Name' AS product,
         sign * coalesce((e ->> 'Quantity')::DECIMAL(19, 2), 0) AS qty,
         coalesce((e ->> 'CatalogPrice')::DECIMAL(19, 2), 0) AS price,
         sign * coalesce(nullif((e ->> 'CheckDiscount')::DECIMAL(19, 2), 0),
                         (e ->> 'TotalDiscount')::DECIMAL(19, 2), 0) AS discount,
         if(online, discount, price * qty - discount) AS revenue
-    FROM entries LEFT JOIN terminal_map USING (rnm) WHERE datetime IS NOT NULL),
+    FROM entries LEFT JOIN terminal_map USING (rnm) WHERE datetime IS NOT NULL)"""
+
+REFRESHED_POINT_DAYS = f"""
+WITH {_FETCHED},
+afterwards AS (
+    SELECT point_id, date, store_name, revenue FROM fetched WHERE date = sales_day
+    UNION ALL
+    SELECT point_id, date, store_name, revenue::DECIMAL(19, 2)
+    FROM point_transactions
+    ANTI JOIN (SELECT point_id, sales_day AS date FROM standing) USING (point_id, date))
+SELECT point_id, date, store_name AS store, count(*) AS line_count, sum(revenue)::DOUBLE AS revenue
+FROM afterwards GROUP BY ALL
+"""
+
+PAGE_REFRESH_SUMMARY = f"""
+WITH {_FETCHED},
 used AS (SELECT DISTINCT point_id, rnm FROM fetched WHERE rnm <> 'Non-Fiscal'),
 covered AS (
     SELECT rnm, sales_day AS date

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.plans import refresh
 from tillbook.scratch import scratch_path
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
@@ -80,6 +81,17 @@ def stream_silent_tills(spark: SparkSession, data_dir: str) -> DataFrame:
     return SilentTills(spark, scratch_path(spark, "stream")).catch_up(_lines(spark, data_dir))
 
 
+def stream_corrected_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts on silent tills, kept right through a refresh that takes stale lines back."""
+    source = Warehouse(spark, data_dir)
+    copy = source.working_copy("pos_transactions")
+    changes, tills = copy.track_changes(), SilentTills(spark, scratch_path(spark, "stream"))
+    tills.catch_up(changes.stream())
+    orders = source.read_as_found("pos_orders")
+    refresh.refresh_transactions(copy, orders, source.read("terminal_map"))
+    return tills.catch_up(changes.stream())
+
+
 def stream_day_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store day's figures at its closing, a day after its end, and what was loaded later."""
     # The files of a stored table need not lie in the order of loading, so they make one batch.

@@ -1,6 +1,6 @@
 """The final results of ``tillbook.queries.streams`` in DuckDB SQL."""
 
-from tillbook.queries.loading_sql import CURRENT_ORDERS
+from tillbook.queries.loading_sql import CURRENT_ORDERS, REFRESHED_TRANSACTIONS
 from tillbook.queries.shared_sql import (
     DAILY_CELLS,
     DEMAND,
@@ -102,10 +102,9 @@ SELECT date, store_name AS store, product, count(*) AS line_count, sum(qty)::DOU
 FROM new_lines WHERE delivery_id IN (SELECT delivery_id FROM ({CURRENT_ORDERS})) GROUP BY ALL
 """
 
-SILENT_TILLS = f"""
-WITH times AS (
+_ALERTS_ON_WATCHED_LINES = f"""times AS (
     SELECT DISTINCT {trimmed("store_name")} AS store, date, datetime AS last_sale
-    FROM pos_transactions WHERE NOT is_return),
+    FROM watched WHERE NOT is_return),
 silences AS (
     SELECT *, last_sale + INTERVAL 60 MINUTE AS alert_at,
         lead(last_sale) OVER (PARTITION BY store, date ORDER BY last_sale) AS resumed_at,
@@ -118,6 +117,10 @@ SELECT * EXCLUDE (clock),
 FROM silences WHERE alert_at <= coalesce(resumed_at, clock)
 """
 
+SILENT_TILLS = f"WITH watched AS (FROM pos_transactions), {_ALERTS_ON_WATCHED_LINES}"
+
+CORRECTED_SILENCES = f"WITH watched AS ({REFRESHED_TRANSACTIONS}), {_ALERTS_ON_WATCHED_LINES}"
+
 CLOSED_DAYS = """
 WITH stamped AS (
     SELECT *, revenue::DECIMAL(18, 2) AS amount, date + INTERVAL 48 HOUR AS closing,

@@ -76,6 +76,8 @@ LOADED_LINES = StructType(
     [*record(line_id=LONG, load_id=LONG, loaded_at=LOCAL_TIME), *TRANSACTIONS]
 )
 
+POINT_TRANSACTIONS = StructType([*record(point_id=LONG), *TRANSACTIONS])
+
 PAYMENT = record(
     kkt_number=TEXT,
     bank_sum=DOUBLE,
@@ -153,6 +155,7 @@ PRODUCT_RULES = record(
 TABLES = {
     "pos_transactions": TRANSACTIONS,
     "loaded_lines": LOADED_LINES,
+    "point_transactions": POINT_TRANSACTIONS,
     "pos_orders": ORDERS,
     "order_pages": ORDER_PAGES,
     "daily_sales": DAILY_SALES,

@@ -101,6 +101,10 @@ class ForeignTable:
     def read_range(self, dates: DateRange) -> DataFrame:
         return self._declared.conform(_fresh(self.spark, self.name), self.name, dates)
 
+    def as_read_back(self, rows: DataFrame) -> DataFrame:
+        """The rows as they would be read again, with defaults for what the table cannot store."""
+        return self._declared.conform(self._as_stored(rows), self.name)
+
     def prepare(self) -> set[str]:
         """Check that the table may be written, and finish a change that was interrupted.
 
@@ -139,7 +143,27 @@ class ForeignTable:
         are. ``rows`` may be read from this table, if ``prepare`` was called first.
         """
         self.prepare()
-        fitted = self._as_stored(rows)
+        return self._overwrite(self._as_stored(rows), dates)
+
+    def replace_slices(self, rows: DataFrame, keys: DataFrame) -> Replaced:
+        """Make ``rows`` the whole content of some slices of days, such as one sales point's.
+
+        ``keys`` names each slice by its ``date`` and any further columns, in which null is a value.
+        They are joined, not listed in a predicate, so there can be any number of them. Rows outside
+        the slices are not written, and stored ones keep even the columns that are not declared.
+        Only the days of the slices are replaced, and the counts are those of these days.
+        """
+        self.prepare()
+        dates, stored = DateRange.found_in(keys), _fresh(self.spark, self.name)
+        known = self._declared.match(self._stored_schema, self.name)
+        parts = (converted(known[c.name], c.dataType, self.name).alias(c.name) for c in keys.schema)
+        slices = keys.select(F.struct(*keys.columns).alias("slice"))
+        is_inside = F.struct(*parts) == slices["slice"]
+        kept = stored.filter(_is_within(stored, dates)).join(slices, is_inside, "left_anti")
+        new = self._as_stored(rows).join(slices, is_inside, "left_semi")
+        return self._overwrite(kept.union(new), dates)
+
+    def _overwrite(self, fitted: DataFrame, dates: DateRange) -> Replaced:
         in_range = _is_within(fitted, dates)
         with staged(self.spark, fitted.filter(in_range)) as new:
             counts = Replaced(_fresh(self.spark, self.name).filter(in_range).count(), new.count())

@@ -247,7 +247,7 @@ class EvolvingTable:
     def _layout(
         self, schema: tuple, base: str, members: list[str], places: list[str]
     ) -> tuple[str, DataFrame]:
-        """A name for the files of one layout, and their rows, which are all that ``places`` hold."""
+        """A name for the files of one layout, and their rows; ``places`` hold no others."""
         reader = self.spark.read.schema(StructType(list(schema)))
         reader = reader.options(**{"basePath": base} if base else {"recursiveFileLookup": True})
         others = f" and {len(members) - 1} more files" if len(members) > 1 else ""

@@ -51,7 +51,7 @@ LAYOUTS = {
 
 DECLARED = {name: Declared(schema) for name, schema in TABLES.items()} | {
     name: Declared(TABLES[name], LINE_DEFAULTS, LINE_FORMER_NAMES)
-    for name in (LINES, "loaded_lines")
+    for name in (LINES, "loaded_lines", "point_transactions")
 }
 
 
