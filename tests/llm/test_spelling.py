@@ -11,7 +11,7 @@ from tests.builders import tuples
 from tests.llm.made_up import CLASHING, ODD_ROWS, documents, prose
 from tests.llm.plain_spelling import plain_runs, plain_variants
 from tillbook.llm import spelling
-from tillbook.llm.spelling import Spelling, group_variants, spelling_variants
+from tillbook.llm.spelling import Spelling, group_variants, respell, spelling_variants
 
 
 def occurrences(spark, counts):
@@ -88,3 +88,20 @@ def test_odd_documents_and_very_long_words(spark):
     assert found == plain_variants(counts, Spelling())
     assert {(long, 1), ("Éclairs", 1), ("uvreses", 0)} <= {(row[0], row[4]) for row in found}
     assert spelling_variants(documents(spark, [])).count() == 0
+
+
+def test_texts_are_respelt_with_the_roots_and_keep_all_else(spark):
+    vocabulary = group_variants(occurrences(spark, {"lantern": 200, "lanturn": 20, "lanturne": 2}))
+    typed = "Lanturne, LANTURN's\n1lanturn2 lanturnes  lantern\U0001f375"
+    meant = "Lantern, LANTERN's\n1lantern2 lanturnes  lantern\U0001f375"
+
+    def corpus(text):
+        rows = [(1, text), (1, text), (1, "lantern"), (None, text), (2, text * 20_000)]
+        return documents(spark, rows + ODD_ROWS)
+
+    respelt = respell(corpus(typed).withColumn("variants", F.lit(0)), vocabulary)
+    assert respelt.columns == [*corpus(typed).columns, "variants"]
+    assert tuples(respelt, "doc_id", "text") == tuples(corpus(meant), "doc_id", "text")
+    listed = respelt.filter("variants IS NOT NULL").select(F.array_join("variants.word", " "))
+    assert tuples(listed) == [("lanturn lanturne",)] * 4
+    assert respell(documents(spark, []), vocabulary).isEmpty()

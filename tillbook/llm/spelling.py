@@ -13,6 +13,7 @@ vocabulary. No pair is ever written out: a group gives one count and one best wo
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import code_points, sized_slices
+from tillbook.llm.batches import code_points, sized_slices, text_function
 from tillbook.llm.bit_slices import near_sets
-from tillbook.llm.corpus import settle, valid_text
+from tillbook.llm.corpus import document_key, join_by_key, settle, valid_text
 from tillbook.operators.joins import join_summary
 from tillbook.scratch import release
 
@@ -36,6 +37,8 @@ LETTERS = r"A-Za-z\u00C0-\u00FF"
 # ``end``. ``frame`` is what stands around the window.
 _GROUP = ["size", "start", "end", "frame"]
 _STEPS_AT_ONCE = 2**16
+_RUN = re.compile(f"[{LETTERS}]+")
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
@@ -197,3 +200,45 @@ def group_variants(occurrences: DataFrame, settings: Spelling = Spelling()) -> D
 def spelling_variants(docs: DataFrame, settings: Spelling = Spelling()) -> DataFrame:
     """``group_variants`` of the ``letter_runs`` of all documents; see both for odd input."""
     return group_variants(letter_runs(docs, settings.min_length), settings)
+
+
+def _with_roots(text: str, variants: list[dict] | None) -> str:
+    roots = {variant["word"]: variant["root"] for variant in variants or ()}
+
+    def usual(found: re.Match) -> str:
+        run = found[0]
+        if not (root := roots.get(run.translate(_TO_LOWER))):
+            return run
+        if run.isupper():
+            return root.upper()
+        return root[0].upper() + root[1:] if run[0].isupper() else root
+
+    return _RUN.sub(usual, text)
+
+
+def _respelt(texts: pa.Array, variants: pa.Array) -> pa.Array:
+    return pa.array(map(_with_roots, texts.to_pylist(), variants.to_pylist()), pa.string())
+
+
+def respell(docs: DataFrame, vocabulary: DataFrame, settings: Spelling = Spelling()) -> DataFrame:
+    """Write each word of ``text`` as its root in a ``vocabulary`` from ``spelling_variants``.
+
+    A word in capitals, or with a capital first, stays so. ``variants`` lists each ``word`` that was
+    replaced with its ``root``, is null if there was none, and replaces any column of that name. The
+    vocabulary is joined, not broadcast, and a text only meets the variants that it holds.
+
+    Null and empty texts stay as they are, and texts of any length are respelt whole. Every row is
+    kept with its other columns, also if it or its id repeats or is null. No rows give no rows.
+    """
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    words = letter_runs(keyed, settings.min_length).withColumnRenamed("doc_id", "key")
+    rare = vocabulary.select("word", "root").filter(F.col("word") != F.col("root"))
+    listed = F.sort_array(F.collect_set(F.struct("word", "root"))).alias("variants")
+    per_text = settle(words.join(rare, "word").groupBy("key").agg(listed))
+
+    has_variants = F.col("variants").isNotNull()
+    # Texts that stay as they are need not pass through Python.
+    sent = F.when(has_variants, valid_text()).otherwise("")
+    respelt = text_function(_respelt, "string")(sent, "variants")
+    text = F.when(has_variants, respelt).otherwise(F.col("text"))
+    return join_by_key(docs, document_key(), per_text, "left").withColumn("text", text)
