@@ -1,9 +1,11 @@
 """The automaton against one regular expression per rule. All addresses are made up."""
 
+import posixpath
 import re
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, in_order
 from tests.plans import plan_of
 from tillbook.llm import queries, queries_sql, url_filter
-from tillbook.llm.url_filter import ALLOW, BLOCK, Automaton, UrlRule, site_rules
+from tillbook.llm.url_filter import ALLOW, BLOCK, Automaton, UrlRule, canonical, site_rules
 
 AS_REGEX = {
     **{letter: re.escape(letter) for letter in "ab./é\n\U0001f375"},
@@ -50,6 +52,13 @@ JUDGED = {
     "http://192.0.2.1/": ("192.0.2.1", "/", None, BLOCK),
     "http://casino.example.org": ("casino.example.org", "", None, BLOCK),
     "http://casino.example.com/": ("casino.example.com", "/", "com/", ALLOW),
+    "http://a.org/%6cogin/": ("a.org", "/%6cogin/", None, BLOCK),
+    "http://a.org/%256cogin/": ("a.org", "/%256cogin/", None, ALLOW),
+    "http://a.org/setup%2Eexe": ("a.org", "/setup%2Eexe", None, BLOCK),
+    "http://a.org/cart/../news": ("a.org", "/cart/../news", None, ALLOW),
+    "http://me@192.0.2.1:80/": ("me@192.0.2.1:80", "/", None, BLOCK),
+    "http://poker@a.org/": ("poker@a.org", "/", None, ALLOW),
+    "http://%43asino.org./": ("%43asino.org.", "/", None, BLOCK),
     f"http://a.org/{'x' * 100_000}/login/": ("a.org", f"/{'x' * 100_000}/login/", None, BLOCK),
 }
 
@@ -89,6 +98,31 @@ def test_the_query_judges_odd_urls_as_by_hand_and_as_its_sql(spark, tmp_path):
         assert_same_rows(found, connection.sql(queries_sql.SITE_VERDICTS).to_arrow_table())
 
 
+@given(st.lists(st.sampled_from(["a", "b", "", ".", "..", "..."])))
+def test_the_steps_of_a_path_are_resolved_as_in_a_file_system(steps):
+    path = "/".join([*steps, "page"])
+    assert canonical(f".a.test/{path}") == ".a.test" + posixpath.normpath(f"/./{path}")
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text("a1.:@%É", max_size=5), st.text("aZ41./%", max_size=6), st.booleans())
+def test_only_addresses_that_are_canonical_are_taken_for_it(host, path, has_path):
+    address = f".{host}/{path}" if has_path else f".{host}"
+    is_odd = pc.match_substring_regex(address, url_filter._IRREGULAR).as_py()
+    assert is_odd or canonical(address) == address
+
+
+def test_no_other_spelling_gets_past_a_rule(spark):
+    same = ["é.test/a%2Fb/", "É.test:8080/a%2fb/", "me:pw@é.test./%61%2Fb//", "é.test/c/../a%2Fb/."]
+    others = ["é.test/a/b/", "é.test@b.test/a%2Fb/", "é.test/a%2Fb/..", "[::1]:80/a%2Fb/"]
+    given_pages = pages(spark, enumerate(f"x://{url}" for url in same + others))
+    sites = [(BLOCK, "é.test", "/a%2Fb/")]
+    assert tuples(url_filter.drop_blocked(given_pages, site_rules(sites)), "page_id") == [
+        (number,) for number in range(len(same), len(same + others))
+    ]
+    assert url_filter.drop_blocked(given_pages, site_rules(sites, as_written=True)).count() == 6
+
+
 def test_ties_repeats_and_other_columns(spark):
     urls = ["x://a.test", "x://b.a.test/*", "x://a.test/b", "x://a.tests/"]
     rows = [(1, urls[0]), (1, urls[0]), (2, urls[1]), (None, urls[2]), (4, urls[3]), (5, None)]

@@ -170,7 +170,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed: by the longest listed site, or else by the patterns."""
-    rules = [*url_filter.site_rules(SITES), *(UrlRule(glob, BLOCK) for glob in UNWANTED_URLS)]
+    sites = url_filter.site_rules(SITES, as_written=True)
+    rules = [*sites, *(UrlRule(glob, BLOCK) for glob in UNWANTED_URLS)]
     judged = url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -62,13 +62,27 @@ WITH rules(verdict, site, start) AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), unescaped AS (
+    SELECT *, [coalesce(array_to_string([
+        CASE WHEN regexp_full_match(piece, '(?i)%([46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)')
+             THEN url_decode(piece) WHEN piece[1] = '%' THEN upper(piece) ELSE piece END
+        FOR piece IN regexp_extract_all(part, '%[0-9A-Fa-f]{2}|%|[^%]+')], ''), '')
+        FOR part IN [regexp_replace(host, '(?s)^.*@|:[0-9]*$', '', 'g'), path]] AS plain
+    FROM parts
+), canonical AS (
+    SELECT *, trim(regexp_replace(lower(plain[1]), '[.]+', '.', 'g'), '.') AS plain_host,
+           list_reduce(string_split(plain[2], '/'), lambda so_far, step:
+               CASE WHEN step = '..' THEN regexp_replace(so_far, '/[^/]*$', '')
+                    WHEN step IN ('', '.') THEN so_far ELSE so_far || '/' || step END)
+           || if(regexp_matches(plain[2], '/[.]{0,2}$'), '/', '') AS plain_path
+    FROM unescaped
 )
 SELECT page_id, host, path, site || start AS rule,
        CASE WHEN site IS NOT NULL THEN rules.verdict
-            WHEN regexp_matches(host, 'casino|poker|porn|xxx|^([0-9][^/]*[.]){3}[0-9]')
-              OR regexp_matches(path, '/(cart|checkout|login|signup|wp-admin)/')
-              OR regexp_matches(path, '[.](css|exe|gif|jpg|js|mp3|mp4|png|zip)$') THEN 'block'
+            WHEN regexp_matches(plain_host, 'casino|poker|porn|xxx|^([0-9][^/]*[.]){3}[0-9]')
+              OR regexp_matches(plain_path, '/(cart|checkout|login|signup|wp-admin)/')
+              OR regexp_matches(plain_path, '[.](css|exe|gif|jpg|js|mp3|mp4|png|zip)$') THEN 'block'
             ELSE 'allow' END AS verdict
-FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+FROM canonical LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

@@ -6,7 +6,8 @@ are packed end to end into 64-bit words. Reading a character shifts all bits up
 those whose rule asks for that character there. A wildcard lets the bit before it stay as it is.
 
 Rules are held against the canonical URL: a dot, the lower-cased host, and the path. The dot lets
-``*.example.com/`` stand for a site and all its subdomains. A rule must match all of it.
+``*.example.com/`` stand for a site and all its subdomains. A rule must match all of it. Other
+spellings of an address, as with a port, ``%6Cogin`` or ``/a/../``, share its ``canonical`` form.
 
 ====================  ==========================================================
 ``?``                 any one character but ``/``
@@ -42,6 +43,12 @@ MAX_AUTOMATON_BYTES = 64 * 2**20
 _TOKEN = re.compile(r"\*+|\[!?.[^]]*]|.", re.DOTALL)
 _RANGE = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PORT = re.compile(r":[0-9]*\Z")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
+# The characters that mean the same whether or not they are escaped.
+_UNRESERVED = {f"%{ord(c):02X}": c for c in string.ascii_letters + string.digits + "-._~"}
+# An address without any of this is canonical already.
+_IRREGULAR = r"^[^/]*([@:[:^ascii:]]|\.(/|$))|%|\.\.|//|/\.(/|$)"
 _WORDS_AT_ONCE = 2**16
 _ONE, _TOP_BIT = np.uint64(1), np.uint64(63)
 
@@ -51,6 +58,8 @@ class UrlRule:
     pattern: str
     verdict: str
     name: str | None = None
+    # Such a rule sees the host and the path as they are spelt, but for the host's case.
+    as_written: bool = False
 
     def __post_init__(self) -> None:
         if self.verdict not in (ALLOW, BLOCK):
@@ -62,14 +71,37 @@ def escape(text: str) -> str:
     return re.sub(r"[*?[]", r"[\g<0>]", text)
 
 
-def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[UrlRule]:
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda found: _UNRESERVED.get(found[0].upper(), found[0].upper()), text)
+
+
+def canonical(address: str) -> str:
+    """A host and path in their one spelling, after a dot. See RFC 3986, section 6.2.2.
+
+    The host loses its case, user, port and empty labels. Needless escapes are undone, once, and the
+    others put in upper case. The path's steps ``.``, ``..`` and empty ones are resolved.
+    """
+    authority, slash, path = address.partition("/")
+    host = _unescaped(_PORT.sub("", authority.rpartition("@")[2])).lower()
+    steps: list[str] = []
+    for step in _unescaped(path).split("/"):
+        if steps[-1:] == [""]:
+            steps.pop()
+        if step == "..":
+            del steps[-1:]
+        steps.append("" if step in (".", "..") else step)
+    return "." + ".".join(filter(None, host.split("."))) + slash + "/".join(steps)
+
+
+def site_rules(sites: Iterable[tuple[str, str, str]], as_written: bool = False) -> list[UrlRule]:
     """Rules from (verdict, host, path), longest first and each named by its host and path.
 
     One fits its host and all subdomains, if the URL's path starts with its own.
     """
     named = ((verdict, pc.ascii_lower(host).as_py() + path, path) for verdict, host, path in sites)
+    spelt = str if as_written else canonical
     return [
-        UrlRule(f"*.{escape(name)}{ending}", verdict, name)
+        UrlRule(f"*{escape(spelt('.' + name))}{ending}", verdict, name, as_written)
         for verdict, name, path in sorted(named, key=lambda site: -len(site[1]))
         for ending in (["**"] if path else ["", "/**"])
     ]
@@ -87,6 +119,12 @@ def _ranges(token: str) -> tuple[list[tuple[int, int]], bool]:
     return [(ord(first), ord(last or first)) for first, last in listed], is_negated
 
 
+def _mask(bits: Sequence[int], words: int) -> np.ndarray:
+    is_set = np.zeros(64 * words, bool)
+    is_set[bits] = True
+    return np.packbits(is_set, bitorder="little").view("<u8")
+
+
 class Automaton(NamedTuple):
     """The masks of some patterns, as rows of 64-bit words.
 
@@ -120,19 +158,19 @@ class Automaton(NamedTuple):
         if 2 * len(bounds) * words * 8 > MAX_AUTOMATON_BYTES:
             raise ValueError(f"{len(patterns)} rules are too many to be sent to every task.")
 
-        def mask(bits: list[int]) -> np.ndarray:
-            is_set = np.zeros(64 * words, bool)
-            is_set[bits] = True
-            return np.packbits(is_set, bitorder="little").view("<u8")
-
         enters, stays = np.zeros((2, len(bounds), words), np.uint64)
         for token, (ranges, is_negated) in accepted.items():
             is_listed = np.zeros(len(bounds), bool)
             for first, last in ranges:
                 is_listed |= (first <= bounds) & (bounds <= last)
             table = stays if token.startswith("*") else enters
-            table[is_listed != is_negated] |= mask(places[token])
-        return cls(bounds, enters, stays, mask(first_bits), mask(last_bits), np.array(last_bits))
+            table[is_listed != is_negated] |= _mask(places[token], words)
+        starts, accepting = _mask(first_bits, words), _mask(last_bits, words)
+        return cls(bounds, enters, stays, starts, accepting, np.array(last_bits, np.int64))
+
+    def among(self, is_chosen: np.ndarray) -> Automaton:
+        """The same automaton, in which only some of the patterns can match."""
+        return self._replace(accepting=_mask(self.last_bits[is_chosen], len(self.starts)))
 
     def first_matches(self, texts: pa.Array) -> np.ndarray:
         """For each text, the number of the first pattern that matches all of it, or -1."""
@@ -170,6 +208,20 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
+def _first_rules(addresses: pa.Array, automaton: Automaton, as_written: np.ndarray) -> np.ndarray:
+    """Each address's first rule, or the number of rules. Only odd spellings are read again."""
+    outcomes = len(as_written) + 1
+    found = automaton.first_matches(addresses) % outcomes
+    odd = np.flatnonzero(pc.match_substring_regex(addresses, _IRREGULAR))
+    written = addresses.take(odd)
+    respelt = pa.array(map(canonical, written.to_pylist()), pa.string())
+    found[odd] = np.minimum(
+        automaton.among(as_written).first_matches(written) % outcomes,
+        automaton.among(~as_written).first_matches(respelt) % outcomes,
+    )
+    return found
+
+
 def _ruling(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str) -> Column:
     listed = [*rules, UrlRule(None, otherwise)]
     outcomes = {
@@ -179,14 +231,15 @@ def _ruling(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str) -> Colum
     }
     automaton = Automaton.of([rule.pattern for rule in rules])
     table = struct_array(**{name: pa.array(texts, pa.string()) for name, texts in outcomes.items()})
-    shared = pages.sparkSession.sparkContext.broadcast((tuple(automaton), table))
+    is_literal = np.array([rule.as_written for rule in rules], bool)
+    shared = pages.sparkSession.sparkContext.broadcast((tuple(automaton), is_literal, table))
 
     def judge(urls: pa.Array) -> pa.Array:
-        masks, rulings = shared.value
-        return rulings.take(Automaton(*masks).first_matches(urls) % len(rulings))
+        masks, as_written, rulings = shared.value
+        return rulings.take(_first_rules(urls, Automaton(*masks), as_written))
 
-    canonical = F.concat(F.lit("."), *host_and_path())
-    return text_function(judge, "rule string, verdict string, pattern string")(canonical)
+    address = F.concat(F.lit("."), *host_and_path())
+    return text_function(judge, "rule string, verdict string, pattern string")(address)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW) -> DataFrame:
@@ -196,9 +249,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLO
     the verdict is ``otherwise``. Of rules that tie, the one listed first decides.
 
     A URL that is null, empty or without ``://`` has an empty host and path, and is judged as such.
-    A port or a user's name counts as part of the host. URLs of any length are read whole. Every row
-    is judged by itself, also if it repeats, and keeps its other columns; the five new ones replace
-    any of their name. Nothing is shuffled, and no rows give no rows.
+    A port or a user's name is part of ``host``, but only rules ``as_written`` see it. URLs of any
+    length are read whole. Every row is judged by itself, also if it repeats, and keeps its other
+    columns; the five new ones replace any of their name. Nothing is shuffled, and no rows give no
+    rows.
     """
     ruling = _ruling(pages, rules, otherwise)
     outcome = {name: ruling[name] for name in ("rule", "verdict", "pattern")}
