@@ -1,6 +1,7 @@
 """Slices of days replaced in place: a fetch changes its own point's day and nothing else."""
 
 import json
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,9 @@ from tests.stops import stopped_while_inserting
 from tillbook.plans import points
 from tillbook.plans.pages import replay_fetches
 from tillbook.plans.points import POINT_LINES, refresh_point_days
-from tillbook.sinks.foreign import ForeignTable, Replaced
+from tillbook.scratch import staged
+from tillbook.sinks import foreign
+from tillbook.sinks.foreign import ConcurrentWriteError, ForeignTable, Replaced
 from tillbook.sinks.tables import ForeignTableError
 from tillbook.sources.warehouse import Warehouse
 
@@ -47,6 +50,25 @@ def test_only_the_named_slices_change_and_null_names_one(spark, catalog):
     assert {path.split("/")[-2] for path in gone} == {"date=2026-03-02"}
 
 
+def test_a_row_that_the_owner_adds_to_another_slice_meanwhile_is_not_lost(spark, catalog):
+    name = catalog.full_name("theirs")
+    old, new = (frame(spark, "daily_sales", [daily("2026-03-02", n)]) for n in (1, 2))
+    old.write.saveAsTable(name)
+
+    @contextmanager
+    def overtaken(*arguments):
+        with staged(*arguments) as rows:
+            added = [daily("2026-03-02", 70, store="Another")]
+            frame(spark.newSession(), "daily_sales", added).write.insertInto(name)
+            yield rows
+
+    table = ForeignTable(spark, name, in_place=True)
+    with patch.object(foreign, "staged", overtaken), pytest.raises(ConcurrentWriteError):
+        table.replace_slices(new, new.select("date", "store"))
+    table.replace_slices(new, new.select("date", "store"))
+    assert tuples(spark.table(name), "revenue") == [(2,), (70,)]
+
+
 def test_a_fetch_replaces_its_own_points_day_once_and_across_a_stop(spark, catalog):
     # All points share a terminal. Their table lacks qty, and has a column of its own.
     stored = [line("2026-03-02 10:00", n) | {"point_id": n} for n in (1, 1, 2, 3, 4)]

@@ -159,14 +159,18 @@ class ForeignTable:
         parts = (converted(known[c.name], c.dataType, self.name).alias(c.name) for c in keys.schema)
         slices = keys.select(F.struct(*keys.columns).alias("slice"))
         is_inside = F.struct(*parts) == slices["slice"]
-        kept = stored.filter(_is_within(stored, dates)).join(slices, is_inside, "left_anti")
+        on_those_days = stored.filter(_is_within(stored, dates))
+        kept = on_those_days.join(slices, is_inside, "left_anti")
         new = self._as_stored(rows).join(slices, is_inside, "left_semi")
-        return self._overwrite(kept.union(new), dates)
+        return self._overwrite(kept.union(new), dates, on_those_days.count())
 
-    def _overwrite(self, fitted: DataFrame, dates: DateRange) -> Replaced:
+    def _overwrite(self, fitted: DataFrame, dates: DateRange, seen: int | None = None) -> Replaced:
+        """If the rows were made from so many ``seen`` in the range, it must still hold as many."""
         in_range = _is_within(fitted, dates)
         with staged(self.spark, fitted.filter(in_range)) as new:
             counts = Replaced(_fresh(self.spark, self.name).filter(in_range).count(), new.count())
+            if seen not in (None, counts.removed):
+                raise ConcurrentWriteError(f"{self.name} is being written. Run the job again.")
             if not self._files:
                 new.writeTo(self.name).overwrite(in_range)
             elif counts.removed:
