@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriterV2
 from pyspark.sql import functions as F
 
 from tests.builders import daily, frame, line, lines_frame, loaded, march, order, tuples
-from tests.stops import stopped_while_inserting
+from tests.stops import stopped_at, stopped_while_inserting
 from tillbook.functions.calendar import ALL_DATES
 from tillbook.plans import maintenance, refresh
 from tillbook.schemas import SchemaError
@@ -202,3 +202,67 @@ def test_doubles_are_purged_up_to_the_running_week_and_only_once(spark, catalog)
     assert maintenance.purge_doubles(table) == Replaced(removed=0, written=0)
     assert set(spark.table(name).inputFiles()) == files
     assert maintenance.purge_doubles(table, march(9, 9)) == Replaced(removed=2, written=1)
+
+
+def test_a_correction_by_the_owner_that_keeps_the_count_calls_the_change_off(spark, create):
+    name, commit = create(), Journal.commit
+    corrected = frame(spark.newSession(), "daily_sales", [*STORED[:-1], daily(None, 66)])
+
+    def overtaken(journal, rows, scope_of):
+        def after_the_owner(set_down):
+            corrected.write.insertInto(name, overwrite=True)
+            return scope_of(set_down)
+
+        return commit(journal, rows, after_the_owner)
+
+    with patch.object(Journal, "commit", overtaken), pytest.raises(ConcurrentWriteError):
+        replace(spark, name)
+    assert revenues(spark, name) == tuples(corrected, "revenue")
+
+
+@pytest.fixture
+def load(spark, catalog):
+    """Appends one line of 2 March to the loader's table, which has a column of its own."""
+
+    def append(line_id, revenue):
+        row = loaded(line_id, line_id, "2026-03-10", line("2026-03-02 10:00", revenue))
+        rows = frame(spark.newSession(), "loaded_lines", [row])
+        tagged = rows.withColumn("tags", F.create_map(F.lit("id"), "line_id"))
+        tagged.write.saveAsTable(catalog.full_name("loaded_lines"), mode="append")
+
+    return append
+
+
+@pytest.fixture
+def doubled(spark, catalog, load):
+    for line_id, revenue in ((1, 10), (2, 10), (3, 30)):
+        load(line_id, revenue)
+    return Warehouse(spark, catalog.folder, in_place=True).foreign_table("loaded_lines")
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [stopped_while_inserting, lambda: stopped_at(Journal, "_finish")],
+    ids=["in the overwrite", "before it"],
+)
+def test_a_late_line_that_is_loaded_after_a_stopped_purge_is_kept(spark, doubled, load, stop):
+    for late in ((4, 40), (5, 50)):
+        with stop():
+            maintenance.purge_doubles(doubled, march(2, 2))
+        load(*late)
+    maintenance.purge_doubles(doubled, march(2, 2))
+    assert tuples(doubled.read(), "line_id", "tags.id") == [(n, n) for n in (1, 3, 4, 5)]
+
+
+def test_a_late_line_that_is_loaded_during_a_purge_calls_it_off(spark, doubled, load):
+    rewrite = foreign._FileRewrite.replace
+
+    def overtaken(*arguments):
+        load(4, 40)
+        return rewrite(*arguments)
+
+    with patch.object(foreign._FileRewrite, "replace", overtaken):
+        with pytest.raises(ConcurrentWriteError):
+            maintenance.purge_doubles(doubled, march(2, 2))
+    assert maintenance.purge_doubles(doubled, march(2, 2)) == Replaced(removed=4, written=3)
+    assert tuples(doubled.read(), "line_id") == [(1,), (3,), (4,)]

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, daily, day, frame, line, tuples
-from tests.stops import stopped_while_inserting
+from tests.stops import stopped_at, stopped_while_inserting
 from tillbook.plans import points
 from tillbook.plans.pages import replay_fetches
 from tillbook.plans.points import POINT_LINES, refresh_point_days
 from tillbook.scratch import staged
 from tillbook.sinks import foreign
 from tillbook.sinks.foreign import ConcurrentWriteError, ForeignTable, Replaced
+from tillbook.sinks.journal import Journal
 from tillbook.sinks.tables import ForeignTableError
 from tillbook.sources.warehouse import Warehouse
 
@@ -69,6 +70,21 @@ def test_a_row_that_the_owner_adds_to_another_slice_meanwhile_is_not_lost(spark,
     assert tuples(spark.table(name), "revenue") == [(2,), (70,)]
 
 
+def test_rows_that_the_owner_adds_to_another_slice_after_a_stop_are_kept(spark, catalog):
+    name = catalog.full_name("theirs")
+    other = daily("2026-03-02", 70, store="Another")
+    stored = frame(spark, "daily_sales", [daily("2026-03-02", 1), other])
+    stored.write.partitionBy("date").saveAsTable(name)
+    new = frame(spark, "daily_sales", [daily("2026-03-02", 2)])
+    table = ForeignTable(spark, name, in_place=True)
+    with stopped_at(Journal, "_finish"):
+        table.replace_slices(new, new.select("date", "store"))
+    added = frame(spark, "daily_sales", [other, other | {"revenue": 80.0}])
+    added.select(*spark.table(name).columns).write.insertInto(name)
+    assert table.prepare() == {"2026-03-02"}
+    assert tuples(spark.table(name), "revenue") == [(2,), (70,), (70,), (80,)]
+
+
 def test_a_fetch_replaces_its_own_points_day_once_and_across_a_stop(spark, catalog):
     # All points share a terminal. Their table lacks qty, and has a column of its own.
     stored = [line("2026-03-02 10:00", n) | {"point_id": n} for n in (1, 1, 2, 3, 4)]

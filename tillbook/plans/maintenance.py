@@ -112,4 +112,4 @@ def purge_doubles(table: ForeignTable, dates: DateRange | None = None) -> Replac
         dates = DateRange(last=WEEK.first_day(latest_date(table.read())) - timedelta(days=1))
     verdicts = materialize(doubles.load_verdicts(table.read_range(dates)).dropna(subset=["line"]))
     days = DateRange.found_in(verdicts)
-    return table.exchange(doubles.without_doubles(table.read_range(days), verdicts), days)
+    return table.revise_range(days, lambda loaded: doubles.without_doubles(loaded, verdicts))

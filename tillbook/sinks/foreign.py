@@ -19,7 +19,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import MapType, StructField
 
 from tillbook.functions.calendar import ALL_DATES, DateRange
 from tillbook.schemas import DATE, SchemaError
@@ -53,6 +53,20 @@ class Replaced:
     written: int
 
 
+@dataclass(frozen=True)
+class _Seen:
+    """Some stored rows at one moment. Any write to them changes their number or their files."""
+
+    rows: int
+    # No more names than Spark has listed on the driver in order to read them.
+    files: list[str]
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> _Seen:
+        named = stored.select(F.input_file_name().alias("file"))
+        return cls(*named.agg(F.count("*"), F.sort_array(F.collect_set("file"))).first())
+
+
 def replace_in_table(
     name: str, dates: DateRange, rows: DataFrame, *, in_place: bool = False
 ) -> Replaced:
@@ -128,13 +142,18 @@ class ForeignTable:
     def replace_range(self, rows: DataFrame, dates: DateRange) -> int:
         return self.exchange(rows, dates).written
 
-    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``dates`` by what ``change`` makes of them."""
+    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> Replaced:
+        """Replace the rows of ``dates`` by what ``change`` makes of them.
+
+        Only the rows that ``change`` was given are replaced. If the owner writes to those dates
+        meanwhile the revision is called off, and what it adds to them after a stop is kept.
+        """
         self.prepare()
         unseen = self._declared.adaptation(self._stored_schema, self.name).dropped
         if lost := [name for name in unseen if name not in self._computed]:
             raise SchemaError(f"Revising {self.name} would lose what {', '.join(lost)} holds")
-        self.exchange(change(self.read_range(dates)), dates)
+        seen = _Seen.of(self._stored_within(dates))
+        return self._overwrite(self._as_stored(change(self.read_range(dates))), dates, seen)
 
     def exchange(self, rows: DataFrame, dates: DateRange) -> Replaced:
         """Make ``rows`` the whole content of a date range, also on days for which there are none.
@@ -154,27 +173,34 @@ class ForeignTable:
         Only the days of the slices are replaced, and the counts are those of these days.
         """
         self.prepare()
-        dates, stored = DateRange.found_in(keys), _fresh(self.spark, self.name)
+        dates = DateRange.found_in(keys)
+        seen = _Seen.of(self._stored_within(dates))
         known = self._declared.match(self._stored_schema, self.name)
         parts = (converted(known[c.name], c.dataType, self.name).alias(c.name) for c in keys.schema)
         slices = keys.select(F.struct(*keys.columns).alias("slice"))
         is_inside = F.struct(*parts) == slices["slice"]
-        on_those_days = stored.filter(_is_within(stored, dates))
-        kept = on_those_days.join(slices, is_inside, "left_anti")
+        kept = self._stored_within(dates).join(slices, is_inside, "left_anti")
         new = self._as_stored(rows).join(slices, is_inside, "left_semi")
-        return self._overwrite(kept.union(new), dates, on_those_days.count())
+        return self._overwrite(kept.union(new), dates, seen)
+
+    def _stored_within(self, dates: DateRange) -> DataFrame:
+        stored = _fresh(self.spark, self.name)
+        return stored.filter(_is_within(stored, dates))
 
-    def _overwrite(self, fitted: DataFrame, dates: DateRange, seen: int | None = None) -> Replaced:
-        """If the rows were made from so many ``seen`` in the range, it must still hold as many."""
+    def _overwrite(
+        self, fitted: DataFrame, dates: DateRange, seen: _Seen | None = None
+    ) -> Replaced:
+        """If the rows were made from those ``seen`` in the range, it must still hold just those."""
         in_range = _is_within(fitted, dates)
         with staged(self.spark, fitted.filter(in_range)) as new:
-            counts = Replaced(_fresh(self.spark, self.name).filter(in_range).count(), new.count())
-            if seen not in (None, counts.removed):
+            old = _Seen.of(self._stored_within(dates))
+            if seen not in (None, old):
                 raise ConcurrentWriteError(f"{self.name} is being written. Run the job again.")
+            counts = Replaced(old.rows, new.count())
             if not self._files:
                 new.writeTo(self.name).overwrite(in_range)
             elif counts.removed:
-                self._files.replace(new, dates)
+                self._files.replace(new, dates, seen)
             elif counts.written:
                 # A day's first load rewrites nothing. What a stop leaves of it, the rerun removes.
                 new.write.insertInto(self.name)
@@ -237,28 +263,42 @@ class _FileRewrite:
         self._arrange = _arrangement(details)
         self._journal = Journal(spark, details["location"].rstrip("/"), self._publish)
 
-    def replace(self, new: DataFrame, dates: DateRange) -> None:
+    def replace(self, new: DataFrame, dates: DateRange, revised: _Seen | None) -> None:
         stored = _fresh(self._spark, self._name)
         in_range = _is_within(stored, dates)
         # There are no more of these than the table has partitions, which Spark lists as well.
         touched = stored.filter(in_range).union(new).agg(F.collect_set(self._partition()))
         scope = {"dates": dates.as_json(), "partitions": touched.first()[0]}
+        if revised:
+            scope["revised_files"] = revised.files
         concerned = stored.filter(self._is_concerned(scope))
-        rows_seen = concerned.count()
+        before = _Seen.of(concerned)
 
         def unless_overtaken(_: DataFrame) -> dict:
-            if self._now_concerned(scope).count() != rows_seen:
+            now = self._now_concerned(scope)
+            if _Seen.of(now) != before or revised and _Seen.of(now.filter(in_range)) != revised:
                 raise ConcurrentWriteError(f"{self._name} is being written. Run the job again.")
             return scope
 
         self._journal.commit(concerned.filter(~in_range).union(new), unless_overtaken)
 
     def recover(self) -> list[DateRange]:
-        """Finish an interrupted rewrite, keeping what others have since added outside its range."""
+        """Finish an interrupted rewrite, keeping what others have since added outside its range.
+
+        A revision only speaks for the files that it read, so it keeps later rows inside it too.
+        """
 
         def added_since(set_down: DataFrame, scope: dict) -> DataFrame:
-            in_range = _is_within(set_down, DateRange.from_json(scope["dates"]))
-            return self._now_concerned(scope).filter(~in_range).exceptAll(set_down)
+            is_replaced = _is_within(set_down, DateRange.from_json(scope["dates"]))
+            if "revised_files" in scope:
+                is_replaced &= F.input_file_name().isin(scope["revised_files"])
+            # Spark cannot compare maps, but it can compare their entries.
+            maps = [c.name for c in set_down.schema if isinstance(c.dataType, MapType)]
+            lists = {name: F.map_entries(quoted(name)) for name in maps}
+            now, known = self._now_concerned(scope).withColumns(lists), set_down.withColumns(lists)
+            standing = now.filter(~is_replaced).union(now.filter(is_replaced).intersectAll(known))
+            added = standing.exceptAll(known)
+            return added.withColumns({name: F.map_from_entries(quoted(name)) for name in maps})
 
         return [DateRange.from_json(scope["dates"]) for scope in self._journal.recover(added_since)]
 

@@ -50,7 +50,9 @@ class DatedTable(Protocol):
 
     def replace_range(self, rows: DataFrame, dates: DateRange) -> int: ...
 
-    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None: ...
+    def revise_range(
+        self, dates: DateRange, change: Callable[[DataFrame], DataFrame]
+    ) -> object: ...
 
 
 @dataclass(frozen=True)
