@@ -119,6 +119,7 @@ STATEMENTS = {
     streams.stream_current_sales: streams_sql.CURRENT_PRODUCT_SALES,
     streams.stream_silent_tills: streams_sql.SILENT_TILLS,
     streams.stream_corrected_silences: streams_sql.CORRECTED_SILENCES,
+    streams.stream_purged_sales: streams_sql.PURGED_PRODUCT_SALES,
     streams.stream_day_closing: streams_sql.CLOSED_DAYS,
     estimates.approx_top_products: estimates_sql.FREQUENT_PRODUCTS,
     estimates.smoothed_store_baseline: estimates_sql.SMOOTHED_BASELINES,

@@ -14,9 +14,11 @@ from pkgutil import iter_modules
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook import queries
 from tillbook.config import TAPIOCA_PORTION, CookingSettings, Ingredient, MonthlyThresholds
+from tillbook.functions.amounts import sum_where
 from tillbook.functions.calendar import DAY, WEEK, DateRange
 from tillbook.operators import cooking
 from tillbook.operators.menu import Menu
@@ -30,6 +32,7 @@ from tillbook.plans.weekly_report import WeeklyReport, WeeklySettings
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sinks.exports import write_parquet
+from tillbook.sinks.feed import WEIGHT
 from tillbook.sources import sheets
 from tillbook.sources.pages import read_page_files
 from tillbook.sources.warehouse import Warehouse
@@ -91,12 +94,17 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _by_name(assignments: list[tuple[str, str]]) -> dict[str, list[str]]:
+    values = defaultdict(list)
+    for name, value in assignments:
+        values[name].append(value)
+    return values
+
+
 def _warehouse(args: Namespace) -> Warehouse:
-    sources = defaultdict(list)
-    for name, source in args.sources:
-        sources[name].append(source)
-    options = {"sources": sources, "in_place": args.in_place, "computed": dict(args.computed)}
-    return Warehouse(build_session(), args.warehouse, **options)
+    reading = {"sources": _by_name(args.sources), "formulas": _by_name(args.formulas)}
+    writing = {"in_place": args.in_place, "computed": dict(args.computed)}
+    return Warehouse(build_session(), args.warehouse, **reading, **writing)
 
 
 def _menu(warehouse: Warehouse, args: Namespace) -> Menu:
@@ -129,6 +137,13 @@ _WAREHOUSE_OPTIONS = (
         metavar="TABLE=PLACE",
         **_ASSIGNMENTS,
     ),
+    _option(
+        "--formula",
+        "how to get a column where it is absent, as SQL with stored columns in braces",
+        dest="formulas",
+        metavar="TABLE.COLUMN=SQL",
+        **_ASSIGNMENTS,
+    ),
     _option("--in-place", "also change catalog tables that others created", action="store_true"),
     _option(
         "--computed",
@@ -207,7 +222,7 @@ def _purge_doubles(warehouse: Warehouse, args: Namespace) -> object:
 
 @_job("layouts", _option("table", "the table to look into", choices=list(TABLES)), *_RANGE)
 def _layouts(warehouse: Warehouse, args: Namespace) -> object:
-    """Show a table's layouts, and the columns that are defaulted, renamed, converted or dropped."""
+    """Show a table's layouts, and the columns that cannot be taken as they are stored."""
     found = warehouse.evolving(args.table).adaptations(DateRange(args.first, args.last))
     return "\n".join(map(str, found))
 
@@ -218,6 +233,15 @@ def _track_changes(warehouse: Warehouse, args: Namespace) -> object:
     return warehouse.track_changes(args.first).folder
 
 
+@_job("capture-changes", _date_option("--first", "for a new feed: its first day", default=date.min))
+def _capture_changes(warehouse: Warehouse, args: Namespace) -> object:
+    """Tell that feed what other programs have changed, and count those lines per date."""
+    weight = F.col(WEIGHT)
+    added, taken_back = sum_where(weight > 0, WEIGHT), -sum_where(weight < 0, WEIGHT)
+    per_date = warehouse.capture_changes(args.first).groupBy("date")
+    return per_date.agg(added.alias("added"), taken_back.alias("taken_back")).orderBy("date")
+
+
 @_job("record-versions", _date_option("--received-from", "skip deliveries that arrived earlier"))
 def _record_versions(warehouse: Warehouse, args: Namespace) -> object:
     """Add the deliveries to the history of order versions."""

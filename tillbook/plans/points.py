@@ -21,7 +21,7 @@ from tillbook.plans.pages import fetch_log, fetched_lines, replay_fetches
 from tillbook.schemas import POINT_TRANSACTIONS
 from tillbook.scratch import materialize
 from tillbook.sinks.feed import WEIGHT, difference
-from tillbook.sources.warehouse import DECLARED, Warehouse
+from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def refresh_point_days(
     A complete fetch without orders empties the day. All other points and days stay as they are.
     Only dates on which something differs are rewritten, so a second run writes nothing.
     """
-    table = target.foreign_table(POINT_LINES, DECLARED[POINT_LINES])
+    table = target.foreign_table(POINT_LINES, target.declared[POINT_LINES])
     table.prepare()
     replay_fetches(target, pages)
     days = fetched_lines(target).partitions_of(pages)

@@ -8,7 +8,7 @@ from tillbook.operators import rollups, sales, traffic
 from tillbook.plans.summaries import OrderSummaries
 from tillbook.plans.weekly_report import WeeklyReport
 from tillbook.scratch import materialize, scratch_path
-from tillbook.sources.warehouse import DECLARED, LINES, Warehouse
+from tillbook.sources.warehouse import LINES, Warehouse
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +79,8 @@ def weekly_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_chain_basket(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The chain's average basket, net of returns, from the lines or from a catalog ``table``."""
-    if table:
-        lines = DECLARED[LINES].conform(spark.table(table), table)
-    else:
-        lines = Warehouse(spark, data_dir).lines()
+    source = Warehouse(spark, data_dir)
+    lines = source.declared[LINES].conform(spark.table(table), table) if table else source.lines()
     return traffic.chain_basket(traffic.chain_order_weeks(lines))
 
 

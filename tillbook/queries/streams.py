@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import refresh
+from tillbook.plans import maintenance, refresh
 from tillbook.scratch import scratch_path
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import LINES, Warehouse, scratch_catalog
 from tillbook.streaming.alerts import CashAlerts, PlanOverruns, SilentTills, StockoutAlerts
 from tillbook.streaming.closing import DayClosing
 from tillbook.streaming.corrections import CurrentSales
 from tillbook.streaming.orders import LateOrderWatch, OrderLineFeed
-from tillbook.streaming.sales import LiveDailySales, ProductLeaders, TradingSpells
+from tillbook.streaming.sales import LiveDailySales, LiveProductSales, ProductLeaders, TradingSpells
 
 _UNLIMITED_BYTES = 2**62
 
@@ -92,6 +92,20 @@ def stream_corrected_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tills.catch_up(changes.stream())
 
 
+def stream_purged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live product sales from the loader's table, which follow a purge that nobody told them of."""
+    with scratch_catalog(spark, in_place=True) as loader:
+        loader.import_tables(Warehouse(spark, data_dir), "loaded_lines")
+        sources = {LINES: loader.evolving("loaded_lines").sources}
+        follower = Warehouse(spark, scratch_path(spark, "warehouse"), sources=sources)
+        sales = LiveProductSales(spark, scratch_path(spark, "stream"))
+        follower.capture_changes()
+        sales.catch_up(follower.stream(LINES))
+        maintenance.purge_doubles(loader.foreign_table("loaded_lines"))
+        follower.capture_changes()
+        return sales.catch_up(follower.stream(LINES))
+
+
 def stream_day_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store day's figures at its closing, a day after its end, and what was loaded later."""
     # The files of a stored table need not lie in the order of loading, so they make one batch.

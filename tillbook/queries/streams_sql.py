@@ -1,6 +1,10 @@
 """The final results of ``tillbook.queries.streams`` in DuckDB SQL."""
 
-from tillbook.queries.loading_sql import CURRENT_ORDERS, REFRESHED_TRANSACTIONS
+from tillbook.queries.loading_sql import (
+    CURRENT_ORDERS,
+    LINES_WITHOUT_DOUBLES,
+    REFRESHED_TRANSACTIONS,
+)
 from tillbook.queries.shared_sql import (
     DAILY_CELLS,
     DEMAND,
@@ -121,6 +125,12 @@ SILENT_TILLS = f"WITH watched AS (FROM pos_transactions), {_ALERTS_ON_WATCHED_LI
 
 CORRECTED_SILENCES = f"WITH watched AS ({REFRESHED_TRANSACTIONS}), {_ALERTS_ON_WATCHED_LINES}"
 
+PURGED_PRODUCT_SALES = f"""
+SELECT date, store_name AS store, product, count(*) AS line_count,
+    sum(qty::DECIMAL(18, 2))::DOUBLE AS qty, sum(revenue::DECIMAL(18, 4))::DOUBLE AS revenue
+FROM ({LINES_WITHOUT_DOUBLES}) GROUP BY ALL
+"""
+
 CLOSED_DAYS = """
 WITH stamped AS (
     SELECT *, revenue::DECIMAL(18, 2) AS amount, date + INTERVAL 48 HOUR AS closing,

@@ -22,6 +22,12 @@ def describe_table(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
 
 
+def table_format(spark: SparkSession, name: str) -> str:
+    """A table's format in lower case, such as ``parquet`` or ``delta``. That of a view is empty."""
+    facts = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return facts.get("Provider", "").lower()
+
+
 def sql_literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

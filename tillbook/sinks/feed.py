@@ -28,10 +28,14 @@ _FIRST_ENTRY = "start"
 
 
 def difference(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The weighted rows that turn ``old`` into ``new``. Rows that both have cancel out."""
+    """The weighted rows that turn ``old``, which may have weights itself, into ``new``.
+
+    Rows that both have cancel out.
+    """
     added = new.withColumn(WEIGHT, F.lit(1))
+    copies = F.col(WEIGHT) if WEIGHT in old.columns else F.lit(1)
     return (
-        added.unionByName(old.withColumn(WEIGHT, F.lit(-1)))
+        added.unionByName(old.withColumn(WEIGHT, -copies))
         .groupBy(*new.columns)
         .agg(F.sum(WEIGHT).alias(WEIGHT))
         .filter(F.col(WEIGHT) != 0)
@@ -50,6 +54,19 @@ class ChangeFeed:
         self.folder = folder
         self.schema = StructType([*schema, *record(**{WEIGHT: LONG})])
         self._entries = f"{folder}/entries"
+        self._first_day = f"{folder}/first_day"
+
+    def has_started(self) -> bool:
+        return self.has(_FIRST_ENTRY)
+
+    def start(self, stored: DataFrame, first_day: date) -> DataFrame:
+        """Open the feed of a table with its rows from ``first_day`` on, and return that entry."""
+        files.write_text(self.spark, self._first_day, first_day.isoformat())
+        self.publish(_FIRST_ENTRY, stored.withColumn(WEIGHT, F.lit(1)))
+        return self.entry(_FIRST_ENTRY)
+
+    def followed_dates(self) -> DateRange:
+        return DateRange(date.fromisoformat(files.read_text(self.spark, self._first_day)))
 
     def has(self, entry: str) -> bool:
         return files.exists(self.spark, f"{self._entries}/{entry}")
@@ -88,20 +105,13 @@ class TrackedTable:
         self.schema = table.schema
         self.feed = feed
         self._table = table
-        self._first_day = f"{feed.folder}/first_day"
         self._journal = Journal(feed.spark, f"{feed.folder}/changes", self._publish)
 
-    @staticmethod
-    def has_started(feed: ChangeFeed) -> bool:
-        return feed.has(_FIRST_ENTRY)
-
     def start(self, first_day: date = date.min) -> None:
         """Open the feed with the stored rows. Days before ``first_day`` never appear in it."""
         self._table.prepare()
-        if not self.has_started(self.feed):
-            files.write_text(self.feed.spark, self._first_day, first_day.isoformat())
-            stored = self._table.read_range(DateRange(first_day))
-            self.feed.publish(_FIRST_ENTRY, stored.withColumn(WEIGHT, F.lit(1)))
+        if not self.feed.has_started():
+            self.feed.start(self._table.read_range(DateRange(first_day)), first_day)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -132,7 +142,6 @@ class TrackedTable:
 
     def _publish(self, new: DataFrame, scope: dict) -> int:
         dates = DateRange.from_json(scope["dates"])
-        first_day = date.fromisoformat(files.read_text(self.feed.spark, self._first_day))
         changes = difference(new, self._table.read_range(dates))
-        self.feed.publish(scope["entry"], changes.filter(DateRange(first_day).covers()))
+        self.feed.publish(scope["entry"], changes.filter(self.feed.followed_dates().covers()))
         return self._table.replace_range(new, dates)

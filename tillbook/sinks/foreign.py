@@ -14,21 +14,21 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField
+from pyspark.sql.types import MapType, StructField, StructType
 
 from tillbook.functions.calendar import ALL_DATES, DateRange
-from tillbook.schemas import DATE, SchemaError
+from tillbook.schemas import DATE, SchemaError, record
 from tillbook.scratch import staged
 from tillbook.session import session_with
-from tillbook.sinks.catalog import describe_table, sql_literal
+from tillbook.sinks.catalog import describe_table, sql_literal, table_format
 from tillbook.sinks.journal import Journal
 from tillbook.sinks.tables import ForeignTableError
-from tillbook.sources.evolving import Declared, converted, quoted
+from tillbook.sources.evolving import Declared, converted, inputs_of, quoted
 from tillbook.sources.parquet import MissingTableError
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,8 @@ class ForeignTable:
 
     With ``declared``, rows are read and given under those columns, whatever the table calls them
     and however it types them. Its other columns are filled by the SQL expressions in ``computed``,
-    or else left null. Every change can be repeated, also after a stop.
+    or else left null; one from which a declared column is derived needs such an expression. Every
+    change can be repeated, also after a stop.
     """
 
     def __init__(
@@ -105,9 +106,9 @@ class ForeignTable:
         self._in_place = in_place
         self._computed = computed or {}
         self.schema = self._declared.schema
-        facts = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        self._format = facts.get("Provider", "").lower()
-        self._files = _FileRewrite(spark, name) if self._format in FILE_FORMATS else None
+        self._day = self._stored_as(record(date=DATE))["date"]
+        self._format = table_format(spark, name)
+        self._files = _FileRewrite(spark, name, self._day) if self._format in FILE_FORMATS else None
 
     def read(self) -> DataFrame:
         return self.read_range(ALL_DATES)
@@ -175,8 +176,7 @@ class ForeignTable:
         self.prepare()
         dates = DateRange.found_in(keys)
         seen = _Seen.of(self._stored_within(dates))
-        known = self._declared.match(self._stored_schema, self.name)
-        parts = (converted(known[c.name], c.dataType, self.name).alias(c.name) for c in keys.schema)
+        parts = (value.alias(name) for name, value in self._stored_as(keys.schema).items())
         slices = keys.select(F.struct(*keys.columns).alias("slice"))
         is_inside = F.struct(*parts) == slices["slice"]
         kept = self._stored_within(dates).join(slices, is_inside, "left_anti")
@@ -184,14 +184,18 @@ class ForeignTable:
         return self._overwrite(kept.union(new), dates, seen)
 
     def _stored_within(self, dates: DateRange) -> DataFrame:
-        stored = _fresh(self.spark, self.name)
-        return stored.filter(_is_within(stored, dates))
+        return _fresh(self.spark, self.name).filter(_is_within(self._day, dates))
+
+    def _stored_as(self, wanted: StructType) -> dict[str, Column]:
+        """Some of the declared columns in terms of the table's own."""
+        stored = self.spark.table(self.name)
+        return replace(self._declared, schema=wanted).columns(stored, self.name)
 
     def _overwrite(
         self, fitted: DataFrame, dates: DateRange, seen: _Seen | None = None
     ) -> Replaced:
         """If the rows were made from those ``seen`` in the range, it must still hold just those."""
-        in_range = _is_within(fitted, dates)
+        in_range = _is_within(self._day, dates)
         with staged(self.spark, fitted.filter(in_range)) as new:
             old = _Seen.of(self._stored_within(dates))
             if seen not in (None, old):
@@ -212,12 +216,15 @@ class ForeignTable:
         stored = self._declared.match(self._stored_schema, self.name)
         given = self._declared.conform(rows, f"What is to be written to {self.name}")
         known_as = {column.name: name for name, column in stored.items()}
+        formulas = self._declared.adaptation(self._stored_schema, self.name).derived.values()
 
         def value(column: StructField) -> Column:
             if column.name in known_as:
                 return converted(given.schema[known_as[column.name]], column.dataType, self.name)
             if column.name in self._computed:
                 return F.expr(self._computed[column.name]).cast(column.dataType)
+            if column.name.lower() in inputs_of(*formulas):
+                raise SchemaError(f"{self.name} is read through {column.name}; give its formula")
             if self._files and column.name in self._files.partition_columns:
                 raise SchemaError(f"{self.name} is partitioned by {column.name}; give its formula")
             return F.lit(None).cast(column.dataType)
@@ -232,9 +239,7 @@ def _fresh(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _is_within(rows: DataFrame, dates: DateRange) -> Column:
-    (stored,) = rows.select("date").schema
-    day = converted(stored, DATE, "The table")
+def _is_within(day: Column, dates: DateRange) -> Column:
     return day.isNotNull() & dates.covers(day)
 
 
@@ -250,11 +255,12 @@ def _within_length(value: Column, column: StructField) -> Column:
 class _FileRewrite:
     """Rewrites the partitions of a table of plain files that a date range has, or gets, rows in."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, day: Column) -> None:
         details = describe_table(spark, name)
         parts = (details["catalog_name"], *details["namespace"], details["table_name"])
         options = {k.lower(): v.lower() for k, v in details.get("storage_properties", {}).items()}
         self._spark = spark
+        self._day = day
         self._name = ".".join(map(quoted, parts))
         self.partition_columns = details.get("partition_columns", [])
         # The table's own option beats the session's, and with this one every overwrite is total.
@@ -265,7 +271,7 @@ class _FileRewrite:
 
     def replace(self, new: DataFrame, dates: DateRange, revised: _Seen | None) -> None:
         stored = _fresh(self._spark, self._name)
-        in_range = _is_within(stored, dates)
+        in_range = _is_within(self._day, dates)
         # There are no more of these than the table has partitions, which Spark lists as well.
         touched = stored.filter(in_range).union(new).agg(F.collect_set(self._partition()))
         scope = {"dates": dates.as_json(), "partitions": touched.first()[0]}
@@ -289,7 +295,7 @@ class _FileRewrite:
         """
 
         def added_since(set_down: DataFrame, scope: dict) -> DataFrame:
-            is_replaced = _is_within(set_down, DateRange.from_json(scope["dates"]))
+            is_replaced = _is_within(self._day, DateRange.from_json(scope["dates"]))
             if "revised_files" in scope:
                 is_replaced &= F.input_file_name().isin(scope["revised_files"])
             # Spark cannot compare maps, but it can compare their entries.

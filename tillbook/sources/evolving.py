@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
@@ -35,6 +35,7 @@ TABLE_PREFIX = "table:"
 _WRITING_JOB = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*\Z")
 _PARTITION_FOLDERS = re.compile(r"((?:/[^/=]+=[^/]*)*)/[^/]*\Z")
 _DAY_FOLDER = re.compile(r"date=(\d{4}-\d\d-\d\d)")
+_FORMULA_INPUT = re.compile(r"\{([^\W\d][^{}]*)\}")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -45,40 +46,69 @@ def quoted(name: str) -> str:
 
 def converted(stored: StructField, wanted: DataType, source: str) -> Column:
     """A column in another type. A value that the type cannot hold fails the job, never is null."""
-    value = F.col(quoted(stored.name))
-    if stored.dataType.simpleString() == wanted.simpleString():
+    return _cast(F.col(quoted(stored.name)), stored.dataType, wanted, f"{source}: {stored.name}")
+
+
+def _cast(value: Column, kind: DataType, wanted: DataType, label: str) -> Column:
+    if kind.simpleString() == wanted.simpleString():
         return value
     result = value.try_cast(wanted)
     is_lost = value.isNotNull() & result.isNull()
-    if isinstance(stored.dataType, FractionalType) and isinstance(wanted, IntegralType):
+    if isinstance(kind, FractionalType) and isinstance(wanted, IntegralType):
         is_lost |= result != value
-    fault = F.lit(f"{source}: {stored.name} holds a value that is no {wanted.simpleString()}: ")
+    fault = F.lit(f"{label} holds a value that is no {wanted.simpleString()}: ")
     return F.when(is_lost, F.raise_error(F.concat(fault, value.cast("string")))).otherwise(result)
 
 
+def inputs_of(*formulas: str) -> set[str]:
+    """The stored columns that formulas name, in lower case."""
+    return {name.lower() for formula in formulas for name in _FORMULA_INPUT.findall(formula)}
+
+
+def _derived(rows: DataFrame, formula: str, wanted: DataType, source: str) -> Column:
+    value = F.expr(_FORMULA_INPUT.sub(lambda name: quoted(name[1]), formula))
+    return _cast(value, rows.select(value).schema[0].dataType, wanted, f"{source}: {formula}")
+
+
 @dataclass(frozen=True)
 class Adaptation:
     """How the rows of one catalog table, or of the files with equal columns, have to be read."""
 
     source: str
-    # The value of each absent column, the stored name of each renamed one, and the stored type of
-    # each converted one.
+    # The value of each absent column, the stored name of each renamed one, the stored type of each
+    # converted one, and the formula of each derived one.
     defaulted: dict[str, object]
     renamed: dict[str, str]
     converted: dict[str, str]
+    derived: dict[str, str]
     dropped: list[str]
 
     def __bool__(self) -> bool:
-        return any((self.defaulted, self.renamed, self.converted, self.dropped))
+        return any((self.defaulted, self.renamed, self.converted, self.derived, self.dropped))
 
 
 @dataclass(frozen=True)
 class Declared:
-    """The columns that a table should have, what stands in for absent ones, and their old names."""
+    """The columns that a table should have, and what stands in for one that a layout lacks.
+
+    That is a column with one of its former names, or else the first of its formulas whose inputs
+    the layout has, or else its default. A formula is SQL that names stored columns in braces, such
+    as ``{kopecks} / 100``.
+    """
 
     schema: StructType
     defaults: Mapping[str, bool | float | str] = field(default_factory=dict)
     former_names: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    formulas: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def with_formula(self, name: str, formula: str) -> Declared:
+        """One more way to get a column. A formula that only names a column gives a former name."""
+        if name not in self.schema.names:
+            raise ValueError(f"There is no column called {name}")
+        alone = _FORMULA_INPUT.fullmatch(formula.strip())
+        kind, way = ("former_names", alone[1]) if alone else ("formulas", formula)
+        ways = getattr(self, kind)
+        return replace(self, **{kind: {**ways, name: (*ways.get(name, ()), way)}})
 
     def match(self, found: StructType, source: str) -> dict[str, StructField]:
         """The stored column behind each declared one. Names match in any case, today's first."""
@@ -89,35 +119,56 @@ class Declared:
             for known_as in reversed((name, *self.former_names.get(name, ())))
             if known_as.lower() in stored
         }
-        if absent := [name for name in self.schema.names if name not in {*matches, *self.defaults}]:
+        at_hand = {*matches, *self._formulas_for(found, matches), *self.defaults}
+        if absent := [name for name in self.schema.names if name not in at_hand]:
             raise SchemaError(f"{source} lacks {', '.join(absent)}, for which there is no default")
         return matches
 
+    def _formulas_for(self, found: StructType, matches: Collection[str]) -> dict[str, str]:
+        stored = {name.lower() for name in found.names}
+        return {
+            name: formula
+            for name in self.schema.names
+            for formula in reversed(self.formulas.get(name, ()))
+            if name not in matches and inputs_of(formula) <= stored
+        }
+
     def adaptation(self, found: StructType, source: str) -> Adaptation:
         matches = self.match(found, source)
         types = {name: column.dataType.simpleString() for name, column in matches.items()}
         wanted = {column.name: column.dataType.simpleString() for column in self.schema}
+        derived = self._formulas_for(found, matches)
+        used = inputs_of(*derived.values()) | {column.name.lower() for column in matches.values()}
         return Adaptation(
             source,
-            {name: self.defaults[name] for name in self.schema.names if name not in matches},
+            {name: self.defaults[name] for name in wanted if name not in {*matches, *derived}},
             {name: column.name for name, column in matches.items() if column.name != name},
             {name: kind for name, kind in types.items() if kind != wanted[name]},
-            [column.name for column in found if column not in matches.values()],
+            derived,
+            [name for name in found.names if name.lower() not in used],
         )
 
-    def conform(self, rows: DataFrame, source: str, dates: DateRange = ALL_DATES) -> DataFrame:
-        """The rows within ``dates``, under the declared columns. A stored null stays null."""
+    def columns(self, rows: DataFrame, source: str) -> dict[str, Column]:
+        """Each declared column in terms of those that ``rows`` have."""
         matches = self.match(rows.schema, source)
+        formulas = self._formulas_for(rows.schema, matches)
 
         def column(wanted: StructField) -> Column:
             if wanted.name in matches:
                 return converted(matches[wanted.name], wanted.dataType, source)
+            if wanted.name in formulas:
+                return _derived(rows, formulas[wanted.name], wanted.dataType, source)
             return F.lit(self.defaults[wanted.name]).cast(wanted.dataType)
 
-        columns = [column(wanted).alias(wanted.name) for wanted in self.schema]
+        return {wanted.name: column(wanted) for wanted in self.schema}
+
+    def conform(self, rows: DataFrame, source: str, dates: DateRange = ALL_DATES) -> DataFrame:
+        """The rows within ``dates``, under the declared columns. A stored null stays null."""
+        day = self.match(rows.schema, source).get("date")
         try:
-            if dates != ALL_DATES and matches["date"].dataType == TEXT:
-                rows = _within_as_text(rows, matches["date"].name, dates)
+            columns = [value.alias(name) for name, value in self.columns(rows, source).items()]
+            if dates != ALL_DATES and day and day.dataType == TEXT:
+                rows = _within_as_text(rows, day.name, dates)
             result = rows.select(*columns)
         except (AnalysisException, SparkRuntimeException) as error:
             raise SchemaError(f"{source}: {error.getMessage()}") from error
@@ -183,6 +234,17 @@ class EvolvingTable:
         """The rows within ``dates``. Raises ``SchemaError`` if a needed column is absent."""
         return self._united(self._layouts(dates), dates)
 
+    def parts(self, dates: DateRange = ALL_DATES) -> list[tuple[str, DataFrame]]:
+        """The same rows layout by layout, each with its catalog source or a name for its files."""
+        layouts = self._layouts(dates)
+        return [(source, self.declared.conform(rows, source, dates)) for source, rows in layouts]
+
+    def refresh(self) -> None:
+        """Let Spark forget the files that it has seen in the catalog tables."""
+        for source in self.sources:
+            if source.startswith(TABLE_PREFIX) and self._exists(source):
+                self.spark.catalog.refreshTable(source.removeprefix(TABLE_PREFIX))
+
     def is_all_files(self) -> bool:
         return not any(source.startswith(TABLE_PREFIX) for source in self.sources)
 
@@ -204,7 +266,7 @@ class EvolvingTable:
         return Arrivals(reduce(DataFrame.union, paths), self.declared.schema.names, rows_of)
 
     def adaptations(self, dates: DateRange = ALL_DATES) -> list[Adaptation]:
-        """For each layout found, the columns that are defaulted, renamed, converted or dropped."""
+        """For each layout found, the columns that cannot be taken as they are stored."""
         layouts = self._layouts(dates)
         return [self.declared.adaptation(rows.schema, source) for source, rows in layouts]
 

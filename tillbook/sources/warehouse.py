@@ -16,6 +16,7 @@ from tillbook.functions.calendar import ALL_DATES, DAY, MONTH, DateRange, latest
 from tillbook.schemas import LINE_DEFAULTS, LINE_FORMER_NAMES, TABLES, TRANSACTIONS, SchemaError
 from tillbook.scratch import scratch_path
 from tillbook.session import run_together
+from tillbook.sinks.capture import ChangeCapture
 from tillbook.sinks.catalog import CatalogTable, sql_literal
 from tillbook.sinks.feed import ChangeFeed, TrackedTable
 from tillbook.sinks.foreign import ForeignTable
@@ -62,10 +63,12 @@ class Warehouse:
     itself. A table that lies elsewhere, or in several places, is given its ``sources``: paths, and
     catalog names as ``table:<name>``.
 
-    Any layout can be read, and lines may lack the columns that have a default. Jobs change the
-    tables that a job or ``import_tables`` created, which are partitioned as in ``LAYOUTS``. With
-    ``in_place`` they also change the dated catalog tables of other programs; ``computed`` has SQL
-    expressions for the columns that only those have.
+    Any layout can be read, and lines may lack the columns that have a default. For other absent
+    columns, ``formulas`` lists under ``<table>.<column>`` how to get them; see ``Declared``.
+
+    Jobs change the tables that a job or ``import_tables`` created, which are partitioned as in
+    ``LAYOUTS``. With ``in_place`` they also change the dated catalog tables of other programs;
+    ``computed`` has SQL expressions for the columns that only those have.
     """
 
     def __new__(cls, spark: SparkSession, folder: str | Warehouse, **options: object) -> Warehouse:
@@ -79,18 +82,25 @@ class Warehouse:
         folder: str | Warehouse,
         *,
         sources: Mapping[str, Sequence[str]] | None = None,
+        formulas: Mapping[str, Sequence[str]] | None = None,
         in_place: bool = False,
         computed: Mapping[str, str] | None = None,
     ) -> None:
         if folder is self:
             return
-        if unknown := set(sources or ()) - set(TABLES):
+        named = {*(sources or ()), *(column.partition(".")[0] for column in formulas or ())}
+        if unknown := named - set(TABLES):
             raise ValueError(f"There is no table called {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._sources = sources or {}
         self._in_place = in_place
         self._computed = computed
+        self.declared = dict(DECLARED)
+        for column, ways in (formulas or {}).items():
+            table, _, name = column.partition(".")
+            for formula in ways:
+                self.declared[table] = self.declared[table].with_formula(name, formula)
 
     @property
     def location(self) -> str:
@@ -103,7 +113,7 @@ class Warehouse:
     def evolving(self, name: str) -> EvolvingTable:
         """A table as all its sources, in whatever layouts they have."""
         sources = self._sources.get(name) or [self._usual_source(name)]
-        return EvolvingTable(self.spark, DECLARED[name], sources)
+        return EvolvingTable(self.spark, self.declared[name], sources)
 
     def has(self, name: str) -> bool:
         return self.evolving(name).exists()
@@ -115,8 +125,8 @@ class Warehouse:
             return table.read_range(dates) if is_pruned else table.read().filter(dates.covers())
         evolving = self.evolving(name)
         is_usual = evolving.sources == [self.path(name)]
-        # With no defaults to fill in and no days to skip, the files need not be looked into first.
-        if is_usual and dates == ALL_DATES and not evolving.declared.defaults:
+        # With no columns to fill in and no days to skip, the files need not be looked into first.
+        if is_usual and dates == ALL_DATES and evolving.declared == Declared(TABLES[name]):
             return read_parquet(self.spark, self.path(name), TABLES[name])
         return evolving.read(dates)
 
@@ -152,8 +162,9 @@ class Warehouse:
     ) -> DataFrame:
         """A table as a stream of its files, present and future, in batches of bounded size.
 
-        After ``track_changes`` the lines come from their feed, with a weight. Any other table that
-        jobs rewrite is refused, unless the stream will catch up ``once`` and never be resumed.
+        After ``track_changes`` or ``capture_changes`` the lines come from their feed, with a
+        weight. Any other table that jobs rewrite is refused, unless the stream will catch up
+        ``once`` and never be resumed.
         """
         if not once and self._is_tracked(name):
             return self.line_changes().stream(batch_bytes)
@@ -162,11 +173,12 @@ class Warehouse:
                 f"A refresh rewrites the files of {name} in {self.folder}, and a stream would count"
                 " their rows again. Track the table's changes first, or follow a stream of orders."
             )
-        source, declared = self._only_source(name), DECLARED[name]
+        source, declared = self._only_source(name), self.declared[name]
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         if source.startswith(TABLE_PREFIX):
             return declared.conform(reader.table(source.removeprefix(TABLE_PREFIX)), source)
-        if declared.former_names and any(one.renamed for one in self.evolving(name).adaptations()):
+        may_differ = declared.former_names or declared.formulas
+        if may_differ and any(a.renamed or a.derived for a in self.evolving(name).adaptations()):
             raise SchemaError(f"A stream cannot rename the columns of {source}. Import it first.")
         reader = reader.schema(declared.schema_with_defaults())
         return reader.parquet(stream_pattern(self.spark, source)).select(*declared.schema.names)
@@ -182,7 +194,7 @@ class Warehouse:
         """One of the tables in ``LAYOUTS``, for writing."""
         is_foreign = name in self._sources or self._in_place and not self._own(name)
         if is_foreign and LAYOUTS[name].period and self.has(name):
-            table = self.foreign_table(name, DECLARED[name])
+            table = self.foreign_table(name, self.declared[name])
         else:
             table = self.own_table(name)
         return TrackedTable(table, self.line_changes()) if self._is_tracked(name) else table
@@ -215,6 +227,13 @@ class Warehouse:
             TrackedTable(self.table(LINES), self.line_changes()).start(first_day)
         return self.line_changes()
 
+    def capture_changes(self, first_day: date = date.min) -> DataFrame:
+        """Tell that feed what other programs have changed in the lines, and return those changes.
+
+        The lines are only read, wherever they lie. Without a feed, one starts at ``first_day``.
+        """
+        return ChangeCapture(self.evolving(LINES), self.line_changes()).run(first_day)
+
     def import_tables(self, source: Warehouse, *names: str) -> dict[str, int]:
         """Copy those of the tables that ``source`` has, partitioned for writing; count the rows."""
         present = [name for name in names if source.has(name)]
@@ -253,7 +272,7 @@ class Warehouse:
         return name in LAYOUTS and bool(self._in_place or self._own(name))
 
     def _is_tracked(self, name: str) -> bool:
-        return name == LINES and TrackedTable.has_started(self.line_changes())
+        return name == LINES and self.line_changes().has_started()
 
     def _create(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(self.path(name))
