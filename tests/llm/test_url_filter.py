@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -76,7 +77,11 @@ def test_the_first_matching_rule_is_found(rules, texts):
         next((n for n, regex in enumerate(regexes) if re.fullmatch(regex, text, re.DOTALL)), -1)
         for text in texts
     ]
-    assert Automaton.of(patterns).first_matches(pa.array(texts, pa.string())).tolist() == expected
+    automaton = Automaton.of(patterns)
+    # No text, the longest few, and all texts are read alone.
+    for fewest_words in (0, 4, 2**16):
+        with patch.object(url_filter, "_FEWEST_WORDS", fewest_words):
+            assert automaton.first_matches(pa.array(texts, pa.string())).tolist() == expected
 
 
 def test_bits_carry_across_words_but_not_from_one_rule_to_the_next():

@@ -50,6 +50,8 @@ _UNRESERVED = {f"%{ord(c):02X}": c for c in string.ascii_letters + string.digits
 # An address without any of this is canonical already.
 _IRREGULAR = r"^[^/]*([@:[:^ascii:]]|\.(/|$))|%|\.\.|//|/\.(/|$)"
 _WORDS_AT_ONCE = 2**16
+# With fewer words in a step, calling NumPy takes longer than the step itself.
+_FEWEST_WORDS = 2**8
 _ONE, _TOP_BIT = np.uint64(1), np.uint64(63)
 
 
@@ -186,14 +188,30 @@ class Automaton(NamedTuple):
     def _run(self, classes: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The final states of texts, which take each step together. The longest must come first."""
         states = np.tile(self.starts, (len(offsets), 1))
-        for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        together = lengths[_FEWEST_WORDS // len(self.starts) :].max(initial=0)
+        for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(together))):
             now, read = states[:unfinished], classes[offsets[:unfinished] + step]
             shifted = now << _ONE
             shifted[:, 1:] |= now[:, :-1] >> _TOP_BIT
             now &= self.stays[read]
             now |= shifted & self.enters[read]
+        for row in np.flatnonzero(lengths > together):
+            rest = classes[offsets[row] + together : offsets[row] + lengths[row]]
+            states[row] = self._run_alone(states[row], rest.tolist())
         return states
 
+    def _run_alone(self, state: np.ndarray, classes: list[int]) -> np.ndarray:
+        """The same steps for a text that outlasts the others, with all words as one integer."""
+
+        def joined(words: np.ndarray) -> int:
+            return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
+        masks = {c: (joined(self.enters[c]), joined(self.stays[c])) for c in set(classes)}
+        now = joined(state)
+        for enters, stays in map(masks.get, classes):
+            now = (now << 1) & enters | now & stays
+        return np.frombuffer(now.to_bytes(state.nbytes, "little"), "<u8")
+
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:
         accepted = states & self.accepting
         word = (accepted != 0).argmax(axis=1)
