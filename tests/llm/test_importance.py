@@ -1,12 +1,15 @@
 """Prefix CRCs against zlib, and the draw against hashing every n-gram by itself."""
 
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from math import floor, log
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -14,8 +17,8 @@ from hypothesis import strategies as st
 
 from tests.builders import tuples
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose
-from tillbook.llm import queries
-from tillbook.llm.importance import Resampling, bucket_gains, draw_scores, resample
+from tillbook.llm import importance, queries
+from tillbook.llm.importance import Resampling, bucket_gains, draw_scores, hashed_runs, resample
 from tillbook.llm.prefix_crc import PrefixCrc
 
 SHOWN = ("doc_id", "n_features", "weight", "score", "rank")
@@ -39,6 +42,33 @@ def test_long_parts_are_shifted_digit_by_digit():
     assert_as_zlib(text, [0, 1, 64, 127, 128, 4096, 4097, 2**18 + 1, 2**20])
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.text("aB é,", max_size=20), max_size=5), st.integers(1, 5))
+def test_every_run_is_hashed_once_wherever_the_blocks_end(texts, words_at_once):
+    chosen, found, expected = Resampling(longest_run=3), Counter(), Counter()
+    with patch.object(importance, "_WORDS_AT_ONCE", words_at_once):
+        for size, buckets, counts in hashed_runs(pa.array(texts, pa.string()), PrefixCrc(), chosen):
+            rows = np.repeat(np.arange(len(texts)), counts)
+            found.update((row, size, bucket) for row, bucket in zip(rows, buckets, strict=True))
+    for row, text in enumerate(texts):
+        words = text.lower().replace(",", " ").split()
+        for size in (1, 2, 3):
+            runs = (" ".join(words[i : i + size]) for i in range(len(words) - size + 1))
+            expected.update((row, size, crc32(run.encode()) % chosen.buckets) for run in runs)
+    assert found == expected
+
+
+def test_a_very_long_text_needs_only_a_few_times_its_size():
+    texts = pa.array(["a bc " * 2**21])
+    tracemalloc.start()
+    try:
+        runs = sum(len(buckets) for _, buckets, _ in hashed_runs(texts, PrefixCrc(), Resampling()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert runs == 2**23 - 1 and peak < 10 * texts.nbytes
+
+
 def plainly_drawn(rows, targets, chosen):
     def words(text):
         return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())

@@ -30,11 +30,11 @@ from tillbook.scratch import release
 
 MAX_BUCKETS = 2**22
 
+_WORDS_AT_ONCE = 2**17
 _SPACE = ord(" ")
 # Words are made of digits, letters and all that is not ASCII. Every other byte separates them.
-_NORMAL_BYTES = np.array(
-    [b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else _SPACE for b in range(256)],
-    np.uint8,
+_NORMAL_BYTES = bytes(
+    b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else _SPACE for b in range(256)
 )
 
 
@@ -56,7 +56,8 @@ class Resampling:
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each followed by one space, and how many come before each text."""
     data, bounds = raw_bytes(texts)
-    data = np.insert(_NORMAL_BYTES.take(data), bounds[1:], _SPACE)
+    data = np.frombuffer(data.tobytes().translate(_NORMAL_BYTES), np.uint8)
+    data = np.insert(data, bounds[1:], _SPACE)
     in_word = data != _SPACE
     ends_word = np.append(False, in_word[:-1] & ~in_word[1:])[: len(data)]
     words_before = np.searchsorted(np.flatnonzero(ends_word), bounds + np.arange(len(bounds)))
@@ -65,24 +66,32 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hashed_runs(
     texts: pa.Array, crc: PrefixCrc, settings: Resampling
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1: the buckets of all such runs of words, and how many each text has."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All runs of words, in lots of: their length, their buckets, and how many each text has.
+
+    A lot has the runs that begin in one block of words, so it stays small however long a text is.
+    """
     data, words_before = _normalised(texts)
-    running, word_counts = crc.running(data), np.diff(words_before)
-    ends = np.flatnonzero(data == _SPACE)
-    starts = np.append(0, ends + 1)
-    words_left = np.repeat(words_before[1:], word_counts) - np.arange(len(ends))
-    for length in range(1, settings.longest_run + 1):
-        first = np.flatnonzero(words_left >= length)
-        hashes = crc.between(running, starts[first], ends[first + (length - 1)])
-        yield hashes % np.uint32(settings.buckets), (word_counts - length + 1).clip(0)
+    spaces = np.flatnonzero(data == _SPACE)
+    for block in range(0, len(spaces), _WORDS_AT_ONCE):
+        offset = spaces[block - 1] + 1 if block else 0
+        # The block's last runs end in the words after it.
+        ends = spaces[block : block + _WORDS_AT_ONCE + settings.longest_run - 1] - offset
+        starts, running = np.append(0, ends + 1), crc.running(data[offset : offset + ends[-1]])
+        bounds = words_before - block
+        inside = bounds.clip(0, _WORDS_AT_ONCE)
+        words_left = np.repeat(bounds[1:], np.diff(inside)) - np.arange(inside[-1])
+        for length in range(1, settings.longest_run + 1):
+            first = np.flatnonzero(words_left >= length)
+            hashes = crc.between(running, starts[first], ends[first + (length - 1)])
+            yield length, hashes % np.uint32(settings.buckets), np.diff(first.searchsorted(inside))
 
 
 def _tally(batches: Iterator[pa.RecordBatch], settings: Resampling) -> Iterator[pa.RecordBatch]:
     crc, counts = PrefixCrc(), np.zeros(settings.buckets, np.int64)
     for batch in batches:
         for rows in slices(batch["data"]):
-            for buckets, _ in hashed_runs(batch["data"][rows], crc, settings):
+            for _, buckets, _ in hashed_runs(batch["data"][rows], crc, settings):
                 counts += np.bincount(buckets, minlength=settings.buckets)
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -110,12 +119,13 @@ def bucket_gains(
 
 
 def _weights(texts: pa.Array, gains: np.ndarray, crc: PrefixCrc, settings: Resampling) -> pa.Array:
-    totals, counts = np.zeros(len(texts), np.int64), []
-    for buckets, per_text in hashed_runs(texts, crc, settings):
+    totals = np.zeros(len(texts), np.int64)
+    counts = np.zeros((settings.longest_run, len(texts)), np.int64)
+    for length, buckets, per_text in hashed_runs(texts, crc, settings):
         so_far = np.append(0, gains.take(buckets).cumsum(dtype=np.int64))
         totals += np.diff(so_far[per_text.cumsum()], prepend=0)
-        counts.append(per_text)
-    features = sum(counts)
+        counts[length - 1] += per_text
+    features = counts.sum(axis=0)
     return struct_array(n_words=counts[0], n_features=features, weight=totals // features.clip(1))
 
 
