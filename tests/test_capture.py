@@ -85,6 +85,21 @@ def test_only_new_files_are_opened_even_under_an_old_name(spark, tmp_path):
     assert captured(follower) == [(2, -1)]
 
 
+def test_a_file_that_is_rewritten_while_the_files_are_listed_is_not_missed(spark, tmp_path):
+    path, patterns = tmp_path / "export.parquet", capture._patterns
+    follower = Warehouse(spark, str(tmp_path / "own"), sources={LINES: [str(path)]})
+    pq.write_table(arrow_table(LINES, []), path)
+    assert captured(follower) == []
+
+    def overtaken(addresses):
+        if not pq.read_metadata(path).num_rows:
+            pq.write_table(arrow_table(LINES, [sale(2, 2)]), path)
+        return patterns(addresses)
+
+    with patch.object(capture, "_patterns", overtaken):
+        assert captured(follower) == [(2, 1)]
+
+
 def test_a_change_is_published_once_across_stops_and_beside_own_refreshes(spark, catalog):
     name, theirs = catalog.full_name(LINES), Warehouse(spark, catalog.folder, in_place=True)
     lines_frame(spark, [sale(1, 1), sale(2, 2)]).write.saveAsTable(name)

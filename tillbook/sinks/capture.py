@@ -88,8 +88,8 @@ class ChangeCapture:
 
         A feed that has not started yet starts with all rows from ``first_day`` on.
         """
-        self._table.refresh()
         if not self._feed.has_started():
+            self._table.refresh()
             dated = self._table.read(DateRange(first_day)).dropna(subset=["date"])
             return self._feed.start(dated, first_day)
 
@@ -101,12 +101,18 @@ class ChangeCapture:
         self._feed.publish(entry, difference(self._table.read(days), self._published(days)))
         return self._feed.entry(entry)
 
-    def _differing_days(self) -> DateRange:
+    def _parts(self) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The table's rows and, negated, the feed's: those in plain files, and the others."""
+        self._table.refresh()
         in_files, scanned = [self._feed.read().withColumn(WEIGHT, -F.col(WEIGHT))], []
         for source, rows in self._table.parts(self._feed.followed_dates()):
             weighted = rows.withColumn(WEIGHT, F.lit(1))
             (in_files if self._is_plain(source) else scanned).append(weighted)
-        self._digest_new_files(in_files)
+        return in_files, scanned
+
+    def _differing_days(self) -> DateRange:
+        in_files, scanned = self._parts()
+        self._digest_new_files([address for part in in_files for address in part.inputFiles()])
         known = self._known.read_or_empty().drop(*_VERSION)
         totals = reduce(DataFrame.union, map(_digests, scanned), known).groupBy("date")
         differs = F.greatest(*(F.sum(name) != 0 for name in _SUMS)).alias("differs")
@@ -116,18 +122,20 @@ class ChangeCapture:
         name = source.removeprefix(TABLE_PREFIX)
         return name == source or table_format(self._spark, name) in _PLAIN_FORMATS
 
-    def _digest_new_files(self, parts: list[DataFrame]) -> None:
-        """Make the stored sums those of the files that ``parts`` now have."""
+    def _digest_new_files(self, addresses: list[str]) -> None:
+        """Make the stored sums those of these files."""
         self._known.prepare()
         known = self._known.read_or_empty()
         # Without its content, a file is not opened.
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(_patterns([address for part in parts for address in part.inputFiles()]))
+        found = reader.load(_patterns(addresses))
         tasks = self._spark.sparkContext.defaultParallelism
         with staged(self._spark, found.select(*_file_version()).coalesce(tasks)) as listed:
             (since,) = listed.join(known, _VERSION, "left_anti").agg(F.min("modified")).first()
             digests = known.join(listed, _VERSION, "left_semi")
             if since is not None:
+                # Looked up after the listing, no file is taken for older than that says it is.
+                parts, _ = self._parts()
                 # Spark tests this while it lists the files, and so skips the older ones.
                 is_recent = F.col(_MODIFIED) >= F.timestamp_micros(F.lit(since))
                 fresh = [_digests(part.filter(is_recent), *_file_version()) for part in parts]

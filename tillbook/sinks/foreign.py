@@ -160,7 +160,7 @@ class ForeignTable:
         """Make ``rows`` the whole content of a date range, also on days for which there are none.
 
         Rows outside the range are not written; stored rows outside it, or undated, stay as they
-        are. ``rows`` may be read from this table, if ``prepare`` was called first.
+        are. For rows that are made from the stored ones there is ``revise_range``.
         """
         self.prepare()
         return self._overwrite(self._as_stored(rows), dates)
