@@ -1,5 +1,6 @@
 """The order summaries and the arranged lines answer as the lines do, and refreshes keep them up."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -106,6 +107,22 @@ def test_a_store_day_lies_in_one_file_in_time_order_and_a_busy_store_in_many(arr
     assert len(shares) >= 4 and max(shares) < sum(shares) / 2
 
 
+def test_more_lines_get_more_buckets_and_a_table_keeps_its_own(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.session.ROWS_PER_TASK", 182, raising=False)
+    cores, noon = spark.sparkContext.defaultParallelism, at("2026-03-02 12:00")
+    for stores in (cores + 1, 2 * cores + 2):
+        # A line a day is 182 in half a year, so each store needs a bucket's room.
+        first = [line(noon, store_name=f"S{n}") for n in range(stores)]
+        later = lines_frame(spark, [line(noon + timedelta(days=7))])
+        with scratch_catalog(spark) as catalog:
+            ArrangedLines(catalog).replace_range(lines_frame(spark, first))
+            table = ArrangedLines(catalog)
+            table.replace_range(later, march(9, 15))
+            assert describe_table(spark, table.name)["num_buckets"] == stores
+            assert not has_shuffle(table.store_day_profiles())
+            assert tuples(table.store_day_profiles(), "line_count") == [(1,)] * (stores + 1)
+
+
 def test_a_refresh_keeps_both_tables_up_and_leaves_their_other_days_alone(spark, catalog):
     stored = [
         line("2026-03-02 10:00", 1),

@@ -287,7 +287,7 @@ def _count_orders(warehouse: Warehouse, args: Namespace) -> object:
 @_job(
     "arrange-lines",
     *_RANGE,
-    _option("--buckets", "for a new table; default: one per core", type=int),
+    _option("--buckets", "for a new table; default: by the number of lines", type=int),
     _option("--by-day", "for a new table: bucket store days, not weeks", action="store_true"),
 )
 def _arrange_lines(warehouse: Warehouse, args: Namespace) -> object:

@@ -24,21 +24,35 @@ from tillbook.functions.lines import is_sale
 from tillbook.operators import baskets, gaps, rollups
 from tillbook.operators.menu import Menu
 from tillbook.schemas import DATE, TEXT, TRANSACTIONS, record
+from tillbook.session import tasks_for
 from tillbook.sinks.catalog import describe_table
-from tillbook.sinks.tables import Layout
+from tillbook.sinks.tables import Layout, StoredTable
 from tillbook.sources.parquet import MissingTableError
 from tillbook.sources.warehouse import CatalogWarehouse
 
 _ARRANGED = StructType([*TRANSACTIONS, *record(run=record(store=TEXT, start=DATE))])
 _ORDER = ("run", "store_name", "date", "datetime")
 
+# A table that starts with fewer days gets the buckets that this many such days need.
+_PLANNED_DAYS = 182
+
+
+def _buckets_for(lines: DataFrame) -> int:
+    """So many buckets that their size, and with it a task's memory, does not follow the table's."""
+    spark = lines.sparkSession
+    count, days = lines.agg(F.count("date"), F.count_distinct("date")).first()
+    planned = max(count, count * _PLANNED_DAYS // max(days, 1))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(tasks_for(spark, planned), allowed)
+
 
 class ArrangedLines:
     """The table ``arranged_lines``. Once it exists, every refresh of the roll-ups keeps it up.
 
     ``period`` (``WEEK`` or ``DAY``) and ``buckets`` only count when the table is created. One task
-    reads a bucket, so choose several per core; the default is one. Runs of a day spread a busy
-    store seven times further, but orders, which span a week, then have to be brought together.
+    sorts a bucket, so by default their number follows the lines that are written first: one for
+    each half million, counting on half a year of them at least. Runs of a day spread a busy store
+    seven times further, but orders, which span a week, then have to be brought together.
     """
 
     NAME = "arranged_lines"
@@ -53,19 +67,22 @@ class ArrangedLines:
             details = describe_table(spark, self.name)
             period = DAY if details.get("partition_columns") == [DAY.column] else WEEK
             buckets = details.get("num_buckets")
-        layout = replace(
-            Layout.by(period),
-            sorted_by=tuple(name for name in _ORDER if name != period.column),
-            buckets=buckets or spark.sparkContext.defaultParallelism,
-        )
+        self._warehouse = warehouse
         self._period = period
-        self._table = warehouse.side_table(self.NAME, _ARRANGED, layout)
+        self._buckets = buckets
+
+    @property
+    def _table(self) -> StoredTable:
+        sorted_by = tuple(name for name in _ORDER if name != self._period.column)
+        layout = replace(Layout.by(self._period), sorted_by=sorted_by, buckets=self._buckets)
+        return self._warehouse.side_table(self.NAME, _ARRANGED, layout)
 
     def exists(self) -> bool:
         return self._table.was_created_here()
 
     def replace_range(self, lines: DataFrame, dates: DateRange = ALL_DATES) -> int:
         """Make the lines, whole and with their repeats, the content of ``dates``; count them."""
+        self._buckets = self._buckets or _buckets_for(lines.filter(dates.covers()))
         run = F.struct(text.trim("store_name").alias("store"), self._period.of().alias("start"))
         return self._table.replace_range(lines.select(*TRANSACTIONS.names, run.alias("run")), dates)
 

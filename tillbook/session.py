@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+# As many transaction lines as a task sorts or groups in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -74,6 +78,11 @@ def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
                     spark.conf.unset(key)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep all cores busy, and to give none more than ``ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
+
+
 def run_together(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
