@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, frame, line, lines_frame, march, tuples, version
 from tests.comparing import assert_same_rows, run_sql
 from tests.inbox import Inbox
+from tests.plans import executed_plans
 from tests.stops import stopped_at, stopped_while_writing
 from tillbook.functions.calendar import ALL_DATES
 from tillbook.operators import rollups
@@ -171,6 +172,28 @@ def test_a_voiding_lays_a_silence_bare_and_can_set_the_clock_back(spark, tmp_pat
     assert alerts(changed(taken_back=[*sales, meant])) == tuples(job.timers()) == []
 
 
+def test_silences_follow_a_feed_without_joins_and_leave_other_stores_as_they_were(
+    spark, tmp_path, changed
+):
+    plans = []
+
+    class Watched(SilentTills):
+        def apply(self, batch, batch_id):
+            with executed_plans(spark) as seen:
+                super().apply(batch, batch_id)
+            plans.extend(seen)
+
+    job = Watched(spark, str(tmp_path / "job"))
+    times = ("10:00", "10:45", "11:30")
+    sales = [line(f"2026-03-02 {time}", store_name=store) for store in "AB" for time in times]
+    job.catch_up(changed([*sales, line("2026-03-02 09:00", store_name="C")]))
+    alerts = job.catch_up(changed(taken_back=[sales[1]]))
+    assert tuples(alerts, "store", "status") == [("A", "resumed"), ("C", "open")]
+    timers = tuples(job.timers().selectExpr("store", "hour(due_at)"))
+    assert timers == [("A", 12), ("B", 12), ("C", 0)]
+    assert plans and not [plan for plan in plans if "Join" in plan]
+
+
 def test_wrong_lines_that_were_taken_back_leave_no_trace(spark, warehouse, awkward_dir, tmp_path):
     source = Warehouse(spark, awkward_dir)
     right = source.lines()

@@ -127,6 +127,14 @@ def silences(spells: DataFrame, pause_minutes: int, now: Column) -> DataFrame:
     )
 
 
+def silence_timers(spells: DataFrame, pause_minutes: int, now: Column) -> DataFrame:
+    """The store days whose ``silences`` have a ``due_at``. Only the latest spells can have one."""
+    is_fresh = F.col("last_at") > now - minutes(pause_minutes)
+    latest = spells.filter(is_fresh | (F.col("date") >= now.cast("date")))
+    timers = silences(latest, pause_minutes, now).select(*STORE_DAY, "due_at")
+    return timers.dropna(subset=["due_at"])
+
+
 def shows_stock(ingredient: Ingredient) -> Column:
     """The ingredient was there: some of it was sold or written off."""
     return ((F.col("qty") > 0) | ~is_fiscal()) & mentions(ingredient)

@@ -142,6 +142,10 @@ class TrackedTable:
 
     def _publish(self, new: DataFrame, scope: dict) -> int:
         dates = DateRange.from_json(scope["dates"])
-        changes = difference(new, self._table.read_range(dates))
+        old = self._table.read_range(dates)
+        # On a day without stored rows nothing can cancel out, so its rows need no comparing.
+        is_held = DateRange.found_in(old).covers()
+        fresh = new.filter(~is_held).withColumn(WEIGHT, F.lit(1))
+        changes = difference(new.filter(is_held), old).unionByName(fresh)
         self.feed.publish(scope["entry"], changes.filter(self.feed.followed_dates().covers()))
         return self._table.replace_range(new, dates)

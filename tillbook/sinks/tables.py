@@ -99,7 +99,10 @@ def write_partitioned(
     """
     written, column, many = Observation(), layout.column, layout.many_per_write
     arranged = layout.deal_out(rows).observe(
-        written, F.count("*").alias("rows"), F.collect_set(F.struct(column)).alias("values")
+        written,
+        F.count("*").alias("rows"),
+        F.count(column).alias("with_value"),
+        F.collect_set(column).alias("values"),
     )
     if layout.sorted_by:
         arranged = arranged.sortWithinPartitions(column, *layout.sorted_by)
@@ -111,7 +114,9 @@ def write_partitioned(
             writer.insertInto(target)
         else:
             writer.partitionBy(column).parquet(target)
-    return written.get["rows"], _partition_names(written.get["values"])
+    seen = written.get
+    without_value = {NULL_PARTITION} if seen["with_value"] < seen["rows"] else set()
+    return seen["rows"], {str(value) for value in seen["values"]} | without_value
 
 
 class StoredTable:

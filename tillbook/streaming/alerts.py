@@ -16,7 +16,6 @@ from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.joins import join_summary
 from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
-from tillbook.scratch import staged
 from tillbook.sources.evolving import Arrivals
 from tillbook.streaming.live_table import Handover, RunningTotals
 from tillbook.streaming.sales import TradingSpells
@@ -158,8 +157,8 @@ class SilentTills(TradingSpells):
     """An alert as soon as a store has sold nothing for ``pause_minutes``, before its next sale.
 
     A silent till sends no line, so each store day that may still change has a timer. The clock is
-    the latest sale of any store. A batch assesses the store days that it has lines for and those
-    whose timer has run out, from their spells. An alert is ``open`` until sales have ``resumed``
+    the latest sale of any store. A batch assesses the days that it has lines for and those on
+    which a timer has run out, from their spells. An alert is ``open`` until sales have ``resumed``
     or the ``day_ended``, and a late line can move, split or withdraw it.
 
     On a change feed, a sale that is taken back can lay a silence bare. If it was the latest one,
@@ -179,18 +178,18 @@ class SilentTills(TradingSpells):
         self._timers = Handover(spark, f"{folder}/timers", timer)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        time, changed = self._set_clock(batch, batch_id)
+        changed = self._update_spells(batch, batch_id)
+        time, reopened = self._set_clock(batch, batch_id)
         now, timers = F.lit(time).cast(LOCAL_TIME), self._timers.waiting(batch_id - 1)
-        due = timers.filter(F.col("due_at") <= now)
-        woken = changed.union(due.select(*STORE_DAY)).distinct()
-        stored = self._spells.read_partitions(self._spells.partitions_of(woken))
-        spells = stored.join(woken, list(STORE_DAY), "left_semi")
-        with staged(self.spark, gaps.silences(spells, self._pause_minutes, now)) as silences:
-            self._alerts.merge(silences.dropna(subset=["status"]), woken)
-            renewed = silences.select(*timers.columns).dropna(subset=["due_at"])
-            sleeping = timers.join(woken, list(STORE_DAY), "left_anti")
-            self._timers.leave(batch_id, time, sleeping.unionByName(renewed))
+        due = self._spells.partitions_of(timers.filter(F.col("due_at") <= now))
+        days = changed | reopened | due
+        spells = self._spells.read_partitions(days).dropna(subset=list(STORE_DAY))
+        alerts = gaps.silences(spells, self._pause_minutes, now).dropna(subset=["status"])
+        self._alerts.prepare()
+        self._alerts.replace(alerts, self._alerts.partitions() & days)
+        renewed = gaps.silence_timers(spells, self._pause_minutes, now)
+        sleeping = timers.filter(~F.col("date").cast("string").isin(sorted(days)))
+        self._timers.leave(batch_id, time, sleeping.unionByName(renewed))
 
     def timers(self) -> DataFrame:
         """The store days that wait for the clock, and the time ``due_at`` for which they wait."""
@@ -199,11 +198,10 @@ class SilentTills(TradingSpells):
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
 
-    def _set_clock(self, batch: DataFrame, batch_id: int) -> tuple[str | None, DataFrame]:
-        """The time after a batch, and the store days to assess whatever their timers say."""
-        changed = batch.select(*STORE_DAY)
+    def _set_clock(self, batch: DataFrame, batch_id: int) -> tuple[str | None, set[str]]:
+        """The time after a batch, and the days to assess again because the clock went back."""
         if not self._sale_times:
-            return self._timers.time_after(batch, batch_id, "last_at"), changed
+            return self._timers.time_after(batch, batch_id, "last_at"), set()
         latest = F.max("last_at")
         reading = (latest.cast("string"), latest < self._timers.clock(batch_id - 1))
         for day in sorted(self._spells.partitions(DateRange(date.min)), reverse=True):
@@ -211,8 +209,7 @@ class SilentTills(TradingSpells):
             if went_back:
                 # Earlier days had ended, and their silences were long, at the new time as well.
                 reach = timedelta(days=1, minutes=self._pause_minutes)
-                recent = self._spells.read_range(DateRange(date.fromisoformat(day) - reach))
-                return time, changed.union(recent.select(*STORE_DAY))
+                return time, self._spells.partitions(DateRange(date.fromisoformat(day) - reach))
             if time:
-                return time, changed
-        return None, changed
+                return time, set()
+        return None, set()

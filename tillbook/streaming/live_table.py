@@ -141,11 +141,19 @@ class RunningTotals(LiveTable):
         return sums.filter(F.greatest(*(F.col(name) != 0 for name in measures)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.assess(batch, self.add(batch, batch_id))
+
+    def add(self, batch: DataFrame, batch_id: int) -> set[str]:
+        """Add a condensed batch to the stored sums, unless it is in them. Returns its days."""
         days = self._totals.partitions_of(batch)
-        self._totals.revise(
-            days, lambda old: self.condense(old.unionByName(batch), batch_id), f"batch_{batch_id}"
-        )
-        self.assess(batch, days)
+
+        def added(old: DataFrame) -> DataFrame:
+            if days.isdisjoint(self._totals.partitions()):
+                return batch
+            return self.condense(old.unionByName(batch), batch_id)
+
+        self._totals.revise(days, added, f"batch_{batch_id}")
+        return days
 
     def totals(self, days: set[str] | None = None) -> DataFrame:
         """The sums of some days, or all, under the keys that have lines."""

@@ -101,7 +101,7 @@ class TradingSpells(LiveTable):
     at midnight, so that a line changes its own day only; they are joined again when read.
 
     A line that is taken back can shorten or split a spell, which the spell alone cannot tell. On a
-    change feed the job therefore also keeps ``SaleTimes``, and redoes the store days that change.
+    change feed the job therefore also keeps ``SaleTimes``, and redoes the days that change.
     """
 
     takes_back = True
@@ -135,20 +135,25 @@ class TradingSpells(LiveTable):
         return gaps.spell_pieces(batch, self._pause_minutes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._update_spells(batch, batch_id)
+
+    def _update_spells(self, batch: DataFrame, batch_id: int) -> set[str]:
+        """Bring the spells up to date with a batch, and return the days that it has lines for."""
+
         def joined(pieces: DataFrame) -> DataFrame:
             return gaps.join_spells(pieces, self._pause_minutes, gaps.STORE_DAY)
 
-        days = self._spells.partitions_of(batch)
         if not self._sale_times:
-            step = f"batch_{batch_id}"
+            days, step = self._spells.partitions_of(batch), f"batch_{batch_id}"
             self._spells.revise(days, lambda stored: joined(stored.unionByName(batch)), step)
-            return
-        self._sale_times.apply(batch, batch_id)
-        touched = batch.select(*gaps.STORE_DAY).distinct()
-        standing = join_summary(self._sale_times.totals(days), touched, gaps.STORE_DAY, "left_semi")
+            return days
+        # A day is rewritten whole in any case, so picking its changed stores would only add joins.
+        days = self._sale_times.add(batch, batch_id)
         sums = (F.sum(name).alias(name) for name in ("line_count", "kopecks"))
-        pieces = gaps.activity_buckets(standing, self._pause_minutes, *sums)
-        self._spells.merge(joined(pieces), touched)
+        pieces = gaps.activity_buckets(self._sale_times.totals(days), self._pause_minutes, *sums)
+        self._spells.prepare()
+        self._spells.replace(joined(pieces), self._spells.partitions() & days)
+        return days
 
     def read(self) -> DataFrame:
         return gaps.join_spells(self._spells.read_or_empty(), self._pause_minutes).select(
