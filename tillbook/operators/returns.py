@@ -10,29 +10,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import hundredths
+from tillbook.functions.bitmaps import bits_of, word_of
 from tillbook.functions.calendar import time_bucket
 from tillbook.functions.lines import is_sale
 from tillbook.operators.joins import join_summary, with_group_figures
 from tillbook.scratch import materialize
+from tillbook.session import ROWS_PER_TASK, tasks_for
 
 _ORDER = ("store", "datetime", "order_number", "is_return")
 _BASKET = ["store", "basket_0", "basket_1"]
 _BUCKET_MINUTES = 60
+_SIEVE_BITS = 2**24
+
+
+def _by_store_day(entries: DataFrame) -> DataFrame:
+    """Bring each store day to one task, unless one has a large part of all entries.
+
+    In that case they are left as they are, and each grouping combines them before it shuffles.
+    """
+    sizes = entries.groupBy("store", "day").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest > max(ROWS_PER_TASK, total // 100):
+        return entries
+    return entries.repartition(tasks_for(entries.sparkSession, total), "store", "day")
 
 
 def _orders(lines: DataFrame) -> DataFrame:
-    """Each order's ``kopecks``, and a 128-bit digest of its set of products and quantities."""
-    entries = lines.withColumns({"store": F.col("store_name"), "qty": hundredths(F.abs("qty"))})
-    entry = (F.col("product").isNull(), "product", "qty")
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), *entry)).alias(half) for half in _BASKET[1:]]
+    """Each order with a 128-bit digest of its set of products and quantities; returns' ``kopecks``.
+
+    The lines are shuffled once, without their products' names, and both groupings follow from that.
+    """
+    entry = (F.col("product").isNull(), "product", hundredths(F.abs("qty")))
+    halves = _BASKET[1:]
+    entries = lines.withColumn("store", F.col("store_name")).select(
+        *_ORDER,
+        F.col("datetime").cast("date").alias("day"),
+        *(F.xxhash64(F.lit(half), *entry).alias(half) for half in halves),
+        F.when(F.col("is_return"), hundredths("revenue")).alias("kopecks"),
+    )
+    kopecks = F.sum("kopecks").alias("kopecks")
     return (
-        entries.groupBy(*_ORDER, "product", "qty")
-        .agg(F.sum(hundredths("revenue")).alias("kopecks"))
-        .groupBy(*_ORDER)
-        .agg(F.sum("kopecks").alias("kopecks"), *digests)
+        _by_store_day(entries)
+        .groupBy(*_ORDER, "day", *halves)
+        .agg(kopecks)
+        .groupBy(*_ORDER, "day")
+        .agg(kopecks, *(F.bit_xor(half).alias(half) for half in halves))
+        .drop("day")
     )
 
 
+def _with_returned_basket(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The sales whose basket was ever returned in their store.
+
+    A bitmap of fixed size sifts out most others where they are. The exact join gets the rest.
+    """
+    slot = F.pmod(F.xxhash64(*_BASKET), F.lit(_SIEVE_BITS)).alias("slot")
+    sieve = returns.select(slot).groupBy(word_of("slot")).agg(bits_of("slot").alias("bits"))
+    likely = (
+        sales.select("*", slot)
+        .select("*", word_of("slot"))
+        .join(F.broadcast(sieve), "word")
+        .filter(F.getbit("bits", (F.col("slot") % 64).cast("int")) == 1)
+        .select(*sales.columns)
+    )
+    return join_summary(likely, returns.select(*_BASKET).distinct(), _BASKET, "left_semi")
+
+
+def _relevant_orders(lines: DataFrame) -> DataFrame:
+    """All returns, and the sales that one of them might reverse."""
+    returns = materialize(_orders(lines.filter("is_return")))
+    sales = _orders(lines.filter(is_sale()))
+    return returns.unionByName(materialize(_with_returned_basket(sales, returns)))
+
+
 def _with_latest_sale(orders: DataFrame) -> DataFrame:
     """The returns, each with the latest ``sale`` of its basket in its store that is not after it.
 
@@ -41,12 +91,7 @@ def _with_latest_sale(orders: DataFrame) -> DataFrame:
     """
     sale = F.when(is_sale(), F.struct("datetime", "order_number"))
     hour = [*_BASKET, "hour"]
-    returned = orders.filter("is_return").select(*_BASKET).distinct()
-    relevant = materialize(
-        join_summary(orders, returned, _BASKET, "left_semi").withColumn(
-            "hour", time_bucket("datetime", _BUCKET_MINUTES)
-        )
-    )
+    relevant = orders.withColumn("hour", time_bucket("datetime", _BUCKET_MINUTES))
     by_hour = Window.partitionBy(*_BASKET).orderBy("hour")
     earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     hours_with_returns = (
@@ -72,7 +117,7 @@ def trace_returns(lines: DataFrame) -> DataFrame:
     does. The status is ``no_sale``, ``refunded_again`` for all but a sale's first return, or
     ``matched``.
     """
-    returns = materialize(_with_latest_sale(materialize(_orders(lines))))
+    returns = materialize(_with_latest_sale(_relevant_orders(lines)))
     place = F.struct("datetime", "order_number")
     status = (
         F.when(F.col("sale").isNull(), "no_sale")
