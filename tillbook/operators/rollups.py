@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import (
     exact_sum,
+    from_hundredths,
+    from_value_units,
     hundredths,
     rounded_whole,
     to_doubles,
     truncated_whole,
     value_sum,
+    value_units,
 )
+from tillbook.functions.bitmaps import bits_of, word_of
 from tillbook.functions.calendar import WEEK, DateRange, seconds_between
 from tillbook.functions.lines import (
     CHANNELS,
@@ -29,6 +33,9 @@ from tillbook.functions.lines import (
 
 CELL_KEY = ("date", "store", "payment_type")
 
+# How many 64-bit words mark the commonest product names in a store day's set of products.
+_NAME_WORDS = 12
+
 
 def condensed_lines(lines: DataFrame) -> DataFrame:
     """One line per store, date and way of paying. It stands in for the lines in daily figures."""
@@ -83,14 +90,43 @@ def product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def _common_names(lines: DataFrame) -> DataFrame:
+    """A fixed number of the commonest product names, each with a ``bit`` of a ``word``."""
+    counted = lines.dropna(subset=["product"]).groupBy("product").count()
+    commonest = counted.orderBy(F.desc("count"), "product").limit(64 * _NAME_WORDS)
+    names = commonest.agg(F.sort_array(F.collect_list("product")).alias("names"))
+    numbered = names.select(F.posexplode("names").alias("number", "product"))
+    numbered = numbered.withColumn("number", F.col("number").cast("long"))
+    return numbered.groupBy("product", word_of("number")).agg(bits_of("number").alias("bit"))
+
+
 def store_day_totals(lines: DataFrame) -> DataFrame:
-    """Lines, quantity, unrounded revenue and the number of product names per date and store."""
-    return to_doubles(
-        lines.groupBy("date", F.col("store_name").alias("store")).agg(
+    """Lines, quantity, unrounded revenue and the number of product names per date and store.
+
+    A store sells most products once or twice a day, so grouping by name would shuffle nearly a row
+    per line. Common names go as bits of one row instead, and only the others as rows of their own.
+    """
+    words = [f"word_{n}" for n in range(_NAME_WORDS)]
+    bits = (F.when(F.col("word") == n, F.col("bit")).otherwise(0) for n in range(_NAME_WORDS))
+    rare_name = F.when(F.col("word").isNull(), F.col("product")).alias("rare_name")
+    parts = (
+        lines.select("date", F.col("store_name").alias("store"), "product", "qty", "revenue")
+        .join(F.broadcast(_common_names(lines)), "product", "left")
+        .groupBy("date", "store", rare_name)
+        .agg(
             F.count("*").alias("line_count"),
-            exact_sum("qty").alias("qty"),
-            value_sum("revenue").alias("revenue"),
-            F.count_distinct("product").alias("product_rows"),
+            F.sum(F.zeroifnull(hundredths("qty"))).alias("centi"),
+            F.sum(value_units("revenue")).alias("value"),
+            *(F.bit_or(bit).alias(word) for word, bit in zip(words, bits)),
+        )
+    )
+    common_count = F.sum(sum(F.bit_count(word) for word in words))
+    return to_doubles(
+        parts.groupBy("date", "store").agg(
+            F.sum("line_count").alias("line_count"),
+            from_hundredths(F.sum("centi")).alias("qty"),
+            from_value_units(F.sum("value")).alias("revenue"),
+            (common_count + F.count("rare_name")).alias("product_rows"),
         )
     )
 

@@ -78,11 +78,11 @@ class CatalogTable(StoredTable):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self._exists() else []
         return [folder for (folder,) in listed]
 
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
+    def _write(self, rows: DataFrame, mode: str, layout: Layout) -> tuple[int, set[str]]:
         placed = self._placed(rows)
         if not self._exists():
             self._create(placed.schema.toNullable())
-        return tables.write_partitioned(placed, self.name, self.layout, mode, True)
+        return tables.write_partitioned(placed, self.name, layout, mode, True)
 
     def _create(self, schema: StructType) -> None:
         layout = self.layout

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Protocol
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import files
 from tillbook.functions.calendar import ALL_DATES, DateRange, Period
-from tillbook.session import preferred_setting, run_together
+from tillbook.session import ROWS_PER_TASK, preferred_setting, run_together, tasks_for
 from tillbook.sinks.journal import Journal
 from tillbook.sources.parquet import no_rows, read_parquet
 
@@ -27,6 +27,11 @@ from tillbook.sources.parquet import no_rows, read_parquet
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MIN_READING_TASKS = "spark.sql.files.minPartitionNum"
+
+# A copy needs no shuffle if its files get this many rows on average, and no task has more to sort.
+_MIN_ROWS_PER_FILE = 8_000
+_MAX_SORTED_ROWS = 5 * ROWS_PER_TASK
 
 DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 
@@ -60,7 +65,8 @@ class Layout:
     """The partition column of a table and how a row's value for it is found.
 
     Files can be ``sorted_by`` some columns. They then hold a range of those each or, in a catalog
-    table with ``buckets``, a bucket of the first. ``options`` go to the Parquet writer.
+    table with ``buckets``, a bucket of the first. ``options`` go to the Parquet writer. Rows that
+    are ``dealt_out`` already are written by the tasks that hold them.
     """
 
     column: str
@@ -70,6 +76,7 @@ class Layout:
     sorted_by: tuple[str, ...] = ()
     buckets: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    dealt_out: bool = False
 
     @classmethod
     def by(cls, period: Period, day: str = "date") -> Layout:
@@ -82,6 +89,8 @@ class Layout:
             return rows.repartition(self.buckets, self.sorted_by[0])
         if self.sorted_by:
             return rows.repartitionByRange(self.column, *self.sorted_by)
+        if self.dealt_out:
+            return rows
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return rows.hint("rebalance", self.column)
 
@@ -90,6 +99,20 @@ def _partition_names(values: Iterable[Row]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for (value,) in values}
 
 
+def _lie_together(rows: DataFrame, count: int, layout: Layout) -> bool:
+    """Whether the tasks that read these ``count`` rows could write them as files of a fair size."""
+    if count < _MIN_ROWS_PER_FILE:
+        return False
+    pieces = rows.select(F.spark_partition_id().alias("task"), layout.value().alias("value"))
+    file_count, most_rows = (
+        pieces.groupBy("task")
+        .agg(F.count_distinct(F.struct("value")).alias("files"), F.count("*").alias("rows"))
+        .agg(F.zeroifnull(F.sum("files")), F.zeroifnull(F.max("rows")))
+        .first()
+    )
+    return count >= file_count * _MIN_ROWS_PER_FILE and most_rows <= _MAX_SORTED_ROWS
+
+
 def write_partitioned(
     rows: DataFrame, target: str, layout: Layout, mode: str, by_name: bool = False
 ) -> tuple[int, set[str]]:
@@ -165,9 +188,24 @@ class StoredTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
         self.prepare()
-        count, _ = self._write(rows, "append")
+        count, _ = self._write(rows, "append", self.layout)
         return count
 
+    def append_copy(self, rows: DataFrame) -> int:
+        """Like ``append``, for the rows of a stored table, which can cheaply be looked over first.
+
+        Tables tend to be filled day after day. Where the rows of a partition do lie together, they
+        are written by the tasks that read them; scattered ones are shuffled as usual.
+        """
+        self.prepare()
+        count = rows.count()
+        # These tasks only sort, so each can take a double share, which halves the number of files.
+        tasks = tasks_for(self.spark, count // 2)
+        with preferred_setting(self.spark, _MIN_READING_TASKS, str(tasks)):
+            layout = replace(self.layout, dealt_out=_lie_together(rows, count, self.layout))
+            written, _ = self._write(rows, "append", layout)
+        return written
+
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Make ``rows`` the whole content of their partitions and of ``partitions``.
 
@@ -262,15 +300,15 @@ class StoredTable:
         return files.names_in(self.spark, self.path, f"{self.layout.column}=*")
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
-        count, reached = self._write(rows, "overwrite")
+        count, reached = self._write(rows, "overwrite", self.layout)
         # A dynamic overwrite only reaches the partitions for which there are new rows.
         self._empty(set(partitions) - reached)
         return count
 
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[str]]:
+    def _write(self, rows: DataFrame, mode: str, layout: Layout) -> tuple[int, set[str]]:
         if not self.was_created_here():
             files.write_text(self.spark, self._mark)
-        return write_partitioned(self._placed(rows), self.path, self.layout, mode)
+        return write_partitioned(self._placed(rows), self.path, layout, mode)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns, with the partition column last."""

@@ -242,7 +242,9 @@ class Warehouse:
 
         def copy(name: str) -> int:
             if name in LAYOUTS:
-                return self.table(name).append(source.read(name))
+                table = self.table(name)
+                append = table.append_copy if isinstance(table, StoredTable) else table.append
+                return append(source.read(name))
             self._create(name, source.read_as_found(name))
             return self.read(name).count()
 
