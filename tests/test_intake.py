@@ -171,6 +171,37 @@ def test_only_a_newer_version_revives_a_deleted_order(spark, warehouse, hour, ex
     assert tuples(current, "delivery_id", "deliveries") == expected
 
 
+def test_repeated_deliveries_with_null_fields_get_one_receipt_each(spark, warehouse):
+    noon = "2026-03-02 12:00:00"
+    odd = [order(1, None), order(2, noon, number=None), order(3, noon, point_id=None)]
+    for batch in ([*odd, *odd], [*odd[:2], order(4, noon, number=1)]):
+        merged = deliveries.merge_deliveries(warehouse, frame(spark, "pos_orders", batch))
+    receipts = spark.read.parquet(warehouse.path("order_receipts"))
+    assert tuples(receipts, "delivery_id") == [(1,), (2,), (3,), (4,)]
+    current = tuples(deliveries.current_orders(warehouse), "delivery_id", "deliveries")
+    assert current == [(2, 1), (3, 1), (4, 2)]
+    assert tuples(merged.days, "date") == [(day("2026-03-02"),), (None,)]
+
+
+def test_a_first_merge_reads_its_batch_twice_and_writes_the_orders_once(spark, warehouse):
+    orders = frame(spark, "pos_orders", [order(1, "2026-03-02 12:00:00")])
+    reads = spark.sparkContext.accumulator(0)
+    counted = orders.rdd.map(lambda row: reads.add(1) or row).toDF(orders.schema)
+    with executed_plans(spark) as plans:
+        deliveries.merge_deliveries(warehouse, counted)
+    assert reads.value == 2
+    assert not scans_of("merged_orders.parquet.journal", *plans)
+
+
+def test_a_first_merge_that_stopped_in_mid_write_is_completed_by_a_rerun(spark, warehouse):
+    batch = frame(spark, "pos_orders", [order(n, None, number=n % 3) for n in (1, 2, 3, 3, 4)])
+    with stopped_while_writing("merged_orders.parquet"):
+        deliveries.merge_deliveries(warehouse, batch)
+    deliveries.merge_deliveries(warehouse, batch)
+    current = tuples(deliveries.current_orders(warehouse), "delivery_id", "deliveries")
+    assert current == [(2, 1), (3, 1), (4, 2)]
+
+
 def test_a_merge_reads_only_the_days_on_which_its_orders_arrived(spark, warehouse):
     def delivery(delivery_id, number, day_of_month):
         return order(delivery_id, None, number=number, received_at=at(f"2026-03-0{day_of_month}"))

@@ -99,6 +99,11 @@ def receipts(orders: DataFrame) -> DataFrame:
     return orders.select("delivery_id", "point_id", "number", "received_at", date)
 
 
+def receipt_days(all_receipts: DataFrame) -> DataFrame:
+    """Each pair of a day of arrival, as ``received_at``, and a ``date`` of sale, null included."""
+    return all_receipts.select(F.col("received_at").cast("date"), "date").distinct()
+
+
 def with_currency(all_receipts: DataFrame) -> DataFrame:
     """Add whether a delivery ``is_current``, and how many ``deliveries`` its order has had."""
     newest = F.max(F.struct("received_at", "delivery_id"))["delivery_id"]

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.calendar import DAY, MONTH, DateRange
 from tillbook.operators import deliveries, flatten
+from tillbook.operators.joins import join_summary
 from tillbook.schemas import DATE, LOCAL_TIME, LONG, ORDERS, TEXT, record, require_schema
 from tillbook.scratch import materialize
 from tillbook.session import run_together
@@ -32,6 +33,14 @@ class Audit:
     counts: dict[str, int]
 
 
+@dataclass(frozen=True)
+class Merged:
+    """The receipts of all versions of a batch's orders, and their ``receipt_days``."""
+
+    versions: DataFrame
+    days: DataFrame
+
+
 def faulty_orders(warehouse: Warehouse) -> StoredTable:
     """The quarantine for deliveries that would lose or misplace revenue, with their problems."""
     schema = StructType([*ORDERS, *record(problems=ArrayType(TEXT))])
@@ -75,37 +84,34 @@ def audit_orders(target: Warehouse, orders: DataFrame, terminal_map: DataFrame)
     return Audit(findings, counts)
 
 
-def merge_deliveries(target: Warehouse, batch: DataFrame) -> DataFrame:
+def merge_deliveries(target: Warehouse, batch: DataFrame) -> Merged:
     """Merge a batch into the ``current_orders``. Batches may overlap and come in any order.
 
     Earlier versions are looked up in the receipts, which also keep a deleted order from being
     revived; only the files that hold one are opened. Of the orders, only the days are read and
-    rewritten on which a version of one of the batch's orders arrived. Returns the receipts of all
-    those versions.
+    rewritten on which a version of one of the batch's orders arrived.
     """
     batch = require_schema(batch, ORDERS, "orders")
     table, index = merged_orders(target), _receipts(target)
     index.prepare()
-    arrived = materialize(deliveries.receipts(batch))
+    arrived = deliveries.receipts(batch)
     earlier = index.find(arrived)
-    known = (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .groupBy(*index.schema.names)
-        .agg(F.bool_and("is_new").alias("is_new"))
-    )
-    versions = materialize(deliveries.with_currency(known))
+    versions = materialize(deliveries.with_currency(arrived.unionByName(earlier).distinct()))
+    new = join_summary(versions, earlier, index.schema.names, "left_anti")
+    # The calendar bounds the pairs of days, so one task can look them up without a shuffle.
+    days = materialize(deliveries.receipt_days(versions)).coalesce(1)
     # The receipts go first: after a stop in between, no older version can pass for the newest.
     steps = {
-        "receipts": partial(index.append, versions.filter("is_new")),
-        "dates": partial(_by_sale_date(target).note, batch),
+        "receipts": partial(index.append, new),
+        "dates": partial(_by_sale_date(target).note, days),
     }
     run_together(target.spark, steps)
     table.revise(
-        table.partitions_of(versions),
+        table.partitions_of(days),
         lambda stored: deliveries.merge_versions(stored, batch, versions),
+        repeatable=True,
     )
-    return versions
+    return Merged(versions, days)
 
 
 def arrival_batches(orders: DataFrame, batches: int = 3) -> Iterator[DataFrame]:

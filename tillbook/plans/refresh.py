@@ -145,10 +145,11 @@ def refresh_from_current_orders(
     version of a delivered order has named, in this run or an earlier one. Current orders without a
     valid time are set aside until a later version mends them.
     """
-    versions = merge_deliveries(target, deliveries)
-    dates, orders = DateRange.found_in(versions), merged_orders(target)
+    merged = merge_deliveries(target, deliveries)
+    versions, days = merged.versions, merged.days
+    dates, orders = DateRange.found_in(days), merged_orders(target)
     untimed = (
-        orders.read_partitions(orders.partitions_of(versions.filter(F.col("date").isNull())))
+        orders.read_partitions(orders.partitions_of(days.filter(F.col("date").isNull())))
         .filter(flatten.order_time().isNull())
         .join(versions, "delivery_id", "left_semi")
     )

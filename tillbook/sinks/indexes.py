@@ -157,10 +157,14 @@ class SaleDateIndex:
         self._pairs = StoredTable(table.spark, f"{table.path}.index/dates", schema, layout)
 
     def note(self, rows: DataFrame) -> None:
-        """Note rows that are about to be written and, the first time, those that are there."""
+        """Note rows that are about to be written and, the first time, those that are there.
+
+        Of ``rows``, only the ``date`` of sale and the column that decides the partition are needed.
+        """
         pairs, mark = self._pairs_of(rows), f"{self._pairs.path}/_complete"
         if not files.exists(self._table.spark, mark):
-            pairs = pairs.union(self._pairs_of(self._table.read_or_empty()))
+            stored = self._table.read_or_empty().withColumn("date", self._sale_date)
+            pairs = pairs.union(self._pairs_of(stored))
         self._pairs.append(pairs.dropna().distinct())
         files.write_text(self._table.spark, mark)
 
@@ -171,4 +175,4 @@ class SaleDateIndex:
 
     def _pairs_of(self, rows: DataFrame) -> DataFrame:
         partition = self._table.layout.value().cast("string")
-        return rows.select(self._sale_date.alias("date"), partition.alias("partition"))
+        return rows.select("date", partition.alias("partition"))

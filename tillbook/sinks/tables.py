@@ -239,16 +239,22 @@ class StoredTable:
         partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         step: str | None = None,
+        repeatable: bool = False,
     ) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them.
 
         A change that must not happen twice is given a ``step`` name, and is skipped from then on.
+        A ``repeatable`` one completes its own half-written result when it is run again, so it needs
+        the journal only if there are stored rows to lose.
         """
         self.prepare()
         if step is None or not self._journal.has_applied(step):
             stored = self.partitions() & set(partitions)
             rows = change(self.read_partitions(stored))
-            self._journal.commit(rows, lambda _: sorted(stored), step)
+            if repeatable and step is None and not stored:
+                self._overwrite(rows, ())
+            else:
+                self._journal.commit(rows, lambda _: sorted(stored), step)
 
     def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``dates`` by what ``change`` makes of them."""
