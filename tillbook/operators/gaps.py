stream_stockout_alerts: shuffle an ordinary store day once for its alerts

Symptom: A batch shuffled more than eight times the bytes that it read.
Evidence: In the event log, 516 of 694 MB came from deriving the alerts: the sums were shuffled twice to match them with the batch's store days, twice by time bucket, and once more as bucket summaries.
Fix: Match against the batch only on days that already had sums, and go through each ordinary store day in one sort; store days with over 100,000 times of sale, or with null amounts, still go by time buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 769 s, shuffle 7.94 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 5083 -> 2848 s, shuffle 49.99 -> 17.89 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 16.76 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 361 MB; with hot keys, at 1 GB of input CPU 1307 -> 903 s, shuffle 8.35 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.19 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -19,12 +19,16 @@ from tillbook.functions import text
 from tillbook.functions.amounts import Ratio, from_hundredths, hundredths, rounded_whole, sum_where
 from tillbook.functions.calendar import clock_label, minutes, seconds_between, time_bucket
 from tillbook.functions.lines import is_fiscal, is_sale, mentions
+from tillbook.scratch import materialize
 
 STORE_DAY = ("store", "date")
 
-# The longest stretch of one store's sales that a single task has to put in order.
+# The longest stretch of a busy store's sales that a single task has to put in order.
 _MAX_SORTED_MINUTES = 15
 
+# A store day with no more times of sale than this takes a few megabytes, and can be sorted whole.
+_MAX_SORTED_MOMENTS = 100_000
+
 
 def sales_by_store(lines: DataFrame, trim_names: bool = False) -> DataFrame:
     """The lines that are not returns, with the name of their ``store``."""
@@ -300,24 +304,60 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
 
 
 def stockout_alerts(
-    sale_moments: DataFrame, limits: AnomalyThresholds = AnomalyThresholds()
+    sale_moments: DataFrame,
+    limits: AnomalyThresholds = AnomalyThresholds(),
+    max_sorted_moments: int = _MAX_SORTED_MOMENTS,
 ) -> DataFrame:
     """For each stretch without the ingredient, ended or not, the moment it became suspect.
 
     That is the first sale at which both enough time has passed and enough revenue has been taken.
-    Only the buckets in which that can happen are gone through sale by sale.
+    An ordinary store day is shuffled once and sorted whole. One that is too busy for a single task
+    goes by time buckets, as does one with unknown amounts, which suspend alerts bucket by bucket.
     """
+    is_unusual = (F.count("*") > max_sorted_moments) | (F.count("kopecks") < F.count("*"))
+    store_days = sale_moments.groupBy(*STORE_DAY).agg(is_unusual.alias("is_unusual"))
+    unusual = materialize(store_days.filter("is_unusual").select(*STORE_DAY))
+    whole = _alerts_by_day(sale_moments.join(unusual, list(STORE_DAY), "left_anti"), limits)
+    split = _alerts_by_bucket(sale_moments.join(unusual, list(STORE_DAY), "left_semi"), limits)
+    return whole.unionByName(split)
+
+
+def _alerts_by_day(sale_moments: DataFrame, limits: AnomalyThresholds) -> DataFrame:
+    """Go through each store day once. A marked moment belongs to the stretch that it ends."""
+    in_order = Window.partitionBy(*STORE_DAY).orderBy("datetime")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    marked_at = F.when(F.col("is_marked"), F.col("datetime"))
+    up_to_mark = F.when(F.col("is_marked"), F.col("running"))
+    is_suspect = marked_at.isNull() & _is_suspect("datetime", "running", limits)
+    suspect_at = F.when(is_suspect, F.col("datetime"))
+    return (
+        sale_moments.dropna(subset=[*STORE_DAY, "datetime"])
+        .withColumn("running", F.sum("kopecks").over(in_order))
+        .withColumns(
+            {
+                "previous_mark": F.max(marked_at).over(earlier),
+                "carried": -F.last(up_to_mark, True).over(earlier),
+            }
+        )
+        .filter(_is_overdue("datetime", limits))
+        .groupBy(*STORE_DAY, F.col("previous_mark").alias("last_tapioca"))
+        .agg(
+            F.min(suspect_at).alias("alert_at"),
+            F.min_by(_taken("running"), suspect_at).alias("revenue_at_alert"),
+            F.min(marked_at).alias("resolved_at"),
+        )
+        .dropna(subset=["alert_at"])
+    )
 
-    def is_suspect(time: str, in_bucket: str) -> Column:
-        is_overdue = F.col(time) - F.col("previous_mark") >= minutes(limits.stockout_minutes)
-        return is_overdue & (_taken(in_bucket) >= limits.stockout_min_revenue)
 
+def _alerts_by_bucket(sale_moments: DataFrame, limits: AnomalyThresholds) -> DataFrame:
+    """Only the buckets in which a stretch can become suspect are gone through sale by sale."""
     bucketed = _bucketed(sale_moments, limits.stockout_minutes)
     from_here_on = Window.partitionBy(*STORE_DAY).orderBy(F.desc("bucket"))
     suspect_buckets = (
         _bucket_summaries(bucketed)
         .withColumn("resolved_at", F.min("first_mark").over(from_here_on))
-        .filter(is_suspect("last_at", "gains"))
+        .filter(_is_suspect("last_at", "gains", limits))
         .drop("kopecks")
     )
     return (
@@ -325,7 +365,7 @@ def stockout_alerts(
         .join(suspect_buckets, [*STORE_DAY, "bucket"])
         .filter(_precedes_marks())
         .withColumn("running", F.sum("kopecks").over(_within_bucket().orderBy("datetime")))
-        .filter(is_suspect("datetime", "running"))
+        .filter(_is_suspect("datetime", "running", limits))
         .groupBy(*STORE_DAY, F.col("previous_mark").alias("last_tapioca"))
         .agg(
             F.min("datetime").alias("alert_at"),
@@ -335,6 +375,14 @@ def stockout_alerts(
     )
 
 
-def _taken(in_bucket: str) -> Column:
-    """The roubles taken since the previous mark."""
-    return (F.col("carried") + F.col(in_bucket)) / 100
+def _is_overdue(time: str, limits: AnomalyThresholds) -> Column:
+    return F.col(time) - F.col("previous_mark") >= minutes(limits.stockout_minutes)
+
+
+def _is_suspect(time: str, total: str, limits: AnomalyThresholds) -> Column:
+    return _is_overdue(time, limits) & (_taken(total) >= limits.stockout_min_revenue)
+
+
+def _taken(total: str) -> Column:
+    """The roubles taken since the previous mark, to which ``carried`` shifts a running total."""
+    return (F.col("carried") + F.col(total)) / 100

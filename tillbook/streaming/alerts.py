@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillbook.operators import anomalies, cooking, gaps
 from tillbook.operators.gaps import STORE_DAY
 from tillbook.operators.joins import join_summary
 from tillbook.schemas import DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, record
+from tillbook.scratch import materialize, releasing
 from tillbook.sources.evolving import Arrivals
 from tillbook.streaming.live_table import Handover, RunningTotals
 from tillbook.streaming.sales import TradingSpells
@@ -143,11 +145,19 @@ class StockoutAlerts(RunningTotals):
         amounts = {"kopecks": hundredths("revenue"), "marks": marks}
         return gaps.sales_by_store(lines).withColumns(amounts)
 
-    def assess(self, batch: DataFrame, days: set[str]) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self._totals.partitions()
+        days = self.add(batch, batch_id)
+        self.assess(batch, days, days - stored)
+
+    def assess(self, batch: DataFrame, days: set[str], new_days: Set[str] = frozenset()) -> None:
+        """All sums of ``new_days`` come from the batch, so only other days need narrowing down."""
         touched = batch.select(*STORE_DAY).distinct()
-        sums = join_summary(self.totals(days), touched, STORE_DAY, "left_semi")
-        moments = sums.withColumn("is_marked", F.col("marks") > 0)
-        self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
+        revisited = join_summary(self.totals(days - new_days), touched, STORE_DAY, "left_semi")
+        with releasing():
+            sums = self.totals(days & new_days).unionByName(materialize(revisited))
+            moments = sums.withColumn("is_marked", F.col("marks") > 0)
+            self._alerts.merge(gaps.stockout_alerts(moments, self._limits), touched)
 
     def read(self) -> DataFrame:
         return self._alerts.read_or_empty()
