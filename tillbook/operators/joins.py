@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Well below the 10 MB up to which Spark broadcasts by default, going by the same estimate.
+_SMALL_TABLE_BYTES = 4 * 2**20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows, without running a job, that the rows are few enough to broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_TABLE_BYTES
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import exact_sum, to_doubles
 from tillbook.functions.lines import is_placeholder, is_sale, placeholder_store
+from tillbook.operators.joins import is_small
 
 
 def _with_new_name(rows: DataFrame, renames: DataFrame, old_name: Column) -> DataFrame:
@@ -59,17 +60,25 @@ def daily_store_orders(lines: DataFrame, renames: DataFrame) -> DataFrame:
 def rebook_lines(lines: DataFrame, terminal_map: DataFrame) -> DataFrame:
     """Move lines from a placeholder store to their terminal's store; ``moved`` marks those.
 
-    The lines of known stores, which are nearly all, bypass the join.
+    A small map is looked up during a single scan of the lines. A large one takes a shuffle, which
+    the lines of known stores, nearly all, bypass in a scan of their own. Lines without a store
+    name are left out.
     """
     is_unknown = is_placeholder("store_name")
     store = F.coalesce("store", "store_name")
-    rebooked = (
-        lines.filter(is_unknown)
-        .join(terminal_map, "rnm", "left")
-        .withColumns({"moved": store != F.col("store_name"), "store_name": store})
-        .drop("store")
-    )
-    return lines.filter(~is_unknown).withColumn("moved", F.lit(False)).unionByName(rebooked)
+    listed = terminal_map.withColumnRenamed("rnm", "listed_rnm")
+
+    def rebooked(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return (
+            rows.join(lookup, is_unknown & (F.col("rnm") == F.col("listed_rnm")), "left")
+            .withColumns({"moved": store != F.col("store_name"), "store_name": store})
+            .drop("listed_rnm", "store")
+        )
+
+    if is_small(terminal_map):
+        return rebooked(lines.dropna(subset=["store_name"]), F.broadcast(listed))
+    known = lines.filter(~is_unknown).withColumn("moved", F.lit(False))
+    return known.unionByName(rebooked(lines.filter(is_unknown), listed))
 
 
 def _store_day_totals(lines: DataFrame, count_as: str, revenue_as: str) -> DataFrame:
@@ -80,7 +89,7 @@ def _store_day_totals(lines: DataFrame, count_as: str, revenue_as: str) -> DataF
 
 def pending_moves(lines: DataFrame, terminal_map: DataFrame) -> DataFrame:
     """Per date and receiving store, the lines and revenue that ``rebook_lines`` would move."""
-    moved = rebook_lines(lines, terminal_map).filter("moved")
+    moved = rebook_lines(lines.filter(is_placeholder("store_name")), terminal_map).filter("moved")
     return _store_day_totals(moved, "moved_lines", "moved_revenue")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import ALL_DATES, DAY, WEEK, DateRange, latest_date
 from tillbook.operators import backfill, doubles, rota, terminals
+from tillbook.operators.joins import is_small
 from tillbook.schemas import LOADED_LINES
 from tillbook.scratch import materialize
 from tillbook.session import run_together
@@ -81,7 +82,8 @@ def rebook_unknown_terminals(target: Warehouse, terminal_map: DataFrame) -> Rebo
     moves = materialize(terminals.pending_moves(table.read(), terminal_map))
     days = DateRange.found_in(moves)
     if days.only:
-        table.revise_range(days, lambda stored: terminals.rebook_lines(stored, terminal_map))
+        how = {"row_by_row": is_small(terminal_map)} if isinstance(table, StoredTable) else {}
+        table.revise_range(days, lambda stored: terminals.rebook_lines(stored, terminal_map), **how)
     stale = sorted({*(days.only or ()), *map(date.fromisoformat, interrupted)})
     log.info("Roll-ups must be refreshed for: %s", ", ".join(map(str, stale)) or "no date")
     return Rebooked(moves, stale)

@@ -28,6 +28,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _MIN_READING_TASKS = "spark.sql.files.minPartitionNum"
+_MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # A copy needs no shuffle if its files get this many rows on average, and no task has more to sort.
 _MIN_ROWS_PER_FILE = 8_000
@@ -152,6 +153,7 @@ class StoredTable:
         self.layout = layout
         self._mark = f"{self.path}/_partitioned_by_{layout.column}"
         self._journal = Journal(spark, self.path, self._overwrite)
+        self._file_by_file_journal = Journal(spark, self.path, self._overwrite_file_by_file)
 
     def partitions(self, dates: DateRange = ALL_DATES) -> set[str]:
         """The stored partitions that can hold rows of ``dates``."""
@@ -240,12 +242,14 @@ class StoredTable:
         change: Callable[[DataFrame], DataFrame],
         step: str | None = None,
         repeatable: bool = False,
+        row_by_row: bool = False,
     ) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them.
 
         A change that must not happen twice is given a ``step`` name, and is skipped from then on.
         A ``repeatable`` one completes its own half-written result when it is run again, so it needs
-        the journal only if there are stored rows to lose.
+        the journal only if there are stored rows to lose. One that goes ``row_by_row``, without a
+        shuffle, leaves each partition's rows together, so they are written back without one too.
         """
         self.prepare()
         if step is None or not self._journal.has_applied(step):
@@ -254,15 +258,19 @@ class StoredTable:
             if repeatable and step is None and not stored:
                 self._overwrite(rows, ())
             else:
-                self._journal.commit(rows, lambda _: sorted(stored), step)
+                journal = self._file_by_file_journal if row_by_row else self._journal
+                journal.commit(rows, lambda _: sorted(stored), step)
 
-    def revise_range(self, dates: DateRange, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of ``dates`` by what ``change`` makes of them."""
+    def revise_range(
+        self, dates: DateRange, change: Callable[[DataFrame], DataFrame], row_by_row: bool = False
+    ) -> None:
+        """Replace the rows of ``dates`` by what ``change`` makes of them. See ``revise``."""
         self.prepare()
         dated = F.col("date").isNotNull() & dates.covers()
         self.revise(
             self.partitions(dates),
             lambda old: old.filter(~dated).union(change(old.filter(dated)).select(*old.columns)),
+            row_by_row=row_by_row,
         )
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -305,12 +313,26 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return files.names_in(self.spark, self.path, f"{self.layout.column}=*")
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
-        count, reached = self._write(rows, "overwrite", self.layout)
+    def _overwrite(
+        self, rows: DataFrame, partitions: Collection[str], layout: Layout | None = None
+    ) -> int:
+        count, reached = self._write(rows, "overwrite", layout or self.layout)
         # A dynamic overwrite only reaches the partitions for which there are new rows.
         self._empty(set(partitions) - reached)
         return count
 
+    def _overwrite_file_by_file(self, rows: DataFrame, partitions: Collection[str]) -> int:
+        """With a task per file read, each meets few partitions and can write them without a sort.
+
+        A task that does meet more than it may keep open sorts the rest of its rows.
+        """
+        tasks = max(len(rows.inputFiles()), 1)
+        with (
+            preferred_setting(self.spark, _MIN_READING_TASKS, str(tasks)),
+            preferred_setting(self.spark, _MAX_OPEN_FILES, "16"),
+        ):
+            return self._overwrite(rows, partitions, replace(self.layout, dealt_out=True))
+
     def _write(self, rows: DataFrame, mode: str, layout: Layout) -> tuple[int, set[str]]:
         if not self.was_created_here():
             files.write_text(self.spark, self._mark)
